@@ -10,9 +10,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once and hand it to `body`.
 
     Spark shares no subexpressions inside higher-order functions, so an array that a lambda mentions would
-    otherwise be built again for every item.
+    otherwise be built again for every item. A fold over no items binds its start value without copying it.
     """
-    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def once(value: Column) -> Column:
@@ -23,24 +23,30 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def split_before(items: Column, starts_run: Callable[[Column, Column], Column]) -> Column:
-    """Cut an array into runs, each beginning where `starts_run(item, index)` is true, in linear time.
+def run_spans(array: Column, starts_run: Callable[[Column, Column], Column]) -> Column:
+    """The `start` (from 1) and `length` of the runs that begin wherever `starts_run(item, index)` is true.
 
-    Items before the first run are left out.
+    `array` must be a plain column, or bound with `let`.
     """
 
-    def runs(array: Column) -> Column:
-        def between(starts: Column) -> Column:
-            def run(start: Column, number: Column) -> Column:
-                end = F.coalesce(F.get(starts, number + 1), F.array_size(array))
-                return F.transform(F.sequence(start, end - 1), lambda index: F.get(array, index))
+    def spans(starts: Column) -> Column:
+        def span(start: Column, number: Column) -> Column:
+            end = F.coalesce(F.get(starts, number + 1), F.array_size(array))
+            return F.struct((start + 1).alias("start"), (end - start).alias("length"))
+
+        return F.transform(starts, span)
+
+    return let(F.array_compact(F.transform(array, lambda item, i: F.when(starts_run(item, i), i))), spans)
 
-            return F.transform(starts, run)
 
-        flagged = F.transform(array, lambda item, index: F.when(starts_run(item, index), index))
-        return let(F.array_compact(flagged), between)
+def within(array: Column, span: Column) -> Column:
+    """The items of one of the array's `run_spans`."""
+    return F.slice(array, span["start"], span["length"])
 
-    return let(items, runs)
+
+def split_before(items: Column, starts_run: Callable[[Column, Column], Column]) -> Column:
+    """Cut an array into its runs, in linear time. Items before the first run are left out."""
+    return let(items, lambda array: F.transform(run_spans(array, starts_run), lambda span: within(array, span)))
 
 
 def group_by_field(items: Column, field: str) -> Column:

@@ -18,7 +18,7 @@ def printed_value(text: Column, field_type: str) -> Column:
     """Convert printed text such as "$1,234.50" to a field type. Malformed numbers and overflows are null."""
     if field_type == "string":
         return text
-    digits = first_match(F.translate(text, "$,", ""), PRINTED_NUMBERS[field_type])
+    digits = first_match(F.replace(F.replace(text, F.lit("$")), F.lit(",")), PRINTED_NUMBERS[field_type])
     return digits.try_cast(SPARK_TYPES[field_type])
 
 

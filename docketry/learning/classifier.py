@@ -4,10 +4,6 @@ Multinomial naive Bayes needs only counts. Training is therefore one aggregation
 search, and gives the same model however the rows are ordered or partitioned.
 """
 
-from __future__ import annotations
-
-from dataclasses import dataclass
-
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexerModel
@@ -16,7 +12,7 @@ from pyspark.sql import functions as F
 
 from docketry.sources.scratch import checkpointed
 
-# The model holds one weight per label and token, so these keep what is sent to each executor below 128 MiB.
+# The model holds one weight per label and token, so these keep what each executor is sent within 128 MiB.
 MAX_LABELS = 1024
 MAX_TOKENS = 16_384
 SMOOTHING = 0.1
@@ -29,39 +25,32 @@ def tagged(name: str, value: Column) -> Column:
 
 def binned(name: str, value: Column, width: float) -> Column:
     """One token for the range of this width that a number falls into."""
-    return tagged(name, F.rint(value / width))
-
-
-@dataclass(frozen=True)
-class TokenClassifier:
-    """Predicts a label from a `tokens` array. Without anything to tell labels apart, it gives `default`."""
-
-    model: PipelineModel | None
-    default: str | None
-
-    @classmethod
-    def fit(cls, examples: DataFrame, label: str) -> TokenClassifier:
-        """Learn from all rows of `tokens` and a non-null `label`, over the most frequent labels and tokens."""
-        rows = checkpointed(examples.where(F.isnotnull(label)).select(F.col(label).alias("answer"), "tokens"))
-        labels = _most_frequent(rows, F.col("answer"), MAX_LABELS)
-        vocabulary = _most_frequent(rows, F.explode("tokens"), MAX_TOKENS)
-        if len(labels) < 2 or not vocabulary:
-            return cls(None, labels[0] if labels else None)
-
-        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="_features")
-        indexer = StringIndexerModel.from_labels(labels, inputCol="answer", outputCol="label", handleInvalid="skip")
-        bayes = NaiveBayes(featuresCol="_features", predictionCol="_index", smoothing=SMOOTHING)
-        fitted = bayes.fit(vectorizer.transform(indexer.transform(rows)))
-        fitted.setRawPredictionCol("").setProbabilityCol("")
-        namer = IndexToString(inputCol="_index", outputCol="_predicted", labels=labels)
-        return cls(PipelineModel([vectorizer, fitted, namer]), labels[0])
-
-    def predict(self, rows: DataFrame, column: str) -> DataFrame:
-        """Replace `tokens` by `column`, the predicted label."""
-        kept = [name for name in rows.columns if name != "tokens"]
-        if self.model is None:
-            return rows.select(*kept, F.lit(self.default).cast("string").alias(column))
-        return self.model.transform(rows).select(*kept, F.col("_predicted").alias(column))
+    return tagged(name, F.rint(value / width).try_cast("int"))
+
+
+def classify(rows: DataFrame, label: str, is_example: Column, prediction: str) -> DataFrame:
+    """Learn `label` from the `tokens` of the examples, and replace every row's tokens by a `prediction`.
+
+    The prediction is null only if there is no labelled example.
+    """
+    described = checkpointed(rows)
+    model = fit(described.where(is_example & F.isnotnull(label)), label)
+    predicted = model.transform(described) if model else described.withColumn("predicted", F.lit(None))
+    kept = [name for name in rows.columns if name != "tokens"]
+    return predicted.select(*kept, F.col("predicted").cast("string").alias(prediction))
+
+
+def fit(examples: DataFrame, label: str) -> PipelineModel | None:
+    """A model that adds `predicted` to rows with `tokens`, over the most frequent labels and tokens."""
+    labels = _most_frequent(examples, F.col(label), MAX_LABELS)
+    if not labels:
+        return None
+    vocabulary = _most_frequent(examples, F.explode("tokens"), MAX_TOKENS) or [""]
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="features")
+    indexer = StringIndexerModel.from_labels(labels, inputCol=label, outputCol="index", handleInvalid="skip")
+    bayes = NaiveBayes(labelCol="index", smoothing=SMOOTHING).fit(vectorizer.transform(indexer.transform(examples)))
+    namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
+    return PipelineModel([vectorizer, bayes.setRawPredictionCol("").setProbabilityCol(""), namer])
 
 
 def _most_frequent(rows: DataFrame, value: Column, limit: int) -> list[str]:

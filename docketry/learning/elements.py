@@ -3,19 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketry.learning.classifier import TokenClassifier, binned
-
-# Words and single signs. Digits are left out, as they say nothing about an element's type.
-CONTENT_TOKEN = r"(\p{L}+|[^\p{N}\s])"
+from docketry.functions.text import words
+from docketry.learning.classifier import binned, classify, tagged
 
 
 def learn_element_types(elements: DataFrame, held_out: Column) -> DataFrame:
     """Predict a type for every distinct element from its content, its box and the parser's confidence."""
     left, top, right, bottom = (F.get("coord", index).cast("double") for index in range(4))
-    content = F.lower(F.coalesce("element_content", F.lit("")))
+    content = F.col("element_content")
     tokens = F.concat(
-        F.array_distinct(F.regexp_extract_all(content, F.lit(CONTENT_TOKEN))),
+        F.array_distinct(words(content)),
         F.array(
+            tagged("opening sign", F.regexp_extract(content, r"^\p{Punct}", 0)),
             binned("left", left, 10),
             binned("top", top, 100),
             binned("width", right - left, 50),
@@ -26,4 +25,4 @@ def learn_element_types(elements: DataFrame, held_out: Column) -> DataFrame:
     rows = elements.distinct().select(
         "path", "element_id", "element_type", held_out.alias("held_out"), tokens.alias("tokens")
     )
-    return TokenClassifier.fit(rows.where(~rows.held_out), "element_type").predict(rows, "predicted_type")
+    return classify(rows, "element_type", ~F.col("held_out"), "predicted_type")

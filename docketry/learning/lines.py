@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions.text import words
-from docketry.learning.classifier import TokenClassifier, binned, tagged
+from docketry.learning.classifier import binned, classify, tagged
 from docketry.operators.joins import lookup_join
 from docketry.operators.medians import exact_medians
 from docketry.presets.repair_orders import PAY_TYPES
@@ -24,8 +24,7 @@ def learn_operation_codes(lines: DataFrame, held_out: Column) -> DataFrame:
     """Suggest an operation code for every line from the words of its complaint, cause and correction."""
     tokens = F.concat(*(F.array_distinct(words(F.col(name))) for name in ("complaint", "cause", "correction")))
     rows = lines.select(*LINE, "op_code", held_out.alias("held_out"), tokens.alias("tokens"))
-    classifier = TokenClassifier.fit(rows.where(~rows.held_out & (rows.op_code != "")), "op_code")
-    return classifier.predict(rows, "predicted_op_code")
+    return classify(rows, "op_code", ~F.col("held_out") & (F.col("op_code") != ""), "predicted_op_code")
 
 
 def learn_pay_types(orders: DataFrame, lines: DataFrame, held_out: Column) -> DataFrame:
@@ -50,9 +49,8 @@ def learn_pay_types(orders: DataFrame, lines: DataFrame, held_out: Column) -> Da
     described = lines.select(*LINE, "pay_type", held_out.alias("held_out"), from_line.alias("tokens"))
     headers = one_header_per_order(orders, "vehicle_year", "miles_in", "total_due")
     joined = lookup_join(described, headers, ["ro_number"], "left")
-    rows = checkpointed(joined.withColumn("tokens", F.concat("tokens", from_header)).select(*described.columns))
-    classifier = TokenClassifier.fit(rows.where(~rows.held_out & rows.pay_type.isin(*PAY_TYPES)), "pay_type")
-    return classifier.predict(rows, "predicted_pay_type")
+    rows = joined.withColumn("tokens", F.concat("tokens", from_header)).select(*described.columns)
+    return classify(rows, "pay_type", ~F.col("held_out") & F.col("pay_type").isin(*PAY_TYPES), "predicted_pay_type")
 
 
 def learn_labor_hours(orders: DataFrame, lines: DataFrame, held_out: Column) -> DataFrame:

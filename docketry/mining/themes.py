@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from docketry.functions.arrays import let
 from docketry.functions.text import words
 from docketry.operators.joins import lookup_join
+from docketry.operators.sizing import widen
 from docketry.reports.orders import one_header_per_order
 from docketry.sources.scratch import checkpointed
 
@@ -19,6 +20,8 @@ NO_THEME = "(other)"
 PHRASE_LENGTHS = range(2, 7)
 # A phrase can name a complaint if it says at least this share as much as the complaint's most telling one.
 MIN_RELATIVE_INFORMATION = 0.6
+# How many lines' worth of the overall mix of operations every phrase starts out with.
+PRIOR_LINES = 10
 
 
 def complaint_themes(orders: DataFrame, lines: DataFrame, min_lines: int = 5) -> DataFrame:
@@ -53,30 +56,38 @@ def complaint_themes(orders: DataFrame, lines: DataFrame, min_lines: int = 5) ->
 
 
 def _themes(complaints: DataFrame, min_lines: int) -> DataFrame:
-    """The `theme` of each `text_id`: the most common of its telling phrases, and of equals the longest."""
+    """The `theme` of each `text_id`: of its telling phrases, the one that explains the most text overall."""
     texts = checkpointed(complaints.groupBy("text_id", "complaint", "op").agg(F.count("*").alias("lines")))
-    found = checkpointed(texts.select("text_id", "op", "lines", F.explode(_phrases(F.col("complaint"))).alias("phrase")))
-
-    # A phrase's information is how far the operations after it diverge from the operations overall.
-    usual = texts.groupBy("op").agg(F.sum("lines").alias("op_lines"))
-    together = found.groupBy("phrase", "op").agg(F.sum("lines").alias("lines"))
-    lines, uses = F.col("lines"), F.col("uses")
-    all_lines = texts.agg(F.sum("lines")).scalar()
-    phrases = checkpointed(
-        lookup_join(together, usual, ["op"])
-        .groupBy("phrase")
-        .agg(F.sum(lines).alias("uses"), F.sum(lines * F.log(lines / F.col("op_lines"))).alias("weight"))
-        .where(uses >= min_lines)
-        .select("phrase", uses, F.round(F.col("weight") / uses + F.log(all_lines / uses), 9).alias("information"))
-    )
+    phrase = F.explode(_phrases(F.col("complaint"))).alias("phrase")
+    found = checkpointed(widen(texts).select("text_id", "op", "lines", phrase))
+    phrases = checkpointed(_information(found, texts, min_lines))
 
+    information = F.col("information")
     scored = lookup_join(found.select("text_id", "phrase").distinct(), phrases, ["phrase"])
-    most = F.max("information").over(Window.partitionBy("text_id"))
+    weight = F.col("uses") * F.length("phrase") * information
+    # This window holds the phrases of a single text.
     return checkpointed(
-        scored.withColumn("is_telling", F.col("information") >= MIN_RELATIVE_INFORMATION * most)
-        .where("is_telling")
+        scored.withColumn("most", F.max(information).over(Window.partitionBy("text_id")))
+        .where(information >= MIN_RELATIVE_INFORMATION * F.col("most"))
         .groupBy("text_id")
-        .agg(F.max(F.struct(uses, F.length("phrase"), "phrase"))["phrase"].alias("theme"))
+        .agg(F.max(F.struct(weight, "phrase"))["phrase"].alias("theme"))
+    )
+
+
+def _information(found: DataFrame, texts: DataFrame, min_lines: int) -> DataFrame:
+    """Per recurring phrase, its `uses` and how much it helps to predict a line's operation, in nats.
+
+    Each line is predicted from the phrase's other lines only, so a rare phrase gains nothing by chance.
+    """
+    lines, uses, usual = F.col("lines"), F.col("uses"), F.col("usual")
+    overall = texts.groupBy("op").agg((F.sum(lines) / texts.agg(F.sum(lines)).scalar()).alias("usual"))
+    together = found.groupBy("phrase", "op").agg(F.sum(lines).alias("lines"))
+    recurring = together.groupBy("phrase").agg(F.sum(lines).alias("uses")).where(uses >= min_lines)
+    gain = F.log((lines - 1 + PRIOR_LINES * usual) / (uses - 1 + PRIOR_LINES) / usual)
+    return (
+        lookup_join(together.join(recurring, "phrase"), overall, ["op"])
+        .groupBy("phrase", "uses")
+        .agg(F.greatest(F.round(F.sum(lines * gain) / uses, 6), F.lit(0.0)).alias("information"))
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from docketry.operators import ordered
 from docketry.operators.elements import is_kept, marker_of
 from docketry.schema import Boundary
+from docketry.sources.scratch import checkpointed
 
 # A record's text is first joined in pieces that span at most this many element ids.
 IDS_PER_PIECE = 4096
@@ -22,7 +23,7 @@ def mark_elements(elements: DataFrame, boundary: Boundary) -> DataFrame:
 
 def index_markers(elements: DataFrame, boundary: Boundary) -> DataFrame:
     """One row per marker. `occurrence` is 1 where a record starts in its file and higher where it continues."""
-    markers = (
+    markers = checkpointed(
         mark_elements(elements, boundary)
         .where(F.isnotnull("marker"))
         .select("path", "element_id", "page_id", F.col("marker").alias(boundary.key))

@@ -10,51 +10,54 @@ and run on streams unchanged. For elements stored one per row, see `docketry.ope
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions.arrays import count_items, group_by_field, let, split_before
+from docketry.functions.arrays import count_items, group_by_field, let, run_spans, within
 from docketry.operators.elements import document_elements, is_kept, marker_of
 from docketry.schema import Boundary
 
 
-def records_of(elements: Column, boundary: Boundary) -> Column:
+def records_of(elements: Column, boundary: Boundary, field: str | None = None) -> Column:
     """Group one file's elements into an array of records, each with its `number` and its kept `elements`.
 
     A number that returns later in the file, as on a misplaced continuation sheet, continues its record.
+    Naming a `field` gives only that field of each element, which saves copying the others.
     """
 
     def marker(element: Column) -> Column:
         return marker_of(element["type"], element["content"], boundary)
 
-    def numbered(stretch: Column, index: Column) -> Column:
-        return F.struct(
-            marker(F.get(stretch, 0)).alias("number"),
-            index.alias("index"),
-            F.filter(stretch, lambda element: is_kept(element["type"], boundary)).alias("elements"),
-        )
+    def records(ordered: Column) -> Column:
+        def numbered(span: Column) -> Column:
+            return F.struct(marker(F.get(ordered, span["start"] - 1)).alias("number"), span.alias("span"))
 
-    def joined(stretches: Column) -> Column:
-        return F.struct(
-            F.get(stretches, 0)["number"].alias("number"), F.flatten(stretches["elements"]).alias("elements")
-        )
+        def kept(stretch: Column) -> Column:
+            found = F.filter(within(ordered, stretch["span"]), lambda element: is_kept(element["type"], boundary))
+            return found[field] if field else found
+
+        def joined(stretches: Column) -> Column:
+            number = F.get(stretches, 0)["number"]
+            return F.struct(number.alias("number"), F.flatten(F.transform(stretches, kept)).alias("elements"))
+
+        spans = run_spans(ordered, lambda element, _: marker(element).isNotNull())
+        return F.transform(group_by_field(F.transform(spans, numbered), "number"), joined)
 
-    stretches = split_before(F.sort_array(elements), lambda element, _: marker(element).isNotNull())
-    return F.transform(group_by_field(F.transform(stretches, numbered), "number"), joined)
+    return let(F.sort_array(elements), records)
 
 
-def split_records(documents: DataFrame, boundary: Boundary) -> DataFrame:
-    """One row per file and record number, with the record's `elements` in reading order.
+def split_records(documents: DataFrame, boundary: Boundary, field: str | None = None) -> DataFrame:
+    """One row per file and record number, with its `elements` (or one `field` of them) in reading order.
 
     Columns of `documents` other than `parsed` are repeated on each record.
     """
     others = [name for name in documents.columns if name not in ("path", "parsed")]
-    records = records_of(document_elements(documents), boundary)
-    rows = documents.select("path", *others, F.explode(records).alias("record"))
-    return rows.select("path", F.col("record.number").alias(boundary.key), *others, "record.elements")
+    records = records_of(document_elements(documents), boundary, field)
+    rows = documents.select("path", *others, F.inline(records).alias(boundary.key, "elements"))
+    return rows.select("path", boundary.key, *others, "elements")
 
 
 def chunk_records(documents: DataFrame, boundary: Boundary) -> DataFrame:
     """One row per file and record number, with the non-null contents of its elements joined by newlines."""
-    records = split_records(documents, boundary)
-    return records.withColumn(boundary.content, F.array_join("elements.content", "\n")).drop("elements")
+    records = split_records(documents, boundary, "content")
+    return records.withColumn(boundary.content, F.array_join("elements", "\n")).drop("elements")
 
 
 def compare_boundaries(documents: DataFrame, old: Boundary, new: Boundary) -> DataFrame:
@@ -66,11 +69,11 @@ def compare_boundaries(documents: DataFrame, old: Boundary, new: Boundary) -> Da
 
     def members(elements: Column, boundary: Boundary, side: str) -> Column:
         return F.transform(
-            records_of(elements, boundary),
+            records_of(elements, boundary, "position"),
             lambda record: F.struct(
                 record["number"].alias(old.key),
                 F.lit(side).alias("side"),
-                record["elements"]["position"].alias("positions"),
+                record["elements"].alias("positions"),
             ),
         )
 

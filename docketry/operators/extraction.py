@@ -18,10 +18,6 @@ from docketry.operators.normalize import unnest
 from docketry.schema import DocumentKind, Field, Section
 
 NOTHING_FOUND = "no declared field was found"
-TOO_LARGE = "the extracted values exceed the size limit of a payload"
-
-# Spark limits a VARIANT to 128 MiB. The payload of a text below this size cannot come near that.
-SAFE_TEXT_BYTES = 256 << 10
 
 
 def extract_fields(records: DataFrame, kind: DocumentKind) -> DataFrame:
@@ -52,8 +48,8 @@ def extract_items(
 
 
 def extract_records(records: DataFrame, kind: DocumentKind) -> DataFrame:
-    """One row per record with all levels of the schema as the VARIANT payload `extracted`."""
-    key, content = kind.boundary.key, kind.boundary.content
+    """One row per record with all levels of the schema in the payload `extracted`, as a typed struct."""
+    key = kind.boundary.key
 
     def payload(lines: Column) -> Column:
         return let(
@@ -64,13 +60,7 @@ def extract_records(records: DataFrame, kind: DocumentKind) -> DataFrame:
             ),
         )
 
-    def as_variant(values: Column) -> Column:
-        too_large = F.to_variant_object(F.struct(F.lit(TOO_LARGE).alias("error_message")))
-        guarded = F.coalesce(F.try_parse_json(F.to_json(values)), too_large)
-        return F.when(F.octet_length(content) < SAFE_TEXT_BYTES, F.to_variant_object(values)).otherwise(guarded)
-
-    extracted = let(let(_labelled_lines(content), payload), as_variant)
-    return records.select("path", key, extracted.alias("extracted"))
+    return records.select("path", key, let(_labelled_lines(kind.boundary.content), payload).alias("extracted"))
 
 
 def _labelled_lines(content: str) -> Column:

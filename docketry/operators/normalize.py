@@ -1,14 +1,14 @@
 """Nested payloads to flat, typed tables.
 
-Rows have `path`, the record's number and `extracted`, a payload as VARIANT or JSON text. Nothing here
-shuffles, so every step also runs on a stream.
+Rows have `path`, the record's number and `extracted`, a payload as JSON text, VARIANT or the struct that
+rule-based extraction produces. Nothing here shuffles, so every step also runs on a stream.
 """
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from docketry.functions import payloads
 from docketry.functions.arrays import once
@@ -19,9 +19,12 @@ KEPT, ERROR, INVALID = "kept", "error", "invalid"
 
 def with_payload(extractions: DataFrame) -> DataFrame:
     """Add `payload`: `extracted` as a VARIANT, parsed once, and null if it is not valid JSON."""
-    is_text = isinstance(extractions.schema["extracted"].dataType, StringType)
-    payload = once(F.try_parse_json("extracted")) if is_text else F.col("extracted")
-    return extractions.withColumn("payload", payload)
+    stored_as = extractions.schema["extracted"].dataType
+    if isinstance(stored_as, StringType):
+        return extractions.withColumn("payload", once(F.try_parse_json("extracted")))
+    if isinstance(stored_as, StructType):
+        return extractions.withColumn("payload", once(F.to_variant_object("extracted")))
+    return extractions.withColumn("payload", F.col("extracted"))
 
 
 def with_status(extractions: DataFrame) -> DataFrame:
@@ -96,7 +99,6 @@ def flatten(
     schema: Section,
     path: Sequence[str] = (),
     carry: Sequence[str] = (),
-    keep_empty: bool = False,
 ) -> DataFrame:
     """Flatten the column `payload` as `unnest` describes. A `keep` column wins over a field of its name."""
     return unnest(
@@ -106,14 +108,36 @@ def flatten(
         carry,
         items_of=lambda node, section: payloads.items(node, section.name),
         value_of=lambda node, _, field: payloads.field_value(node, field),
+    )
+
+
+def flatten_typed(
+    extractions: DataFrame,
+    keep: Sequence[Column | str],
+    schema: Section,
+    path: Sequence[str] = (),
+    carry: Sequence[str] = (),
+    keep_empty: bool = False,
+) -> DataFrame:
+    """Flatten an `extracted` struct. Its values already have their declared types and need no checking."""
+    return unnest(
+        extractions.select(*keep, F.col("extracted.response").alias("node")),
+        schema,
+        path,
+        carry,
+        items_of=lambda node, section: node[section.name],
+        value_of=lambda node, _, field: node[field.name]["value"],
         keep_empty=keep_empty,
     )
 
 
 def output_rows(extractions: DataFrame, kind: DocumentKind, output: Output) -> DataFrame:
     """The rows of one published table. The record's number is always the heading's, never the payload's."""
-    key = kind.boundary.key
-    rows = flatten(drop_failed(extractions), ["path", key], kind.schema, output.section, output.carry)
+    layout = (["path", kind.boundary.key], kind.schema, output.section, output.carry)
+    if isinstance(extractions.schema["extracted"].dataType, StructType):
+        rows = flatten_typed(extractions.where(F.isnull("extracted.error_message")), *layout)
+    else:
+        rows = flatten(drop_failed(extractions), *layout)
     if not output.positions:
         rows = rows.drop(*(section.position_column for section in kind.schema.descend(output.section)))
     if output.source_file:

@@ -69,7 +69,10 @@ def scan(
     min_block_rows: int = MIN_BLOCK_ROWS,
     **columns: Running,
 ) -> DataFrame:
-    """Add running `columns` over the rows of each group of `keys`, which `order` must sort without ties."""
+    """Add running `columns` over the rows of each group of `keys`, which `order` must sort without ties.
+
+    `rows` is also read for the cuts and the summaries, so checkpoint a small result of a costly scan first.
+    """
     group, position = F.struct(*keys), F.struct(*order)
     values = {f"_value_{name}": running.value for name, running in columns.items()}
     blocked = _with_blocks(rows.withColumns({**values, "_group": group}), position, min_block_rows)

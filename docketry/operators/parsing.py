@@ -49,8 +49,9 @@ def non_empty(files: DataFrame) -> DataFrame:
 
 def _text_pages(content: Column) -> Column:
     def pages(text: Column) -> Column:
+        sheets = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\f")
         return F.struct(
-            F.transform(F.split(text, "\f"), lambda page: F.split(page, "\r?\n")).alias("pages"),
+            F.transform(sheets, lambda page: F.split(page, "\n")).alias("pages"),
             F.when(text.isNull(), "file is not valid UTF-8").alias("error"),
         )
 
@@ -74,7 +75,7 @@ def _elements(pages: Column) -> Column:
     """Number and type the non-blank lines of all pages."""
 
     def printed_lines(lines: Column, page: Column) -> Column:
-        printed = F.filter(lines, lambda line: line.rlike("[^ \t]"))
+        printed = F.filter(lines, lambda line: F.btrim(line, F.lit(" \t")) != "")
         return F.transform(printed, lambda line: F.struct(line.alias("text"), page.alias("page")))
 
     def element(line: Column, index: Column) -> Column:

@@ -6,20 +6,26 @@ Windows-1252. Scans, encryption, object streams and composite fonts need a parse
 
 import re
 import zlib
+from functools import reduce
 
 OBJECT_HEAD = re.compile(rb"(?<!\d)(\d+)\s+\d+\s+obj\b")
 OBJECT_END = re.compile(rb"(?P<stream>\bstream\r?\n)|\bendobj")
 STREAM_END = re.compile(rb"\s*endstream")
 DIRECT_LENGTH = re.compile(rb"/Length\s+(\d+)\b(?!\s+\d+\s+R)")
 LINK = re.compile(rb"(\d+)\s+\d+\s+R")
-# In page content: a literal string, a hex string, or an operator. Comments and names are passed over.
-TOKEN = re.compile(rb"""(\()|<<|<([0-9A-Fa-f\s]*)>|%[^\r\n]*|/[^\s()<>\[\]/%]*|([A-Za-z'"][A-Za-z*]*)""")
-BRACKET = re.compile(rb"\\.|[()]", re.DOTALL)
+
+# Parentheses within a literal string may be left unescaped if they are balanced.
+MAX_NESTING = 16
+LITERAL = reduce(lambda inner, _: rb"\((?:[^()\\]++|\\.|%s)*+\)" % inner, range(MAX_NESTING), rb"(?!)")
+STRING = re.compile(rb"%s|<[0-9A-Fa-f\s]*+>" % LITERAL, re.DOTALL)
+# A string or an array, with the operator after it if that shows it; or a comment; or a stray parenthesis.
+OPERAND = re.compile(
+    rb"""(%s|\[(?:[^()\[\]]++|%s)*+\])\s*+(Tj|TJ|'|")?|%%[^\r\n]*+|(\()""" % (STRING.pattern, LITERAL), re.DOTALL
+)
 ESCAPE = re.compile(rb"\\(?:([0-7]{1,3})|(\r\n|.))", re.DOTALL)
 
 # What follows a backslash in a literal string, and what it stands for.
 ESCAPES = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b"", b"\r": b"", b"\r\n": b""}
-SHOW_OPERATORS = (b"Tj", b"TJ", b"'", b'"')
 
 Objects = dict[int, tuple[bytes, bytes | None]]
 
@@ -93,31 +99,23 @@ def _page_content(objects: Objects, page: bytes) -> bytes:
 
 
 def _shown_strings(content: bytes) -> list[str]:
-    shown, operands, offset = [], [], 0
-    while token := TOKEN.search(content, offset):
-        opening, hex_digits, operator = token.groups()
-        offset = token.end()
-        if opening:
-            text, offset = _literal_string(content, offset)
-            operands.append(text)
-        elif hex_digits is not None:
-            digits = "".join(hex_digits.decode().split())
-            operands.append(bytes.fromhex(digits + "0" * (len(digits) % 2)))
-        elif operator:
-            if operator in SHOW_OPERATORS:
-                shown.append(b"".join(operands).decode("cp1252", errors="replace"))
-            operands = []
+    shown = []
+    for operand, operator, stray in OPERAND.findall(content):
+        if stray:
+            raise ValueError("PDF has an unfinished string")
+        if operator:
+            strings = STRING.findall(operand) if operand.startswith(b"[") else (operand,)
+            text = b"".join(map(_string_bytes, strings))
+            shown.append(text.decode() if text.isascii() else text.decode("cp1252", errors="replace"))
     return shown
 
 
-def _literal_string(content: bytes, start: int) -> tuple[bytes, int]:
-    """The string that begins at `start` with its escapes resolved, and the offset after it."""
-    depth = 1
-    for bracket in BRACKET.finditer(content, start):
-        depth += (bracket[0] == b"(") - (bracket[0] == b")")
-        if depth == 0:
-            return ESCAPE.sub(_unescape, content[start : bracket.start()]), bracket.end()
-    raise ValueError("PDF has an unfinished string")
+def _string_bytes(string: bytes) -> bytes:
+    inside = string[1:-1]
+    if string.startswith(b"<"):
+        digits = "".join(inside.decode().split())
+        return bytes.fromhex(digits + "0" * (len(digits) % 2))
+    return ESCAPE.sub(_unescape, inside)
 
 
 def _unescape(escape: re.Match) -> bytes:

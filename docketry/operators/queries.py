@@ -93,9 +93,8 @@ def extract_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and their parts from one nested extraction. Orders and lines without children keep a row."""
     records = widen(read_dataset(spark, data_dir, "record_texts"))
-    readings = normalize.with_payload(extraction.extract_records(records, REPAIR_ORDERS))
-    return normalize.flatten(
-        readings,
+    return normalize.flatten_typed(
+        extraction.extract_records(records, REPAIR_ORDERS),
         ["path", "ro_number"],
         REPAIR_ORDERS.schema,
         ["service_lines", "parts"],

@@ -27,6 +27,6 @@ def widen(rows: DataFrame) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(rows)
     tasks = min(cores, size // MIN_BYTES_PER_TASK)
-    if tasks < 2 or size >= cores * NARROW_BYTES_PER_CORE or len(rows.inputFiles()) >= tasks:
+    if size >= cores * NARROW_BYTES_PER_CORE or tasks <= 2 * max(len(rows._jdf.inputFiles()), 1):
         return rows
     return rows.repartition(tasks)

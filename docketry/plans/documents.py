@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from docketry.operators.chunking import chunk_records
 from docketry.operators.extraction import extract_records
@@ -38,15 +40,25 @@ class Step:
 
 @dataclass(frozen=True)
 class DocumentJob:
-    """The stages for one kind of document. `parse` and `extract` can be swapped for a user's backends."""
+    """The stages for one kind of document. `parse` and `extract` can be swapped for a user's backends.
+
+    The built-in steps store their payloads as typed structs, which have no size limit of their own and are
+    much cheaper to write and read. `variant_payloads` stores them as VARIANT instead, for SQL that reads
+    paths such as `extracted:response.vin.value::string`; Spark then limits a payload to 128 MiB.
+    """
 
     kind: DocumentKind
     parse: Callable[[DataFrame], DataFrame] = parse_documents
     extract: Callable[[DataFrame, DocumentKind], DataFrame] = extract_records
+    variant_payloads: bool = False
 
     @property
     def parsing(self) -> Step:
-        return Step(self.kind.parsed_table, "The layout elements of each file, or why it has none", self.parse)
+        return Step(
+            self.kind.parsed_table,
+            "The layout elements of each file, or why it has none",
+            lambda files: self._as_stored(self.parse(files), "parsed"),
+        )
 
     @property
     def splitting(self) -> Step:
@@ -55,8 +67,11 @@ class DocumentJob:
 
     @property
     def extraction(self) -> Step:
-        comment = "The fields read from each record as one nested payload, failures included"
-        return Step(self.kind.payload_table, comment, lambda records: self.extract(records, self.kind))
+        return Step(
+            self.kind.payload_table,
+            "The fields read from each record as one nested payload, failures included",
+            lambda records: self._as_stored(self.extract(records, self.kind), "extracted"),
+        )
 
     def publishing(self, table: str) -> Step:
         output = self.kind.output(table)
@@ -85,6 +100,11 @@ class DocumentJob:
         """Register the tables of earlier runs with a session that has no metastore."""
         database.attach((step.table, step.comment) for stage in self.stages for step in stage)
 
+    def _as_stored(self, rows: DataFrame, payload: str) -> DataFrame:
+        if self.variant_payloads and isinstance(rows.schema[payload].dataType, StructType):
+            return rows.withColumn(payload, F.to_variant_object(payload))
+        return rows
+
 
 def store_steps(steps: Sequence[Step], source: DataFrame, database: Database) -> list[DataFrame]:
     """Create or replace the tables of steps that read the same source."""

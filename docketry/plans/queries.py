@@ -6,7 +6,7 @@ Each function stores its tables in `database`, or in a new scratch database, and
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.functions import payloads
@@ -118,14 +118,14 @@ def chunk_records(spark: SparkSession, data_dir: str, database: Database | None
 def extract_records(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Store one nested payload per order text. Returns each as JSON, with its numbers of lines and parts."""
     stored = JOB.extraction.store(read_dataset(spark, data_dir, "record_texts"), database or Database.scratch(spark))
-    parts = F.flatten(F.transform(_service_lines(), lambda line: payloads.items(line, "parts")))
+    lines = F.col("extracted.response.service_lines")
     return stored.select(
         "path",
         "ro_number",
-        payloads.error_message("extracted").isNotNull().alias("failed"),
-        count_items(_service_lines()).alias("num_lines"),
-        count_items(parts).alias("num_parts"),
-        F.to_json("extracted").alias("extracted"),
+        F.isnotnull("extracted.error_message").alias("failed"),
+        count_items(lines).alias("num_lines"),
+        count_items(F.flatten(lines["parts"])).alias("num_parts"),
+        F.to_json("extracted", {"ignoreNullFields": "false"}).alias("extracted"),
     )
 
 
@@ -155,12 +155,13 @@ def extract_with_backend(spark: SparkSession, data_dir: str, database: Database
     """Store what the example extractor makes of each order text, and summarize it."""
     job = replace(JOB, extract=partial(backends.extract_with_backend, extractor=skimming_extractor))
     stored = job.extraction.store(read_dataset(spark, data_dir, "record_texts"), database or Database.scratch(spark))
+    response = payloads.response("extracted")
     return stored.select(
         "path",
         "ro_number",
         payloads.error_message("extracted").alias("error_message"),
-        F.array_size(_service_lines()).cast("bigint").alias("num_lines"),
-        payloads.field_value(payloads.response("extracted"), Field("total_due", "number")).alias("total_due"),
+        F.array_size(payloads.items(response, "service_lines")).cast("bigint").alias("num_lines"),
+        payloads.field_value(response, Field("total_due", "number")).alias("total_due"),
     )
 
 
@@ -189,7 +190,3 @@ def parts_detail(spark: SparkSession, data_dir: str, database: Database | None =
 def _publish(table: str, spark: SparkSession, data_dir: str, database: Database | None) -> DataFrame:
     calls = read_dataset(spark, data_dir, "extraction_results")
     return JOB.publishing(table).store(calls, database or Database.scratch(spark))
-
-
-def _service_lines() -> Column:
-    return payloads.items(payloads.response("extracted"), "service_lines")

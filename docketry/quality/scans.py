@@ -8,6 +8,7 @@ from docketry.functions.text import first_match
 from docketry.operators import archive, ordered
 from docketry.operators.elements import document_elements, is_kept, marker_of
 from docketry.schema import Boundary
+from docketry.sources.scratch import checkpointed
 
 PRINTED_PAGE = r"^Page ([0-9]{1,18})\z"
 
@@ -31,7 +32,7 @@ def low_confidence_pages(elements: DataFrame, threshold: float = 0.8) -> DataFra
 def missing_pages(elements: DataFrame) -> DataFrame:
     """Footers whose printed number rose by more than the scanned page did: the scanner skipped sheets."""
     printed = first_match("element_content", PRINTED_PAGE).cast("bigint")
-    footers = (
+    footers = checkpointed(
         elements.where((F.col("element_type") == "page_footer") & F.isnotnull("page_id"))
         .select("path", "element_id", "page_id", printed.alias("printed"))
         .where(F.isnotnull("printed"))
@@ -56,7 +57,7 @@ def missed_record_markers(elements: DataFrame, boundary: Boundary, lenient_patte
     """
     suspected = F.col("suspected_number")
     on_any_line = first_match("element_content", f"(?md){lenient_pattern}")
-    headings = (
+    headings = checkpointed(
         archive.mark_elements(elements, boundary)
         .select("path", "element_id", "element_type", "marker", on_any_line.alias("suspected_number"))
         .where(F.isnotnull("marker") | suspected.isNotNull())

@@ -1,43 +1,51 @@
 """Turning a stream of versions into corrections that a running total can absorb."""
 
-from collections.abc import Iterator, Sequence
+import json
+from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 
-def corrections(versions: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
+def corrections(versions: DataFrame, group: Column, member: Column, order: list[str], value: str) -> DataFrame:
     """Rows of `sign` and `value`: +1 for each key's newest value, and -1 for the value that it replaces.
 
-    `order` names integer columns that rank a key's versions; a repeated or older version gives no rows.
-    `value` names an array or struct column. The state holds one version and one value per key.
+    A key is given as two strings, a `group` and a `member` of it. Spark calls Python once per group, so keys
+    that arrive together should share one, but a group must have a bounded number of members. `order` names
+    integer columns that rank a key's versions; a repeated or older version gives no rows. `value` names an
+    array or struct column. The state holds one version and one value per key.
     """
-    keys, order = list(keys), list(order)
-    encoded = versions.select(*keys, *order, F.to_json(value).alias(value))
+    encoded = versions.select(group.alias("group"), member.alias("member"), F.to_json(value).alias(value), *order)
 
     def drop_superseded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Thins out a much-repeated key before the shuffle."""
         for batch in batches:
-            yield batch.sort_values(order).drop_duplicates(keys, keep="last")
+            yield batch.sort_values(order).drop_duplicates(["group", "member"], keep="last")
 
     def keep_newest(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        newest = max(row for batch in batches for row in zip(*(batch[name].tolist() for name in (*order, value))))
-        held = state.getOption
-        if held is None or newest[:-1] > held[:-1]:
-            state.update(newest)
-            yield pd.DataFrame([(1, newest[-1])] + ([(-1, held[-1])] if held else []), columns=["sign", value])
+        held = json.loads(state.get[0]) if state.exists else {}
+        changes = []
+        for batch in batches:
+            for _, name, new_value, *rank in batch.to_numpy().tolist():
+                old_rank, old_value = held.get(name, ([], None))
+                if rank > old_rank:
+                    held[name] = rank, new_value
+                    changes += [(1, new_value), (-1, old_value)]
+        if changes:
+            state.update((json.dumps(held),))
+            yield pd.DataFrame(changes, columns=["sign", value])
 
     signed = (
         encoded.mapInPandas(drop_superseded, encoded.schema)
-        .groupBy(*keys)
+        .groupBy("group")
         .applyInPandasWithState(
             keep_newest,
             outputStructType=f"sign int, {value} string",
-            stateStructType=encoded.select(*order, value).schema,
+            stateStructType="held string",
             outputMode="append",
             timeoutConf=GroupStateTimeout.NoTimeout,
         )
     )
-    return signed.withColumn(value, F.from_json(value, versions.schema[value].dataType))
+    return signed.where(F.isnotnull(value)).withColumn(value, F.from_json(value, versions.schema[value].dataType))

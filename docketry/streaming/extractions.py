@@ -16,7 +16,7 @@ from docketry.plans.publishing import merge_items
 from docketry.presets import REPAIR_ORDERS
 from docketry.sources.catalog import Database
 from docketry.streaming.corrections import corrections
-from docketry.streaming.sinks import append_to_tables, apply_batches, replace_table, state_on_disk
+from docketry.streaming.sinks import append_to_tables, apply_batches, replace_table
 
 SECONDS_PER_DAY = 86_400
 
@@ -47,8 +47,7 @@ def track_failure_rates(calls: DataFrame, database: Database, table: str) -> Non
         )
     )
     rates = counts.withColumn("failure_rate", ratio(counts.num_unreadable + counts.num_errors, counts.num_calls))
-    with state_on_disk(calls.sparkSession):
-        replace_table(database, table, rates, "Extractor calls and failures per UTC day")
+    replace_table(database, table, rates, "Extractor calls and failures per UTC day")
 
 
 def raise_reconcile_alerts(calls: DataFrame, database: Database, table: str, tolerance: float = 1) -> None:
@@ -76,8 +75,7 @@ def raise_reconcile_alerts(calls: DataFrame, database: Database, table: str, tol
         )
         .dropDuplicates(["call_id"])
     )
-    with state_on_disk(calls.sparkSession):
-        append_to_tables(database, [(table, alerts, "Extractions whose header disagrees with their lines")])
+    append_to_tables(database, [(table, alerts, "Extractions whose header disagrees with their lines")])
 
 
 def track_work_mix(calls: DataFrame, database: Database, table: str) -> None:
@@ -92,9 +90,11 @@ def track_work_mix(calls: DataFrame, database: Database, table: str) -> None:
         "call_id",
         _shares_by_pay_type(payloads.items(payloads.response("payload"), "service_lines")).alias("shares"),
     )
+    # The orders of a file are numbered closely and arrive together, so up to a hundred share one state entry.
+    hundred = F.to_json(F.array("path", F.left("ro_number", F.length("ro_number") - 2)))
     sign = F.col("sign")
     totals = (
-        corrections(readings, ["path", "ro_number"], ["micros", "call_id"], "shares")
+        corrections(readings, hundred, F.right("ro_number", F.lit(2)), ["micros", "call_id"], "shares")
         .select("sign", F.inline("shares"))
         .groupBy("pay_type")
         .agg(
@@ -107,8 +107,7 @@ def track_work_mix(calls: DataFrame, database: Database, table: str) -> None:
         )
         .where(F.col("num_lines") > 0)
     )
-    with state_on_disk(calls.sparkSession):
-        replace_table(database, table, totals, "Lines, records and value per pay type, from the newest readings")
+    replace_table(database, table, totals, "Lines, records and value per pay type, from the newest readings")
 
 
 def _subtotal(line: Column) -> Column:

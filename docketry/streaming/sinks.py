@@ -8,9 +8,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from docketry.sources.catalog import Database
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def append_to_tables(database: Database, streams: Sequence[tuple[str, DataFrame, str]]) -> None:
     """Append each `(table, stream, comment)` exactly once, running the streams side by side.
@@ -18,18 +15,11 @@ def append_to_tables(database: Database, streams: Sequence[tuple[str, DataFrame,
     Spark's file sink records the files of every finished batch, so readers never see those of a batch that
     was interrupted, and a replayed batch is skipped.
     """
-    queries = []
-    try:
-        for table, stream, comment in streams:
-            database.declare(table, stream.schema, comment)
-            queries.append(_writer(stream, database, table).format("parquet").start(database.folder(table)))
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
-    for table, _, _ in streams:
-        database.refresh(table)
+    writers = {}
+    for table, stream, comment in streams:
+        database.declare(table, stream.schema, comment)
+        writers[table] = stream.writeStream.format("parquet").option("path", database.folder(table))
+    _drain(database, writers)
 
 
 def replace_table(database: Database, table: str, totals: DataFrame, comment: str) -> None:
@@ -37,39 +27,51 @@ def replace_table(database: Database, table: str, totals: DataFrame, comment: st
     database.declare(table, totals.schema, comment)
 
     def store(batch: DataFrame, _: int) -> None:
-        batch.write.insertInto(database.qualified(table), overwrite=True)
+        batch.repartition(1).write.insertInto(database.qualified(table), overwrite=True)
 
-    _drain(_writer(totals, database, table).outputMode("complete").foreachBatch(store))
-    database.refresh(table)
+    _drain(database, {table: totals.writeStream.outputMode("complete").foreachBatch(store)})
 
 
-def apply_batches(database: Database, table: str, stream: DataFrame, apply: Callable[[DataFrame], None]) -> None:
+def apply_batches(
+    database: Database, table: str, stream: DataFrame, apply: Callable[[DataFrame], None]
+) -> None:
     """Hand every batch to `apply`, which must change nothing when it is given a batch again."""
-    _drain(_writer(stream, database, table).foreachBatch(lambda batch, _: apply(batch)))
+    _drain(database, {table: stream.writeStream.foreachBatch(lambda batch, _: apply(batch))})
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started in the block keep their state in RocksDB, unless the session has chosen a store.
-
-    State that must outlast any lateness grows with the history, and Spark's default store holds it on the heap.
-    """
-    chosen = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, chosen or ROCKSDB)
-    try:
-        yield
-    finally:
-        if not chosen:
-            spark.conf.unset(STATE_STORE)
-
-
-def _writer(stream: DataFrame, database: Database, table: str) -> DataStreamWriter:
-    return stream.writeStream.trigger(availableNow=True).option("checkpointLocation", database.progress_folder(table))
+def _drain(database: Database, writers: dict[str, DataStreamWriter]) -> None:
+    queries = []
+    with _stream_defaults(database.spark):
+        try:
+            for table, writer in writers.items():
+                triggered = writer.trigger(availableNow=True)
+                queries.append(triggered.start(checkpointLocation=database.progress_folder(table)))
+            for query in queries:
+                query.awaitTermination()
+        finally:
+            for query in queries:
+                query.stop()
+    for table in filter(database.has, writers):
+        database.refresh(table)
 
 
-def _drain(writer: DataStreamWriter) -> None:
-    query = writer.start()
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings that apply while the streams run, wherever the session has made no choice of its own."""
+    defaults = {
+        # State that must outlast any lateness grows with the history, so it is kept on disk, not on the heap.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Spark would otherwise start a task for every single file of a batch, only to look up its size.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+    }
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
     try:
-        query.awaitTermination()
+        yield
     finally:
-        query.stop()
+        for name in unset:
+            spark.conf.unset(name)
