@@ -8,6 +8,8 @@ Extractors are not trusted to keep to that shape. A value that does not fit its
 and affects nothing else.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,47 +20,56 @@ PLAIN_NUMBER = r"^(-?[0-9]+(?:\.[0-9]+)?)\z"
 WHOLE_NUMBER = r"^(-?[0-9]+)(?:\.0+)?\z"
 
 
-def error_message(payload: Column | str) -> Column:
-    """Null for a success. Any other message, even '', marks a failure."""
-    return F.try_variant_get(payload, "$.error_message", "string")
-
+@dataclass(frozen=True)
+class Node:
+    """An object of wrapped fields at `path` in a VARIANT. Reading through a path copies no subtree."""
 
-def response(payload: Column | str) -> Column:
-    return F.try_variant_get(payload, "$.response", "variant")
+    variant: Column | str
+    path: str = "$"
 
+    def cast(self, data_type: str) -> Column:
+        """The object itself as a map or struct; null if it is no object."""
+        return F.try_variant_get(self.variant, self.path, data_type)
 
-def items(node: Column | str, name: str) -> Column:
-    """The items of the array `name`; null if it is anything but an array."""
-    return F.try_variant_get(node, f"$.{name}", "array<variant>")
+    def items(self, name: str) -> Column:
+        """The items of the array `name`; null if it is anything but an array."""
+        return F.try_variant_get(self.variant, f"{self.path}.{name}", "array<variant>")
 
+    def text(self, name: str) -> Column:
+        """The wrapped value as text; null if the field is absent, null or not wrapped."""
+        return self._wrapped(name, "string")
 
-def text_value(node: Column | str, name: str) -> Column:
-    """The wrapped value as text; null if the field is absent, null or not wrapped."""
-    return F.try_variant_get(node, f"$.{name}.value", "string")
+    def number_text(self, name: str) -> Column:
+        """The text of a number, or of a string that holds a plain decimal number; otherwise null."""
+        return F.coalesce(first_match(self.text(name), PLAIN_NUMBER), self._floating_text(name))
 
+    def whole_number(self, name: str) -> Column:
+        """Like `number_text`, but as a double, and null if the number has a fraction."""
+        floating = self._floating_text(name).try_cast("double")
+        plain = first_match(self.text(name), WHOLE_NUMBER).try_cast("double")
+        return F.coalesce(plain, F.when(floating == F.rint(floating), floating))
 
-def _floating_text(node: Column | str, name: str) -> Column:
-    """The text of a floating-point number, which unlike a number given as a string may have an exponent."""
-    stored_type = F.schema_of_variant(F.try_variant_get(node, f"$.{name}.value", "variant"))
-    return F.when(stored_type == "DOUBLE", text_value(node, name))
+    def value(self, field: Field) -> Column:
+        """The field's value in its declared type."""
+        if field.type == "integer":
+            return self.whole_number(field.name).try_cast("int")
+        if field.type == "number":
+            return self.number_text(field.name).try_cast("double")
+        return self.text(field.name)
 
+    def _wrapped(self, name: str, data_type: str) -> Column:
+        return F.try_variant_get(self.variant, f"{self.path}.{name}.value", data_type)
 
-def number_text(node: Column | str, name: str) -> Column:
-    """The text of a number, or of a string that holds a plain decimal number; otherwise null."""
-    return F.coalesce(first_match(text_value(node, name), PLAIN_NUMBER), _floating_text(node, name))
+    def _floating_text(self, name: str) -> Column:
+        """The text of a floating-point number, which unlike one given as a string may have an exponent."""
+        return F.when(F.schema_of_variant(self._wrapped(name, "variant")) == "DOUBLE", self.text(name))
 
 
-def whole_number(node: Column | str, name: str) -> Column:
-    """Like `number_text`, but as a double, and null if the number has a fraction."""
-    floating = _floating_text(node, name).try_cast("double")
-    plain = first_match(text_value(node, name), WHOLE_NUMBER).try_cast("double")
-    return F.coalesce(plain, F.when(floating == F.rint(floating), floating))
+def response(payload: Column | str) -> Node:
+    """The record's own fields and sections."""
+    return Node(payload, "$.response")
 
 
-def field_value(node: Column | str, field: Field) -> Column:
-    """The field's value in its declared type."""
-    if field.type == "integer":
-        return whole_number(node, field.name).try_cast("int")
-    if field.type == "number":
-        return number_text(node, field.name).try_cast("double")
-    return text_value(node, field.name)
+def error_message(payload: Column | str) -> Column:
+    """Null for a success. Any other message, even '', marks a failure."""
+    return F.try_variant_get(payload, "$.error_message", "string")

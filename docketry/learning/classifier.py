@@ -15,6 +15,8 @@ from docketry.sources.scratch import checkpointed
 # The model holds one weight per label and token, so these keep what each executor is sent within 128 MiB.
 MAX_LABELS = 1024
 MAX_TOKENS = 16_384
+# A token rarer than this, such as a piece of a serial number, is noise.
+MIN_TOKEN_SHARE = 1e-4
 SMOOTHING = 0.1
 
 
@@ -42,10 +44,11 @@ def classify(rows: DataFrame, label: str, is_example: Column, prediction: str) -
 
 def fit(examples: DataFrame, label: str) -> PipelineModel | None:
     """A model that adds `predicted` to rows with `tokens`, over the most frequent labels and tokens."""
-    labels = _most_frequent(examples, F.col(label), MAX_LABELS)
-    if not labels:
+    sizes = _most_frequent(examples, F.col(label), MAX_LABELS)
+    if not sizes:
         return None
-    vocabulary = _most_frequent(examples, F.explode("tokens"), MAX_TOKENS) or [""]
+    labels, min_count = list(sizes), MIN_TOKEN_SHARE * sum(sizes.values())
+    vocabulary = list(_most_frequent(examples, F.explode("tokens"), MAX_TOKENS, min_count)) or [""]
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="features")
     indexer = StringIndexerModel.from_labels(labels, inputCol=label, outputCol="index", handleInvalid="skip")
     bayes = NaiveBayes(labelCol="index", smoothing=SMOOTHING).fit(vectorizer.transform(indexer.transform(examples)))
@@ -53,6 +56,6 @@ def fit(examples: DataFrame, label: str) -> PipelineModel | None:
     return PipelineModel([vectorizer, bayes.setRawPredictionCol("").setProbabilityCol(""), namer])
 
 
-def _most_frequent(rows: DataFrame, value: Column, limit: int) -> list[str]:
-    counts = rows.select(value.alias("value")).groupBy("value").count()
-    return [row.value for row in counts.orderBy(F.desc("count"), "value").take(limit)]
+def _most_frequent(rows: DataFrame, value: Column, limit: int, min_count: float = 0) -> dict[str, int]:
+    counts = rows.select(value.alias("value")).groupBy("value").count().where(F.col("count") >= min_count)
+    return dict(counts.orderBy(F.desc("count"), "value").take(limit))

@@ -40,19 +40,21 @@ def learn_header_extraction(
 
     signatures = candidates.select(*SIGNATURE).distinct()
     by_cue = lookup_join(signatures.withColumn("cue", F.explode(_cues())), learned, ["cue"]).drop("cue")
-    declared = [field for field in kind.schema.fields if field.name in field_names and field.label]
-    names = F.array(*(F.when(F.col("label") == field.label, field.name) for field in declared)).cast("array<string>")
-    by_label = signatures.withColumn("field_name", F.explode(F.array_compact(names))).withColumn("reliability", F.lit(1.0))
-    readings = checkpointed(
-        by_cue.unionByName(by_label).groupBy(*SIGNATURE, "field_name").agg(F.max("reliability").alias("reliability"))
+    labels = {field.name: field.label for field in kind.schema.fields}
+    declared = F.array(*(F.when(F.col("label") == labels.get(name), name) for name in field_names))
+    by_label = signatures.select(
+        *SIGNATURE, F.explode(F.array_compact(declared)).alias("field_name"), F.lit(1.0).alias("reliability")
     )
+    strongest = F.max("reliability").alias("reliability")
+    readings = checkpointed(by_cue.unionByName(by_label).groupBy(*SIGNATURE, "field_name").agg(strongest))
 
     best = (
         lookup_join(candidates, readings, SIGNATURE)
         .groupBy(*record, "field_name")
         .agg(F.max_by("value", F.struct("reliability", -F.col("position"))).alias("predicted_value"))
     )
-    wanted = records.select(*record, F.explode(F.lit(list(field_names))).alias("field_name"), held_out.alias("held_out"))
+    every_field = F.explode(F.lit(list(field_names))).alias("field_name")
+    wanted = records.select(*record, every_field, held_out.alias("held_out"))
     return wanted.join(best, [*record, "field_name"], "left")
 
 

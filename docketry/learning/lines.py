@@ -80,7 +80,8 @@ def learn_labor_hours(orders: DataFrame, lines: DataFrame, held_out: Column) ->
         reduce(with_median, groups, rows).select(*LINE, hours, "held_out", "vehicle_year", usual.alias("usual"))
     )
 
-    overruns = estimated.where(is_example & (F.col("usual") > 0)).withColumn("ratio", F.round(hours / F.col("usual"), 2))
+    overrun = F.round(F.try_divide(hours, "usual"), 2)
+    overruns = estimated.where(is_example).select("vehicle_year", overrun.alias("ratio"))
     factors = exact_medians(overruns, ["vehicle_year"], "ratio").where(F.col("num_rows") >= MIN_LINES_PER_YEAR)
     predicted = F.col("usual") * F.coalesce("median", F.lit(1.0))
     return lookup_join(estimated, factors, ["vehicle_year"], "left").select(

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docketry.functions.arrays import once
+from docketry.operators.extraction import rule_payload
 from docketry.operators.parsing import PARSED, non_empty
 from docketry.schema import DocumentKind
 
@@ -24,29 +26,51 @@ Parser = Callable[[bytes, Mapping[str, str]], Mapping[str, Any]]
 Extractor = Callable[[str, Mapping[str, Any], str], Mapping[str, Any]]
 
 
-def parse_with_backend(files: DataFrame, parser: Parser, options: Mapping[str, str] | None = None) -> DataFrame:
-    """Call `parser` once per non-empty file. Elements without an `id` are numbered in the order given."""
-    settings = dict(options or {})
+def parse_with_backend(
+    files: DataFrame, parser: Parser, options: Mapping[str, str] | Column | None = None
+) -> DataFrame:
+    """Call `parser` once per non-empty file. Elements without an `id` are numbered in the order given.
 
-    def parse(content: bytes) -> dict[str, Any]:
-        result = parser(content, settings)
+    `options` is a mapping for all files, or a map column that gives each file its own.
+    """
+    settings = F.to_json(options) if isinstance(options, Column) else F.lit(json.dumps(dict(options or {})))
+
+    def parse(content: bytes, encoded_options: str | None) -> dict[str, Any]:
+        result = parser(content, json.loads(encoded_options or "{}"))
         elements = [{"id": index, **element} for index, element in enumerate(result["elements"])]
         return {"document": {"elements": elements}, "metadata": result.get("metadata")}
 
-    parsed = F.from_json(_call_per_row(parse, "content"), PARSED)
+    parsed = F.from_json(_call_per_row(parse, F.col("content"), settings), PARSED)
     return non_empty(files).select("path", parsed.alias("parsed"))
 
 
 def extract_with_backend(records: DataFrame, kind: DocumentKind, extractor: Extractor) -> DataFrame:
-    """Call `extractor` once per record with the kind's schema and instructions, and wrap what it returns."""
+    """Call `extractor` once per record with the kind's schema and instructions. Payloads are VARIANTs."""
+    extracted = _extracted_by(extractor, kind, F.col(kind.boundary.content))
+    return records.select("path", kind.boundary.key, extracted.alias("extracted"))
+
+
+def extract_with_fallback(records: DataFrame, kind: DocumentKind, extractor: Extractor) -> DataFrame:
+    """Read each record by the declared rules, and call the costly `extractor` only where they find nothing.
+
+    The records are read once, and only the texts that need the extractor are sent to Python.
+    """
+    key, content = kind.boundary.key, kind.boundary.content
+    ruled = records.select("path", key, content, once(rule_payload(kind)).alias("by_rules"))
+    failed = F.isnotnull("by_rules.error_message")
+    by_backend = _extracted_by(extractor, kind, F.when(failed, F.col(content)))
+    extracted = F.when(failed, by_backend).otherwise(F.to_variant_object("by_rules"))
+    return ruled.select("path", key, extracted.alias("extracted"), failed.alias("used_fallback"))
+
+
+def _extracted_by(extractor: Extractor, kind: DocumentKind, texts: Column) -> Column:
     schema, instructions = kind.schema.to_dict(), kind.instructions
 
     def extract(text: str) -> dict[str, Any]:
         return {"error_message": None, "response": _wrap(extractor(text, schema, instructions))}
 
-    extracted = F.try_parse_json(_call_per_row(extract, kind.boundary.content))
-    unusable = F.to_variant_object(F.struct(F.lit("the result cannot be stored").alias("error_message")))
-    return records.select("path", kind.boundary.key, F.coalesce(extracted, unusable).alias("extracted"))
+    unusable = F.to_variant_object(F.struct(F.lit("no usable result").alias("error_message")))
+    return F.coalesce(F.try_parse_json(_call_per_row(extract, texts)), unusable)
 
 
 def _wrap(values: Mapping[str, Any]) -> dict[str, Any]:
@@ -58,16 +82,19 @@ def _wrap(values: Mapping[str, Any]) -> dict[str, Any]:
     return wrapped
 
 
-def _call_per_row(call: Callable[[Any], dict[str, Any]], column: str) -> Column:
-    """Each row's result as JSON text. Marked as not repeatable, so the optimizer never repeats the call."""
+def _call_per_row(call: Callable[..., dict[str, Any]], *arguments: Column) -> Column:
+    """Each row's result as JSON text; null, without a call, where the first argument is null.
+
+    The function is marked as not repeatable, so the optimizer never copies it.
+    """
 
-    def guarded(value: Any) -> str:
+    def guarded(values: list[Any]) -> str | None:
         try:
-            return json.dumps(call(value), allow_nan=False, default=str)
+            return None if values[0] is None else json.dumps(call(*values), allow_nan=False, default=str)
         except Exception as error:
             return json.dumps({"error_message": str(error) or type(error).__name__})
 
-    def call_backend(batch: pa.Array) -> pa.Array:
-        return pa.array([guarded(value.as_py()) for value in batch], pa.string())
+    def call_backend(*columns: pa.Array) -> pa.Array:
+        return pa.array([guarded([value.as_py() for value in row]) for row in zip(*columns)], pa.string())
 
-    return F.arrow_udf(call_backend, "string").asNondeterministic()(column)
+    return F.arrow_udf(call_backend, "string").asNondeterministic()(*arguments)

@@ -1,6 +1,9 @@
 """Connected components by randomized contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.operators.joins import lookup_join
@@ -10,10 +13,10 @@ from docketry.sources.scratch import checkpointed
 def connected_components(links: DataFrame) -> DataFrame:
     """Label each `node` of the undirected `links` (columns `a` and `b`) with a member of its `component`.
 
-    In each pass every node joins the neighbour with the lowest hash, and the links are redrawn between the
-    merged nodes. That removes a constant share of the nodes whatever the graph's shape, so even a long chain
-    takes a logarithmic number of passes, and finished components drop out of the work. Nodes that are linked
-    only to themselves are left out.
+    In each pass every node joins the one with the lowest hash that it can reach within a batch of links, and
+    the links are redrawn between the merged nodes. That removes a constant share of the nodes whatever the
+    graph's shape, so even a long chain takes a logarithmic number of passes, and finished components drop
+    out of the work. No task holds more than one Arrow batch. Nodes linked only to themselves are left out.
     """
     remaining = checkpointed(_without_repeats(links))
     merges: list[DataFrame] = []
@@ -41,11 +44,28 @@ def _without_repeats(links: DataFrame) -> DataFrame:
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(end, F.lit(seed)).alias("draw"), F.col(end).alias("node"))
+    draws = [F.xxhash64(end, F.lit(seed)).alias(f"draw_{end}") for end in ("a", "b")]
+    drawn = links.select("a", "b", *draws).sortWithinPartitions("a")
+    node_type = links.schema["a"].dataType.simpleString()
+    offers = drawn.mapInPandas(_lowest_within_batch, f"node {node_type}, draw bigint, leader {node_type}")
+    return offers.groupBy("node").agg(F.min(F.struct("draw", "leader"))["leader"].alias("component"))
+
+
+def _lowest_within_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each node of a batch of links, the lowest (draw, node) that those links connect it to."""
+    parents: dict[tuple, tuple] = {}
+
+    def root(end: tuple) -> tuple:
+        while (parent := parents.setdefault(end, end)) != end:
+            parents[end], end = parents[parent], parent
+        return end
 
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("best"))
-    return ends.groupBy("node").agg(F.min("best")["node"].alias("component"))
+    for batch in batches:
+        parents.clear()
+        for a, b, draw_a, draw_b in batch.itertuples(index=False):
+            lower, higher = sorted((root((draw_a, a)), root((draw_b, b))))
+            parents[higher] = lower
+        yield pd.DataFrame([(end[1], *root(end)) for end in parents], columns=["node", "draw", "leader"])
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

@@ -44,11 +44,16 @@ def extract_items(
         return _value(lines, lines["label"], field, heading)
 
     nodes = records.select("path", key, _labelled_lines(kind.boundary.content).alias("node"))
-    return unnest(nodes, kind.schema, path, carry, _items, value_of)
+    return unnest(nodes, kind.schema, path, carry, lambda lines, _, child: _items(lines, child), value_of)
 
 
 def extract_records(records: DataFrame, kind: DocumentKind) -> DataFrame:
     """One row per record with all levels of the schema in the payload `extracted`, as a typed struct."""
+    return records.select("path", kind.boundary.key, rule_payload(kind).alias("extracted"))
+
+
+def rule_payload(kind: DocumentKind) -> Column:
+    """The payload that the declared rules make of a record's row."""
     key = kind.boundary.key
 
     def payload(lines: Column) -> Column:
@@ -60,7 +65,7 @@ def extract_records(records: DataFrame, kind: DocumentKind) -> DataFrame:
             ),
         )
 
-    return records.select("path", key, let(_labelled_lines(kind.boundary.content), payload).alias("extracted"))
+    return let(_labelled_lines(kind.boundary.content), payload)
 
 
 def _labelled_lines(content: str) -> Column:

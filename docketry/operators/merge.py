@@ -39,7 +39,8 @@ def merge_newest(
     first_free = _first_free_segment(database, table)
     num_new = estimated_bytes(load) // bytes_per_segment + 1
     new_segment = F.pmod(F.hash(*keys), F.lit(num_new)) + first_free
-    held = stored.select(*keys, F.struct(*version).alias("_held"), SEGMENT).distinct()
+    versions = stored.select(*keys, F.struct(*version).alias("_held"), SEGMENT)
+    held = checkpointed(versions.join(load, keys, "left_semi").distinct()) if first_free else versions.limit(0)
     changes = (
         load.join(held, keys, "left")
         .where(F.isnull("_held") | (F.struct(*version) > F.col("_held")))

@@ -62,13 +62,13 @@ def unnest(
     schema: Section,
     path: Sequence[str],
     carry: Sequence[str],
-    items_of: Callable[[Column, Section], Column],
+    items_of: Callable[[Column, Section, Section], Column],
     value_of: Callable[[Column, Section, Field], Column],
     keep_empty: bool = False,
 ) -> DataFrame:
     """Expand the column `node`, which holds one record, into a row per item of the section at `path`.
 
-    `items_of` and `value_of` say how a node is read. The result has the other columns of `rows`, the position
+    `items_of` and `value_of` read a member of a node. The result has the other columns of `rows`, the position
     at each level, the `carry` fields of the enclosing sections and the section's own fields, in that order.
     With `keep_empty`, a parent without items gives one row of nulls.
     """
@@ -85,7 +85,7 @@ def unnest(
         fields = [field for field in section.fields if field.name in carry]
         parents = rows.select(*leading, *carried, *values(section, fields), "node")
         carried += [field.column_name for field in fields]
-        items = parents.select(*leading, *carried, generate(items_of(node, child)).alias("_index", "node"))
+        items = parents.select(*leading, *carried, generate(items_of(node, section, child)).alias("_index", "node"))
         rows = items.withColumn(child.position_column, F.col("_index") + 1)
         leading.append(child.position_column)
         section = child
@@ -101,13 +101,17 @@ def flatten(
     carry: Sequence[str] = (),
 ) -> DataFrame:
     """Flatten the column `payload` as `unnest` describes. A `keep` column wins over a field of its name."""
+
+    def object_of(node: Column, section: Section) -> payloads.Node:
+        return payloads.response(node) if section is schema else payloads.Node(node)
+
     return unnest(
-        readings.select(*keep, payloads.response("payload").alias("node")),
+        readings.select(*keep, F.col("payload").alias("node")),
         schema,
         path,
         carry,
-        items_of=lambda node, section: payloads.items(node, section.name),
-        value_of=lambda node, _, field: payloads.field_value(node, field),
+        items_of=lambda node, section, child: object_of(node, section).items(child.name),
+        value_of=lambda node, section, field: object_of(node, section).value(field),
     )
 
 
@@ -125,7 +129,7 @@ def flatten_typed(
         schema,
         path,
         carry,
-        items_of=lambda node, section: node[section.name],
+        items_of=lambda node, _, child: node[child.name],
         value_of=lambda node, _, field: node[field.name]["value"],
         keep_empty=keep_empty,
     )

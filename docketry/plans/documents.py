@@ -3,7 +3,7 @@
     files -> parsed documents -> records -> payloads -> one flat table per declared output
 
 Each stage reads the stored table of the stage before. So a file is parsed once and a record extracted once,
-however many tables depend on it, and a failed run repeats only the stage that it was in.
+however many tables depend on it, and a lost executor costs only tasks of the stage that it was in.
 """
 
 from collections.abc import Callable, Sequence
@@ -23,6 +23,7 @@ from docketry.schema import DocumentKind
 from docketry.sources import filesystem
 from docketry.sources.catalog import Database
 from docketry.sources.files import scan_files
+from docketry.sources.scratch import checkpointed
 
 
 @dataclass(frozen=True)
@@ -96,6 +97,12 @@ class DocumentJob:
         records = self.splitting.store(documents.select("path", "parsed"), database)
         store_steps(self.stages[-1], self.extraction.store(records, database), database)
 
+    def read(self, files: DataFrame) -> dict[str, DataFrame]:
+        """The rows of each output by name, for a one-off question. Only the payloads are checkpointed."""
+        records = self.splitting.build(self.parsing.build(widen(files)))
+        extracted = checkpointed(self.extraction.build(records))
+        return {step.table: step.build(extracted) for step in self.stages[-1]}
+
     def attach(self, database: Database) -> None:
         """Register the tables of earlier runs with a session that has no metastore."""
         database.attach((step.table, step.comment) for stage in self.stages for step in stage)

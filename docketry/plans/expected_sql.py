@@ -133,3 +133,15 @@ EXTRACT_WITH_BACKEND = """
                replace(regexp_extract_all(ro_content, '[$]([0-9][0-9,]*[.][0-9][0-9])', 1)[-1], ',', '')::DOUBLE
            END AS total_due
     FROM record_texts"""
+
+PARSE_WITH_FILE_OPTIONS = f"""
+    SELECT * REPLACE (if(version IS NOT NULL AND path LIKE '%.txt', '2.1', version) AS version)
+    FROM ({PARSE_WITH_BACKEND})"""
+
+EXTRACT_WITH_FALLBACK = f"""
+    SELECT path, ro_number, failed AS used_fallback, if(failed, error_message, NULL) AS error_message,
+           if(failed, num_lines, len(regexp_extract_all(ro_content, '(?m)^#[0-9]+$'))) AS num_lines,
+           if(failed, skimmed.total_due, ruled.total_due) AS total_due
+    FROM record_texts
+    JOIN ({order_fields("record_texts")}) ruled USING (path, ro_number)
+    JOIN ({EXTRACT_WITH_BACKEND}) skimmed USING (path, ro_number)"""

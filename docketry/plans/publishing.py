@@ -43,8 +43,8 @@ def merge_items(calls: DataFrame, kind: DocumentKind, section: str, database: Da
     keys = ["source_file", kind.boundary.key]
     (items,) = kind.schema.descend([section])
     typed = F.transform(
-        payloads.items(payloads.response("payload"), section),
-        lambda item: F.struct(*(payloads.field_value(item, f).alias(f.column_name) for f in items.fields)),
+        payloads.response("payload").items(section),
+        lambda item: F.struct(*(payloads.Node(item).value(f).alias(f.column_name) for f in items.fields)),
     )
     readings = normalize.successful(calls).select(*_call_columns(kind), typed.alias("items"))
     rows = (

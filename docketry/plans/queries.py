@@ -1,12 +1,14 @@
 """The batch jobs, applied to a folder of workshop datasets.
 
-Each function stores its tables in `database`, or in a new scratch database, and returns what it reads back.
+A function that takes a `database` stores its tables there, or else in a new scratch database, and returns
+what it reads back.
 """
 
+from collections.abc import Callable, Mapping
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.functions import payloads
@@ -16,7 +18,7 @@ from docketry.operators import backends
 from docketry.operators.example_backends import page_parser, skimming_extractor
 from docketry.operators.parsing import parse_text
 from docketry.operators.sizing import widen
-from docketry.plans.documents import DocumentJob
+from docketry.plans.documents import DocumentJob, Step
 from docketry.plans.publishing import gate_extractions
 from docketry.presets import INVOICES, REPAIR_ORDERS
 from docketry.presets.repair_orders import SERVICE_LINES
@@ -87,14 +89,10 @@ def published_orders(database: Database) -> DataFrame:
     return counted.select(*orders.columns, *(or_zero(name).alias(name) for name in counts))
 
 
-def advisor_revenue_from_files(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
-    """Customer-pay revenue per advisor, straight from the uploads. Only the payloads are stored on the way."""
-    files = widen(read_dataset(spark, data_dir, "source_files"))
-    step = JOB.extraction
-    rows = files.transform(JOB.parsing.build).transform(JOB.splitting.build).transform(step.build)
-    extracted = (database or Database.scratch(spark)).materialize(step.table, rows, step.comment)
-    orders, lines = (JOB.publishing(table).build(extracted) for table in ("repair_orders", "service_lines"))
-    return revenue_by_advisor(orders, lines)
+def advisor_revenue_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer-pay revenue per advisor, straight from the uploads and without publishing any table."""
+    tables = JOB.read(read_dataset(spark, data_dir, "source_files"))
+    return revenue_by_advisor(tables["repair_orders"], tables["service_lines"])
 
 
 def invoices_to_tables(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
@@ -117,7 +115,7 @@ def chunk_records(spark: SparkSession, data_dir: str, database: Database | None
 
 def extract_records(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Store one nested payload per order text. Returns each as JSON, with its numbers of lines and parts."""
-    stored = JOB.extraction.store(read_dataset(spark, data_dir, "record_texts"), database or Database.scratch(spark))
+    stored = _store(JOB.extraction, "record_texts", spark, data_dir, database)
     lines = F.col("extracted.response.service_lines")
     return stored.select(
         "path",
@@ -139,30 +137,25 @@ def change_extraction_schema(spark: SparkSession, data_dir: str, database: Datab
 
 def parse_with_backend(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Store what the example parser makes of each upload, and summarize it."""
-    job = replace(JOB, parse=partial(backends.parse_with_backend, parser=page_parser, options=PARSER_OPTIONS))
-    stored = job.parsing.store(read_dataset(spark, data_dir, "source_files"), database or Database.scratch(spark))
-    contents = F.col("parsed.document.elements.content")
-    return stored.select(
-        "path",
-        "parsed.error_message",
-        count_items(contents).alias("num_elements"),
-        or_zero(F.length(F.array_join(contents, ""))).cast("bigint").alias("num_chars"),
-        F.col("parsed.metadata")["version"].alias("version"),
-    )
+    return _parse_by_pages(PARSER_OPTIONS, spark, data_dir, database)
+
+
+def parse_with_file_options(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """Like `parse_with_backend`, but try a newer parser version on the files that are named as text."""
+    version = F.when(F.col("path").endswith(".txt"), "2.1").otherwise("2.0")
+    return _parse_by_pages(F.create_map(F.lit("version"), version), spark, data_dir, database)
 
 
 def extract_with_backend(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Store what the example extractor makes of each order text, and summarize it."""
-    job = replace(JOB, extract=partial(backends.extract_with_backend, extractor=skimming_extractor))
-    stored = job.extraction.store(read_dataset(spark, data_dir, "record_texts"), database or Database.scratch(spark))
-    response = payloads.response("extracted")
-    return stored.select(
-        "path",
-        "ro_number",
-        payloads.error_message("extracted").alias("error_message"),
-        F.array_size(payloads.items(response, "service_lines")).cast("bigint").alias("num_lines"),
-        payloads.field_value(response, Field("total_due", "number")).alias("total_due"),
-    )
+    return _skim(backends.extract_with_backend, spark, data_dir, database)
+
+
+def extract_with_fallback(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Like `extract_with_backend`, but only for the order texts that the declared rules cannot read."""
+    return _skim(backends.extract_with_fallback, spark, data_dir, database)
 
 
 def drop_failed_extractions(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
@@ -174,19 +167,44 @@ def drop_failed_extractions(spark: SparkSession, data_dir: str, database: Databa
 
 def repair_orders(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Publish one typed row of vehicle data and totals per extraction that did not fail."""
-    return _publish("repair_orders", spark, data_dir, database)
+    return _store(JOB.publishing("repair_orders"), "extraction_results", spark, data_dir, database)
 
 
 def service_lines(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Publish one typed row per service operation of each successful extraction."""
-    return _publish("service_lines", spark, data_dir, database)
+    return _store(JOB.publishing("service_lines"), "extraction_results", spark, data_dir, database)
 
 
 def parts_detail(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Publish one typed row per part used, with its order, line, operation and technician."""
-    return _publish("parts_detail", spark, data_dir, database)
+    return _store(JOB.publishing("parts_detail"), "extraction_results", spark, data_dir, database)
+
+
+def _store(step: Step, source: str, spark: SparkSession, data_dir: str, database: Database | None) -> DataFrame:
+    return step.store(read_dataset(spark, data_dir, source), database or Database.scratch(spark))
+
+
+def _parse_by_pages(
+    options: Mapping[str, str] | Column, spark: SparkSession, data_dir: str, database: Database | None
+) -> DataFrame:
+    job = replace(JOB, parse=partial(backends.parse_with_backend, parser=page_parser, options=options))
+    contents = F.col("parsed.document.elements.content")
+    return _store(job.parsing, "source_files", spark, data_dir, database).select(
+        "path",
+        "parsed.error_message",
+        count_items(contents).alias("num_elements"),
+        or_zero(F.length(F.array_join(contents, ""))).cast("bigint").alias("num_chars"),
+        F.col("parsed.metadata")["version"].alias("version"),
+    )
 
 
-def _publish(table: str, spark: SparkSession, data_dir: str, database: Database | None) -> DataFrame:
-    calls = read_dataset(spark, data_dir, "extraction_results")
-    return JOB.publishing(table).store(calls, database or Database.scratch(spark))
+def _skim(extract: Callable, spark: SparkSession, data_dir: str, database: Database | None) -> DataFrame:
+    job = replace(JOB, extract=partial(extract, extractor=skimming_extractor))
+    stored = _store(job.extraction, "record_texts", spark, data_dir, database)
+    response = payloads.response("extracted")
+    return stored.select(
+        *stored.drop("extracted").columns,
+        payloads.error_message("extracted").alias("error_message"),
+        F.array_size(response.items("service_lines")).cast("bigint").alias("num_lines"),
+        response.value(Field("total_due", "number")).alias("total_due"),
+    )

@@ -1,21 +1,22 @@
 """How well does the extractor do?
 
 Calls have `call_id`, `path`, the record's number, `extracted_at` and `extracted`. Rows that share a
-`call_id` are one call. Wherever possible a call is reduced to a few values first and repeats are dropped
-afterwards, so that payloads are not shuffled.
+`call_id` are one call. Each call is reduced to a few values first and repeats are dropped afterwards,
+so payloads are never shuffled.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions import payloads
-from docketry.functions.arrays import let
 from docketry.operators import normalize
 from docketry.schema import DocumentKind, Field, Section
+from docketry.sources.scratch import checkpointed
 
 FIELD_STATES = ("unwrapped", "null", "blank", "filled")
+MEMBERS = "map<string, struct<value: string>>"
 
 
 def retry_queue(calls: DataFrame, kind: DocumentKind) -> DataFrame:
@@ -59,7 +60,7 @@ def marker_number_mismatches(calls: DataFrame, kind: DocumentKind) -> DataFrame:
         .when(digits(reported) == digits(key), "format")
         .otherwise("different")
     )
-    number = payloads.text_value(payloads.response("payload"), key)
+    number = payloads.response("payload").text(key)
     return (
         normalize.successful(calls)
         .select("call_id", "path", key, number.alias("extracted_number"))
@@ -77,11 +78,12 @@ def extraction_agreement(calls: DataFrame, kind: DocumentKind) -> DataFrame:
     """
     record = ["path", kind.boundary.key]
     fields = [field for field in kind.schema.fields if field.name not in record]
+    response = payloads.response("payload")
 
     def reading(field: Field) -> Column:
         if field.type == "string":
-            return payloads.text_value("node", field.name).alias(field.name)
-        return payloads.number_text("node", field.name).try_cast("double").alias(field.name)
+            return response.text(field.name).alias(field.name)
+        return response.number_text(field.name).try_cast("double").alias(field.name)
 
     def varies(name: str) -> Column:
         return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
@@ -95,7 +97,6 @@ def extraction_agreement(calls: DataFrame, kind: DocumentKind) -> DataFrame:
 
     return (
         normalize.successful(calls)
-        .withColumn("node", payloads.response("payload"))
         .select(*record, "call_id", *map(reading, fields))
         .groupBy(*record)
         .agg(varies("call_id").alias("is_repeated"), *(varies(field.name).alias(field.name) for field in fields))
@@ -106,90 +107,129 @@ def extraction_agreement(calls: DataFrame, kind: DocumentKind) -> DataFrame:
     )
 
 
+def consensus_readings(calls: DataFrame, kind: DocumentKind) -> DataFrame:
+    """Each top-level field that a record's calls read in several ways, with the value that most of them gave.
+
+    A call that gave no usable value has no vote. Of values with equal votes, the one read last wins.
+    """
+    question = ["path", kind.boundary.key, "field_name"]
+    response = payloads.response("payload")
+
+    def vote(field: Field) -> Column:
+        is_text, value = field.type == "string", response.value(field)
+        return F.struct(
+            F.lit(field.name).alias("field_name"),
+            (F.nullif(value, F.lit("")) if is_text else F.lit(None)).cast("string").alias("text_value"),
+            (F.lit(None) if is_text else value).cast("double").alias("number_value"),
+        )
+
+    ballot = F.array(*(vote(field) for field in kind.schema.fields if field.name not in question))
+    winner = F.max_by(F.struct("text_value", "number_value", "num_votes"), F.struct("num_votes", "latest"))
+    return (
+        normalize.successful(calls)
+        .select("path", kind.boundary.key, "extracted_at", "call_id", ballot.alias("ballot"))
+        .distinct()
+        .select("*", F.inline("ballot"))
+        .where(F.isnotnull("text_value") | F.isnotnull("number_value"))
+        .groupBy(*question, "text_value", "number_value")
+        .agg(F.count("*").alias("num_votes"), F.max(F.struct("extracted_at", "call_id")).alias("latest"))
+        .groupBy(*question)
+        .agg(winner.alias("winner"), F.sum("num_votes").alias("num_readings"))
+        .select(*question, "winner.*", "num_readings")
+        .where(F.col("num_votes") < F.col("num_readings"))
+    )
+
+
 def validate_payload_types(calls: DataFrame, kind: DocumentKind) -> DataFrame:
-    """Values that do not fit their declared numeric type, and so would be published as null, with the reason."""
+    """Values that do not fit their declared numeric type and would be published as null, with the reason."""
 
-    def fault(node: Column, field: Field) -> Column:
-        is_number = payloads.number_text(node, field.name).isNotNull()
-        reason = F.when(~is_number, F.when(payloads.text_value(node, field.name).isNotNull(), "not_a_number"))
+    def fault(node: payloads.Node, field: Field) -> Column:
+        is_given = node.text(field.name).isNotNull()
+        reason = F.when(node.number_text(field.name).isNull(), F.when(is_given, "not_a_number"))
         if field.type == "integer":
-            whole = payloads.whole_number(node, field.name)
+            whole = node.whole_number(field.name)
             reason = reason.when(whole.isNull(), "fraction").when(whole.try_cast("int").isNull(), "overflow")
         return F.struct(F.lit(field.name).alias("field_name"), reason.alias("reason"))
 
-    def faults(node: Column, section: Section) -> Column:
-        checked = [fault(node, field) for field in section.fields if field.type != "string"]
-        return F.array(*checked).cast("array<struct<field_name: string, reason: string>>")
+    def faults(node: payloads.Node, section: Section) -> Column:
+        checked = F.array(*(fault(node, field) for field in section.fields if field.type != "string"))
+        typed = checked.cast("array<struct<field_name: string, reason: string>>")
+        return F.filter(typed, lambda found: found["reason"].isNotNull())
 
     objects = _objects(normalize.successful(calls), ["call_id"], kind.schema, faults)
-    found = objects.select(*objects.drop("section", "found").columns, F.inline("found"))
-    return found.where(F.isnotnull("reason")).distinct()
+    return objects.select(*objects.drop("section", "found").columns, F.inline("found")).distinct()
 
 
 def payload_field_profile(calls: DataFrame, kind: DocumentKind, level_names: Mapping[str, str]) -> DataFrame:
     """Per level and key, declared or not: how often it is absent, unwrapped, null, blank or filled.
 
     `first_seen` dates schema drift, and blanks show redaction. `level_names` gives sections a display name.
+    Most objects have one of a few shapes, so shapes are counted first and only then taken apart.
     """
-    readings = normalize.successful(calls.select("call_id", "extracted_at", "extracted").dropDuplicates(["call_id"]))
-    objects = _objects(
-        readings,
-        ["extracted_at"],
-        kind.schema,
-        lambda node, _: F.try_variant_get(node, "$", "map<string, struct<value: string>>"),
-    )
-    wrapper = F.col("wrapper")
-    state = (
-        F.when(wrapper.isNull(), "unwrapped")
-        .when(wrapper["value"].isNull(), "null")
-        .when(wrapper["value"] == "", "blank")
-        .otherwise("filled")
+
+    def state_of(_: Column, wrapper: Column) -> Column:
+        value = wrapper["value"]
+        missing = F.when(wrapper.isNull(), "unwrapped").when(value.isNull(), "null")
+        return missing.when(value == "", "blank").otherwise("filled")
+
+    def shape(node: payloads.Node, _: Section) -> Column:
+        return F.map_entries(F.transform_values(node.cast(MEMBERS), state_of))
+
+    objects = _objects(normalize.successful(calls), ["call_id", "extracted_at"], kind.schema, shape)
+    shapes = (
+        objects.distinct()
+        .groupBy(F.col("section").alias("level"), "found")
+        .agg(F.count("*").alias("copies"), F.min("extracted_at").alias("first_seen"))
     )
-    # Every object has exactly one row at index 0, or one without an index, by which it is counted.
+
+    def objects_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("copies")).otherwise(0))
+
+    # Every shape has exactly one row at index 0, or one without an index, by which its objects are counted.
     counts = (
-        objects.select("section", "extracted_at", F.posexplode_outer("found").alias("index", "field_name", "wrapper"))
-        .groupBy(F.col("section").alias("level"), "field_name")
+        shapes.select("*", F.posexplode_outer(F.map_from_entries("found")).alias("index", "field_name", "state"))
+        .groupBy("level", "field_name")
         .agg(
-            F.count_if(F.coalesce("index", F.lit(0)) == 0).alias("objects"),
-            F.count("*").alias("present"),
-            *(F.count_if(state == name).alias(f"num_{name}") for name in FIELD_STATES),
-            F.min("extracted_at").alias("first_seen"),
+            objects_where(F.coalesce("index", F.lit(0)) == 0).alias("objects"),
+            F.sum("copies").alias("present"),
+            *(objects_where(F.col("state") == name).alias(f"num_{name}") for name in FIELD_STATES),
+            F.min("first_seen").alias("first_seen"),
         )
     )
-    absent = F.sum("objects").over(Window.partitionBy("level")) - F.col("present")
+    counts = checkpointed(counts)
+    # One row per level of the schema.
+    totals = F.broadcast(counts.groupBy("level").agg(F.sum("objects").alias("total")))
+    arrays = [section.name for section in kind.schema.descendants()]
     return (
-        counts.withColumn("num_absent", absent)
-        .where(F.isnotnull("field_name") & ~F.col("field_name").isin([s.name for s in _nested(kind.schema)]))
+        counts.join(totals, "level")
+        .where(F.isnotnull("field_name") & ~F.col("field_name").isin(arrays))
+        .withColumn("num_absent", F.col("total") - F.col("present"))
         .replace(dict(level_names), subset=["level"])
         .select("level", "field_name", "num_absent", *(f"num_{name}" for name in FIELD_STATES), "first_seen")
     )
 
 
-def _nested(section: Section) -> list[Section]:
-    return [found for child in section.sections for found in (child, *_nested(child))]
-
-
 def _objects(
-    readings: DataFrame, keep: Sequence[str], schema: Section, inspect: Callable[[Column, Section], Column]
+    readings: DataFrame,
+    keep: Sequence[str],
+    schema: Section,
+    inspect: Callable[[payloads.Node, Section], Column],
 ) -> DataFrame:
-    """One row per object at any level of each payload: its `section`, positions, and what `inspect` `found`."""
-    position_columns = [section.position_column for section in _nested(schema)]
+    """One row per object at any level of a payload: its `section`, positions, and what `inspect` `found`."""
+    position_columns = [section.position_column for section in schema.descendants()]
 
-    def walk(node: Column, section: Section, positions: dict[str, Column]) -> Column:
+    def walk(node: payloads.Node, section: Section, positions: dict[str, Column]) -> Column:
         place = [positions.get(name, F.lit(None).cast("int")).alias(name) for name in position_columns]
         own = F.struct(F.lit(section.name).alias("section"), *place, inspect(node, section).alias("found"))
-        return F.flatten(F.array_compact(F.array(F.array(own), *(below(node, c, positions) for c in section.sections))))
-
-    def below(node: Column, child: Section, positions: dict[str, Column]) -> Column:
-        return F.flatten(
-            F.transform(
-                payloads.items(node, child.name),
-                lambda item, index: walk(item, child, {**positions, child.position_column: index + 1}),
-            )
-        )
+        deeper = [below(node, child, positions) for child in section.sections]
+        return F.flatten(F.array_compact(F.array(F.array(own), *deeper)))
+
+    def below(node: payloads.Node, child: Section, positions: dict[str, Column]) -> Column:
+        def visit(item: Column, index: Column) -> Column:
+            return walk(payloads.Node(item), child, {**positions, child.position_column: index + 1})
 
-    def from_root(root: Column) -> Column:
-        is_object = F.try_variant_get(root, "$", "struct<value: string>").isNotNull()
-        return F.when(is_object, walk(root, schema, {}))
+        return F.flatten(F.transform(node.items(child.name), visit))
 
-    return readings.select(*keep, F.inline(let(payloads.response("payload"), from_root)))
+    root = payloads.response("payload")
+    is_object = root.cast("struct<value: string>").isNotNull()
+    return readings.select(*keep, F.inline(F.when(is_object, walk(root, schema, {}))))

@@ -5,13 +5,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from docketry.functions.arrays import once
 from docketry.operators.joins import lookup_join, top_per_key
 from docketry.operators.parsing import is_pdf, non_empty
 from docketry.sources.scratch import checkpointed
 
 ORDER_NUMBER = r"^[0-9]{1,18}\z"
-# Each width is a million times the one before, and the last covers all numbers of 18 digits.
-RANGE_WIDTHS = (10**6, 10**12, 10**18)
+# Each width is 32,768 times the one before, and the last covers all numbers of 18 digits.
+RANGE_WIDTHS = (2**15, 2**30, 2**45, 2**60)
 
 
 def file_inventory(files: DataFrame) -> DataFrame:
@@ -25,6 +26,12 @@ def file_inventory(files: DataFrame) -> DataFrame:
     )
 
 
+def unreadable_uploads(documents: DataFrame) -> DataFrame:
+    """The parsed files that gave no elements, with the reason: the list to send to OCR or ask for again."""
+    reasons = documents.select("path", once(F.col("parsed.error_message")).alias("reason"))
+    return reasons.where(F.isnotnull("reason"))
+
+
 def duplicate_uploads(files: DataFrame) -> DataFrame:
     """Files with the same bytes as an earlier one. Each file is read once and only its digest is shuffled."""
     same_bytes = ["digest", "size_bytes"]
@@ -68,8 +75,8 @@ def duplicate_order_numbers(orders: DataFrame) -> DataFrame:
 def order_number_gaps(orders: DataFrame) -> DataFrame:
     """The runs of numbers between the least and the greatest order number that no order has.
 
-    Gaps are found within ranges of a million numbers, then between those ranges, and so on. No window sees
-    more than a million rows, however the numbers are spread.
+    Gaps are found within ranges of 32,768 numbers, then between those ranges, and so on. No window sees
+    more rows than that, however the numbers are spread.
     """
     numbers = orders.where(F.col("ro_number").rlike(ORDER_NUMBER))
     spans = numbers.select(F.col("ro_number").try_cast("bigint").alias("low")).distinct()

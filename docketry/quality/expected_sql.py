@@ -1,7 +1,14 @@
 """What the quality checks should return, stated in DuckDB SQL for the tests to compare with."""
 
-from docketry.operators.expected_sql import ASSIGNED_ELEMENTS, FILLED_ARCHIVE, LINE_FIELDS, ORDER_FIELDS, PART_FIELDS
-from docketry.plans.expected_sql import CALLS, PLAIN_DECIMAL, wrapped
+from docketry.operators.expected_sql import (
+    ASSIGNED_ELEMENTS,
+    FILLED_ARCHIVE,
+    LINE_FIELDS,
+    ORDER_FIELDS,
+    PART_FIELDS,
+    text_lines,
+)
+from docketry.plans.expected_sql import CALLS, INVOICES_TO_TABLES, PLAIN_DECIMAL, wrapped
 from docketry.reports.expected_sql import DISTINCT_LINES, LINE_VALUE, exact, total
 
 ORDER_EXPECTATIONS = f"""
@@ -205,3 +212,44 @@ VALIDATE_PAYLOAD_TYPES = f"""
     JOIN (VALUES ('line', 'line_number', 'INTEGER'), {DECLARED_TYPES}) declared (level, field_name, kind)
     USING (level, field_name)
     WHERE kind <> 'VARCHAR' AND text IS NOT NULL AND reason IS NOT NULL"""
+
+VOTES = " UNION ALL BY NAME ".join(
+    f"SELECT *, '{name}' AS field_name, {wrapped('response', name, kind)}"
+    + (" AS text_value" if kind == "VARCHAR" else "::DOUBLE AS number_value")
+    + " FROM readings"
+    for name, _, kind in ORDER_FIELDS
+)
+
+CONSENSUS_READINGS = f"""
+    WITH readings AS MATERIALIZED (FROM {DISTINCT_CALLS} WHERE succeeded)
+    SELECT path, ro_number, field_name, text_value, number_value, count(*) AS num_votes,
+           (sum(count(*)) OVER question)::BIGINT AS num_readings
+    FROM ({VOTES}) WHERE text_value <> '' OR number_value IS NOT NULL GROUP BY 1, 2, 3, 4, 5
+    WINDOW question AS (PARTITION BY path, ro_number, field_name)
+    QUALIFY count(*) OVER question > 1
+        AND row_number() OVER (question ORDER BY count(*) DESC, max((extracted_at, call_id)) DESC) = 1"""
+
+DECLARED_LABELS = [label for _, label, _ in (*ORDER_FIELDS, *LINE_FIELDS, *PART_FIELDS)]
+
+UNDECLARED_LABELS = rf"""
+    SELECT label, count(DISTINCT (path, ro_number)) AS num_records,
+           [name FOR name IN {DECLARED_LABELS} IF lower(name) = lower(trim(label, ' '))][1] AS resembles
+    FROM (SELECT *, split_part(line, ':', 1) AS label, string_split(ltrim(label, ' '), ' ') AS words
+          FROM ({text_lines("record_texts")}) WHERE contains(line, ':'))
+    WHERE len(words) <= 4 AND NOT list_contains(words, '') AND regexp_matches(words[1], '^\pL')
+      AND label NOT IN {DECLARED_LABELS}
+    GROUP BY label"""
+
+RECONCILE_INVOICES = f"""
+    SELECT path AS source_file, invoice_number, supplier, count(item_position) AS num_items,
+           count(item_position) - count(amount) AS num_unpriced, invoice_total,
+           coalesce({total("amount")}, 0)::DOUBLE AS items_total,
+           ({exact("invoice_total")} - coalesce({total("amount")}, 0))::DOUBLE AS delta
+    FROM ({INVOICES_TO_TABLES}) GROUP BY 1, 2, 3, 6 HAVING delta IS DISTINCT FROM 0"""
+
+DUPLICATE_INVOICES = f"""
+    SELECT invoice_number, count(*) AS num_copies, min(path) AS first_file, max(path) AS last_file,
+           nullif(count(DISTINCT invoice_total), 0) = 1 AS totals_agree,
+           ({total("invoice_total")} - {exact("max(invoice_total)")})::DOUBLE AS amount_at_risk
+    FROM (SELECT DISTINCT path, invoice_number, invoice_total FROM ({INVOICES_TO_TABLES}))
+    GROUP BY invoice_number HAVING num_copies > 1"""

@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docketry.operators.parsing import parse_documents, parse_text
 from docketry.operators.sizing import widen
+from docketry.plans.documents import DocumentJob
+from docketry.presets.invoices import INVOICES
 from docketry.presets.repair_orders import LENIENT_HEADING, REPAIR_ORDERS
-from docketry.quality import calls, completeness, expectations, reconciliation, scans
+from docketry.quality import calls, completeness, expectations, invoices, reconciliation, scans
 from docketry.sources.catalog import Database
 from docketry.sources.datasets import read_dataset, read_datasets
 
@@ -44,6 +47,12 @@ def carried_over_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.carried_over_totals(*read_datasets(spark, data_dir, "ro_headers", "ro_lines"))
 
 
+def unreadable_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploads that cannot be parsed, and why."""
+    files = widen(read_dataset(spark, data_dir, "source_files"))
+    return completeness.unreadable_uploads(parse_documents(files))
+
+
 def duplicate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files that were uploaded again under another name."""
     return completeness.duplicate_uploads(read_dataset(spark, data_dir, "source_files"))
@@ -89,6 +98,11 @@ def record_size_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return scans.record_size_check(read_dataset(spark, data_dir, "record_texts"), BOUNDARY)
 
 
+def undeclared_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels in the order texts that the schema does not read."""
+    return scans.undeclared_labels(widen(read_dataset(spark, data_dir, "record_texts")), REPAIR_ORDERS)
+
+
 def extraction_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records to send to the extractor again."""
     return calls.retry_queue(_calls(spark, data_dir), REPAIR_ORDERS)
@@ -104,6 +118,11 @@ def extraction_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return calls.extraction_agreement(_calls(spark, data_dir), REPAIR_ORDERS)
 
 
+def consensus_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The majority value of each field on which repeated extractions disagree."""
+    return calls.consensus_readings(_calls(spark, data_dir), REPAIR_ORDERS)
+
+
 def validate_payload_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extracted values that do not fit their declared numeric type."""
     return calls.validate_payload_types(_calls(spark, data_dir), REPAIR_ORDERS)
@@ -112,7 +131,21 @@ def validate_payload_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields the extractor returns, how often they are empty, and since when."""
     levels = {"service_lines": "line", "parts": "part"}
-    return calls.payload_field_profile(read_dataset(spark, data_dir, "extraction_results"), REPAIR_ORDERS, levels)
+    return calls.payload_field_profile(_calls(spark, data_dir), REPAIR_ORDERS, levels)
+
+
+def reconcile_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supplier invoices whose total is not the sum of their items."""
+    return invoices.reconcile_invoices(*_invoice_tables(spark, data_dir).values())
+
+
+def duplicate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supplier invoices that were sent more than once."""
+    return invoices.duplicate_invoices(_invoice_tables(spark, data_dir)["invoices"])
+
+
+def _invoice_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return DocumentJob(INVOICES, parse=parse_text).read(read_dataset(spark, data_dir, "invoice_files"))
 
 
 def _calls(spark: SparkSession, data_dir: str) -> DataFrame:

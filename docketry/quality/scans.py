@@ -7,10 +7,12 @@ from docketry.functions.arrays import count_items, count_where, let, split_befor
 from docketry.functions.text import first_match
 from docketry.operators import archive, ordered
 from docketry.operators.elements import document_elements, is_kept, marker_of
-from docketry.schema import Boundary
+from docketry.schema import Boundary, DocumentKind
 from docketry.sources.scratch import checkpointed
 
 PRINTED_PAGE = r"^Page ([0-9]{1,18})\z"
+# A line that opens with up to four words and a colon.
+PRINTED_LABEL = r"(?md)^( *\p{L}[^ :\n]*(?: [^ :\n]+){0,3}):"
 
 
 def low_confidence_pages(elements: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -108,3 +110,22 @@ def record_size_check(records: DataFrame, boundary: Boundary, smallest_limit: in
     up_to = Window.orderBy("size_limit")
     overall = up_to.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return classes.withColumn("share_within", F.sum("num_records").over(up_to) / F.sum("num_records").over(overall))
+
+
+def undeclared_labels(records: DataFrame, kind: DocumentKind) -> DataFrame:
+    """The labels in the record texts that no field reads, with the number of records that have each.
+
+    These are the candidates for a change of schema. `resembles` names the declared label that differs only in
+    case or indentation, where the value of a declared field is being lost.
+    """
+    sections = [kind.schema, *kind.schema.descendants()]
+    declared = sorted({field.label for section in sections for field in section.fields if field.label})
+    labels = F.array_distinct(F.regexp_extract_all(kind.boundary.content, F.lit(PRINTED_LABEL)))
+    known = F.lit(declared).cast("array<string>")
+    return (
+        records.select(F.explode(labels).alias("label"))
+        .where(~F.col("label").isin(declared))
+        .groupBy("label")
+        .agg(F.count("*").alias("num_records"))
+        .withColumn("resembles", F.get(F.filter(known, lambda name: F.lower(name) == F.lower(F.trim("label"))), 0))
+    )

@@ -83,6 +83,10 @@ class Section:
                 return [section, *section.descend(path[1:])]
         raise KeyError(f"{self.name} has no section {path[0]!r}")
 
+    def descendants(self) -> list[Section]:
+        """The sections nested in this one, at any depth."""
+        return [found for child in self.sections for found in (child, *child.descendants())]
+
     def to_dict(self) -> dict[str, Any]:
         """Names, types and descriptions in JSON Schema style, as handed to a user's extractor."""
 

@@ -57,8 +57,8 @@ def raise_reconcile_alerts(calls: DataFrame, database: Database, table: str, tol
     """
     order = payloads.response("payload")
     amounts = F.struct(
-        exact(payloads.number_text(order, "total_charges")).alias("header"),
-        _total(F.transform(payloads.items(order, "service_lines"), _subtotal)).alias("lines"),
+        exact(order.number_text("total_charges")).alias("header"),
+        _total(F.transform(order.items("service_lines"), _subtotal)).alias("lines"),
     )
     header, lines = F.col("amounts.header"), F.col("amounts.lines")
     alerts = (
@@ -88,7 +88,7 @@ def track_work_mix(calls: DataFrame, database: Database, table: str) -> None:
         "ro_number",
         F.unix_micros("extracted_at").alias("micros"),
         "call_id",
-        _shares_by_pay_type(payloads.items(payloads.response("payload"), "service_lines")).alias("shares"),
+        _shares_by_pay_type(payloads.response("payload").items("service_lines")).alias("shares"),
     )
     # The orders of a file are numbered closely and arrive together, so up to a hundred share one state entry.
     hundred = F.to_json(F.array("path", F.left("ro_number", F.length("ro_number") - 2)))
@@ -111,7 +111,7 @@ def track_work_mix(calls: DataFrame, database: Database, table: str) -> None:
 
 
 def _subtotal(line: Column) -> Column:
-    return exact(payloads.number_text(line, "line_subtotal"))
+    return exact(payloads.Node(line).number_text("line_subtotal"))
 
 
 def _total(amounts: Column) -> Column:
@@ -127,7 +127,7 @@ def _shares_by_pay_type(lines: Column) -> Column:
     """What one reading adds to each pay type. The type is wrapped in a struct so that null forms a group."""
 
     def keyed(line: Column) -> Column:
-        key = F.struct(payloads.text_value(line, "pay_type").alias("pay_type"))
+        key = F.struct(payloads.Node(line).text("pay_type").alias("pay_type"))
         return F.struct(key.alias("key"), _subtotal(line).alias("subtotal"))
 
     def share(group: Column) -> Column:

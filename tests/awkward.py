@@ -7,12 +7,13 @@ from pathlib import Path
 
 from tests.support import START, pdf, write_dataset
 
-NUMBERS = ["0", "7", "007", "9", "10", "11", "12", "15", "999999", "1000002", "2000000000005", "9" * 18, "9" * 19, "A-1"]
+NUMBERS = ["0", "7", "007", "9", "10", "11", "12", "15", "32767", "32770", "2" * 13, "9" * 18, "9" * 19, "A-1"]
 HEADINGS = ["RO 7", "RO 007", "RO 12x", "RO 9 (continued)", "RO 10\nVIN: A", "RO 11"]
 NEAR_HEADINGS = ["ro 7", "RO #12", " RO 9", "R0: 10", "see RO 7", "x\n  ro #9", "x\rRO 5", "RO ٣", "RO", "RO  7"]
 PRINTED_LINES = [
     *("#1", "#2", "#2", "#03", "#99999999999", "#4 ", " #5", "#6\r", "#"),
-    *("VIN: ABC", "VIN:", "VIN:   ", " VIN: indented", "vin: lower", "VIN", "Make: A: B ", "Make:\tTab\t", "Model: Vexé 🔧"),
+    *("VIN: ABC", "VIN:", "VIN:   ", " VIN: indented", "vin: lower", "VIN"),
+    *("Make: A: B ", "Make:\tTab\t", "Model: Vexé 🔧"),
     *("Year: 2020", "Year: 2O20", "Year: 20.0", "Miles In: 1,234", "Miles In: 99999999999", "Miles Out: -5"),
     *("Total Due: -$1,234.50", "Total Due: $-3", "Total Due: 1e3", "Sales Tax: .5", "Sales Tax: 5.", "Sales Tax: $ 5"),
     *("Total Charges: 12 ", "Labor Amount: +1", "Service Advisor: Ada", "Opened: 2024-01-01", "Tag:T1", "Bay: 3"),
@@ -27,7 +28,7 @@ INVOICE_LINES = [
     *("Quantity: -2", "Amount: $3.50", "Page 1", ""),
 ]
 TABLES = [
-    "<table><tr><th>a</th></tr><tr><td>P1</td><td> a &amp;lt; b &gt; </td><td>2</td><td>$1,000</td><td></td></tr></table>",
+    "<table><tr><th>a</th></tr><tr><td>P1</td><td> &amp;lt; &gt; </td><td>2</td><td>$1,000</td><td></td></tr></table>",
     "<table><tr><td></td><td>x\ny</td><td>2.5</td><td>N/A</td><td>-$4.10</td></tr><tr><td>short</td></tr></table>",
 ]
 FOOTERS = ["Page 1", "Page 2", "Page 5", "Page 009", "Page " + "9" * 19, "Page 3 "]
@@ -97,10 +98,9 @@ def _pdfs(draw: random.Random) -> list[dict]:
 
 
 def _element(draw: random.Random) -> tuple[str | None, str | None]:
-    usual_type, pool = draw.choice(
-        [("text", HEADINGS), ("text", NEAR_HEADINGS), ("table", TABLES), ("page_footer", FOOTERS), ("figure", [None, ""])]
-        + [("text", [_text(draw, size)]) for size in (1, 1, 3, 6)]
-    )
+    texts = [HEADINGS, NEAR_HEADINGS, *([_text(draw, size)] for size in (1, 1, 3, 6))]
+    others = [("table", TABLES), ("page_footer", FOOTERS), ("figure", [None, ""])]
+    usual_type, pool = draw.choice([("text", pool) for pool in texts] + others)
     return draw.choice([usual_type, usual_type, draw.choice(ELEMENT_TYPES)]), draw.choice(pool)
 
 
@@ -111,7 +111,8 @@ def _documents(draw: random.Random) -> list[dict]:
         full = {"id": draw.choice([None, *range(25)]), "type": kind, "content": content, "bbox": boxes, "extra": [1]}
         return {key: value for key, value in full.items() if value is not None or draw.random() < 0.5}
 
-    whole = [json.dumps({"document": {"elements": [item() for _ in range(n)]}, "z": [1]}) for n in (0, 1, 3, 90, 90, 90)]
+    sizes = (0, 1, 3, 90, 90, 90)
+    whole = [json.dumps({"document": {"elements": [item() for _ in range(size)]}, "z": [1]}) for size in sizes]
     broken = [None, "", "null", "[]", "{}", '{"document": null}', '{"document": {"elements": {"id": 1}}}']
     cut_off = [whole[3][:end] for end in (-1, -3, -12, 500)]
     return [
@@ -125,11 +126,11 @@ def _archive(draw: random.Random) -> list[dict]:
     for path, size in (("a", 200), ("b", 40), ("c", 2), ("d", 1)):
         for number in draw.sample(range(-5000, 20_000), size):
             kind, content = _element(draw)
-            place = {"page_id": draw.choice([None, 0, 1, 2, 7]), "coord": draw.choice([None, [], [1, 2, 30, 40], [1, None]])}
-            confidence = draw.choice([None, 0.1, 0.79, 0.8, 1.0])
             rows.append(
                 {"path": path, "element_id": number, "element_type": kind, "element_content": content}
-                | {**place, "confidence": confidence}
+                | _pick(draw, [None, 0, 1, 2, 7], "page_id")
+                | _pick(draw, [None, [], [1, 2, 30, 40], [1, None]], "coord")
+                | _pick(draw, [None, 0.1, 0.79, 0.8, 1.0], "confidence")
             )
     return _with_repeats(draw, rows)
 
@@ -151,7 +152,8 @@ def _calls(draw: random.Random) -> list[dict]:
         return fields("line_number", "pay_type", "op_code", "line_subtotal", "labor_hours") | {"parts": parts}
 
     def payload() -> str | None:
-        response = fields("ro_number", "vin", "make", "year", "total_charges", "undeclared") | {"service_lines": array(line)}
+        response = fields("ro_number", "vin", "make", "year", "total_charges", "undeclared")
+        response["service_lines"] = array(line)
         message = draw.choice([{}] * 4 + [{"error_message": error} for error in (None, None, "", "timeout")])
         text = json.dumps({"response": response, **message})
         return draw.choice([text] * 12 + [text[:-1], None, "", "{}", '{"response": null}'])
@@ -182,9 +184,12 @@ def _headers(draw: random.Random) -> list[dict]:
 
 def _child(draw: random.Random) -> dict:
     number = draw.choice(["7", draw.choice(NUMBERS), str(draw.randrange(100, 190))])
-    return {"ro_number": number, "line_number": draw.choice([None, 0, 1, 2, 3])} | {
+    names = [None, "", " ", "Ann", "ANN ", "Anne", "Änne", "Anna", "An🔧", "A", "Bob", "Obb", "x"]
+    return {
+        "ro_number": number,
+        "line_number": draw.choice([None, 0, 1, 2, 3]),
         "op_code": draw.choice([None, "", "A", "a", "B", "B+", "C", "é"]),
-        "technician": draw.choice([None, "", " ", "Ann", "ANN ", "Anne", "Änne", "Anna", "An🔧", "A", "Bob", "Obb", "x"]),
+        "technician": draw.choice(names),
     }
 
 

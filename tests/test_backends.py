@@ -4,7 +4,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from docketry.operators.backends import extract_with_backend, parse_with_backend
+from docketry.operators.backends import extract_with_backend, extract_with_fallback, parse_with_backend
 from docketry.operators.example_backends import PromptedExtractor
 from docketry.operators.normalize import output_rows, with_status
 from docketry.plans.documents import DocumentJob
@@ -53,6 +53,19 @@ def test_a_result_that_is_no_payload_fails_only_its_own_row(spark):
     assert with_status(extracted).where(F.col("status") == "error").count() == 2
 
 
+def test_a_fallback_is_called_only_for_what_the_rules_cannot_read(spark, tmp_path):
+    def extractor(text, schema, instructions):
+        (tmp_path / f"{text} {uuid.uuid4()}").touch()
+        return {"year": 1999}
+
+    texts = {"1": "Year: 2020", "2": "prose"}
+    records = dataset(spark, "record_texts", [{"ro_number": key, "ro_content": texts[key]} for key in texts])
+    extracted = extract_with_fallback(records, REPAIR_ORDERS, extractor)
+    orders = output_rows(extracted, REPAIR_ORDERS, REPAIR_ORDERS.output("repair_orders"))
+    assert rows_of(orders, "ro_number", "vehicle_year") == [("1", 2020), ("2", 1999)]
+    assert [file.name.split()[0] for file in tmp_path.iterdir()] == ["prose"]
+
+
 def test_a_model_is_prompted_with_the_schema_and_its_json_is_found_in_the_answer():
     prompts = []
 

@@ -98,7 +98,8 @@ def test_comparing_boundaries_names_what_happens_to_each_record(spark):
 
 def test_a_table_that_carries_over_stays_with_its_service_line(spark):
     def table(number):
-        return f'<table><tr class="x"><td>{number}</td><td>a &amp; b</td><td>2</td><td></td><td>$1,000</td></tr></table>'
+        cells = "".join(f"<td>{cell}</td>" for cell in (number, "a &amp; b", "2", "", "$1,000"))
+        return f'<table><tr class="x">{cells}</tr></table>'
 
     pages = [
         element(0, "RO 1"),

@@ -55,7 +55,8 @@ def test_a_run_publishes_six_commented_tables_and_a_rerun_leaves_them_the_same(d
         "service_lines": 2,
         "parts_detail": 2,
     }
-    for table, history in {"repair_orders": "ro_headers", "service_lines": "ro_lines", "parts_detail": "ro_parts"}.items():
+    histories = {"repair_orders": "ro_headers", "service_lines": "ro_lines", "parts_detail": "ro_parts"}
+    for table, history in histories.items():
         assert ", ".join(" ".join(column) for column in database.table(table).dtypes) == SCHEMAS[history]
     JOB.run(str(tmp_path), database)
     assert contents(JOB, database) == first

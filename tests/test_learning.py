@@ -22,7 +22,8 @@ def test_header_fields_of_held_out_records(spark, data_dir):
     texts = read_dataset(spark, data_dir, "record_texts")
     rows = predicted.join(texts, ["path", "ro_number"]).collect()
     assert len(rows) == 6 * texts.count()
-    assert all(row.predicted_value is None or row.predicted_value and row.predicted_value in row.ro_content for row in rows)
+    found = [row for row in rows if row.predicted_value is not None]
+    assert all(row.predicted_value and row.predicted_value in row.ro_content for row in found)
 
 
 def test_types_of_held_out_elements(spark, data_dir):

@@ -9,7 +9,7 @@ from docketry.mining.baskets import frequent_operation_bundles, frequent_pairs,
 from docketry.mining.identity import link_vehicles, one_edit_links
 from docketry.mining.themes import NO_THEME, complaint_themes
 from docketry.operators.components import connected_components
-from tests.support import dataset, rows_of
+from tests.support import dataset, rows_of, settings
 
 
 def groups_of(links):
@@ -25,7 +25,9 @@ def test_components_of_a_long_chain_a_hub_and_scattered_links(spark):
     draw = random.Random(5)
     links = [(n, n + 1) for n in range(1000)] + [(2000, n) for n in range(2000, 2300)] + [(9000, 9000)]
     links += [(draw.randrange(3000, 3400), draw.randrange(3000, 3400)) for _ in range(200)]
-    labels = connected_components(spark.createDataFrame(links, "a int, b int"))
+    # Batches this small make the chain take many passes.
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+        labels = connected_components(spark.createDataFrame(links, "a int, b int"))
     found = labels.groupBy("component").agg(F.collect_list("node")).collect()
     assert {frozenset(nodes) for _, nodes in found} == groups_of(links)
     assert all(label in nodes and len(set(nodes)) == len(nodes) for label, nodes in found)
@@ -42,22 +44,24 @@ def test_one_edit_links_connect_what_edit_distance_connects(spark):
 
 
 def test_vehicles_are_linked_through_chains_but_not_through_placeholders(spark):
-    marks = [("V1", "p1"), (" v1", "P2"), ("V2", "P2 "), ("", "P1"), (None, "V1"), (None, "V1"), ("", None), (None, "TEMP")]
+    marks = [("V1", "p1"), (" v1", "P2"), ("V2", "P2 "), ("", "P1")]
+    marks += [(None, "V1"), (None, "V1"), ("", None), (None, "TEMP")]
     marks += [(f"T{n}", "TEMP") for n in range(11)] + [(f"U{n}", "REUSED") for n in range(10)]
     orders = [
         {"ro_number": f"{index:02}", "source_file": "a", "vin": vin, "license_plate": plate}
         for index, (vin, plate) in enumerate(marks)
     ]
-    linked = rows_of(link_vehicles(dataset(spark, "ro_headers", orders)), "ro_number", "vehicle_ro_number", "num_orders")
+    linked = link_vehicles(dataset(spark, "ro_headers", orders))
     expected = [("00", 4)] * 4 + [("04", 2)] * 2 + [(f"{n:02}", 1) for n in range(6, 19)] + [("19", 10)] * 10
-    assert [row[1:] for row in linked] == expected
+    assert [row[1:] for row in rows_of(linked, "ro_number", "vehicle_ro_number", "num_orders")] == expected
 
 
 @pytest.mark.parametrize("min_shared", [2, 4])
 def test_frequent_pairs_equal_counting_all_pairs(spark, min_shared):
     draw = random.Random(min_shared)
     baskets = [sorted(draw.sample(range(40), draw.choice([1, 2, 3, 3, 6, 15, 30]))) for _ in range(30)]
-    members = spark.createDataFrame([(n, item) for n, items in enumerate(baskets) for item in items], "basket int, item int")
+    rows = [(basket, item) for basket, items in enumerate(baskets) for item in items]
+    members = spark.createDataFrame(rows, "basket int, item int")
     alone = Counter(item for items in baskets for item in items)
     together = Counter(pair for items in baskets for pair in combinations(items, 2))
     expected = sorted((a, b, count, alone[a], alone[b]) for (a, b), count in together.items() if count >= min_shared)
@@ -74,8 +78,8 @@ def test_a_huge_basket_counts_in_full_without_being_paired_up(spark):
 
 
 def test_bundles_of_any_size_must_reach_both_thresholds(spark):
-    baskets = ["ABC"] * 3 + ["AD"] * 2 + ["E"] * 25
-    rows = [{"ro_number": str(n), "op_code": code} for n, codes in enumerate(baskets) for code in [*codes * 2, "", None]]
+    baskets = [[*codes * 2, "", None] for codes in ["ABC"] * 3 + ["AD"] * 2 + ["E"] * 25]
+    rows = [{"ro_number": str(n), "op_code": code} for n, codes in enumerate(baskets) for code in codes]
     lines = dataset(spark, "ro_lines", rows)
     assert rows_of(frequent_operation_bundles(lines, min_orders=2, min_share=0.1)) == [
         ("A+B", 2, 3, 0.1),
@@ -88,14 +92,16 @@ def test_bundles_of_any_size_must_reach_both_thresholds(spark):
 
 def test_themes_are_the_planted_symptoms_whatever_filler_surrounds_them(spark):
     # The complaints are made up for this test.
-    symptoms = {"green puddle in the driveway": "CO", "rattle in the cabin": "BD", "will not start": "EL", "harsh shift": "TR"}
-    wordings = product(["Customer states ", "Owner reports ", ""], symptoms, [" after rain", " when cold", ""], range(4))
+    symptoms = ["green puddle in the driveway", "rattle in the cabin", "will not start", "harsh shift"]
+    openings, endings = ["Customer states ", "Owner reports ", ""], [" after rain", " when cold", ""]
+    wordings = product(openings, symptoms, endings, range(4))
     lines = [
-        {"ro_number": symptom if copy else "0", "op_code": symptoms[symptom], "complaint": before + symptom + after}
+        {"ro_number": symptom if copy else "0", "op_code": symptom[:2], "complaint": before + symptom + after}
         for before, symptom, after, copy in wordings
     ]
     lines += [{"ro_number": "0", "complaint": text} for text in ("one of a kind", "???", " ", None)]
     orders = [{"ro_number": "harsh shift", "source_file": "a", "make": "M", "model": "Lemon"}]
     themes = complaint_themes(dataset(spark, "ro_headers", orders), dataset(spark, "ro_lines", lines))
     assert dict(rows_of(themes, "theme", "theme_complaints")) == {**dict.fromkeys(symptoms, 36), NO_THEME: 2}
-    assert rows_of(themes.where("model = 'Lemon'")) == [("harsh shift", "M", "Lemon", 27, 36, 1.0, pytest.approx(146 / 36))]
+    lift = pytest.approx(146 / 36)
+    assert rows_of(themes.where("model = 'Lemon'")) == [("harsh shift", "M", "Lemon", 27, 36, 1.0, lift)]

@@ -6,6 +6,7 @@ from docketry.operators import queries
 from docketry.operators.elements import explode_elements, summarize_documents
 from docketry.operators.parsing import parse_documents, parse_text
 from docketry.operators.pdf import read_text_layer
+from docketry.quality.queries import unreadable_uploads
 from tests import by_hand
 from tests.support import assert_same_rows, dataset, pdf, pdf_from_content, rows_of
 
@@ -98,3 +99,5 @@ def test_uploads_are_parsed_as_by_hand(spark, request, folder):
     pdfs = {path: content for path, content in uploads.items() if content.startswith(b"%PDF-")}
     assert_same_rows(rows_of(queries.parse_documents(spark, data_dir)), by_hand.element_rows(uploads))
     assert_same_rows(rows_of(queries.parse_pdf_documents(spark, data_dir)), by_hand.element_rows(pdfs))
+    unreadable = dict(rows_of(unreadable_uploads(spark, data_dir)))
+    assert set(unreadable) == {path for path, content in uploads.items() if not by_hand.elements_of(content)}

@@ -78,7 +78,9 @@ def test_estimated_orders_are_close_and_unmoved_by_repeats(spark, data_dir):
 
 
 def test_estimated_percentiles_are_values_of_nearly_the_right_rank(spark, data_dir):
-    sql = "SELECT pay_type, list(line_subtotal ORDER BY line_subtotal) FROM ro_lines WHERE line_subtotal NOTNULL GROUP BY 1"
+    sql = """
+        SELECT pay_type, list(line_subtotal ORDER BY line_subtotal)
+        FROM ro_lines WHERE line_subtotal IS NOT NULL GROUP BY pay_type"""
     groups = dict(zip(*run_sql(sql, data_dir).to_pydict().values()))
     rows = queries.approx_line_value_percentiles(spark, data_dir).collect()
     assert {row.pay_type for row in rows} == set(groups)

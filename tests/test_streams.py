@@ -50,7 +50,8 @@ def reading(*lines, charges=None):
 def test_only_the_records_of_new_documents_are_appended(spark, database, tmp_path):
     def deliver(path):
         write_dataset(tmp_path, "parsed_documents", [document(path, [element(0, "RO 1"), element(1, path)])], path)
-        chunk_new_documents(DocumentJob(REPAIR_ORDERS), stream_dataset(spark, str(tmp_path), "parsed_documents"), database)
+        stream = stream_dataset(spark, str(tmp_path), "parsed_documents")
+        chunk_new_documents(DocumentJob(REPAIR_ORDERS), stream, database)
         return database.table("ro_elements_chunked")
 
     first_files = set(deliver("a").inputFiles())
