@@ -38,7 +38,7 @@ def forward_fill(marked: DataFrame, boundary: Boundary) -> DataFrame:
     Every column takes part in recognizing repeated rows, so select only those that are needed beforehand.
     """
     number = {boundary.key: ordered.latest(F.col("marker"))}
-    return ordered.scan(marked.distinct(), ["path"], ["element_id"], **number)
+    return ordered.scan(marked, ["path"], ["element_id"], distinct=True, **number)
 
 
 def drop_preamble(filled: DataFrame, boundary: Boundary) -> DataFrame:

@@ -14,6 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from docketry.functions.arrays import once
 from docketry.operators.sizing import shuffle_partitions
 
 MIN_BLOCK_ROWS = 16_384
@@ -67,15 +68,22 @@ def scan(
     keys: Sequence[str],
     order: Sequence[str],
     min_block_rows: int = MIN_BLOCK_ROWS,
+    distinct: bool = False,
     **columns: Running,
 ) -> DataFrame:
     """Add running `columns` over the rows of each group of `keys`, which `order` must sort without ties.
 
-    `rows` is also read for the cuts and the summaries, so checkpoint a small result of a costly scan first.
+    With `distinct`, identical rows count once. `rows` is also read for the cuts and for the summaries, so a
+    small result of a costly step is worth checkpointing first.
     """
     group, position = F.struct(*keys), F.struct(*order)
+    max_cuts = BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession) - 1
+    probes = _probes(rows.select(group.alias("_group"), position.alias("position")), min_block_rows)
+    if distinct:
+        rows, probes = rows.distinct(), probes.distinct()
     values = {f"_value_{name}": running.value for name, running in columns.items()}
-    blocked = _with_blocks(rows.withColumns({**values, "_group": group}), position, min_block_rows)
+    cut = rows.withColumns({**values, "_group": group}).join(F.broadcast(_cuts(probes, max_cuts)), "_group", "left")
+    blocked = _with_blocks(cut, position, max_cuts)
 
     earlier_blocks = Window.partitionBy("_group").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
@@ -104,32 +112,30 @@ def scan(
     return joined.select(*rows.columns, *(result(name, running) for name, running in columns.items()))
 
 
-def _with_blocks(rows: DataFrame, position: Column, min_block_rows: int) -> DataFrame:
-    """Add `_block`, the number of its group's cuts at or before the row, found by binary search."""
-    max_cuts = BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession) - 1
-    cuts = _cut_points(rows.select("_group", position.alias("position")), max_cuts, min_block_rows)
-    blocked = rows.join(F.broadcast(cuts), "_group", "left").withColumn("_block", F.lit(0))
-    block = F.col("_block")
-    for bit in reversed(range(max_cuts.bit_length())):
-        ahead = block + (1 << bit)
-        passed = F.try_element_at("_cuts", ahead) <= position
-        blocked = blocked.withColumn("_block", F.when(passed, ahead).otherwise(block))
-    return blocked.withColumn("_is_cut", F.isnotnull("_cuts")).drop("_cuts")
+def _probes(positions: DataFrame, min_block_rows: int) -> DataFrame:
+    """The positions from which cuts are chosen. They are drawn by hash, so a retry finds the same ones."""
+    drawn = positions.withColumn("draw", F.shiftrightunsigned(F.xxhash64("_group", "position"), 2))
+    return drawn.where(F.col("draw") < (1 << 62) // max(min_block_rows // PROBES_PER_BLOCK, 1))
+
 
+def _cuts(probes: DataFrame, max_cuts: int) -> DataFrame:
+    """The sorted `_cuts` of each large group: at most `max_cuts` over all groups together."""
+    stratum = Window.partitionBy(F.pmod("draw", F.lit(max_cuts))).orderBy("draw", "_group", "position")
+    chosen = probes.withColumn("rank", F.row_number().over(stratum)).where(F.col("rank") <= PROBES_PER_BLOCK)
+    in_order = F.sort_array(F.collect_list("position"))
+    cuts = F.filter(in_order, lambda _, index: (index + 1) % PROBES_PER_BLOCK == 0)
+    return chosen.groupBy("_group").agg(cuts.alias("_cuts")).where(F.array_size("_cuts") > 0)
 
-def _cut_points(positions: DataFrame, max_cuts: int, min_block_rows: int) -> DataFrame:
-    """The sorted cut positions of each large group: at most `max_cuts` over all groups together.
 
-    Probes are chosen by hash, so a retried task or a second evaluation finds the same cuts.
+def _with_blocks(rows: DataFrame, position: Column, max_cuts: int) -> DataFrame:
+    """Replace `_cuts` by `_block`, the number of them at or before the row, found by binary search.
+
+    Each step is a plain projection, which generated code runs without copying the cuts. `once` keeps the
+    optimizer from tracing `_block` back through the steps, whose expression triples with each of them.
     """
-    draw = F.xxhash64("_group", "position")
-    rows_per_probe = max(min_block_rows // PROBES_PER_BLOCK, 1)
-    stratum = Window.partitionBy(F.pmod(draw, F.lit(max_cuts))).orderBy(draw, "_group", "position")
-    probes = (
-        positions.where(F.shiftrightunsigned(draw, 2) < (1 << 62) // rows_per_probe)
-        .withColumn("rank", F.row_number().over(stratum))
-        .where(F.col("rank") <= PROBES_PER_BLOCK)
-    )
-    ordered = F.sort_array(F.collect_list("position"))
-    cuts = F.filter(ordered, lambda _, index: (index + 1) % PROBES_PER_BLOCK == 0)
-    return probes.groupBy("_group").agg(cuts.alias("_cuts")).where(F.array_size("_cuts") > 0)
+    block = F.col("_block")
+    rows = rows.withColumn("_block", F.lit(0))
+    for bit in reversed(range(max_cuts.bit_length())):
+        ahead = block + (1 << bit)
+        rows = rows.withColumn("_block", F.when(F.try_element_at("_cuts", ahead) <= position, ahead).otherwise(block))
+    return rows.withColumn("_is_cut", F.isnotnull("_cuts")).drop("_cuts").withColumn("_block", once(block))

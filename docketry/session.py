@@ -9,6 +9,9 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column operation makes schema-generated plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every stream runs in a session of its own. These let it reuse the code that earlier ones compiled.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -131,6 +131,7 @@ class Database:
         """
         if self.has(table):
             return
+        filesystem.ensure_folder(self.spark, self.folder(table))
         layout = ""
         if partitioned_by:
             layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({_quoted(partitioned_by)})"
@@ -138,7 +139,7 @@ class Database:
             f"CREATE TABLE {self.qualified(table)} ({schema.toNullable().toDDL()}) USING parquet {layout} "
             f"LOCATION {_literal(self.folder(table))} COMMENT {_literal(comment)}"
         )
-        if partitioned_by and filesystem.exists(self.spark, self.folder(table)):
+        if partitioned_by:
             self.spark.catalog.recoverPartitions(self.qualified(table))
 
     def attach(self, tables: Iterable[tuple[str, str]]) -> None:

@@ -19,6 +19,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def ensure_folder(spark: SparkSession, location: str) -> None:
+    filesystem, path = _resolve(spark, location)
+    filesystem.mkdirs(path)
+
+
 def create_temporary_folder(spark: SparkSession, location: str) -> None:
     """Create a folder that is removed when the application ends. An existing folder is never taken over."""
     filesystem, path = _resolve(spark, location)

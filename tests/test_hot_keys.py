@@ -1,5 +1,7 @@
 """The skew-safe operators must give plain results, and must really divide a hot key among tasks."""
 
+import time
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -63,6 +65,20 @@ def test_a_scan_divides_a_hot_group(spark, skewed):
         assert largest_task_share(scanned, F.isnull("key") & (F.col("number") > 0)) < 0.3
 
 
+def test_a_scan_counts_many_copies_of_a_row_once(spark, skewed):
+    copies = skewed.withColumn("copy", F.explode(F.sequence(F.lit(0), F.when(F.isnull("mark"), 1).otherwise(900))))
+    scanned = ordered.scan(copies.drop("copy"), ["key"], ["minor"], 64, distinct=True, n=ordered.running_count())
+    plain = skewed.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy("minor")))
+    assert rows_of(scanned) == rows_of(plain)
+
+
+def test_a_scan_is_planned_promptly_for_a_large_cluster(spark, skewed):
+    with settings(spark, {"spark.sql.shuffle.partitions": "50000"}):
+        start = time.monotonic()
+        plan_of(ordered.scan(skewed, ["key"], ["major", "minor"], number=ordered.running_count()))
+        assert time.monotonic() - start < 30
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     right = spark.createDataFrame([("hot", 1), ("hot", 2), ("7", 3), (None, 4), ("absent", 5)], "key string, n int")
