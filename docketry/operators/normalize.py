@@ -42,11 +42,6 @@ def with_status(extractions: DataFrame) -> DataFrame:
     return with_payload(extractions).withColumns({"status": status, "error_message": message})
 
 
-def drop_failed(extractions: DataFrame) -> DataFrame:
-    """The rows that may be published, with their `payload`."""
-    return with_status(extractions).where(F.col("status") == KEPT).drop("status", "error_message")
-
-
 def is_successful() -> Column:
     """Whether `payload` is an actual reading: present, valid and without an error."""
     return F.isnotnull("payload") & payloads.error_message("payload").isNull()
@@ -137,11 +132,14 @@ def flatten_typed(
 
 def output_rows(extractions: DataFrame, kind: DocumentKind, output: Output) -> DataFrame:
     """The rows of one published table. The record's number is always the heading's, never the payload's."""
-    layout = (["path", kind.boundary.key], kind.schema, output.section, output.carry)
     if isinstance(extractions.schema["extracted"].dataType, StructType):
-        rows = flatten_typed(extractions.where(F.isnull("extracted.error_message")), *layout)
+        judged, payload, expand = extractions, "extracted", flatten_typed
+        is_kept = F.isnull("extracted.error_message")
     else:
-        rows = flatten(drop_failed(extractions), *layout)
+        judged, payload, expand = with_status(extractions), "payload", flatten
+        is_kept = F.col("status") == KEPT
+    gated = judged.withColumn(payload, F.when(is_kept, F.col(payload))) if output.keep_failed else judged.where(is_kept)
+    rows = expand(gated, ["path", kind.boundary.key], kind.schema, output.section, output.carry)
     if not output.positions:
         rows = rows.drop(*(section.position_column for section in kind.schema.descend(output.section)))
     if output.source_file:

@@ -34,24 +34,24 @@ def read_text_layer(data: bytes) -> list[list[str]]:
     """The strings shown on each page, in order. Raises ValueError, with the reason, if it is unreadable."""
     if not data.rstrip(b"\0\t\n\f\r ").endswith(b"%%EOF"):
         raise ValueError("PDF is cut off")
-    trailer = data[max(data.rfind(b"trailer"), 0) :]
-    if b"/Encrypt" in trailer:
+    objects, trailers = _objects(data)
+    if b"/Encrypt" in trailers:
         raise ValueError("PDF is encrypted")
-    objects = _objects(data)
     if any(b"/ObjStm" in entries or b"/Type0" in entries for entries, _ in objects.values()):
         raise ValueError("PDF uses object streams or composite fonts")
     try:
-        catalog, _ = objects[_links(trailer, b"Root")[0]]
+        catalog, _ = objects[_links(trailers, b"Root")[0]]
         pages = _pages(objects, _links(catalog, b"Pages")[0])
         return [_shown_strings(_page_content(objects, page)) for page in pages]
     except (LookupError, zlib.error) as error:
         raise ValueError("PDF is damaged") from error
 
 
-def _objects(data: bytes) -> Objects:
-    """Each object's dictionary text and stream bytes by number. Later revisions replace earlier ones."""
-    objects, offset = {}, 0
+def _objects(data: bytes) -> tuple[Objects, bytes]:
+    """Each object's newest dictionary text and stream bytes by number, and all trailers, newest first."""
+    objects, trailers, offset = {}, [], 0
     while head := OBJECT_HEAD.search(data, offset):
+        trailers.append(data[offset : head.start()])
         end = OBJECT_END.search(data, head.end())
         if not end:
             raise ValueError("PDF has an unfinished object")
@@ -63,7 +63,9 @@ def _objects(data: bytes) -> Objects:
                 raise ValueError("PDF has a stream of the wrong length")
             stream, offset = data[offset:stop], stop
         objects[int(head[1])] = entries, stream
-    return objects
+        if b"/XRef" in entries:
+            trailers.append(entries)
+    return objects, b"\n".join([data[offset:], *reversed(trailers)])
 
 
 def _links(entries: bytes, key: bytes) -> list[int]:

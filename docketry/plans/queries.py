@@ -99,12 +99,10 @@ def invoices_to_tables(spark: SparkSession, data_dir: str, database: Database |
     """Run the same job over invoice bundles. Returns one row per item, and one for each itemless invoice."""
     database = database or Database.scratch(spark)
     DocumentJob(INVOICES, parse=parse_text).load(read_dataset(spark, data_dir, "invoice_files"), database)
-    invoice = ["path", "invoice_number"]
-    rows = database.table(INVOICES.record_table).select(*invoice)
-    for output in INVOICES.outputs:
-        rows = rows.join(database.table(output.name).withColumnRenamed("source_file", "path"), invoice, "left")
-    leading = [*invoice, "item_position"]
-    return rows.select(*leading, *(name for name in rows.columns if name not in leading))
+    invoices, items = database.table("invoices"), database.table("invoice_items")
+    rows = invoices.join(items, ["source_file", "invoice_number"], "left").withColumnRenamed("source_file", "path")
+    leading = ["path", "invoice_number", "item_position"]
+    return rows.select(*leading, *rows.drop(*leading).columns)
 
 
 def chunk_records(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:

@@ -31,7 +31,8 @@ INVOICES = DocumentKind(
     boundary=Boundary(r"^INVOICE ([A-Z]{2}-[0-9]+)", key="invoice_number", content="invoice_content"),
     schema=INVOICE,
     outputs=(
-        Output("invoices", "Supplier, date and total of each invoice", source_file=True),
+        # An unreadable invoice is still owed, so it keeps its row.
+        Output("invoices", "Supplier, date and total of each invoice", source_file=True, keep_failed=True),
         Output("invoice_items", "The goods on each invoice", ("items",), positions=True, source_file=True),
     ),
     instructions="The text is one supplier invoice, possibly printed on several pages. Report every item.",

@@ -133,7 +133,8 @@ class Output:
     """A flat table with one row per item of `section`, or per record if that is empty.
 
     `carry` names fields of the enclosing sections to repeat on each row. `positions` adds the item numbers
-    of each level, and `source_file` the file that the record came from.
+    of each level, and `source_file` the file that the record came from. With `keep_failed`, a record whose
+    extraction failed is published with empty fields instead of being left out.
     """
 
     name: str
@@ -142,6 +143,7 @@ class Output:
     carry: Sequence[str] = ()
     positions: bool = False
     source_file: bool = False
+    keep_failed: bool = False
 
 
 @dataclass(frozen=True)

@@ -91,10 +91,10 @@ class Database:
         finally:
             catalog.setCurrentDatabase(before)
 
-    def sql(self, query: str) -> DataFrame:
-        """Run SQL that calls this database's tables by their plain names."""
+    def sql(self, query: str, **frames: DataFrame) -> DataFrame:
+        """Run SQL that calls this database's tables by their plain names, and any `frames` as `{name}`."""
         with self.as_current():
-            return self.spark.sql(query)
+            return self.spark.sql(query, **frames)
 
     def materialize(self, table: str, definition: Definition, comment: str | None = None) -> DataFrame:
         """Create or replace a table from a DataFrame, SQL text or a function, and return the stored rows.

@@ -4,22 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.functions.money import exact_sum
-from docketry.presets.repair_orders import CUSTOMER
 from docketry.sources.catalog import Database
 from docketry.sources.datasets import read_dataset
 
+CUSTOMER_WORK = """
+    SELECT op_code, count(*) AS num_lines, sum(line_subtotal) AS total_value
+    FROM {lines} WHERE pay_type = 'CUST' GROUP BY op_code"""
+
 
 def materialize_table(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
-    """Store a summary of customer-pay work per operation, widen it to all work, and read it back."""
+    """Define a summary of customer-pay work in SQL, refresh it from all work in Python, and read it back."""
     database, table = database or Database.scratch(spark), "operation_totals"
     lines = read_dataset(spark, data_dir, "ro_lines")
 
-    def totals(rows: DataFrame) -> DataFrame:
+    def all_work() -> DataFrame:
         value = exact_sum("line_subtotal").cast("double")
-        return rows.groupBy("op_code").agg(F.count("*").alias("num_lines"), value.alias("total_value"))
+        return lines.groupBy("op_code").agg(F.count("*").alias("num_lines"), value.alias("total_value"))
 
-    database.materialize(table, totals(lines.where(lines.pay_type == CUSTOMER)), "One row per operation code")
-    database.materialize(table, totals(lines))
+    database.materialize(table, database.sql(CUSTOMER_WORK, lines=lines), "One row per operation code")
+    database.materialize(table, all_work)
     return database.table(table).withColumn("table_comment", F.lit(database.comment(table)))
 
 

@@ -105,3 +105,10 @@ def test_any_error_message_keeps_an_order_from_being_published_and_the_heading_n
     calls = dataset(spark, "extraction_results", [call(n, str(n), payload) for n, payload in enumerate(payloads)])
     orders = output_rows(calls, REPAIR_ORDERS, REPAIR_ORDERS.output("repair_orders"))
     assert rows_of(orders, "ro_number") == [("0",), ("1",), ("2",)]
+
+
+def test_an_output_can_keep_failed_records_but_never_their_values(spark):
+    doubted = '{"error_message": "cut short", "response": {"vin": {"value": "B"}}}'
+    calls = dataset(spark, "extraction_results", [call(1, "1", {"vin": "A"}), call(2, "2", doubted)])
+    output = replace(REPAIR_ORDERS.output("repair_orders"), keep_failed=True)
+    assert rows_of(output_rows(calls, REPAIR_ORDERS, output), "ro_number", "vin") == [("1", "A"), ("2", None)]

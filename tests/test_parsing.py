@@ -87,6 +87,11 @@ def test_a_damaged_pdf_is_read_or_refused_with_a_reason(data):
         assert str(error).startswith("PDF")
 
 
+def test_a_later_revision_replaces_a_page():
+    revision = b"4 0 obj\n<< /Length 8 >>\nstream\n(new) Tj\nendstream\nendobj\ntrailer\n<< /Prev 9 >>\n%%EOF"
+    assert read_text_layer(pdf([["old"], ["same"]]) + revision) == [["new"], ["same"]]
+
+
 def test_a_page_tree_with_a_loop_is_refused():
     with pytest.raises(ValueError, match="loop"):
         read_text_layer(pdf([["a"]]).replace(b"/Kids [3 0 R]", b"/Kids [2 0 R]"))
