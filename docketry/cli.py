@@ -1,4 +1,4 @@
-"""The command line: build or refresh a database from a folder of documents, and query it."""
+"""The command line: build or refresh a database from a folder of documents, and report on it."""
 
 import argparse
 import json
@@ -7,6 +7,8 @@ from pathlib import Path
 
 from docketry.plans.documents import DocumentJob
 from docketry.presets import INVOICES, REPAIR_ORDERS
+from docketry.quality import reconciliation
+from docketry.reports import labor, orders, parts, revenue, vehicles
 from docketry.schema import DocumentKind
 from docketry.session import build_session
 from docketry.sources import filesystem
@@ -15,30 +17,63 @@ from docketry.streaming.documents import triggered_refresh
 
 PRESETS = {"repair_orders": REPAIR_ORDERS, "invoices": INVOICES}
 
+# The reports over repair orders, each with the tables that it reads.
+ORDERS, LINES, PARTS = (output.name for output in REPAIR_ORDERS.outputs)
+REPORTS = {
+    report.__name__: (report, tables)
+    for report, *tables in [
+        (orders.all_orders, ORDERS),
+        (orders.order_summary, ORDERS),
+        (orders.lines_by_pay_type, LINES),
+        (revenue.revenue_by_advisor, ORDERS, LINES),
+        (revenue.work_mix_by_pay_type, LINES),
+        (revenue.revenue_rollup, ORDERS),
+        (revenue.warranty_share_by_model, ORDERS, LINES),
+        (labor.technician_productivity, LINES),
+        (labor.labor_margin_by_operation, LINES),
+        (parts.identified_parts, PARTS),
+        (parts.top_parts, PARTS),
+        (parts.parts_margin, PARTS),
+        (vehicles.repeat_repairs, ORDERS, LINES),
+        (reconciliation.reconcile_totals, ORDERS, LINES),
+        (reconciliation.relationship_audit, ORDERS, LINES, PARTS),
+    ]
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
-    kind = options.kind.with_source_files() if options.source_files else options.kind
-    job = DocumentJob(kind, variant_payloads=options.variant_payloads)
     spark = build_session(options.master)
-    if options.command != "sql" and not filesystem.exists(spark, options.source):
+    if "source" in options and not filesystem.exists(spark, options.source):
         parser.error(f"the folder {options.source} does not exist")
     database = Database.open(spark, options.database, options.location)
-    job.attach(database)
+    DocumentJob(options.kind).attach(database)
+    options.action(options, database)
 
-    if options.command == "sql":
-        database.sql(options.query).show(options.rows, truncate=False)
-        return
-    if options.command == "run":
-        job.run(options.source, database, options.pattern)
-    else:
-        triggered_refresh(job, options.source, database, options.pattern)
+
+def _build(options: argparse.Namespace, database: Database) -> None:
+    kind = options.kind.with_source_files() if options.source_files else options.kind
+    job = DocumentJob(kind, variant_payloads=options.variant_payloads)
+    build = triggered_refresh if options.command == "refresh" else DocumentJob.run
+    build(job, options.source, database, options.pattern)
     for stage in job.stages:
         for step in stage:
             print(f"{database.name}.{step.table}: {database.table(step.table).count()} rows")
 
 
+def _show(options: argparse.Namespace, database: Database) -> None:
+    if options.command == "sql":
+        result = database.sql(options.query)
+    else:
+        report, tables = REPORTS[options.name]
+        result = report(*map(database.table, tables))
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(options.rows, truncate=False)
+
+
 def _document_kind(name: str) -> DocumentKind:
     if name in PRESETS:
         return PRESETS[name]
@@ -62,13 +97,18 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--pattern", help="read only files whose name matches this glob, such as '*.pdf'")
     build.add_argument("--source-files", action="store_true", help="give every table a source_file column")
     build.add_argument("--variant-payloads", action="store_true", help="store payloads as VARIANT")
+    build.set_defaults(action=_build)
+
+    show = argparse.ArgumentParser(add_help=False, parents=[target])
+    show.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    show.add_argument("--output", help="write the whole result to this new folder as Parquet instead")
+    show.set_defaults(action=_show)
 
     parser = argparse.ArgumentParser(prog="docketry", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("run", parents=[build], help="create or replace all tables from all files")
     commands.add_parser("refresh", parents=[build], help="take in the files that are new since the last refresh")
-    sql = commands.add_parser("sql", parents=[target], help="run SQL over the tables and show the result")
-    sql.add_argument("query")
-    sql.add_argument("--rows", type=int, default=20, help="how many rows to show")
-    sql.set_defaults(source_files=False, variant_payloads=False)
+    commands.add_parser("sql", parents=[show], help="run SQL over the tables").add_argument("query")
+    report = commands.add_parser("report", parents=[show], help="run a report over the repair order tables")
+    report.add_argument("name", choices=REPORTS)
     return parser

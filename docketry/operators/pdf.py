@@ -27,6 +27,9 @@ ESCAPE = re.compile(rb"\\(?:([0-7]{1,3})|(\r\n|.))", re.DOTALL)
 # What follows a backslash in a literal string, and what it stands for.
 ESCAPES = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b"", b"\r": b"", b"\r\n": b""}
 
+# A file with a page that inflates beyond this is refused, as it could exhaust the memory of its task.
+MAX_STREAM_BYTES = 256 << 20
+
 Objects = dict[int, tuple[bytes, bytes | None]]
 
 
@@ -96,13 +99,21 @@ def _page_content(objects: Objects, page: bytes) -> bytes:
         filters = re.findall(rb"/(\w+)Decode\b", entries)
         if stream is None or filters not in ([], [b"Flate"]):
             raise ValueError("PDF page content is neither plain nor Flate-compressed")
-        pieces.append(zlib.decompress(stream) if filters else stream)
+        pieces.append(_inflated(stream) if filters else stream)
     return b"\n".join(pieces)
 
 
+def _inflated(stream: bytes) -> bytes:
+    inflater = zlib.decompressobj()
+    content = inflater.decompress(stream, MAX_STREAM_BYTES)
+    if not inflater.eof:
+        raise ValueError("PDF page content is incomplete or implausibly large")
+    return content
+
+
 def _shown_strings(content: bytes) -> list[str]:
     shown = []
-    for operand, operator, stray in OPERAND.findall(content):
+    for operand, operator, stray in map(re.Match.groups, OPERAND.finditer(content)):
         if stray:
             raise ValueError("PDF has an unfinished string")
         if operator:

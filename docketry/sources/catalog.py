@@ -20,7 +20,7 @@ Definition = DataFrame | str | Callable[[], DataFrame]
 
 
 def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
 
 
 def _literal(text: str) -> str:
@@ -37,7 +37,7 @@ class Database:
 
     @classmethod
     def open(cls, spark: SparkSession, name: str, location: str | None = None) -> Database:
-        """Open the database, creating it if it is missing: at `location`, or else in Spark's warehouse."""
+        """Open `database` or `catalog.database`. A missing one is created at `location`, or in the warehouse."""
         wanted = filesystem.qualified(spark, location) if location else None
         clause = f"LOCATION {_literal(wanted)}" if wanted else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(name)} {clause}")
@@ -84,12 +84,12 @@ class Database:
     def as_current(self) -> Iterator[None]:
         """Within the block, plain table names mean this database's tables."""
         catalog = self.spark.catalog
-        before = catalog.currentDatabase()
-        catalog.setCurrentDatabase(self.name)
+        before = f"{catalog.currentCatalog()}.{catalog.currentDatabase()}"
+        self.spark.sql(f"USE {_quoted(self.name)}")
         try:
             yield
         finally:
-            catalog.setCurrentDatabase(before)
+            self.spark.sql(f"USE {_quoted(before)}")
 
     def sql(self, query: str, **frames: DataFrame) -> DataFrame:
         """Run SQL that calls this database's tables by their plain names, and any `frames` as `{name}`."""

@@ -15,8 +15,8 @@ from docketry.operators import normalize
 from docketry.plans.publishing import merge_items
 from docketry.presets import REPAIR_ORDERS
 from docketry.sources.catalog import Database
-from docketry.streaming.corrections import corrections
 from docketry.streaming.sinks import append_to_tables, apply_batches, replace_table
+from docketry.streaming.state import corrections, first_deliveries
 
 SECONDS_PER_DAY = 86_400
 
@@ -38,7 +38,7 @@ def track_failure_rates(calls: DataFrame, database: Database, table: str) -> Non
         payloads.error_message("payload").isNotNull().alias("is_error"),
     )
     counts = (
-        outcomes.dropDuplicates(["call_id"])
+        first_deliveries(outcomes, "call_id")
         .groupBy("call_date")
         .agg(
             F.count("*").alias("num_calls"),
@@ -73,9 +73,9 @@ def raise_reconcile_alerts(calls: DataFrame, database: Database, table: str, tol
             lines.cast("double").alias("sum_line_subtotal"),
             (header - lines).cast("double").alias("delta"),
         )
-        .dropDuplicates(["call_id"])
     )
-    append_to_tables(database, [(table, alerts, "Extractions whose header disagrees with their lines")])
+    comment = "Extractions whose header disagrees with their lines"
+    append_to_tables(database, [(table, first_deliveries(alerts, "call_id"), comment)])
 
 
 def track_work_mix(calls: DataFrame, database: Database, table: str) -> None:

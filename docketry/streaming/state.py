@@ -1,14 +1,24 @@
-"""Turning a stream of versions into corrections that a running total can absorb."""
+"""Stateful steps for streams whose rows may be repeated or superseded at any later time.
+
+Spark shuffles every input row of these operators to its key's task. So each first thins out its input batch by
+batch, which keeps a much-repeated key from flooding one task.
+"""
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 
+def first_deliveries(rows: DataFrame, key: str) -> DataFrame:
+    """One row for each value of `key`, however often and however late it is delivered again."""
+    return _last_per_batch(rows, [key]).dropDuplicates([key])
+
+
 def corrections(versions: DataFrame, group: Column, member: Column, order: list[str], value: str) -> DataFrame:
     """Rows of `sign` and `value`: +1 for each key's newest value, and -1 for the value that it replaces.
 
@@ -19,11 +29,6 @@ def corrections(versions: DataFrame, group: Column, member: Column, order: list[
     """
     encoded = versions.select(group.alias("group"), member.alias("member"), F.to_json(value).alias(value), *order)
 
-    def drop_superseded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Thins out a much-repeated key before the shuffle."""
-        for batch in batches:
-            yield batch.sort_values(order).drop_duplicates(["group", "member"], keep="last")
-
     def keep_newest(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         held = json.loads(state.get[0]) if state.exists else {}
         changes = []
@@ -38,7 +43,7 @@ def corrections(versions: DataFrame, group: Column, member: Column, order: list[
             yield pd.DataFrame(changes, columns=["sign", value])
 
     signed = (
-        encoded.mapInPandas(drop_superseded, encoded.schema)
+        _last_per_batch(encoded, ["group", "member"], order)
         .groupBy("group")
         .applyInPandasWithState(
             keep_newest,
@@ -49,3 +54,12 @@ def corrections(versions: DataFrame, group: Column, member: Column, order: list[
         )
     )
     return signed.where(F.isnotnull(value)).withColumn(value, F.from_json(value, versions.schema[value].dataType))
+
+
+def _last_per_batch(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ranked = batch.select([*keys, *order]).to_pandas().sort_values(list(order))
+            yield batch.take(ranked.drop_duplicates(list(keys), keep="last").index.to_numpy())
+
+    return rows.mapInArrow(thin, rows.schema)

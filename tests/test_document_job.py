@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from docketry.cli import main
+from docketry.cli import REPORTS, main
 from docketry.operators.extraction import extract_records
 from docketry.plans import queries
 from docketry.plans.documents import DocumentJob
@@ -170,3 +170,11 @@ def test_the_command_line_handles_a_declared_kind_across_catalogs(spark, tmp_pat
     main(["sql", "SELECT holder, sum(amount) FROM costs GROUP BY holder", *target])
     printed = capsys.readouterr().out
     assert f"{command}.costs: 4 rows" in printed and "|Kim   |6.0" in printed
+
+
+def test_the_command_line_reports_on_the_published_tables(spark, database, tmp_path):
+    main(["run", upload(tmp_path, "a.pdf"), "--database", database.name, "--source-files"])
+    main(["report", "revenue_by_advisor", "--database", database.name, "--output", str(tmp_path / "revenue")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "revenue"))) == [("Ada", 1, 10.0)]
+    for report, tables in REPORTS.values():
+        assert report(*map(database.table, tables)).columns

@@ -1,29 +1,46 @@
-"""Every query that SQL can state must agree with that SQL."""
+"""Every query that SQL can state must agree with that SQL.
 
+Each runs on the supplied datasets, and on awkward rows in a session where nothing counts as small enough to
+broadcast, so that the joins take the route they would take on large data.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
-from tests.support import assert_matches_sql, settings
+from tests.support import assert_matches_sql
 
-MODULES = ["operators.queries", "plans.queries", "sources.queries", "reports.queries", "reports.questions"]
-MODULES += ["quality.queries", "mining.queries"]
+PACKAGES = ["operators", "plans", "sources", "reports", "quality", "mining"]
+MODULES = [*(f"docketry.{package}.queries" for package in PACKAGES), "docketry.reports.questions"]
 
 
 def stated_queries():
-    for module_name in MODULES:
-        module = import_module(f"docketry.{module_name}")
+    for module in map(import_module, MODULES):
         statements = import_module(f"{module.__package__}.expected_sql")
         for name, query in vars(module).items():
             if getattr(query, "__module__", None) == module.__name__ and hasattr(statements, name.upper()):
                 yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 
-@pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-class TestAgainstSql:
-    def test_on_the_supplied_datasets(self, spark, data_dir, query, sql):
-        assert_matches_sql(query(spark, data_dir), sql, data_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, awkward_dir):
+    """The selected comparisons by test name. They run side by side, as each leaves most cores idle."""
+    without_broadcasts = spark.newSession()
+    without_broadcasts.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    inputs = {"supplied": (spark, data_dir), "awkward": (without_broadcasts, awkward_dir)}
+
+    def compare(query, sql, data):
+        session, folder = inputs[data]
+        assert_matches_sql(query(session, folder), sql, folder)
 
-    def test_on_awkward_rows_with_nothing_small_enough_to_broadcast(self, spark, awkward_dir, query, sql):
-        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-            assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
+    selected = [test for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {test.name: pool.submit(compare, **test.callspec.params) for test in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["supplied", "awkward"])
+@pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
+def test_query_agrees_with_its_sql(request, comparisons, query, sql, data):
+    comparisons[request.node.name].result()

@@ -92,6 +92,12 @@ def test_a_later_revision_replaces_a_page():
     assert read_text_layer(pdf([["old"], ["same"]]) + revision) == [["new"], ["same"]]
 
 
+def test_a_page_that_inflates_without_bound_is_refused(monkeypatch):
+    monkeypatch.setattr("docketry.operators.pdf.MAX_STREAM_BYTES", 1000)
+    with pytest.raises(ValueError, match="implausibly large"):
+        read_text_layer(pdf([["x" * 2000]], compress=True))
+
+
 def test_a_page_tree_with_a_loop_is_refused():
     with pytest.raises(ValueError, match="loop"):
         read_text_layer(pdf([["a"]]).replace(b"/Kids [3 0 R]", b"/Kids [2 0 R]"))

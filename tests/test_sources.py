@@ -42,6 +42,13 @@ def test_plain_names_apply_only_within_the_block(spark, database):
     assert not spark.catalog.tableExists("numbers")
 
 
+def test_a_database_can_be_named_with_its_catalog(spark, tmp_path):
+    database = Database.open(spark, "spark_catalog.two_part", str(tmp_path))
+    database.materialize("numbers", spark.range(3), "Three")
+    assert database.sql("FROM numbers").count() == spark.table("spark_catalog.two_part.numbers").count() == 3
+    assert database.comment("numbers") == "Three"
+
+
 def test_files_that_are_no_table_are_never_overwritten(spark, tmp_path):
     (tmp_path / "orders").mkdir()
     (tmp_path / "orders" / "precious.txt").write_text("keep me")
