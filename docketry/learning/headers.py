@@ -17,6 +17,7 @@ from docketry.schema import DocumentKind
 from docketry.sources.scratch import checkpointed
 
 CELL_BREAK = r"[:=|;\t]|\.{2,}| {2,}| [^\p{L}\p{N} ]+ "
+# All that a candidate's cues depend on: its label, and its value's kind and length.
 SIGNATURE = ["label", "kind", "shape"]
 
 # A longer cell is prose. It can still be learned as a label, but only as it is spelled.

@@ -73,7 +73,7 @@ def learn_labor_hours(orders: DataFrame, lines: DataFrame, held_out: Column) ->
     overall = medians.where(F.col("group") == all_jobs).select("median").first()
 
     def with_median(joined: DataFrame, name: str) -> DataFrame:
-        return lookup_join(joined, medians.toDF(name, f"by_{name}"), [name], "left")
+        return lookup_join(joined, medians.toDF(name, f"by_{name}"), [name], "left", origin=rows)
 
     usual = F.coalesce(*(f"by_{name}" for name in groups), F.lit(overall and overall.median).cast("double"))
     estimated = checkpointed(

@@ -85,7 +85,7 @@ def frequent_pairs(members: DataFrame, min_shared: int) -> DataFrame:
         entries.toDF("basket", "a"), entries.toDF("basket", "b"), ["basket"], rows_per_task=ITEMS_PER_TASK
     )
     pairs = checkpointed(meetings.where(F.col("a") < F.col("b")).groupBy("a", "b").agg(F.count("*").alias("met")))
-    candidates = lookup_join(lookup_join(pairs, side("a"), ["a"]), side("b"), ["b"])
+    candidates = lookup_join(lookup_join(pairs, side("a"), ["a"]), side("b"), ["b"], origin=pairs)
 
     # Every shared basket not yet counted was set aside by the item whose set-aside baskets begin first.
     def by_first(if_a: str, if_b: str) -> Column:

@@ -36,7 +36,7 @@ def complaint_themes(orders: DataFrame, lines: DataFrame, min_lines: int = 5) ->
     model = F.struct("make", "model").alias("vehicle")
     themed = lookup_join(complaints.select("ro_number", "text_id"), _themes(complaints, min_lines), ["text_id"], "left")
     counts = checkpointed(
-        lookup_join(themed, one_header_per_order(orders, "make", "model"), ["ro_number"], "left")
+        lookup_join(themed, one_header_per_order(orders, "make", "model"), ["ro_number"], "left", origin=lines)
         .groupBy(F.coalesce("theme", F.lit(NO_THEME)).alias("theme"), model)
         .agg(F.count("*").alias("num_complaints"))
     )

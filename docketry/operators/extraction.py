@@ -22,10 +22,10 @@ NOTHING_FOUND = "no declared field was found"
 
 def extract_fields(records: DataFrame, kind: DocumentKind) -> DataFrame:
     """One row per record with its top-level fields, and whether nothing at all could be read (`failed`)."""
-    key, lines = kind.boundary.key, F.col("node")
+    key, lines = kind.boundary.key, F.col("_node")
     fields = [field for field in kind.schema.fields if field.name != key]
     labels = lines["label"]
-    return records.select("path", key, once(_labelled_lines(kind.boundary.content)).alias("node")).select(
+    return records.select("path", key, once(_labelled_lines(kind.boundary.content)).alias("_node")).select(
         "path",
         key,
         *(_value(lines, labels, field, F.col(key)).alias(field.name) for field in fields),
@@ -43,7 +43,7 @@ def extract_items(
         heading = F.col(key) if section is kind.schema else _heading(lines, section)
         return _value(lines, lines["label"], field, heading)
 
-    nodes = records.select("path", key, _labelled_lines(kind.boundary.content).alias("node"))
+    nodes = records.select("path", key, _labelled_lines(kind.boundary.content).alias("_node"))
     return unnest(nodes, kind.schema, path, carry, lambda lines, _, child: _items(lines, child), value_of)
 
 

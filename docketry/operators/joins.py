@@ -11,7 +11,9 @@ from docketry.operators.sizing import fits_broadcast, shuffle_partitions
 ROWS_PER_TASK = 50_000
 
 
-def lookup_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", origin: DataFrame | None = None
+) -> DataFrame:
     """An inner or left equi-join whose left side may have hot keys.
 
     If `right` is small enough for Spark to broadcast, nothing is shuffled and skew is harmless. Beyond that
@@ -20,16 +22,24 @@ def lookup_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str =
     """
     if fits_broadcast(right):
         return left.join(right, list(on), how)
-    return salted_join(left, right, on, how)
+    return salted_join(left, right, on, how, origin)
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", rows_per_task: int = ROWS_PER_TASK
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    origin: DataFrame | None = None,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Deal the left rows of each hot key out to several tasks, and give each task that key's right rows.
 
     Only the most frequent keys are salted, one for each shuffle partition, which bounds what is broadcast.
     Any other key holds less than one partition's share of the rows and is joined as it is.
+
+    Keys are counted in a pass of their own. If `left` is costly to compute, name as its `origin` the stored
+    rows that it comes from, and only their key columns are read. The counts never affect the result.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"Salting supports inner and left joins, not {how!r}")
@@ -37,7 +47,8 @@ def salted_join(
     partitions = shuffle_partitions(left.sparkSession)
     num_rows = F.col("count")
     hot_keys = F.broadcast(
-        left.groupBy(*on)
+        (left if origin is None else origin)
+        .groupBy(*on)
         .count()
         .where(num_rows > rows_per_task)
         .orderBy(num_rows.desc(), *on)

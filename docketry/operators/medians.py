@@ -19,6 +19,7 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     histogram = rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("_rows"))
     sizes = histogram.groupBy(*keys).agg(F.sum("_rows").alias("num_rows"))
     cumulative = ordered.scan(histogram, keys, [value], _through=ordered.running_sum(F.col("_rows")))
+    placed = lookup_join(cumulative, sizes, keys, origin=histogram)
     middle, through = F.ceil(F.col("num_rows") / 2), F.col("_through")
-    medians = lookup_join(cumulative, sizes, keys).where(middle.between(through - F.col("_rows") + 1, through))
+    medians = placed.where(middle.between(through - F.col("_rows") + 1, through))
     return checkpointed(medians.select(*keys, F.col(value).alias("median"), "num_rows"))

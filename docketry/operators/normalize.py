@@ -61,15 +61,15 @@ def unnest(
     value_of: Callable[[Column, Section, Field], Column],
     keep_empty: bool = False,
 ) -> DataFrame:
-    """Expand the column `node`, which holds one record, into a row per item of the section at `path`.
+    """Expand the column `_node`, which holds one record, into a row per item of the section at `path`.
 
     `items_of` and `value_of` read a member of a node. The result has the other columns of `rows`, the position
     at each level, the `carry` fields of the enclosing sections and the section's own fields, in that order.
     With `keep_empty`, a parent without items gives one row of nulls.
     """
-    node = F.col("node")
+    node = F.col("_node")
     generate = F.posexplode_outer if keep_empty else F.posexplode
-    leading = [name for name in rows.columns if name != "node"]
+    leading = [name for name in rows.columns if name != "_node"]
     carried: list[str] = []
 
     def values(section: Section, fields: Sequence[Field]) -> list[Column]:
@@ -78,9 +78,9 @@ def unnest(
     section = schema
     for child in schema.descend(path):
         fields = [field for field in section.fields if field.name in carry]
-        parents = rows.select(*leading, *carried, *values(section, fields), "node")
+        parents = rows.select(*leading, *carried, *values(section, fields), "_node")
         carried += [field.column_name for field in fields]
-        items = parents.select(*leading, *carried, generate(items_of(node, section, child)).alias("_index", "node"))
+        items = parents.select(*leading, *carried, generate(items_of(node, section, child)).alias("_index", "_node"))
         rows = items.withColumn(child.position_column, F.col("_index") + 1)
         leading.append(child.position_column)
         section = child
@@ -101,7 +101,7 @@ def flatten(
         return payloads.response(node) if section is schema else payloads.Node(node)
 
     return unnest(
-        readings.select(*keep, F.col("payload").alias("node")),
+        readings.select(*keep, F.col("payload").alias("_node")),
         schema,
         path,
         carry,
@@ -120,7 +120,7 @@ def flatten_typed(
 ) -> DataFrame:
     """Flatten an `extracted` struct. Its values already have their declared types and need no checking."""
     return unnest(
-        extractions.select(*keep, F.col("extracted.response").alias("node")),
+        extractions.select(*keep, F.col("extracted.response").alias("_node")),
         schema,
         path,
         carry,

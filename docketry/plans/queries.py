@@ -20,48 +20,18 @@ from docketry.operators.parsing import parse_text
 from docketry.operators.sizing import widen
 from docketry.plans.documents import DocumentJob, Step
 from docketry.plans.publishing import gate_extractions
-from docketry.presets import INVOICES, REPAIR_ORDERS
-from docketry.presets.repair_orders import SERVICE_LINES
+from docketry.presets import INVOICES, REPAIR_ORDERS, SCHEDULING
 from docketry.reports.revenue import revenue_by_advisor
-from docketry.schema import Field, Output, Section
+from docketry.schema import Field
 from docketry.sources.catalog import Database
 from docketry.sources.datasets import read_dataset
 
 JOB = DocumentJob(REPAIR_ORDERS)
 TRACEABLE_JOB = DocumentJob(REPAIR_ORDERS.with_source_files())
 
+# The options that the example parser is called with.
 PARSER_OPTIONS = {"version": "2.0", "descriptionElementTypes": "*"}
 
-# The same orders read for workshop scheduling instead of billing.
-SCHEDULING = replace(
-    REPAIR_ORDERS,
-    schema=Section(
-        "order",
-        fields=(Field("opened", label="Opened"), Field("tag", label="Tag")),
-        sections=(
-            replace(
-                SERVICE_LINES,
-                fields=(
-                    Field("op_code", label="Op Code"),
-                    Field("technician", label="Technician"),
-                    Field("bay", "integer", label="Bay"),
-                ),
-                sections=(),
-            ),
-        ),
-    ),
-    outputs=(
-        Output(
-            "bay_bookings",
-            "Who did each job, and in which bay",
-            ("service_lines",),
-            carry=("opened", "tag"),
-            positions=True,
-            source_file=True,
-        ),
-    ),
-)
-
 
 def parsed_documents_to_tables(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Rebuild the tables from stored parser output. Returns the orders with the count and sum of their lines."""
@@ -138,9 +108,7 @@ def parse_with_backend(spark: SparkSession, data_dir: str, database: Database |
     return _parse_by_pages(PARSER_OPTIONS, spark, data_dir, database)
 
 
-def parse_with_file_options(
-    spark: SparkSession, data_dir: str, database: Database | None = None
-) -> DataFrame:
+def parse_with_file_options(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Like `parse_with_backend`, but try a newer parser version on the files that are named as text."""
     version = F.when(F.col("path").endswith(".txt"), "2.1").otherwise("2.0")
     return _parse_by_pages(F.create_map(F.lit("version"), version), spark, data_dir, database)

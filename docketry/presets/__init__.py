@@ -2,5 +2,6 @@
 
 from docketry.presets.invoices import INVOICES
 from docketry.presets.repair_orders import REPAIR_ORDERS
+from docketry.presets.scheduling import SCHEDULING
 
-__all__ = ["INVOICES", "REPAIR_ORDERS"]
+__all__ = ["INVOICES", "REPAIR_ORDERS", "SCHEDULING"]

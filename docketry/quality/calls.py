@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions import payloads
+from docketry.functions.arrays import let
 from docketry.operators import normalize
 from docketry.schema import DocumentKind, Field, Section
 from docketry.sources.scratch import checkpointed
 
-FIELD_STATES = ("unwrapped", "null", "blank", "filled")
+# What a key can hold, by the letter that stands for it in an object's shape.
+FIELD_STATES = {"u": "unwrapped", "n": "null", "b": "blank", "f": "filled"}
 MEMBERS = "map<string, struct<value: string>>"
 
 
@@ -167,13 +169,16 @@ def payload_field_profile(calls: DataFrame, kind: DocumentKind, level_names: Map
     Most objects have one of a few shapes, so shapes are counted first and only then taken apart.
     """
 
-    def state_of(_: Column, wrapper: Column) -> Column:
+    def state_of(wrapper: Column) -> Column:
         value = wrapper["value"]
-        missing = F.when(wrapper.isNull(), "unwrapped").when(value.isNull(), "null")
-        return missing.when(value == "", "blank").otherwise("filled")
+        return F.when(wrapper.isNull(), "u").when(value.isNull(), "n").when(value == "", "b").otherwise("f")
+
+    def summary(members: Column) -> Column:
+        states = F.array_join(F.transform(F.map_values(members), state_of), "")
+        return F.struct(F.to_json(F.map_keys(members)).alias("keys"), states.alias("states"))
 
     def shape(node: payloads.Node, _: Section) -> Column:
-        return F.map_entries(F.transform_values(node.cast(MEMBERS), state_of))
+        return let(node.cast(MEMBERS), summary)
 
     objects = _objects(normalize.successful(calls), ["call_id", "extracted_at"], kind.schema, shape)
     shapes = (
@@ -186,17 +191,18 @@ def payload_field_profile(calls: DataFrame, kind: DocumentKind, level_names: Map
         return F.sum(F.when(condition, F.col("copies")).otherwise(0))
 
     # Every shape has exactly one row at index 0, or one without an index, by which its objects are counted.
-    counts = (
-        shapes.select("*", F.posexplode_outer(F.map_from_entries("found")).alias("index", "field_name", "state"))
+    keys = F.posexplode_outer(F.from_json("found.keys", "array<string>")).alias("index", "field_name")
+    state = F.substr("found.states", F.col("index") + 1, F.lit(1))
+    counts = checkpointed(
+        shapes.select("*", keys)
         .groupBy("level", "field_name")
         .agg(
             objects_where(F.coalesce("index", F.lit(0)) == 0).alias("objects"),
             F.sum("copies").alias("present"),
-            *(objects_where(F.col("state") == name).alias(f"num_{name}") for name in FIELD_STATES),
+            *(objects_where(state == letter).alias(f"num_{name}") for letter, name in FIELD_STATES.items()),
             F.min("first_seen").alias("first_seen"),
         )
     )
-    counts = checkpointed(counts)
     # One row per level of the schema.
     totals = F.broadcast(counts.groupBy("level").agg(F.sum("objects").alias("total")))
     arrays = [section.name for section in kind.schema.descendants()]
@@ -205,7 +211,7 @@ def payload_field_profile(calls: DataFrame, kind: DocumentKind, level_names: Map
         .where(F.isnotnull("field_name") & ~F.col("field_name").isin(arrays))
         .withColumn("num_absent", F.col("total") - F.col("present"))
         .replace(dict(level_names), subset=["level"])
-        .select("level", "field_name", "num_absent", *(f"num_{name}" for name in FIELD_STATES), "first_seen")
+        .select("level", "field_name", "num_absent", *(f"num_{name}" for name in FIELD_STATES.values()), "first_seen")
     )
 
 

@@ -23,7 +23,7 @@ def reconcile_totals(orders: DataFrame, lines: DataFrame, tolerance: float = 1)
     billed = lines.groupBy("ro_number").agg(exact_sum("line_subtotal").alias("value"))
     charges, summed = exact("header_charges"), F.col("value") * F.col("count")
     return (
-        lookup_join(headers, billed, ["ro_number"])
+        lookup_join(headers, billed, ["ro_number"], origin=orders)
         .where(F.abs(or_zero(charges) - summed) > exact(F.lit(tolerance)))
         .select(
             "ro_number",
@@ -83,7 +83,7 @@ def carried_over_totals(orders: DataFrame, lines: DataFrame, tolerance: float =
 
     billed = lines.distinct().groupBy("ro_number").agg(exact_sum("line_subtotal").alias("value"))
     return (
-        lookup_join(suspects, billed, ["ro_number"], "left")
+        lookup_join(suspects, billed, ["ro_number"], "left", origin=orders)
         .where(F.abs(exact(charges) - or_zero("value")) > exact(F.lit(tolerance)))
         .select(*suspects.columns, or_zero("value").cast("double").alias("own_line_total"))
     )

@@ -50,8 +50,8 @@ def service_line_facts(orders: DataFrame, lines: DataFrame, parts: DataFrame) ->
         .groupBy(*line)
         .agg(F.count("*").alias("parts"), exact_sum("part_cost").alias("cost"), exact_sum("part_sale").alias("sale"))
     )
-    with_parts = lookup_join(lines.distinct().select(*own), part_totals, line, "left")
-    facts = lookup_join(with_parts, one_header_per_order(orders, *from_header), ["ro_number"], "left")
+    with_parts = lookup_join(lines.distinct().select(*own), part_totals, line, "left", origin=lines)
+    facts = lookup_join(with_parts, one_header_per_order(orders, *from_header), ["ro_number"], "left", origin=lines)
     return facts.select(
         *own,
         *from_header,

@@ -50,7 +50,7 @@ def top_parts_per_model(orders: DataFrame, parts: DataFrame, count: int = 5) ->
         .agg(F.sum("quantity").alias("quantity"))
     )
     usage = (
-        lookup_join(per_order, one_header_per_order(orders, "make", "model"), ["ro_number"])
+        lookup_join(per_order, one_header_per_order(orders, "make", "model"), ["ro_number"], origin=parts)
         .groupBy("make", "model", "part_number")
         .agg(F.sum("quantity").alias("total_qty"), F.count("*").alias("num_ros"))
     )

@@ -36,7 +36,7 @@ def vehicle_service_history(orders: DataFrame) -> DataFrame:
 def repeat_repairs(orders: DataFrame, lines: DataFrame, within_miles: int = 1000) -> DataFrame:
     """Comebacks: an operation done again on the same vehicle within `within_miles` of the last time."""
     operations = lines.where(F.col("op_code") != "").select("ro_number", "op_code").distinct()
-    repairs = checkpointed(lookup_join(operations, _visits(orders), ["ro_number"]))
+    repairs = checkpointed(lookup_join(operations, _visits(orders), ["ro_number"], origin=lines))
     in_order = ordered.scan(repairs, ["vin", "op_code"], ODOMETER_ORDER, before=ordered.previous(*ODOMETER_ORDER))
     return in_order.select(
         "vin",

@@ -13,6 +13,8 @@ from dataclasses import dataclass, replace
 from typing import Any
 
 SPARK_TYPES = {"string": "string", "integer": "int", "number": "double"}
+# The columns that name a record's file.
+RESERVED_COLUMNS = ("path", "source_file")
 
 
 def _check_name(name: str) -> None:
@@ -43,6 +45,8 @@ class Field:
             raise ValueError(f"{self.name}: type must be one of {sorted(SPARK_TYPES)}, not {self.type!r}")
         if self.label and ":" in self.label:
             raise ValueError(f"{self.name}: a label cannot hold a colon; use a pattern instead")
+        if self.column_name.lower() in RESERVED_COLUMNS:
+            raise ValueError(f"{self.name}: the column {self.column_name} is reserved; give the field another")
 
     @property
     def column_name(self) -> str:

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,10 @@ from docketry.sources.scratch import scratch_folder
 
 Definition = DataFrame | str | Callable[[], DataFrame]
 
+# Glob patterns for the files that Spark writes, and for all entries but its own bookkeeping.
+DATA_FILES = "part-*.parquet"
+VISIBLE_ENTRIES = "[^_.]*"
+
 
 def _quoted(name: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
@@ -106,6 +111,7 @@ class Database:
             rows = self.sql(definition)
         else:
             rows = definition if isinstance(definition, DataFrame) else definition()
+        self._check_folder(table, DATA_FILES)
         known = self.has(table)
         if known and comment is None:
             comment = self.comment(table)
@@ -122,15 +128,14 @@ class Database:
             writes = [pool.submit(write(self.materialize), *table) for table in tables]
             return [finished.result() for finished in writes]
 
-    def declare(
-        self, table: str, schema: StructType, comment: str, partitioned_by: str | None = None
-    ) -> None:
+    def declare(self, table: str, schema: StructType, comment: str, partitioned_by: str | None = None) -> None:
         """Register a table that is filled step by step, keeping what earlier runs stored in its folder.
 
         Overwriting a partitioned table replaces only the partitions that are written.
         """
         if self.has(table):
             return
+        self._check_folder(table, f"{partitioned_by}=*" if partitioned_by else DATA_FILES)
         filesystem.ensure_folder(self.spark, self.folder(table))
         layout = ""
         if partitioned_by:
@@ -152,3 +157,10 @@ class Database:
             markers = (f"{folder}/_SUCCESS", f"{folder}/_spark_metadata")
             if not self.has(table) and any(filesystem.exists(self.spark, marker) for marker in markers):
                 self.declare(table, self.spark.read.parquet(folder).schema, comment)
+
+    def _check_folder(self, table: str, expected: str) -> None:
+        """Refuse a folder that holds anything but table data, which replacing the table would destroy."""
+        folder = self.folder(table)
+        count = partial(filesystem.count_entries, self.spark, folder)
+        if count(VISIBLE_ENTRIES) > count(expected):
+            raise FileExistsError(f"{folder} holds files that do not belong to the table {table}")

@@ -4,8 +4,6 @@ Paths are relative to the folder, so the tables stay valid when it is moved. Sub
 Like every Spark source, these skip empty files and names that start with `_` or `.`.
 """
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -13,7 +11,6 @@ from pyspark.sql.streaming import DataStreamReader
 from docketry.sources import filesystem
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-GLOB_CHARACTER = re.compile(r"[\[\]{}*?\\]")
 
 
 def scan_files(spark: SparkSession, folder: str, pattern: str | None = None) -> DataFrame:
@@ -42,7 +39,7 @@ def _load(spark: SparkSession, reader, folder: str, pattern: str | None) -> Data
     reader = reader.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
-    return reader.load(GLOB_CHARACTER.sub(r"\\\g<0>", root)).select(
+    return reader.load(filesystem.without_globbing(root)).select(
         F.substr("path", F.lit(len(root.rstrip("/")) + 2)).alias("path"),
         F.col("modificationTime").alias("modified_at"),
         "content",

@@ -1,5 +1,7 @@
 """Folder operations through Hadoop's file system API, so they work on every store that Spark can read."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +16,17 @@ def qualified(spark: SparkSession, location: str) -> str:
     return filesystem.makeQualified(path).toString()
 
 
+def without_globbing(location: str) -> str:
+    """The location escaped so that brackets and the like in its name are not read as a pattern."""
+    return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", location)
+
+
+def count_entries(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many entries of the folder match a glob pattern; 0 if there is no such folder."""
+    filesystem, path = _resolve(spark, f"{without_globbing(folder)}/{pattern}")
+    return len(filesystem.globStatus(path))
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     filesystem, path = _resolve(spark, location)
     return filesystem.exists(path)

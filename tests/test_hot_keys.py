@@ -93,6 +93,13 @@ def test_a_salted_join_divides_a_hot_key(spark, skewed, columns):
         assert largest_task_share(joined, F.col("key") == "hot") <= 0.5
 
 
+def test_misleading_key_counts_do_not_change_a_salted_join(spark, skewed):
+    right = spark.createDataFrame([("hot", 1), ("7", 2)], "key string, n int")
+    origin = spark.range(500).select(F.lit("7").alias("key"))
+    joined = salted_join(skewed, right, ["key"], "left", origin, rows_per_task=5)
+    assert rows_of(joined) == rows_of(skewed.join(right, "key", "left"))
+
+
 def test_a_lookup_is_salted_only_if_it_is_too_large_to_broadcast(spark, skewed):
     right = spark.range(5).select(F.col("id").cast("string").alias("key"))
     assert "_salt" not in plan_of(lookup_join(skewed, right, ["key"]))

@@ -21,6 +21,7 @@ def test_a_schema_survives_its_json_form():
     [
         lambda: Field("a.b"),
         lambda: Field("a", "date"),
+        lambda: Field("path"),
         lambda: Field("a", label="Time: in"),
         lambda: Section("s", ()),
         lambda: Section("s", (Field("a"), Field("a"))),

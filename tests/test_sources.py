@@ -54,11 +54,20 @@ def test_files_that_are_no_table_are_never_overwritten(spark, tmp_path):
     (tmp_path / "orders" / "precious.txt").write_text("keep me")
     database = Database.open(spark, "occupied", str(tmp_path))
     database.attach([("orders", "")])
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileExistsError):
         database.materialize("orders", spark.range(1))
+    with pytest.raises(FileExistsError):
+        database.declare("orders", spark.range(1).schema, "")
     assert (tmp_path / "orders" / "precious.txt").read_text() == "keep me"
 
 
+def test_parquet_files_that_the_catalog_does_not_know_are_never_overwritten(spark, database):
+    spark.range(5).write.parquet(database.folder("orders"))
+    with pytest.raises(AnalysisException):
+        database.materialize("orders", spark.range(1))
+    assert spark.read.parquet(database.folder("orders")).count() == 5
+
+
 def test_a_database_is_not_silently_opened_elsewhere(spark, database, tmp_path):
     assert Database.open(spark, database.name) == database
     with pytest.raises(ValueError, match="already lies at"):
