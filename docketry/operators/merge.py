@@ -1,11 +1,13 @@
 """Upserts into a Parquet table that keeps the newest version of each key."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.operators.sizing import estimated_bytes
+from docketry.sources import filesystem
 from docketry.sources.catalog import Database
 from docketry.sources.scratch import checkpointed
 
@@ -34,6 +36,7 @@ def merge_newest(
     keys = list(keys)
     load = checkpointed(load)
     database.declare(table, load.withColumn(SEGMENT, F.lit(0)).schema, comment, partitioned_by=SEGMENT)
+    _finish_interrupted_merge(database, table)
     stored = database.table(table)
 
     first_free = _first_free_segment(database, table)
@@ -48,13 +51,46 @@ def merge_newest(
     )
 
     touched = sorted(row[SEGMENT] for row in changes.select(SEGMENT).distinct().collect())
-    if touched:
+    if any(segment < first_free for segment in touched):
         unchanged = stored.where(F.col(SEGMENT).isin(touched)).join(changes, keys, "left_anti")
-        rows = unchanged.unionByName(changes).select(*stored.columns).hint("rebalance", SEGMENT)
-        rows.write.insertInto(database.qualified(table), overwrite=True)
+        _replace_segments(database, table, unchanged.unionByName(changes).hint("rebalance", SEGMENT))
+    elif touched:
+        _write_segments(database, table, changes.hint("rebalance", SEGMENT))
     return touched
 
 
+def _replace_segments(database: Database, table: str, rows: DataFrame) -> None:
+    """Spark deletes a partition before it moves the new one in, so the new rows are first stored aside."""
+    spark = database.spark
+    with (
+        filesystem.folder_until_done(spark, f"{_pending_folder(database, table)}/{uuid.uuid4().hex}") as pending,
+        filesystem.folder_until_done(spark, f"{pending}/rows") as aside,
+    ):
+        rows.write.parquet(aside, mode="append")
+        _apply_pending(database, table, pending)
+
+
+def _finish_interrupted_merge(database: Database, table: str) -> None:
+    spark = database.spark
+    for pending in filesystem.list_entries(spark, _pending_folder(database, table)):
+        if filesystem.exists(spark, f"{pending}/rows/_SUCCESS") and not filesystem.exists(spark, f"{pending}/applied"):
+            _apply_pending(database, table, pending)
+
+
+def _apply_pending(database: Database, table: str, pending: str) -> None:
+    _write_segments(database, table, database.spark.read.parquet(f"{pending}/rows"))
+    filesystem.ensure_folder(database.spark, f"{pending}/applied")
+
+
+def _write_segments(database: Database, table: str, rows: DataFrame) -> None:
+    name = database.qualified(table)
+    rows.select(*database.spark.table(name).columns).write.insertInto(name, overwrite=True)
+
+
+def _pending_folder(database: Database, table: str) -> str:
+    return f"{database.location}/_pending/{table}"
+
+
 def _first_free_segment(database: Database, table: str) -> int:
     names = database.spark.sql(f"SHOW PARTITIONS {database.qualified(table)}").collect()
     return max((int(name.removeprefix(f"{SEGMENT}=")) for (name,) in names), default=-1) + 1

@@ -1,6 +1,8 @@
 """Folder operations through Hadoop's file system API, so they work on every store that Spark can read."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +29,12 @@ def count_entries(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(filesystem.globStatus(path))
 
 
+def list_entries(spark: SparkSession, folder: str) -> list[str]:
+    """The locations of a small folder's entries; none if there is no such folder."""
+    filesystem, path = _resolve(spark, f"{without_globbing(folder)}/*")
+    return [status.getPath().toString() for status in filesystem.globStatus(path)]
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     filesystem, path = _resolve(spark, location)
     return filesystem.exists(path)
@@ -38,9 +46,23 @@ def ensure_folder(spark: SparkSession, location: str) -> None:
 
 
 def create_temporary_folder(spark: SparkSession, location: str) -> None:
-    """Create a folder that is removed when the application ends. An existing folder is never taken over."""
+    """Create a folder that is removed when the application ends."""
+    filesystem, path = _create(spark, location)
+    filesystem.deleteOnExit(path)
+
+
+@contextmanager
+def folder_until_done(spark: SparkSession, location: str) -> Iterator[str]:
+    """Create a folder that is removed if the block succeeds, and left for a later run to find if not."""
+    filesystem, path = _create(spark, location)
+    yield location
+    filesystem.delete(path, True)
+
+
+def _create(spark: SparkSession, location: str):
+    """An existing folder is never taken over, so only what this run has made can be removed."""
     filesystem, path = _resolve(spark, location)
     if filesystem.exists(path):
         raise FileExistsError(location)
     filesystem.mkdirs(path)
-    filesystem.deleteOnExit(path)
+    return filesystem, path

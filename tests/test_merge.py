@@ -1,8 +1,11 @@
+import shutil
+
 import pytest
 
 from docketry.operators.merge import merge_newest
 from docketry.plans.publishing import merge_records, merged_records
 from docketry.presets import REPAIR_ORDERS
+from docketry.sources.catalog import Database
 from tests.support import call, dataset, rows_of
 
 LOADS = [
@@ -48,3 +51,22 @@ def test_merging_resumes_with_an_empty_catalog(spark, database):
     spark.sql(f"DROP TABLE {database.qualified('things')}")
     merge(database, [(1, 4), (2, 2), (3, 1)])
     assert rows_of(database.table("things"), "key", "version") == [(1, 5), (2, 2), (3, 1)]
+
+
+def test_a_crash_between_deleting_and_replacing_a_segment_loses_nothing(spark, tmp_path, monkeypatch):
+    def crash(*_):
+        shutil.rmtree(tmp_path / "things" / "segment=0")
+        raise ConnectionError
+
+    database = Database.open(spark, "crashing", str(tmp_path))
+    merge(database, [(1, 1), (2, 1)])
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr("docketry.operators.merge._write_segments", crash)
+        merge(database, [(2, 2)])
+
+    merge(database, [(3, 1)])
+    assert rows_of(database.table("things"), "key", "version") == [(1, 1), (2, 2), (3, 1)]
+    merge(database, [(2, 3)])
+    merge(database, [])
+    assert rows_of(database.table("things"), "key", "version") == [(1, 1), (2, 3), (3, 1)]
+    assert len(list((tmp_path / "_pending" / "things").iterdir())) == 1
