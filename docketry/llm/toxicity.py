@@ -1,9 +1,9 @@
 """Toxicity scores from the clauses that a weighted finite-state grammar matches.
 
-A lexicon maps words to classes, and the grammar reads the classes of the whole text. The weight of a clause's
-path is the log-odds that it is toxic, and a text is toxic if any of its clauses is. Labelled texts extend the
-lexicon with the insults and insulting stems of their own languages, and fit the weights. Only the text goes into
-a score.
+A lexicon maps words to classes, and the grammar reads the classes of the whole text. Each matched clause weighs
+the log-odds on its path, and a text weighs the sum of its clauses in the log semiring. Labelled texts extend the
+lexicon with the insults and insulting stems of their own languages, and fit the weights, along with how much a
+long text excuses a stray match. Only the text goes into a score.
 
 A text without a matched clause, null and empty ones included, gets the background rate. Every row is scored,
 repeated or not. Rows with a null label or id teach nothing, and without labels the built-in grammar is used.
@@ -11,7 +11,6 @@ repeated or not. Rows with a null label or id teach nothing, and without labels
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from functools import lru_cache, partial
@@ -19,7 +18,7 @@ from functools import lru_cache, partial
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from docketry.llm.batches import text_slices
@@ -38,26 +37,32 @@ from docketry.sources.scratch import checkpointed
 
 WORD = r"[\p{L}\p{M}]+(?:'\p{L}+)?"
 TOKEN = regex.compile(rf'{WORD}|[.!?;,:"“”„«»\n]')
-STEM_LENGTHS = (4, 5, 6)
-PRIOR_BACKGROUND = -4.0
-PRIOR_VARIANCE = 4.0
+STEM_LENGTHS = range(4, 9)
 SLICE_BYTES = 1 << 20
 REMEMBERED_WORDS = 1 << 18
 
-# A new insult must explain so many toxic texts, with so many uses in all, of which one text gives a few at most.
-MIN_TEXTS = 2
-MIN_USES = 6
-USES_PER_TEXT = 4
-MIN_PRECISION = 0.85
+# Texts of up to about so many tokens count as equally short.
+SHORT_TEXT = 100
+PRIOR_VARIANCE = 4.0
+# A new insult must be likelier in toxic texts than in others, and save so many nats in describing their labels.
+ENTRY_COST = 10.0
+# A text vouches for a stem with each different word that has it, up to this many.
+FORMS_PER_TEXT = 4
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The class of each word or `stem*` of the `lexicon`, the grammar's `weights`, and the `background` log-odds."""
+    """The class of each word or `stem*` of the `lexicon`, and the `weights` of the grammar's arcs.
+
+    The log-odds that a text's clauses make it toxic are `sharpness` times the log of their summed odds, less
+    `dilution` times the log of its length. `background` is the log-odds that it is toxic for another reason.
+    """
 
     lexicon: Mapping[str, int] = field(default_factory=seed_lexicon)
     weights: Mapping[str, float] = field(default_factory=PRIOR_WEIGHTS.copy)
-    background: float = PRIOR_BACKGROUND
+    background: float = -4.0
+    sharpness: float = 1.0
+    dilution: float = 0.0
 
     def fit(self, docs: DataFrame, labels: DataFrame, max_labelled_docs: int = 20_000) -> ToxicityModel:
         """Adapt this model to the documents whose `doc_id` has a `toxic` label of 0 or 1.
@@ -69,29 +74,26 @@ class ToxicityModel:
         sample = F.broadcast(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled_docs))
         examples = checkpointed(ids_and_texts(docs).join(sample, "doc_id"))
         model = replace(self, lexicon=_learn_lexicon(examples, self.lexicon))
-        outcomes = model.clauses(examples, "toxic").groupBy("toxic", F.sort_array("clauses")).count().collect()
+        outcomes = model.clauses(examples, "toxic").select("doc_id", "toxic", "n_tokens", "clauses").collect()
         return _fit_weights(model, sorted(outcomes))
 
     def clauses(self, docs: DataFrame, *carried: str) -> DataFrame:
-        """Per `doc_id`, the `carried` columns and the pattern of each of its matched `clauses`."""
+        """Per `doc_id`, the `carried` columns, `n_tokens`, and the pattern of each of its matched `clauses`."""
         texts = ids_and_texts(docs, *carried)
-        schema = f"{texts.drop('text').schema.toDDL()}, clauses array<string>"
+        schema = f"{texts.drop('text').schema.toDDL()}, n_tokens bigint, clauses array<string>"
         return texts.mapInArrow(partial(_with_clauses, dict(self.lexicon), compile_grammar()), schema)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """The `score` of every `doc_id`, the probability that it is toxic, with the `clauses` that led to it."""
         weights = F.create_map(*(F.lit(item) for pair in self.weights.items() for item in pair))
 
-        def harmless(log_odds: Column) -> Column:
-            return 1 / (1 + F.exp(log_odds))
-
         def path_weight(clause: Column) -> Column:
             return F.aggregate(F.split(clause, r"\+"), F.lit(0.0), lambda total, name: total + weights[name])
 
-        all_harmless = F.aggregate(
-            "clauses", harmless(F.lit(self.background)), lambda so_far, clause: so_far * harmless(path_weight(clause))
-        )
-        return self.clauses(docs).select("doc_id", (1 - all_harmless).alias("score"), "clauses")
+        odds = F.aggregate("clauses", F.lit(0.0), lambda so_far, clause: so_far + F.exp(path_weight(clause)))
+        log_odds = self.sharpness * F.log(odds) - self.dilution * F.log1p(F.col("n_tokens") / SHORT_TEXT)
+        harmless = 1 / (1 + F.coalesce(F.exp(log_odds), F.lit(0))) / (1 + F.exp(F.lit(self.background)))
+        return self.clauses(docs).select("doc_id", (1 - harmless).alias("score"), "clauses")
 
 
 def _with_clauses(
@@ -104,13 +106,37 @@ def _with_clauses(
         tokens = TOKEN.findall(chunk)
         return bytes([lexicon.get(token, INSULT if token.startswith(stems) else OTHER) for token in tokens])
 
-    def clauses(text: str) -> list[str]:
-        symbols = b"".join(map(classes, text.lower().replace("’", "'").split(" ")))
+    def clauses(symbols: bytes) -> list[str]:
         return matched_clauses(grammar, symbols) if INSULT in symbols or VIOLENCE in symbols else []
 
     for batch in text_slices(batches, SLICE_BYTES):
-        found = pa.array([clauses(text) for text in batch["text"].to_pylist()], pa.list_(pa.string()))
-        yield batch.drop_columns("text").append_column("clauses", found)
+        texts = [b"".join(map(classes, text.lower().replace("’", "'").split(" "))) for text in batch["text"].to_pylist()]
+        counted = batch.drop_columns("text").append_column("n_tokens", pa.array(map(len, texts), pa.int64()))
+        yield counted.append_column("clauses", pa.array(map(clauses, texts), pa.list_(pa.string())))
+
+
+def _candidates(examples: DataFrame, insults: list[str]) -> pa.Table:
+    """The known `insults`, and the words and stems that toxic texts use more than all others do.
+
+    Each comes with the toxic texts that have it and in how many forms, and its uses in harmless texts.
+    """
+    text, word = F.replace(F.lower("text"), F.lit("’"), F.lit("'")), F.col("word")
+    words = F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(WORD), 0))).alias("word")
+    stems = [F.when(F.length(word) >= n, F.concat(F.left(word, F.lit(n)), F.lit("*"))) for n in STEM_LENGTHS]
+    entries = F.explode(F.array_compact(F.array(word, *stems))).alias("entry")
+
+    toxic = examples.where("toxic").select(F.xxhash64("text").alias("text_id"), words).distinct()
+    forms = F.least(F.count("*"), F.lit(FORMS_PER_TEXT)).alias("forms")
+    per_text = toxic.select("text_id", entries).groupBy("entry", "text_id").agg(forms)
+    in_toxic = per_text.groupBy("entry").agg(
+        F.collect_list(F.struct("text_id", "forms")).alias("texts"), F.sum("forms").alias("hits")
+    )
+    harmless = examples.where("not toxic").select(words).groupBy("word").count()
+    in_harmless = harmless.select(entries, "count").groupBy("entry").agg(F.sum("count").alias("misses"))
+    judged = in_toxic.join(in_harmless, "entry", "full").fillna(0)
+    promising = (F.array_size("texts") > 1) & (F.col("hits") > F.col("misses"))
+    chosen = judged.where(promising | F.col("entry").isin(insults))
+    return chosen.select("entry", F.coalesce("texts", F.array()), "hits", "misses").toArrow().sort_by("entry")
 
 
 def _learn_lexicon(examples: DataFrame, lexicon: Mapping[str, int]) -> dict[str, int]:
@@ -119,66 +145,60 @@ def _learn_lexicon(examples: DataFrame, lexicon: Mapping[str, int]) -> dict[str,
     Each new word or stem is judged only on the toxic texts that no earlier one explains. So the ordinary words
     of a toxic text are not learned along with its insults, however often it was copied.
     """
-    words = F.regexp_extract_all(F.replace(F.lower("text"), F.lit("’"), F.lit("'")), F.lit(WORD), 0)
-    word = F.col("word")
-    stems = [F.when(F.length(word) >= n, F.concat(F.left(word, F.lit(n)), F.lit("*"))) for n in STEM_LENGTHS]
-    entry = F.explode(F.array_compact(F.array(word, *stems))).alias("entry")
-    insults = [name for name, symbol in lexicon.items() if symbol == INSULT]
-
-    toxic = examples.where("toxic").select("text").distinct()
-    uses = toxic.select(F.xxhash64("text").alias("text_id"), F.explode(words).alias("word")).select("text_id", entry)
-    in_toxic = uses.groupBy("entry", "text_id").agg(F.least(F.count("*"), F.lit(USES_PER_TEXT)).alias("uses"))
-    proposed = in_toxic.groupBy("entry").agg(F.collect_list(F.struct("text_id", "uses")).alias("texts"), F.sum("uses"))
-    supported = (F.array_size("texts") >= MIN_TEXTS) & (F.col("sum(uses)") >= MIN_USES)
-    harmless = examples.where("not toxic").select(F.explode(F.array_distinct(words)).alias("word"))
-    in_harmless = harmless.groupBy("word").count().select(entry, "count").groupBy("entry").agg(F.sum("count").alias("n"))
-    judged = proposed.where(supported | F.col("entry").isin(insults)).join(in_harmless, "entry", "full")
-    texts, misses = F.coalesce("texts", F.array()), F.coalesce("n", F.lit(0))
-    precise = F.array_size(texts) >= MIN_PRECISION * (F.array_size(texts) + misses)
-    table = judged.where(precise | F.col("entry").isin(insults)).select("entry", texts, misses).toArrow().sort_by("entry")
-
-    entries, misses = table[0].to_pylist(), table[2].to_numpy()
-    postings = table[1].combine_chunks()
-    owners = postings.value_parent_indices().to_numpy()
-    text_ids, counts = (column.to_numpy() for column in postings.flatten().flatten())
-    refuted = {name for name, against in zip(entries, misses - np.bincount(owners, minlength=len(entries))) if against > 2}
+    table = _candidates(examples, [name for name, symbol in lexicon.items() if symbol == INSULT])
+    entries, hits, misses = table["entry"].to_pylist(), table["hits"].to_numpy(), table["misses"].to_numpy()
+    refuted = {name for name, against in zip(entries, misses - hits) if against > 2}
     learned = {name: symbol for name, symbol in lexicon.items() if name not in refuted}
+    base_rate = examples.agg((F.count_if("toxic") + 1) / (F.count("*") + 2)).first()[0]
 
+    postings = table[1].combine_chunks()
+    owners = postings.value_parent_indices().to_numpy()
+    text_ids, forms = (column.to_numpy() for column in postings.flatten().flatten())
     chosen = [number for number, name in enumerate(entries) if learned.get(name) == INSULT]
     while True:
         unexplained = ~np.isin(text_ids, text_ids[np.isin(owners, chosen)])
-        owners, text_ids, counts = owners[unexplained], text_ids[unexplained], counts[unexplained]
-        hits, gain = (np.bincount(owners, weights, len(entries)) for weights in (None, counts))
-        eligible = np.flatnonzero((hits >= MIN_TEXTS) & (gain >= MIN_USES) & (hits >= MIN_PRECISION * (hits + misses)))
+        owners, text_ids, forms = owners[unexplained], text_ids[unexplained], forms[unexplained]
+        hits = np.bincount(owners, forms, len(entries))
+        precision = (hits + base_rate) / (hits + misses + 1)
+        saved = hits * np.log(precision / base_rate) + misses * np.log((1 - precision) / (1 - base_rate))
+        eligible = np.flatnonzero((saved > ENTRY_COST) & (precision > max(base_rate, 0.5)))
         if not len(eligible):
             return learned
         # Of equally good entries, the narrowest is taken: a whole word, or else the longest stem.
-        merit = gain - USES_PER_TEXT * misses
-        chosen = [max(eligible, key=lambda n: (merit[n], not entries[n].endswith("*"), len(entries[n])))]
+        chosen = [max(eligible, key=lambda n: (saved[n], not entries[n].endswith("*"), len(entries[n])))]
         learned.setdefault(entries[chosen[0]], INSULT)
 
 
-def _fit_weights(model: ToxicityModel, outcomes: list[tuple[bool, list[str], int]]) -> ToxicityModel:
-    """The most probable weights, by expectation maximization with a Gaussian prior at the present ones.
-
-    Each step shares the blame for a toxic text among its clauses and the background, and then takes a Newton
-    step of the logistic regression of that blame on the clauses' weights.
-    """
-    names = [*model.weights, "background"]
-    patterns = ["background", *sorted({clause for _, clauses, _ in outcomes for clause in clauses})]
-    design = np.array([[name in pattern.split("+") for name in names] for pattern in patterns], float)
-    tallies = [Counter([*clauses, "background"]) for _, clauses, _ in outcomes]
-    matches = np.array([[tally[pattern] for pattern in patterns] for tally in tallies]).reshape(-1, len(patterns))
-    texts = np.array([count for _, _, count in outcomes])
-    toxic_texts = np.array([count * toxic for toxic, _, count in outcomes])
-
-    prior = np.array([*model.weights.values(), model.background])
-    weights, trials = prior.copy(), texts @ matches
-    for _ in range(200):
-        log_odds = design @ weights
-        chance = 1 / (1 + np.exp(-log_odds))
-        blame = (toxic_texts / -np.expm1(-matches @ np.logaddexp(0, log_odds))) @ matches * chance
-        gradient = design.T @ (blame - trials * chance) - (weights - prior) / PRIOR_VARIANCE
-        curvature = design.T * (trials * chance * (1 - chance)) @ design + np.eye(len(names)) / PRIOR_VARIANCE
-        weights += np.clip(np.linalg.solve(curvature, gradient), -1, 1)
-    return replace(model, weights=dict(zip(model.weights, weights.tolist())), background=float(weights[-1]))
+def _fit_weights(model: ToxicityModel, outcomes: list[Row]) -> ToxicityModel:
+    """The most probable weights under a Gaussian prior at the present ones, by damped Fisher scoring."""
+    patterns = sorted({clause for row in outcomes for clause in row.clauses})
+    design = np.zeros((len(patterns), len(model.weights)))
+    matches = np.zeros((len(outcomes), len(patterns)))
+    for number, pattern in enumerate(patterns):
+        design[number] = [name in pattern.split("+") for name in model.weights]
+        matches[:, number] = [row.clauses.count(pattern) for row in outcomes]
+    matched = matches.any(axis=1)
+    lengths = np.log1p(np.array([row.n_tokens for row in outcomes]) / SHORT_TEXT)
+    toxic = np.array([row.toxic for row in outcomes])
+
+    prior = np.array([*model.weights.values(), model.background, model.sharpness, model.dilution])
+    values = prior.copy()
+    for _ in range(100):
+        *weights, background, sharpness, dilution = values
+        odds = matches * np.exp(design @ weights)
+        total = np.where(matched, odds.sum(axis=1), 1)
+        by_clauses = matched * _logistic(sharpness * np.log(total) - dilution * lengths)
+        otherwise = np.full(len(toxic), _logistic(background))
+        chance = 1 - (1 - by_clauses) * (1 - otherwise)
+        of_weights = (by_clauses * sharpness / total)[:, None] * odds @ design
+        slopes = np.column_stack([of_weights, otherwise, by_clauses * np.log(total), -by_clauses * lengths])
+        gradient = slopes.T @ (toxic / chance - 1) - (values - prior) / PRIOR_VARIANCE
+        curvature = slopes.T * (1 / chance - 1) @ slopes + np.eye(len(values)) / PRIOR_VARIANCE
+        step = np.linalg.solve(curvature, gradient)
+        values += step / max(2, 2 * np.abs(step).max())
+    *weights, background, sharpness, dilution = values.tolist()
+    return ToxicityModel(model.lexicon, dict(zip(model.weights, weights)), background, sharpness, dilution)
+
+
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
