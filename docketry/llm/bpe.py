@@ -54,7 +54,8 @@ class Tokenizer:
         self.normalizers = [_normalizer(step) for step in _steps(spec["normalizer"], "normalizers")]
         self.word_pattern = _word_pattern(_steps(spec["pre_tokenizer"], "pretokenizers"))
         self.unsettled = _unsettled_characters()
-        self.splitter_spec = json.dumps(spec | {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}})
+        no_model = {"type": "BPE", "vocab": {}, "merges": []}
+        self.splitter_spec = json.dumps(spec | {"added_tokens": [], "model": no_model})
 
         vocabulary, suffix, printed = model["vocab"], model.get("end_of_word_suffix"), _printed_bytes()
         self.word_end = WORD_END if suffix else 0

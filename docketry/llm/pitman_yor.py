@@ -82,8 +82,10 @@ class PitmanYor:
         letters = ngram_join.send_letters(texts, partial(self._cut, tiles))
 
         def on_tiles(news: DataFrame, step: int) -> DataFrame:
-            both = letters.groupBy("address").cogroup(news.groupBy("address"))
-            return both.applyInArrow(lambda key, own, heard: self._step(step, key[0].as_py(), tiles, own, heard), MESSAGE)
+            def take_step(tile: tuple[pa.Scalar], own_letters: pa.Table, own_news: pa.Table) -> pa.Table:
+                return self._step(step, tile[0].as_py(), tiles, own_letters, own_news)
+
+            return letters.groupBy("address").cogroup(news.groupBy("address")).applyInArrow(take_step, MESSAGE)
 
         news = docs.sparkSession.createDataFrame(ngram_join.messages([]), MESSAGE)
         for step in range(self.passes + 1):

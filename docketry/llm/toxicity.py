@@ -110,7 +110,8 @@ def _with_clauses(
         return matched_clauses(grammar, symbols) if INSULT in symbols or VIOLENCE in symbols else []
 
     for batch in text_slices(batches, SLICE_BYTES):
-        texts = [b"".join(map(classes, text.lower().replace("’", "'").split(" "))) for text in batch["text"].to_pylist()]
+        plain = (text.lower().replace("’", "'") for text in batch["text"].to_pylist())
+        texts = [b"".join(map(classes, text.split(" "))) for text in plain]
         counted = batch.drop_columns("text").append_column("n_tokens", pa.array(map(len, texts), pa.int64()))
         yield counted.append_column("clauses", pa.array(map(clauses, texts), pa.list_(pa.string())))
 

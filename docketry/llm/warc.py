@@ -51,11 +51,10 @@ def write_archives(
     revisits = checkpointed(revisits)
 
     # Only the revisits and the repeated rows are looked up, so the payloads stay in place if those are few.
-    repeated = catalog.where("count > 1").select("capture").exceptAll(revisits.select("capture"))
-    special = checkpointed(revisits.select("capture", F.lit(False).alias("own")).union(repeated.withColumn("own", F.lit(True))))
-    responses = described.join(special, "capture", "left_anti")
-    if not special.where("own").isEmpty():
-        responses = responses.union(described.join(special.where("own"), "capture", "left_semi").distinct())
+    repeated = checkpointed(catalog.where("count > 1").select("capture").join(revisits, "capture", "left_anti"))
+    responses = described.join(repeated.union(revisits.select("capture")), "capture", "left_anti")
+    if not repeated.isEmpty():
+        responses = responses.union(described.join(repeated, "capture", "left_semi").distinct())
 
     transaction = partial(_transaction, fetched_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
     referring = {
@@ -76,7 +75,7 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
     An archive is read by one task and must fit its memory. Damage gives a row with an `error` after the records
     before it. Without `payloads`, only their size and digest are kept.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(filesystem.without_globbing(folder))
+    files = spark.read.load(filesystem.without_globbing(folder), "binaryFile", recursiveFileLookup=True)
     return files.select("path", "content").mapInArrow(partial(read_records, payloads), RECORD)
 
 
@@ -149,8 +148,8 @@ def _without_controls(uri: Column) -> Column:
 
 def _record_id(capture: Column, number: int) -> Column:
     """A UUID from the capture's hash, whose last digit numbers its records."""
-    first, second, third, fourth, last = (F.substring(capture, *span) for span in ((1, 8), (9, 4), (13, 3), (16, 3), (19, 11)))
-    return F.format_string(f"<urn:uuid:%s-%s-8%s-8%s-%s{number}>", first, second, third, fourth, last)
+    groups = (F.substring(capture, *span) for span in ((1, 8), (9, 4), (13, 3), (16, 3), (19, 11)))
+    return F.format_string(f"<urn:uuid:%s-%s-8%s-8%s-%s{number}>", *groups)
 
 
 def _transaction(date: str, anchor_type: str, payload: Column, more_headers: dict[str, Column]) -> Column:

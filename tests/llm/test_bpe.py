@@ -57,7 +57,8 @@ def test_digests_of_the_corpus(spark, data_dir, corpus):
 
     def digests(doc) -> tuple:
         ids, decoded = by_library(library, doc.text)
-        return doc.doc_id, len(ids), *(hashlib.sha256(x.encode()).hexdigest() for x in (" ".join(map(str, ids)), decoded))
+        texts = " ".join(map(str, ids)), decoded
+        return doc.doc_id, len(ids), *(hashlib.sha256(text.encode()).hexdigest() for text in texts)
 
     assert bag(queries.token_digests(spark, data_dir)) == bag(map(digests, corpus))
 

@@ -13,7 +13,8 @@ def through_stages(spark, docs, data_dir) -> list:
 
 
 def test_every_stage_takes_effect(spark, data_dir, corpus):
-    fluent, distinct, private, mixed, encoded = through_stages(spark, read_corpus(spark, data_dir, "documents"), data_dir)
+    docs = read_corpus(spark, data_dir, "documents")
+    fluent, distinct, private, mixed, encoded = through_stages(spark, docs, data_dir)
     kept = {doc.doc_id for doc in fluent}
     assert share((doc.doc_id in kept) == doc.quality for doc in corpus if doc.quality is not None) > 0.98
     assert set(distinct) < set(fluent) and len({doc.text for doc in distinct}) == len(distinct)

@@ -93,7 +93,8 @@ def test_clean_documents_outside_the_trusted_sample_stay_too(spark, corpus):
 
 def test_odd_rows(odd_docs):
     verdicts = kneser_ney.classify(odd_docs, kneser_ney.fit_on_trusted(odd_docs, odd_docs.where("doc_id < 9")))
-    assert bag(verdicts.where("perplexity >= 1 and kept is not null").select("doc_id")) == bag(odd_docs.select("doc_id"))
+    judged = verdicts.where("perplexity >= 1 and kept is not null")
+    assert bag(judged.select("doc_id")) == bag(odd_docs.select("doc_id"))
 
 
 def test_without_trusted_text_everything_is_kept(odd_docs, no_docs):

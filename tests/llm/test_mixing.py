@@ -25,7 +25,8 @@ def targets_by_hand(sizes: Counter) -> dict:
 
 
 def assert_meets_targets(rows: list, docs: list) -> None:
-    assert bag((row.doc_id, row.source, row.size) for row in rows) == bag((d.doc_id, d.source, len(words(d.text))) for d in docs)
+    counted = bag((doc.doc_id, doc.source, len(words(doc.text))) for doc in docs)
+    assert bag((row.doc_id, row.source, row.size) for row in rows) == counted
     sizes, taken, longest = Counter(), Counter(), Counter()
     for row in rows:
         sizes[row.source] += row.size
@@ -63,7 +64,8 @@ def test_a_hot_source_and_reruns(spark):
 
 def test_the_tree_deals_exact_quotas_as_a_shuffle_would(spark):
     quotas = {0: 60_000, 1: 30_000, 2: 7}
-    dealt = mixing.split_quotas(spark.createDataFrame(list(quotas.items()), "source_id int, quota bigint"), 300).collect()
+    sources = spark.createDataFrame(list(quotas.items()), "source_id int, quota bigint")
+    dealt = mixing.split_quotas(sources, 300).collect()
     loads, ranges = Counter(), defaultdict(list)
     for row in dealt:
         loads[row.shard] += row.draws

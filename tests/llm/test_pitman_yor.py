@@ -21,10 +21,11 @@ def base_by_hand(texts: list[str | None], learned: list[bool]) -> list[tuple]:
     counts = Counter(token for text, learn in zip(tokens, learned) if learn for token in text)
     total = counts.total()
     scale = total + 0.1 * (len(counts) + 1)
-    return [
-        (len(text), sum(t in counts for t in text), total, pytest.approx(sum(math.log10((counts[t] + 0.1) / scale) for t in text)))
-        for text in tokens
-    ]
+
+    def score(text: list[str]) -> float:
+        return sum(math.log10((counts[token] + 0.1) / scale) for token in text)
+
+    return [(len(text), sum(token in counts for token in text), total, pytest.approx(score(text))) for text in tokens]
 
 
 def base_of(rows) -> list[tuple]:
@@ -104,8 +105,8 @@ def test_the_corpus(spark, data_dir, corpus):
 
 def test_longer_contexts_are_learned(spark):
     docs = numbered(spark, ["a x b c x d " * 20] * 11)
-    perplexities = [PitmanYor(order).score(docs, F.col("doc_id") > 0).orderBy("doc_id").first().perplexity for order in (2, 3)]
-    assert perplexities[1] < 1.1 < perplexities[0]
+    bigram, trigram = (PitmanYor(order).score(docs, docs.doc_id > 0).orderBy("doc_id").first() for order in (2, 3))
+    assert trigram.perplexity < 1.1 < bigram.perplexity
 
 
 def test_odd_rows(odd_docs):

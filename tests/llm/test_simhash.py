@@ -41,7 +41,8 @@ def test_no_link_is_lost_and_none_invented(spark, distance, crowd):
         parent = prints[chance.choice([0, i - 1, chance.randrange(i)])]
         prints[i] = parent ^ sum(1 << bit for bit in chance.sample(range(64), chance.randrange(distance + 3)))
     signed = [(i, value - (value >> 63 << 64)) for i, value in prints.items()]
-    groups = simhash.group_fingerprints(spark.createDataFrame(signed, "doc_id bigint, fingerprint bigint"), distance, crowd)
+    stored = spark.createDataFrame(signed, "doc_id bigint, fingerprint bigint")
+    groups = simhash.group_fingerprints(stored, distance, crowd)
     assert bag(groups.select("doc_id", "component_id")) == bag(groups_by_hand(prints, distance).items())
 
 

@@ -38,7 +38,10 @@ def test_composition_equals_running_one_after_the_other():
     chance = random.Random(0)
 
     def machine(name: str) -> Transducer:
-        return Transducer.explore(0, 4, lambda state, _: Arc(chance.randrange(5), chance.randrange(4), (f"{name}{state}",)))
+        def step(state: int, _: int) -> Arc:
+            return Arc(chance.randrange(5), chance.randrange(4), (f"{name}{state}",))
+
+        return Transducer.explore(0, 4, step)
 
     first, second, symbols = machine("a"), machine("b"), chance.choices(range(4), k=300)
     early = list(first.path(symbols))
