@@ -6,7 +6,8 @@ Windows-1252. Scans, encryption, object streams and composite fonts need a parse
 
 import re
 import zlib
-from functools import reduce
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 OBJECT_HEAD = re.compile(rb"(?<!\d)(\d+)\s+\d+\s+obj\b")
 OBJECT_END = re.compile(rb"(?P<stream>\bstream\r?\n)|\bendobj")
@@ -15,20 +16,24 @@ DIRECT_LENGTH = re.compile(rb"/Length\s+(\d+)\b(?!\s+\d+\s+R)")
 LINK = re.compile(rb"(\d+)\s+\d+\s+R")
 
 # Parentheses within a literal string may be left unescaped if they are balanced.
-MAX_NESTING = 16
-LITERAL = reduce(lambda inner, _: rb"\((?:[^()\\]++|\\.|%s)*+\)" % inner, range(MAX_NESTING), rb"(?!)")
-STRING = re.compile(rb"%s|<[0-9A-Fa-f\s]*+>" % LITERAL, re.DOTALL)
-# A string or an array, with the operator after it if that shows it; or a comment; or a stray parenthesis.
-OPERAND = re.compile(
-    rb"""(%s|\[(?:[^()\[\]]++|%s)*+\])\s*+(Tj|TJ|'|")?|%%[^\r\n]*+|(\()""" % (STRING.pattern, LITERAL), re.DOTALL
+PARENTHESIS = re.compile(rb"\\.|[()]", re.DOTALL)
+DICTIONARY_EDGE = re.compile(rb"<<|>>")
+# What can follow a string or an array: the operator that shows it.
+SHOW = re.compile(rb"""\s*+(Tj|TJ|'|")?""")
+# A string without inner parentheses or the start of any other, a bracket, a comment, or a name and its use as a font.
+TOKEN = re.compile(
+    rb"(\((?:[^()\\]++|\\.)*+\)|\(|<[0-9A-Fa-f\s]*+(?:>|\Z)|[\[\]])"
+    + SHOW.pattern
+    + rb"|(%)[^\r\n]*+|/([^\s/()<>\[\]%]*+)[\s\d.+-]*+(Tf)?",
+    re.DOTALL,
 )
 ESCAPE = re.compile(rb"\\(?:([0-7]{1,3})|(\r\n|.))", re.DOTALL)
 
 # What follows a backslash in a literal string, and what it stands for.
 ESCAPES = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b"", b"\r": b"", b"\r\n": b""}
 
-# A file with a page that inflates beyond this is refused, as it could exhaust the memory of its task.
-MAX_STREAM_BYTES = 256 << 20
+# Page content is inflated and scanned in pieces of this size, so that only its text stays in memory.
+PIECE_BYTES = 1 << 20
 
 Objects = dict[int, tuple[bytes, bytes | None]]
 
@@ -40,12 +45,11 @@ def read_text_layer(data: bytes) -> list[list[str]]:
     objects, trailers = _objects(data)
     if b"/Encrypt" in trailers:
         raise ValueError("PDF is encrypted")
-    if any(b"/ObjStm" in entries or b"/Type0" in entries for entries, _ in objects.values()):
-        raise ValueError("PDF uses object streams or composite fonts")
+    if any(b"/ObjStm" in entries and stream is not None for entries, stream in objects.values()):
+        raise ValueError("PDF uses object streams")
     try:
-        catalog, _ = objects[_links(trailers, b"Root")[0]]
-        pages = _pages(objects, _links(catalog, b"Pages")[0])
-        return [_shown_strings(_page_content(objects, page)) for page in pages]
+        catalog, _ = objects[_links(objects, trailers, b"Root")[0]]
+        return [_page_text(objects, *page) for page in _pages(objects, _links(objects, catalog, b"Pages")[0])]
     except (LookupError, zlib.error) as error:
         raise ValueError("PDF is damaged") from error
 
@@ -71,56 +75,126 @@ def _objects(data: bytes) -> tuple[Objects, bytes]:
     return objects, b"\n".join([data[offset:], *reversed(trailers)])
 
 
-def _links(entries: bytes, key: bytes) -> list[int]:
-    """The numbers of the objects that a dictionary entry points to."""
-    value = re.search(rb"/" + key + rb"\s*(\[[^\]]*\]|\d+\s+\d+\s+R)", entries)
-    return [int(number) for number in LINK.findall(value[1])] if value else []
+def _links(objects: Objects, entries: bytes, key: bytes) -> list[int]:
+    """The numbers of the objects that a dictionary entry lists, in place or in an array object of its own."""
+    value = re.search(rb"/" + key + rb"\s*(\[[^\]]*\]|(\d+)\s+\d+\s+R)", entries)
+    if not value:
+        return []
+    target = objects[int(value[2])][0] if value[2] else b""
+    return [int(number) for number in LINK.findall(target if target.lstrip().startswith(b"[") else value[1])]
 
 
-def _pages(objects: Objects, root: int) -> list[bytes]:
-    pages, waiting, seen = [], [root], set()
+def _dictionary(objects: Objects, entries: bytes, key: bytes) -> bytes:
+    """The dictionary under a key, in place or in an object of its own; empty if there is none."""
+    value = re.search(rb"/" + re.escape(key) + rb"(?:\s+(\d+)\s+\d+\s+R|\s*(?=<<))", entries)
+    if value and value[1]:
+        return objects.get(int(value[1]), (b"", None))[0]
+    return entries[value.end() : _closing(DICTIONARY_EDGE, entries, value.end())] if value else b""
+
+
+def _closing(edges: re.Pattern, data: bytes, start: int) -> int | None:
+    """Where the string or dictionary that opens at `start` ends, however deeply it nests."""
+    depth = 0
+    for edge in edges.finditer(data, start):
+        depth += (edge[0] in (b"(", b"<<")) - (edge[0] in (b")", b">>"))
+        if not depth:
+            return edge.end()
+    return None
+
+
+def _pages(objects: Objects, root: int) -> list[tuple[bytes, bytes]]:
+    """Each page with the resources that it has or inherits."""
+    pages, waiting, seen = [], [(root, b"")], set()
     while waiting:
-        number = waiting.pop()
+        number, inherited = waiting.pop()
         if number in seen:
             raise ValueError("PDF has a loop in its page tree")
         seen.add(number)
         entries, _ = objects[number]
-        if b"/Kids" in entries:
-            waiting.extend(reversed(_links(entries, b"Kids")))
-        else:
-            pages.append(entries)
+        resources = _dictionary(objects, entries, b"Resources") or inherited
+        kids = _links(objects, entries, b"Kids")
+        waiting.extend((kid, resources) for kid in reversed(kids))
+        if re.search(rb"/Type\s*/Page\b", entries):
+            pages.append((entries, resources))
+        elif not kids and not re.search(rb"/Kids\s*\[\s*\]", entries):
+            raise ValueError("PDF has a broken page tree")
+    stated = re.search(rb"/Count\s+(\d+)\b(?!\s+\d+\s+R)", objects[root][0])
+    if stated and int(stated[1]) > len(pages):
+        raise ValueError("PDF has fewer pages than it states")
     return pages
 
 
-def _page_content(objects: Objects, page: bytes) -> bytes:
-    pieces = []
-    for number in _links(page, b"Contents"):
+def _page_text(objects: Objects, page: bytes, resources: bytes) -> list[str]:
+    shown, used_fonts = _shown_strings(_page_content(objects, page))
+    fonts = _dictionary(objects, resources, b"Font")
+    if any(re.search(rb"/Subtype\s*/Type0\b", _dictionary(objects, fonts, name)) for name in used_fonts):
+        raise ValueError("PDF uses composite fonts")
+    return shown
+
+
+def _page_content(objects: Objects, page: bytes) -> Iterator[bytes]:
+    for number in _links(objects, page, b"Contents"):
         entries, stream = objects[number]
         filters = re.findall(rb"/(\w+)Decode\b", entries)
         if stream is None or filters not in ([], [b"Flate"]):
             raise ValueError("PDF page content is neither plain nor Flate-compressed")
-        pieces.append(_inflated(stream) if filters else stream)
-    return b"\n".join(pieces)
+        yield from _inflated(stream) if filters else [stream]
+        yield b"\n"
 
 
-def _inflated(stream: bytes) -> bytes:
+def _inflated(stream: bytes) -> Iterator[bytes]:
     inflater = zlib.decompressobj()
-    content = inflater.decompress(stream, MAX_STREAM_BYTES)
-    if not inflater.eof:
-        raise ValueError("PDF page content is incomplete or implausibly large")
-    return content
-
-
-def _shown_strings(content: bytes) -> list[str]:
-    shown = []
-    for operand, operator, stray in map(re.Match.groups, OPERAND.finditer(content)):
-        if stray:
-            raise ValueError("PDF has an unfinished string")
+    while not inflater.eof:
+        piece = inflater.decompress(stream, PIECE_BYTES)
+        if not piece and not inflater.eof:
+            raise ValueError("PDF page content is incomplete")
+        stream = inflater.unconsumed_tail
+        yield piece
+
+
+def _shown_strings(pieces: Iterable[bytes]) -> tuple[list[str], set[bytes]]:
+    """The strings that the content shows, and the names of the fonts that it shows them in."""
+    shown, used_fonts, font, strings, in_array = [], set(), b"", [], False
+    for operand, operator in _operands(pieces):
+        if operator == b"Tf":
+            font = operand
+            continue
+        if operand == b"[":
+            strings, in_array = [], True
+        elif operand == b"]":
+            in_array = False
+        elif in_array:
+            strings.append(operand)
+        else:
+            strings = [operand]
         if operator:
-            strings = STRING.findall(operand) if operand.startswith(b"[") else (operand,)
             text = b"".join(map(_string_bytes, strings))
             shown.append(text.decode() if text.isascii() else text.decode("cp1252", errors="replace"))
-    return shown
+            used_fonts.add(font)
+    return shown, used_fonts
+
+
+def _operands(pieces: Iterable[bytes]) -> Iterator[tuple[bytes, bytes | None]]:
+    """Each string, bracket and font name with its operator. A token at the end of a piece waits for the next."""
+    waiting = b""
+    for piece in chain(pieces, [None]):
+        content, waiting, offset = waiting + (piece or b""), b"", 0
+        while token := TOKEN.search(content, offset):
+            (operand, operator, comment, name, sets_font), offset = token.groups(), token.end()
+            if operand == b"(":
+                end = _closing(PARENTHESIS, content, token.start())
+                if end is None and piece is None:
+                    raise ValueError("PDF has an unfinished string")
+                after = SHOW.match(content, end or len(content))
+                operand, operator, offset = content[token.start() : end], after[1], after.end()
+            if piece is not None and offset >= len(content) - 1:
+                head = operand or comment or b""
+                waiting = head + re.sub(rb"\s+", b"\n", content[offset if comment else token.start() + len(head) :])
+                break
+            if sets_font:
+                yield name, sets_font
+            elif operand:
+                yield operand, operator
 
 
 def _string_bytes(string: bytes) -> bytes:

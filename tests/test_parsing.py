@@ -1,3 +1,5 @@
+import tracemalloc
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -92,10 +94,63 @@ def test_a_later_revision_replaces_a_page():
     assert read_text_layer(pdf([["old"], ["same"]]) + revision) == [["new"], ["same"]]
 
 
-def test_a_page_that_inflates_without_bound_is_refused(monkeypatch):
-    monkeypatch.setattr("docketry.operators.pdf.MAX_STREAM_BYTES", 1000)
-    with pytest.raises(ValueError, match="implausibly large"):
-        read_text_layer(pdf([["x" * 2000]], compress=True))
+def test_a_huge_page_is_read_in_little_memory():
+    document = pdf_from_content([b"(first) Tj" + b" " * (300 << 20) + b"(last) Tj"], compress=True)
+    tracemalloc.start()
+    try:
+        assert read_text_layer(document) == [["first", "last"]]
+        assert tracemalloc.get_traced_memory()[1] < 20 << 20
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 2, 3, 5, 7, 11])
+def test_where_the_pieces_of_a_page_end_makes_no_difference(monkeypatch, piece_bytes):
+    monkeypatch.setattr("docketry.operators.pdf.PIECE_BYTES", piece_bytes)
+    content = b"/F1  12 Tf (a  (b) \\) c)   Tj % (no) Tj\n[(d) -3 <65 66>]\nTJ /P <</A (x)>> BDC (g)'(h)Tj"
+    assert read_text_layer(pdf_from_content([content], compress=True)) == [["a  (b) ) c", "def", "g", "h"]]
+
+
+def test_parentheses_nest_to_any_depth():
+    nested = "(" * 5000 + "deep" + ")" * 5000
+    assert read_text_layer(pdf_from_content([f"({nested}) Tj".encode()])) == [[nested]]
+
+
+def revised(document: bytes, **objects: bytes) -> bytes:
+    added = b"".join(b"%s 0 obj\n%s\nendobj\n" % (name[1:].encode(), entries) for name, entries in objects.items())
+    return document + added + b"%%EOF"
+
+
+def test_kids_and_contents_may_be_arrays_of_their_own():
+    document = revised(
+        pdf([["RO 1"], ["RO 2"]]),
+        n2=b"<< /Type /Pages /Kids [3 0 R 8 0 R] >>",
+        n8=b"<< /Type /Pages /Kids 9 0 R >>",
+        n9=b"[5 0 R]",
+        n5=b"<< /Type /Page /Contents 10 0 R >>",
+        n10=b"[6 0 R 4 0 R]",
+    )
+    assert read_text_layer(document) == [["RO 1"], ["RO 2", "RO 1"]]
+
+
+@pytest.mark.parametrize("damage", [{"n5": b"null"}, {"n5": b"<< /Kids 7 >>"}, {"n2": b"<< /Kids [3 0 R] /Count 2 >>"}])
+def test_no_page_vanishes_without_an_error(damage):
+    with pytest.raises(ValueError, match="page"):
+        read_text_layer(revised(pdf([["RO 1"], ["RO 2"]]), **damage))
+
+
+def test_only_a_composite_font_in_use_fails_a_file():
+    def with_fonts(content: bytes) -> bytes:
+        return revised(
+            pdf_from_content([content]),
+            n2=b"<< /Kids [3 0 R] /Resources << /Font << /F1 << /Subtype /Type1 >> /F11 8 0 R >> >> >>",
+            n8=b"<< /Type /Font /Subtype /Type0 >>",
+            n9=b"<< /Title (About /Type0 and /ObjStm) >>",
+        )
+
+    assert read_text_layer(with_fonts(b"/F11 9 Tf /F1 9 Tf (fine) Tj")) == [["fine"]]
+    with pytest.raises(ValueError, match="composite fonts"):
+        read_text_layer(with_fonts(b"/F11 9 Tf <0041> Tj"))
 
 
 def test_a_page_tree_with_a_loop_is_refused():
