@@ -12,9 +12,6 @@ from docketry.operators.elements import is_kept, marker_of
 from docketry.schema import Boundary
 from docketry.sources.scratch import checkpointed
 
-# A record's text is first joined in pieces that span at most this many element ids.
-IDS_PER_PIECE = 4096
-
 
 def mark_elements(elements: DataFrame, boundary: Boundary) -> DataFrame:
     """Add `marker`: the record number that the element announces, or null."""
@@ -32,13 +29,13 @@ def index_markers(elements: DataFrame, boundary: Boundary) -> DataFrame:
     return ordered.scan(markers, ["path", boundary.key], ["element_id"], occurrence=ordered.running_count())
 
 
-def forward_fill(marked: DataFrame, boundary: Boundary) -> DataFrame:
+def forward_fill(marked: DataFrame, boundary: Boundary, keep_blocks: bool = False) -> DataFrame:
     """Give each marked element the number of the latest marker at or before it in its file.
 
     Every column takes part in recognizing repeated rows, so select only those that are needed beforehand.
     """
     number = {boundary.key: ordered.latest(F.col("marker"))}
-    return ordered.scan(marked, ["path"], ["element_id"], distinct=True, **number)
+    return ordered.scan(marked, ["path"], ["element_id"], distinct=True, keep_blocks=keep_blocks, **number)
 
 
 def drop_preamble(filled: DataFrame, boundary: Boundary) -> DataFrame:
@@ -54,27 +51,26 @@ def drop_footers(elements: DataFrame, boundary: Boundary) -> DataFrame:
 def assemble_records(elements: DataFrame, boundary: Boundary) -> DataFrame:
     """One row per file and record number, with its text, its number of elements and its page span.
 
-    The text is joined in two steps, so the elements of one very long record are handled by many tasks and
-    only the finished pieces meet in the task that returns its row.
+    The text is shuffled twice. The first shuffle deals out blocks of each file, in which repeats are dropped,
+    numbers filled in and pieces joined. Only the finished pieces meet in the task that returns a record's row.
     """
     columns = elements.select("path", "element_id", "element_type", "element_content", "page_id")
     needed = is_kept(F.col("element_type"), boundary) | (F.col("element_type") == boundary.marker_type)
-    filled = forward_fill(mark_elements(columns.where(needed), boundary), boundary)
+    filled = forward_fill(mark_elements(columns.where(needed), boundary), boundary, keep_blocks=True)
     kept = drop_footers(drop_preamble(filled, boundary), boundary)
 
     def joined(position: str, text: str):
         texts = F.sort_array(F.collect_list(F.struct(position, text)))[text]
         return F.when(F.count(text) > 0, F.array_join(texts, "\n"))
 
-    piece = F.floor(F.col("element_id") / IDS_PER_PIECE).alias("piece")
-    pieces = kept.groupBy("path", boundary.key, piece).agg(
+    pieces = kept.groupBy("path", boundary.key, "_block").agg(
         joined("element_id", "element_content").alias("text"),
         F.count("*").alias("num_elements"),
         F.min("page_id").alias("first_page"),
         F.max("page_id").alias("last_page"),
     )
     return pieces.groupBy("path", boundary.key).agg(
-        joined("piece", "text").alias(boundary.content),
+        joined("_block", "text").alias(boundary.content),
         F.sum("num_elements").alias("num_elements"),
         F.min("first_page").alias("first_page"),
         F.max("last_page").alias("last_page"),

@@ -31,6 +31,7 @@ class Running:
     summarize: Callable[[str, Column], Column]
     combine: Callable[[Column, Column], Column]
     includes_own_row: bool = True
+    counts_repeats: bool = True
 
 
 def latest(value: Column) -> Running:
@@ -40,6 +41,7 @@ def latest(value: Column) -> Running:
         accumulate=lambda name: F.last(name, ignorenulls=True),
         summarize=lambda name, position: F.max_by(name, F.when(F.isnotnull(name), position)),
         combine=F.coalesce,
+        counts_repeats=False,
     )
 
 
@@ -69,26 +71,30 @@ def scan(
     order: Sequence[str],
     min_block_rows: int = MIN_BLOCK_ROWS,
     distinct: bool = False,
+    keep_blocks: bool = False,
     **columns: Running,
 ) -> DataFrame:
     """Add running `columns` over the rows of each group of `keys`, which `order` must sort without ties.
 
     With `distinct`, identical rows count once. `rows` is also read for the cuts and for the summaries, so a
-    small result of a costly step is worth checkpointing first.
+    small result of a costly step is worth checkpointing first. With `keep_blocks`, the result has each row's
+    `_block` and is partitioned by it and the keys, so that a grouping by both needs no shuffle.
     """
     group, position = F.struct(*keys), F.struct(*order)
     max_cuts = BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession) - 1
     probes = _probes(rows.select(group.alias("_group"), position.alias("position")), min_block_rows)
     if distinct:
-        rows, probes = rows.distinct(), probes.distinct()
+        probes = probes.distinct()
     values = {f"_value_{name}": running.value for name, running in columns.items()}
     cut = rows.withColumns({**values, "_group": group}).join(F.broadcast(_cuts(probes, max_cuts)), "_group", "left")
     blocked = _with_blocks(cut, position, max_cuts)
 
     earlier_blocks = Window.partitionBy("_group").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    summarized = blocked.where("_is_cut")
+    if distinct and any(running.counts_repeats for running in columns.values()):
+        summarized = summarized.distinct()
     carried = (
-        blocked.where("_is_cut")
-        .groupBy("_group", "_block")
+        summarized.groupBy("_group", "_block")
         .agg(*(running.summarize(f"_value_{name}", position).alias(name) for name, running in columns.items()))
         .select(
             "_group",
@@ -107,9 +113,13 @@ def scan(
         own = running.accumulate(f"_value_{name}").over(frame)
         return running.combine(own, F.col(f"_earlier_{name}")).alias(name)
 
+    if distinct:
+        # Copies of a row share their block, so the window's own shuffle brings them together.
+        blocked = blocked.drop("_group").repartition(*keys, "_block").distinct().withColumn("_group", group)
     # At most two summaries per cut, and the number of cuts follows the partition count, not the data.
     joined = blocked.join(F.broadcast(carried), ["_group", "_block"], "left")
-    return joined.select(*rows.columns, *(result(name, running) for name, running in columns.items()))
+    kept = [*rows.columns, "_block"] if keep_blocks else rows.columns
+    return joined.select(*kept, *(result(name, running) for name, running in columns.items()))
 
 
 def _probes(positions: DataFrame, min_block_rows: int) -> DataFrame:
