@@ -1,23 +1,20 @@
 """A classifier for rows that are described by tokens.
 
-Multinomial naive Bayes needs only counts. Training is therefore one aggregation rather than an iterative
-search, and gives the same model however the rows are ordered or partitioned.
+Multinomial naive Bayes needs only counts. Training is one aggregation, the model is a table with every token and
+label that was seen, and scoring is a join with it. The result is the same however the rows are ordered or
+partitioned.
 """
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from docketry.operators.joins import lookup_join
+from docketry.operators.sizing import shuffle_partitions, widen
 from docketry.sources.scratch import checkpointed
 
-# The model holds one weight per label and token, so these keep what each executor is sent within 128 MiB.
-MAX_LABELS = 1024
-MAX_TOKENS = 16_384
-# A token rarer than this, such as a piece of a serial number, is noise.
-MIN_TOKEN_SHARE = 1e-4
 SMOOTHING = 0.1
+# Evidence is added up in integers of this many to the nat, so that the order of addition cannot break a tie.
+UNITS = 1 << 30
 
 
 def tagged(name: str, value: Column) -> Column:
@@ -33,29 +30,48 @@ def binned(name: str, value: Column, width: float) -> Column:
 def classify(rows: DataFrame, label: str, is_example: Column, prediction: str) -> DataFrame:
     """Learn `label` from the `tokens` of the examples, and replace every row's tokens by a `prediction`.
 
-    The prediction is null only if there is no labelled example.
+    A row gets the likeliest of the labels that it shares a token with, or else the commonest label. The
+    prediction is null only if there is no labelled example.
     """
-    described = checkpointed(rows)
-    model = fit(described.where(is_example & F.isnotnull(label)), label)
-    predicted = model.transform(described) if model else described.withColumn("predicted", F.lit(None))
+    tokens = F.sort_array(F.transform("tokens", lambda token: F.xxhash64(token)))
+    described = checkpointed(rows.withColumn("tokens", tokens)).withColumn("_description", F.xxhash64("tokens"))
+    examples = described.where(is_example & F.isnotnull(label)).select(F.col(label).alias("label"), "tokens")
+    labels = checkpointed(
+        examples.groupBy("label").agg(F.count("*").alias("examples"), F.sum(F.array_size("tokens")).alias("uses"))
+    )
+    commonest = labels.orderBy(F.desc("examples"), "label").first()
+
+    descriptions = checkpointed(described.select("_description", "tokens").distinct())
+    likeliest = checkpointed(_likeliest(descriptions, checkpointed(_evidence(examples)), labels))
+    predicted = F.coalesce("_likeliest", F.lit(commonest and commonest.label)).cast("string")
     kept = [name for name in rows.columns if name != "tokens"]
-    return predicted.select(*kept, F.col("predicted").cast("string").alias(prediction))
-
-
-def fit(examples: DataFrame, label: str) -> PipelineModel | None:
-    """A model that adds `predicted` to rows with `tokens`, over the most frequent labels and tokens."""
-    sizes = _most_frequent(examples, F.col(label), MAX_LABELS)
-    if not sizes:
-        return None
-    labels, min_count = list(sizes), MIN_TOKEN_SHARE * sum(sizes.values())
-    vocabulary = list(_most_frequent(examples, F.explode("tokens"), MAX_TOKENS, min_count)) or [""]
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="features")
-    indexer = StringIndexerModel.from_labels(labels, inputCol=label, outputCol="index", handleInvalid="skip")
-    bayes = NaiveBayes(labelCol="index", smoothing=SMOOTHING).fit(vectorizer.transform(indexer.transform(examples)))
-    namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-    return PipelineModel([vectorizer, bayes.setRawPredictionCol("").setProbabilityCol(""), namer])
-
-
-def _most_frequent(rows: DataFrame, value: Column, limit: int, min_count: float = 0) -> dict[str, int]:
-    counts = rows.select(value.alias("value")).groupBy("value").count().where(F.col("count") >= min_count)
-    return dict(counts.orderBy(F.desc("count"), "value").take(limit))
+    return lookup_join(described, likeliest, ["_description"], "left").select(*kept, predicted.alias(prediction))
+
+
+def _evidence(examples: DataFrame) -> DataFrame:
+    """For each token, how much likelier than a token it never had each `label_id` finds it."""
+    pairs = examples.select(F.explode("tokens").alias("token"), F.xxhash64("label").alias("label_id"))
+    weight = (F.log1p(F.col("count") / SMOOTHING) * UNITS).cast("bigint").alias("weight")
+    counts = pairs.groupBy("token", "label_id").count()
+    return counts.groupBy("token").agg(F.collect_list(F.struct("label_id", weight)).alias("evidence"))
+
+
+def _likeliest(descriptions: DataFrame, evidence: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each description's label. Its evidence is gathered first, so that it is added up without a shuffle."""
+    uses = widen(descriptions).select("_description", F.explode("tokens").alias("token"))
+    tasks = max(descriptions.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(uses.sparkSession))
+    known = lookup_join(uses, evidence, ["token"]).repartition(tasks, "_description")
+    num_known = F.count("*").over(Window.partitionBy("_description")).alias("num_known")
+    sums = (
+        known.select("_description", num_known, "evidence")
+        .select("_description", "num_known", F.inline("evidence"))
+        .groupBy("_description", "num_known", "label_id")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    unseen = F.log(SMOOTHING / (F.col("uses") + SMOOTHING * evidence.count()))
+    score = F.log("examples") + F.col("num_known") * unseen + F.col("weight") / UNITS
+    return (
+        sums.join(labels.withColumn("label_id", F.xxhash64("label")), "label_id")
+        .groupBy("_description")
+        .agg(F.max(F.struct(score, "label"))["label"].alias("_likeliest"))
+    )

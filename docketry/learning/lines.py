@@ -17,7 +17,8 @@ LINE = ["ro_number", "line_number"]
 
 # What says how long a job takes, from the most to the least telling.
 JOB_DESCRIPTIONS = ("op_code", "operation_description", "complaint")
-MIN_LINES_PER_YEAR = 30
+# A year's factor is drawn towards 1 as if so many more of its lines had taken the usual time.
+PRIOR_LINES = 10
 
 
 def learn_operation_codes(lines: DataFrame, held_out: Column) -> DataFrame:
@@ -32,9 +33,9 @@ def learn_pay_types(orders: DataFrame, lines: DataFrame, held_out: Column) -> Da
     hourly_rate = F.try_divide("labor_subtotal", "labor_hours")
     from_line = F.concat(
         F.array_distinct(words(F.col("correction"))),
+        F.transform(F.array_distinct(words(F.col("complaint"))), lambda word: tagged("complaint", word)),
         F.array(
             tagged("operation", F.col("op_code")),
-            tagged("opening", F.get(words(F.col("complaint")), 0)),
             binned("rate", hourly_rate, 1),
             binned("rate band", hourly_rate, 5),
             tagged("sundries", F.col("misc_charges") > 0),
@@ -82,8 +83,9 @@ def learn_labor_hours(orders: DataFrame, lines: DataFrame, held_out: Column) ->
 
     overrun = F.round(F.try_divide(hours, "usual"), 2)
     overruns = estimated.where(is_example).select("vehicle_year", overrun.alias("ratio"))
-    factors = exact_medians(overruns, ["vehicle_year"], "ratio").where(F.col("num_rows") >= MIN_LINES_PER_YEAR)
-    predicted = F.col("usual") * F.coalesce("median", F.lit(1.0))
+    factors = exact_medians(overruns, ["vehicle_year"], "ratio")
+    factor = 1 + (F.col("median") - 1) * F.col("num_rows") / (F.col("num_rows") + PRIOR_LINES)
+    predicted = F.col("usual") * F.coalesce(factor, F.lit(1.0))
     return lookup_join(estimated, factors, ["vehicle_year"], "left").select(
         *LINE, hours, "held_out", F.when(predicted < 0, 0.0).otherwise(predicted).alias("predicted_hours")
     )
