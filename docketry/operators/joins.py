@@ -64,14 +64,57 @@ def salted_join(
         marked = rows.withColumn("_key", F.struct(*on)).join(hot_keys, "_key", "left")
         return marked.select(*rows.columns, salt.alias("_salt"))
 
-    # The input partition separates identical copies of a row and, unlike a random salt, survives a retry.
-    scalars = [field.name for field in left.schema if isinstance(field.dataType, (NumericType, StringType))]
-    share = F.pmod(F.xxhash64(F.spark_partition_id(), *scalars), ways)
-    dealt = with_salt(left, F.when(ways > 1, share).otherwise(0))
-    copied = with_salt(right, F.explode(F.sequence(F.lit(0), ways - 1)))
+    dealt = with_salt(left, _dealt(left, ways))
+    copied = with_salt(right, _copied(ways))
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def balanced_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """An inner equi-join in which a key may be hot on either side, or on both.
+
+    A key is judged by the rows that it puts out. Those of a hot key are cut into a grid of about square cells:
+    each side is dealt along one edge and copied along the other. As in `salted_join`, one key for each shuffle
+    partition is salted at most.
+    """
+    on = list(on)
+    if fits_broadcast(left) or fits_broadcast(right):
+        return left.join(right, on)
+    partitions = shuffle_partitions(left.sparkSession)
+    lefts, rights = F.col("_lefts").cast("double"), F.col("_rights").cast("double")
+    cells = F.least(F.ceil(lefts * rights / rows_per_task), F.lit(4 * partitions))
+    across = F.least(F.ceil(F.sqrt(cells * lefts / rights)), cells)
+    hot_keys = F.broadcast(
+        left.groupBy(*on)
+        .agg(F.count("*").alias("_lefts"))
+        .join(right.groupBy(*on).agg(F.count("*").alias("_rights")), on)
+        .where(cells > 1)
+        .orderBy((lefts * rights).desc(), *on)
+        .limit(partitions)
+        .select(*on, across.alias("_across"), F.ceil(cells / across).alias("_down"))
+    )
+
+    def on_grid(rows: DataFrame, own_edge: str, other_edge: str) -> DataFrame:
+        marked = rows.join(hot_keys, on, "left").fillna(1, [own_edge, other_edge])
+        return marked.withColumn(own_edge, _dealt(rows, F.col(own_edge))).withColumn(
+            other_edge, _copied(F.col(other_edge))
+        )
+
+    edges = ["_across", "_down"]
+    return on_grid(left, *edges).join(on_grid(right, *reversed(edges)), [*on, *edges]).drop(*edges)
+
+
+def _dealt(rows: DataFrame, ways: Column) -> Column:
+    """The input partition separates identical copies of a row and, unlike a random salt, survives a retry."""
+    scalars = [field.name for field in rows.schema if isinstance(field.dataType, (NumericType, StringType))]
+    return F.when(ways > 1, F.pmod(F.xxhash64(F.spark_partition_id(), *scalars), ways)).otherwise(0)
+
+
+def _copied(ways: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), ways - 1))
+
+
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest `order`. Tasks reduce their own rows before the shuffle."""
     others = [name for name in rows.columns if name not in keys]
