@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, VariantType
 
 from docketry.functions.arrays import count_items, once
+from docketry.functions.json_text import parse_fields
 from docketry.functions.text import first_match
 from docketry.schema import Boundary
 
@@ -20,8 +21,7 @@ def document_elements(documents: DataFrame) -> Column:
     """
     stored_as = documents.schema["parsed"].dataType
     if isinstance(stored_as, StringType):
-        strict = {"allowSingleQuotes": "false"}
-        payload = F.from_json("parsed", f"document struct<elements: {READ_ELEMENTS}>", strict)
+        payload = parse_fields(F.col("parsed"), f"document: struct<elements: {READ_ELEMENTS}>")
         elements = payload["document"]["elements"]
     elif isinstance(stored_as, VariantType):
         elements = F.try_variant_get("parsed", "$.document.elements", READ_ELEMENTS)

@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType, StructType
 
 from docketry.functions import payloads
 from docketry.functions.arrays import once
+from docketry.functions.json_text import parse_payload
 from docketry.schema import DocumentKind, Field, Output, Section
 
 KEPT, ERROR, INVALID = "kept", "error", "invalid"
@@ -21,7 +22,7 @@ def with_payload(extractions: DataFrame) -> DataFrame:
     """Add `payload`: `extracted` as a VARIANT, parsed once, and null if it is not valid JSON."""
     stored_as = extractions.schema["extracted"].dataType
     if isinstance(stored_as, StringType):
-        return extractions.withColumn("payload", once(F.try_parse_json("extracted")))
+        return extractions.withColumn("payload", once(parse_payload(extractions.sparkSession, F.col("extracted"))))
     if isinstance(stored_as, StructType):
         return extractions.withColumn("payload", once(F.to_variant_object("extracted")))
     return extractions.withColumn("payload", F.col("extracted"))
