@@ -6,16 +6,21 @@ from collections.abc import Sequence
 from pathlib import Path
 
 from docketry.plans.documents import DocumentJob
-from docketry.presets import INVOICES, REPAIR_ORDERS
+from docketry.presets import CHECKED_ORDERS, INVOICES, REPAIR_ORDERS, SCANNED_ORDERS
 from docketry.quality import reconciliation
 from docketry.reports import labor, orders, parts, revenue, vehicles
 from docketry.schema import DocumentKind
 from docketry.session import build_session
 from docketry.sources import filesystem
 from docketry.sources.catalog import Database
-from docketry.streaming.documents import triggered_refresh
+from docketry.streaming.documents import triggered_refresh, withdraw_documents
 
-PRESETS = {"repair_orders": REPAIR_ORDERS, "invoices": INVOICES}
+PRESETS = {
+    "repair_orders": REPAIR_ORDERS,
+    "checked_orders": CHECKED_ORDERS,
+    "scanned_orders": SCANNED_ORDERS,
+    "invoices": INVOICES,
+}
 
 # The reports over repair orders, each with the tables that it reads.
 ORDERS, LINES, PARTS = (output.name for output in REPAIR_ORDERS.outputs)
@@ -55,8 +60,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _build(options: argparse.Namespace, database: Database) -> None:
     kind = options.kind.with_source_files() if options.source_files else options.kind
     job = DocumentJob(kind, variant_payloads=options.variant_payloads)
-    build = triggered_refresh if options.command == "refresh" else DocumentJob.run
-    build(job, options.source, database, options.pattern)
+    if options.command == "withdraw":
+        withdraw_documents(job, options.paths, database)
+    else:
+        build = triggered_refresh if options.command == "refresh" else DocumentJob.run
+        build(job, options.source, database, options.pattern)
     for stage in job.stages:
         for step in stage:
             print(f"{database.name}.{step.table}: {database.table(step.table).count()} rows")
@@ -92,12 +100,14 @@ def _parser() -> argparse.ArgumentParser:
         "--kind", type=_document_kind, default="repair_orders", help=f"{', '.join(PRESETS)} or a JSON file"
     )
 
-    build = argparse.ArgumentParser(add_help=False, parents=[target])
+    change = argparse.ArgumentParser(add_help=False, parents=[target])
+    change.add_argument("--source-files", action="store_true", help="give every table a source_file column")
+    change.add_argument("--variant-payloads", action="store_true", help="store payloads as VARIANT")
+    change.set_defaults(action=_build)
+
+    build = argparse.ArgumentParser(add_help=False, parents=[change])
     build.add_argument("source", help="the folder of uploaded files")
     build.add_argument("--pattern", help="read only files whose name matches this glob, such as '*.pdf'")
-    build.add_argument("--source-files", action="store_true", help="give every table a source_file column")
-    build.add_argument("--variant-payloads", action="store_true", help="store payloads as VARIANT")
-    build.set_defaults(action=_build)
 
     show = argparse.ArgumentParser(add_help=False, parents=[target])
     show.add_argument("--rows", type=int, default=20, help="how many rows to show")
@@ -108,6 +118,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("run", parents=[build], help="create or replace all tables from all files")
     commands.add_parser("refresh", parents=[build], help="take in the files that are new since the last refresh")
+    withdraw = commands.add_parser("withdraw", parents=[change], help="take files out of refreshed tables for good")
+    withdraw.add_argument("paths", nargs="+", help="the files, as the tables name them")
     commands.add_parser("sql", parents=[show], help="run SQL over the tables").add_argument("query")
     report = commands.add_parser("report", parents=[show], help="run a report over the repair order tables")
     report.add_argument("name", choices=REPORTS)

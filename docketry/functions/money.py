@@ -4,6 +4,11 @@ Sums of doubles depend on the order of addition, so a gap of exactly one dollar
 and pass in the next. Reports therefore add, compare and round in decimal and convert back last.
 """
 
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,25 +16,97 @@ EXACT = "decimal(30, 9)"
 EXACT_TOTAL = "decimal(37, 9)"
 
 
-def exact(amount: Column | str) -> Column:
-    """The amount as a decimal. NaN, infinities and misreads of 22 digits or more are null."""
-    return (F.col(amount) if isinstance(amount, str) else amount).try_cast(EXACT)
+@dataclass(frozen=True)
+class Amount:
+    """A decimal, and beside it a double for all that no decimal holds; both are null if there is no amount.
+
+    A misread of 22 digits or more, an infinity or NaN so shows in its sum and trips the checks that it should.
+    """
+
+    decimal: Column
+    excess: Column
+
+    @classmethod
+    def stored(cls, pair: Column | str) -> Amount:
+        """The amount in a column that `pair` or `alias` made."""
+        pair = F.col(pair) if isinstance(pair, str) else pair
+        return cls(pair["decimal"], pair["excess"])
+
+    def pair(self) -> Column:
+        return F.struct(self.decimal.cast(EXACT_TOTAL).alias("decimal"), self.excess.alias("excess"))
+
+    def alias(self, name: str) -> Column:
+        return self.pair().alias(name)
+
+    def __add__(self, other: Amount) -> Amount:
+        return Amount(self.decimal + other.decimal, self.excess + other.excess)
+
+    def __sub__(self, other: Amount) -> Amount:
+        return Amount(self.decimal - other.decimal, self.excess - other.excess)
+
+    def __mul__(self, times: Column) -> Amount:
+        return Amount(self.decimal * times, self.excess * times)
+
+    def sum(self) -> Amount:
+        """Aggregate: the sum of the amounts that are there."""
+        return Amount(F.sum(self.decimal), F.sum(self.excess))
+
+    def or_zero(self) -> Amount:
+        return Amount(or_zero(self.decimal), or_zero(self.excess))
 
+    def exceeds(self, tolerance: float) -> Column:
+        """Whether the amount is strictly more than `tolerance` from zero."""
+        in_decimal = F.abs(self.decimal) > F.lit(tolerance).cast(EXACT)
+        return F.when(self.excess == 0, in_decimal).otherwise(F.abs(self.double()) > tolerance)
 
-def exact_sum(amount: Column | str) -> Column:
-    """Aggregate: the decimal sum of the non-null amounts, null if there are none."""
-    return F.sum(exact(amount))
+    def double(self) -> Column:
+        return self.decimal.cast("double") + self.excess
 
+    def rounded(self, places: int = 2) -> Column:
+        """Rounded half away from zero, as a double."""
+        return Amount(F.round(self.decimal, places), self.excess).double()
 
-def or_zero(amount: Column | str) -> Column:
-    return F.coalesce(amount, F.lit(0))
 
+def exact(number: Column | str) -> Amount:
+    """A double, or the text of a number, as an amount."""
+    number = F.col(number) if isinstance(number, str) else number
+    decimal = number.try_cast(EXACT)
+    excess = F.when(decimal.isNull(), number.try_cast("double")).otherwise(0.0)
+    return Amount(F.coalesce(decimal, F.when(number.isNotNull(), 0)), excess)
 
-def rounded(amount: Column | str, places: int = 2) -> Column:
-    """A decimal rounded half away from zero, as a double."""
-    return F.round(amount, places).cast("double")
 
+def exact_sum(number: Column | str) -> Amount:
+    """Aggregate: the sum of the non-null numbers, null if there are none."""
+    return exact(number).sum()
 
-def ratio(numerator: Column, denominator: Column) -> Column:
+
+def array_sum(numbers: Column) -> Column:
+    """The sum of an array's non-null numbers as an `Amount.pair`, null if there are none."""
+
+    def add(total: Column, number: Column) -> Column:
+        return (Amount.stored(total).or_zero() + exact(number)).pair()
+
+    return F.aggregate(F.array_compact(numbers), exact(F.lit(None)).pair(), add)
+
+
+def or_zero(number: Column | str) -> Column:
+    return F.coalesce(number, F.lit(0))
+
+
+def ratio(numerator: Amount, denominator: Amount) -> Column:
     """The quotient as a double, null if the denominator is 0."""
-    return F.try_divide(numerator.cast("double"), denominator.cast("double"))
+    return F.try_divide(numerator.double(), denominator.double())
+
+
+def adds_up(total: str, plus: Sequence[str], minus: Sequence[str] = (), tolerance: float = 1) -> str:
+    """The condition that some columns add up to `total` within `tolerance`.
+
+    The arithmetic is decimal, unless a value is too large for that or is no number.
+    """
+
+    def holds(data_type: str) -> str:
+        added = " + ".join(f"try_cast({name} AS {data_type})" for name in plus)
+        taken = " - ".join(f"try_cast({name} AS {data_type})" for name in (*minus, total))
+        return f"abs({added} - {taken}) <= {tolerance}"
+
+    return f"coalesce({holds(EXACT)}, {holds('double')})"

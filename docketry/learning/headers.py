@@ -11,7 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions.arrays import let
+from docketry.functions.arrays import let, once
+from docketry.functions.text import printed_value
+from docketry.operators.extraction import rule_payload
 from docketry.operators.joins import lookup_join
 from docketry.schema import DocumentKind
 from docketry.sources.scratch import checkpointed
@@ -20,8 +22,6 @@ CELL_BREAK = r"[:=|;\t]|\.{2,}| {2,}| [^\p{L}\p{N} ]+ "
 # All that a candidate's cues depend on: its label, and its value's kind and length.
 SIGNATURE = ["label", "kind", "shape"]
 
-# A longer cell is prose. It can still be learned as a label, but only as it is spelled.
-MAX_FUZZY_LABEL = 40
 # A cue must be right more often than not: one hit in one sighting passes, one hit in two does not.
 MIN_RELIABILITY = 0.45
 
@@ -29,16 +29,67 @@ MIN_RELIABILITY = 0.45
 def learn_header_extraction(
     records: DataFrame, keyed: DataFrame, kind: DocumentKind, field_names: Sequence[str], held_out: Column
 ) -> DataFrame:
-    """One row per record and field with the `predicted_value` as printed, or null if it seems absent.
+    """One row per record and field with the `predicted_value` as printed, or null if it seems absent."""
+    record = ["path", kind.boundary.key]
+    cues = checkpointed(learn_cues(records, keyed.where(~held_out), kind))
+    every_field = F.explode(F.lit(list(field_names))).alias("field_name")
+    wanted = records.select(*record, every_field, held_out.alias("held_out"))
+    return wanted.join(_read_by_cues(records, kind, cues, field_names), [*record, "field_name"], "left")
+
+
+def learn_cues(records: DataFrame, keyed: DataFrame, kind: DocumentKind) -> DataFrame:
+    """The model: per `cue` and `field_name`, the smoothed share of its candidates that were the keyed value.
 
     `keyed` has the record's key, `field_name` and `keyed_value`. Mistyped and conflicting entries only lower
-    a cue's reliability. Declared labels are trusted, so records in the standard layout need no examples.
+    a cue's `reliability`.
     """
     record = ["path", kind.boundary.key]
-    candidates = checkpointed(_candidates(records, record, kind.boundary.content))
-    examples = keyed.where(~held_out & F.col("field_name").isin(list(field_names)))
-    learned = checkpointed(_reliable_cues(candidates, examples, record))
+    question = [*record, "field_name"]
+    answers = keyed.select(*question, F.col("keyed_value").alias("value"), F.lit(True).alias("is_hit")).distinct()
+    return (
+        _candidates(records.join(keyed, record, "left_semi"), kind)
+        .withColumn("cues", once(_cues()))
+        .join(answers.select(*question).distinct(), record)
+        .join(answers, [*question, "value"], "left")
+        .select("field_name", "is_hit", F.explode("cues").alias("cue"))
+        .groupBy("cue", "field_name")
+        .agg((F.count("is_hit") / (F.count("*") + 1)).alias("reliability"))
+        .where(F.col("reliability") >= MIN_RELIABILITY)
+    )
+
+
+def extract_with_cues(records: DataFrame, kind: DocumentKind, cues: DataFrame, field_names: Sequence[str]) -> DataFrame:
+    """An extraction step for `DocumentJob`: the declared rules, and the learned `cues` where those find nothing.
+
+    A learned payload has only `field_names` and no items, and stays a failure if none of them has a value.
+    `by_rules` tells the two apart.
+    """
+    key, content = kind.boundary.key, kind.boundary.content
+    by_rules = F.isnull("extracted.error_message")
+    ruled = records.select("path", key, content, once(rule_payload(kind)).alias("extracted"))
+    ruled = checkpointed(ruled.withColumn(content, F.when(~by_rules, F.col(content))))
+    printed = F.map_from_entries(F.collect_list(F.struct("field_name", "predicted_value"))).alias("printed")
+    learned = _read_by_cues(ruled.where(~by_rules), kind, cues, field_names).groupBy("path", key).agg(printed)
+
+    values = {field.name: printed_value(F.col("printed")[field.name], field.type) for field in kind.schema.fields}
+    found = F.coalesce(*(values[name].cast("string") for name in field_names)).isNotNull()
+    values |= {field.name: printed_value(F.col(key), field.type) for field in kind.schema.fields if field.from_heading}
+    response = F.struct(
+        *(F.struct(value.alias("value")).alias(name) for name, value in values.items()),
+        *(F.array().alias(section.name) for section in kind.schema.sections),
+    )
+    payload = F.struct(F.lit(None).alias("error_message"), response.alias("response"))
+    extracted = F.when(found, payload.cast(ruled.schema["extracted"].dataType)).otherwise(F.col("extracted"))
+    return ruled.join(learned, ["path", key], "left").select(
+        "path", key, extracted.alias("extracted"), by_rules.alias("by_rules")
+    )
 
+
+def _read_by_cues(records: DataFrame, kind: DocumentKind, cues: DataFrame, field_names: Sequence[str]) -> DataFrame:
+    """The `predicted_value` of each record and `field_name` that has one. Declared labels are trusted."""
+    record = ["path", kind.boundary.key]
+    candidates = checkpointed(_candidates(records, kind))
+    learned = cues.where(F.col("field_name").isin(list(field_names)))
     signatures = candidates.select(*SIGNATURE).distinct()
     by_cue = lookup_join(signatures.withColumn("cue", F.explode(_cues())), learned, ["cue"]).drop("cue")
     labels = {field.name: field.label for field in kind.schema.fields}
@@ -49,17 +100,17 @@ def learn_header_extraction(
     strongest = F.max("reliability").alias("reliability")
     readings = checkpointed(by_cue.unionByName(by_label).groupBy(*SIGNATURE, "field_name").agg(strongest))
 
-    best = (
+    return (
         lookup_join(candidates, readings, SIGNATURE)
         .groupBy(*record, "field_name")
         .agg(F.max_by("value", F.struct("reliability", -F.col("position"))).alias("predicted_value"))
     )
-    every_field = F.explode(F.lit(list(field_names))).alias("field_name")
-    wanted = records.select(*record, every_field, held_out.alias("held_out"))
-    return wanted.join(best, [*record, "field_name"], "left")
 
 
-def _candidates(records: DataFrame, record: Sequence[str], content: str) -> DataFrame:
+def _candidates(records: DataFrame, kind: DocumentKind) -> DataFrame:
+    """The cells of every line but the record's headings."""
+    record = ["path", kind.boundary.key]
+
     def neighbours(cells: Column) -> Column:
         pairs = F.transform(cells, lambda cell, i: F.struct(F.get(cells, i - 1).alias("label"), cell.alias("value")))
         return F.filter(pairs, lambda _, index: index > 0)
@@ -67,7 +118,8 @@ def _candidates(records: DataFrame, record: Sequence[str], content: str) -> Data
     def pairs_of(line: Column) -> Column:
         return let(F.array_remove(F.transform(F.split(line, CELL_BREAK), lambda cell: F.trim(cell)), ""), neighbours)
 
-    pairs = F.flatten(F.transform(F.split(content, "\n"), pairs_of))
+    lines = F.filter(F.split(kind.boundary.content, "\n"), lambda line: ~line.rlike(kind.boundary.pattern))
+    pairs = F.flatten(F.transform(lines, pairs_of))
     value = F.col("pair.value")
     value_kind = F.when(~value.rlike(r"\p{L}"), "number").when(value.rlike("[0-9]"), "code").otherwise("words")
     return records.select(*record, F.posexplode(pairs).alias("position", "pair")).select(
@@ -81,27 +133,22 @@ def _candidates(records: DataFrame, record: Sequence[str], content: str) -> Data
 
 
 def _cues() -> Column:
-    def spellings(label: Column) -> Column:
-        longest = F.when(F.length(label) <= MAX_FUZZY_LABEL, F.length(label)).otherwise(0)
-        return F.transform(
-            F.sequence(F.lit(0), longest),
-            lambda gap: F.concat(F.lit("label "), F.left(label, gap - 1), F.substr(label, gap + 1)),
-        )
+    """A spelling is hashed as the XOR of its pairs of neighbouring letters. Leaving a letter out then takes three
+    more hashes, so that all spellings of a label of any length take linear time.
+    """
 
-    shape = F.concat(F.lit("shape "), F.col("shape"))
-    cues = F.array_append(F.array_distinct(let(F.lower("label"), spellings)), shape)
-    return F.transform(cues, lambda cue: F.concat_ws(" ", "kind", cue))
+    def spellings(letters: Column) -> Column:
+        def pair(left: Column, right: Column) -> Column:
+            return F.xxhash64(F.get(letters, left), F.lit(" "), F.get(letters, right))
 
+        def without_each(whole: Column) -> Column:
+            def without(_: Column, i: Column) -> Column:
+                return whole.bitwiseXOR(pair(i - 1, i)).bitwiseXOR(pair(i, i + 1)).bitwiseXOR(pair(i - 1, i + 1))
 
-def _reliable_cues(candidates: DataFrame, examples: DataFrame, record: Sequence[str]) -> DataFrame:
-    """Per cue and field, the smoothed share of its candidates in keyed records that were the keyed value."""
-    question = [*record, "field_name"]
-    answers = examples.select(*question, F.col("keyed_value").alias("value"), F.lit(True).alias("is_hit")).distinct()
-    return (
-        candidates.join(answers.select(*question).distinct(), list(record))
-        .join(answers, [*question, "value"], "left")
-        .select(*question, "is_hit", F.explode(_cues()).alias("cue"))
-        .groupBy("cue", "field_name")
-        .agg((F.count("is_hit") / (F.count("*") + 1)).alias("reliability"))
-        .where(F.col("reliability") >= MIN_RELIABILITY)
-    )
+            return F.array_append(F.transform(letters, without), whole)
+
+        pairs = F.transform(F.sequence(F.lit(0), F.array_size(letters)), lambda i: pair(i - 1, i))
+        return F.aggregate(pairs, F.lit(0).cast("bigint"), lambda so_far, more: so_far.bitwiseXOR(more), without_each)
+
+    cues = F.array_append(F.array_distinct(let(F.split(F.lower("label"), ""), spellings)), F.xxhash64("shape"))
+    return F.transform(cues, lambda cue: F.xxhash64("kind", cue))

@@ -1,14 +1,19 @@
 """The models, trained and applied on a folder of workshop datasets with a fifth of the labels held out."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.learning import elements, headers, lines
 from docketry.operators.sizing import widen
+from docketry.plans.documents import DocumentJob
 from docketry.presets import REPAIR_ORDERS
+from docketry.sources.catalog import Database
 from docketry.sources.datasets import read_dataset, read_datasets
 
 KEYED_FIELDS = ("vin", "miles_in", "service_advisor", "total_charges", "sales_tax", "total_due")
+CUE_TABLE = ("ro_learned_cues", "How reliably each cue marks a field in the layouts that were keyed by hand")
 
 
 def learn_header_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +22,33 @@ def learn_header_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     return headers.learn_header_extraction(widen(records), keyed, REPAIR_ORDERS, KEYED_FIELDS, _held_out_order())
 
 
+def mixed_layouts_to_tables(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Publish the orders of all layouts, with learned cues where the declared labels fail.
+
+    The cues are learned only if the database does not hold them yet. Returns every record with its published
+    values, and whether it was read `by_rules`, `published` and `held_out` of learning.
+    """
+    database, (table, comment) = database or Database.scratch(spark), CUE_TABLE
+    records = read_dataset(spark, data_dir, "record_texts")
+    database.attach([CUE_TABLE])
+    if not database.has(table):
+        keyed = read_dataset(spark, data_dir, "keyed_values").where(~_held_out_order())
+        database.materialize(table, headers.learn_cues(widen(records), keyed, REPAIR_ORDERS), comment)
+    extract = partial(headers.extract_with_cues, cues=database.table(table), field_names=KEYED_FIELDS)
+    DocumentJob(REPAIR_ORDERS, extract=extract).extract_and_publish(records, database)
+
+    record = ["source_file", "ro_number"]
+    extracted = database.table(REPAIR_ORDERS.payload_table).withColumnRenamed("path", "source_file")
+    orders = database.table("repair_orders")
+    return extracted.join(orders.withColumn("published", F.lit(True)), record, "left").select(
+        *record,
+        *orders.drop(*record).columns,
+        "by_rules",
+        F.isnotnull("published").alias("published"),
+        _held_out_order().alias("held_out"),
+    )
+
+
 def learn_element_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """A predicted type for every element of the archive."""
     return elements.learn_element_types(read_dataset(spark, data_dir, "layout_elements"), F.col("element_id") % 5 == 0)

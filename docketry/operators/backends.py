@@ -8,7 +8,10 @@ Backends may be slow, metered and not repeatable. Store their results before rea
 """
 
 import json
+import time
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
@@ -16,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions.arrays import once
+from docketry.functions.json_text import parse_payload
 from docketry.operators.extraction import rule_payload
-from docketry.operators.parsing import PARSED, non_empty
+from docketry.operators.parsing import PARSED, UNREAD, non_empty
 from docketry.schema import DocumentKind
 
 # (file bytes, options) -> {"elements": [{"type", "content", "confidence", "bbox"}], "metadata": {...}}
@@ -26,8 +30,33 @@ Parser = Callable[[bytes, Mapping[str, str]], Mapping[str, Any]]
 Extractor = Callable[[str, Mapping[str, Any], str], Mapping[str, Any]]
 
 
+@dataclass(frozen=True)
+class Calling:
+    """How each task calls a backend. By default that is once per row, one row after another.
+
+    `concurrency` calls run at a time, so the backend must then be safe for threads. A call that raises one of
+    the `transient` errors is tried again up to `retries` times, after `pause` seconds that double each time.
+    """
+
+    concurrency: int = 1
+    retries: int = 0
+    pause: float = 1.0
+    transient: tuple[type[Exception], ...] = (ConnectionError, TimeoutError)
+
+    def persistently(self, call: Callable[..., Any], *arguments: Any) -> Any:
+        for retry in range(self.retries):
+            try:
+                return call(*arguments)
+            except self.transient:
+                time.sleep(self.pause * 2**retry)
+        return call(*arguments)
+
+
+ONE_BY_ONE = Calling()
+
+
 def parse_with_backend(
-    files: DataFrame, parser: Parser, options: Mapping[str, str] | Column | None = None
+    files: DataFrame, parser: Parser, options: Mapping[str, str] | Column | None = None, calling: Calling = ONE_BY_ONE
 ) -> DataFrame:
     """Call `parser` once per non-empty file. Elements without an `id` are numbered in the order given.
 
@@ -40,17 +69,22 @@ def parse_with_backend(
         elements = [{"id": index, **element} for index, element in enumerate(result["elements"])]
         return {"document": {"elements": elements}, "metadata": result.get("metadata")}
 
-    parsed = F.from_json(_call_per_row(parse, F.col("content"), settings), PARSED)
+    unread = F.lit(json.dumps({"error_message": UNREAD}))
+    parsed = F.from_json(F.coalesce(_call_per_row(parse, calling, F.col("content"), settings), unread), PARSED)
     return non_empty(files).select("path", parsed.alias("parsed"))
 
 
-def extract_with_backend(records: DataFrame, kind: DocumentKind, extractor: Extractor) -> DataFrame:
+def extract_with_backend(
+    records: DataFrame, kind: DocumentKind, extractor: Extractor, calling: Calling = ONE_BY_ONE
+) -> DataFrame:
     """Call `extractor` once per record with the kind's schema and instructions. Payloads are VARIANTs."""
-    extracted = _extracted_by(extractor, kind, F.col(kind.boundary.content))
-    return records.select("path", kind.boundary.key, extracted.alias("extracted"))
+    answered = records.withColumn("answer", _answer_of(extractor, kind, calling, F.col(kind.boundary.content)))
+    return answered.select("path", kind.boundary.key, _as_payload(answered).alias("extracted"))
 
 
-def extract_with_fallback(records: DataFrame, kind: DocumentKind, extractor: Extractor) -> DataFrame:
+def extract_with_fallback(
+    records: DataFrame, kind: DocumentKind, extractor: Extractor, calling: Calling = ONE_BY_ONE
+) -> DataFrame:
     """Read each record by the declared rules, and call the costly `extractor` only where they find nothing.
 
     The records are read once, and only the texts that need the extractor are sent to Python.
@@ -58,19 +92,23 @@ def extract_with_fallback(records: DataFrame, kind: DocumentKind, extractor: Ext
     key, content = kind.boundary.key, kind.boundary.content
     ruled = records.select("path", key, content, once(rule_payload(kind)).alias("by_rules"))
     failed = F.isnotnull("by_rules.error_message")
-    by_backend = _extracted_by(extractor, kind, F.when(failed, F.col(content)))
-    extracted = F.when(failed, by_backend).otherwise(F.to_variant_object("by_rules"))
-    return ruled.select("path", key, extracted.alias("extracted"), failed.alias("used_fallback"))
+    answered = ruled.withColumn("answer", _answer_of(extractor, kind, calling, F.when(failed, F.col(content))))
+    extracted = F.when(failed, _as_payload(answered)).otherwise(F.to_variant_object("by_rules"))
+    return answered.select("path", key, extracted.alias("extracted"), failed.alias("used_fallback"))
 
 
-def _extracted_by(extractor: Extractor, kind: DocumentKind, texts: Column) -> Column:
+def _answer_of(extractor: Extractor, kind: DocumentKind, calling: Calling, texts: Column) -> Column:
     schema, instructions = kind.schema.to_dict(), kind.instructions
 
     def extract(text: str) -> dict[str, Any]:
         return {"error_message": None, "response": _wrap(extractor(text, schema, instructions))}
 
+    return _call_per_row(extract, calling, texts)
+
+
+def _as_payload(answered: DataFrame) -> Column:
     unusable = F.to_variant_object(F.struct(F.lit("no usable result").alias("error_message")))
-    return F.coalesce(F.try_parse_json(_call_per_row(extract, texts)), unusable)
+    return F.coalesce(parse_payload(answered.sparkSession, F.col("answer")), unusable)
 
 
 def _wrap(values: Mapping[str, Any]) -> dict[str, Any]:
@@ -82,19 +120,25 @@ def _wrap(values: Mapping[str, Any]) -> dict[str, Any]:
     return wrapped
 
 
-def _call_per_row(call: Callable[..., dict[str, Any]], *arguments: Column) -> Column:
+def _call_per_row(call: Callable[..., dict[str, Any]], calling: Calling, *arguments: Column) -> Column:
     """Each row's result as JSON text; null, without a call, where the first argument is null.
 
     The function is marked as not repeatable, so the optimizer never copies it.
     """
 
-    def guarded(values: list[Any]) -> str | None:
+    def guarded(*row: pa.Scalar) -> str | None:
+        if not row[0].is_valid:
+            return None
         try:
-            return None if values[0] is None else json.dumps(call(*values), allow_nan=False, default=str)
+            result = calling.persistently(call, *(value.as_py() for value in row))
+            return json.dumps(result, allow_nan=False, default=str)
         except Exception as error:
             return json.dumps({"error_message": str(error) or type(error).__name__})
 
     def call_backend(*columns: pa.Array) -> pa.Array:
-        return pa.array([guarded([value.as_py() for value in row]) for row in zip(*columns)], pa.string())
+        if calling.concurrency == 1:
+            return pa.array(list(map(guarded, *columns)), pa.string())
+        with ThreadPoolExecutor(calling.concurrency) as pool:
+            return pa.array(list(pool.map(guarded, *columns)), pa.string())
 
     return F.arrow_udf(call_backend, "string").asNondeterministic()(*arguments)

@@ -107,6 +107,12 @@ def line_fields(records: str) -> str:
         FROM ({text_lines(records)}) WHERE line_position > 0 GROUP BY 1, 2, 3, 4"""
 
 
+def part_fields(records: str) -> str:
+    return f"""
+        SELECT path, ro_number, line_position, part_position, line_number, {first_values(PART_FIELDS)}
+        FROM ({text_lines(records)}) WHERE line_position > 0 AND part_position > 0 GROUP BY 1, 2, 3, 4, 5"""
+
+
 PARSE_TEXT_DOCUMENTS = f"""
     WITH files AS (FROM source_files WHERE octet_length(content) > 0 AND content[1:5] <> '%PDF-'::BLOB)
     SELECT path, element_id, element_type, element_content, page_id, element_id IS NULL AS failed
@@ -142,6 +148,8 @@ CHANGE_RECORD_BOUNDARY = f"""
                 ELSE 'changed' END AS status
     FROM members GROUP BY path, number"""
 
+CELLS = """[nullif(trim(replace(replace(replace(cell, '&lt;', '<'), '&gt;', '>'), '&amp;', '&'), ' '), '')
+            FOR cell IN regexp_extract_all(table_row, '(?s)<td>(.*?)</td>', 1)]"""
 CELL_VALUES = ", ".join(
     printed(f"cells[{index}]", kind) + f" AS {name}" for index, (name, _, kind) in enumerate(PART_FIELDS, 1)
 )
@@ -154,8 +162,7 @@ EXTRACT_CARRIED_TABLES = f"""
                regexp_extract_all(element_content, '(?s)<tr>(.*?)</tr>', 1) AS table_rows
         FROM ({ASSIGNED_ELEMENTS}) WHERE ro_number IS NOT NULL AND element_type <> 'page_footer'),
     celled AS (
-        SELECT *, [nullif(trim(replace(replace(replace(cell, '&lt;', '<'), '&gt;', '>'), '&amp;', '&'), ' '), '')
-                   FOR cell IN regexp_extract_all(table_row, '(?s)<td>(.*?)</td>', 1)] AS cells
+        SELECT *, {CELLS} AS cells
         FROM (SELECT path, ro_number, element_id, position, heading, page_id,
                      unnest(table_rows) AS table_row, generate_subscripts(table_rows, 1) AS n
               FROM numbered WHERE element_type = 'table'))
@@ -189,9 +196,7 @@ EXTRACT_FIELDS = order_fields("record_texts")
 
 EXTRACT_SERVICE_LINES = line_fields("record_texts")
 
-EXTRACT_PARTS = f"""
-    SELECT path, ro_number, line_position, part_position, line_number, {first_values(PART_FIELDS)}
-    FROM ({text_lines("record_texts")}) WHERE line_position > 0 AND part_position > 0 GROUP BY 1, 2, 3, 4, 5"""
+EXTRACT_PARTS = part_fields("record_texts")
 
 EXTRACT_NESTED = f"""
     SELECT path, ro_number, line_position, part_position, line.line_number, op_code, line_subtotal,

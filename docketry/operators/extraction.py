@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from docketry.functions.arrays import let, once, split_before
 from docketry.functions.text import first_match, printed_value
+from docketry.operators.html_tables import table_items
 from docketry.operators.normalize import unnest
 from docketry.schema import DocumentKind, Field, Section
 
@@ -118,7 +119,8 @@ def _wrapped(lines: Column, section: Section, heading: Column) -> Column:
     """One item of a section in payload shape: wrapped scalars, and an array for each nested section."""
 
     def nested(child: Section) -> Column:
-        return F.transform(_items(lines, child), lambda item: _wrapped(item, child, _heading(item, child)))
+        items = F.transform(_items(lines, child), lambda item: _wrapped(item, child, _heading(item, child)))
+        return F.concat(items, table_items(F.concat_ws("\n", lines["text"]), child)) if child.in_tables else items
 
     def members(labels: Column) -> Column:
         scalars = [

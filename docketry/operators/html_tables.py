@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from docketry.functions.arrays import let, split_before
 from docketry.functions.text import first_match, printed_value
 from docketry.operators.chunking import split_records
-from docketry.schema import DocumentKind
+from docketry.schema import DocumentKind, Section
 
 TABLE_ROW = r"(?is)<tr(?:\s[^>]*)?>(.*?)</tr>"
 DATA_CELL = r"(?is)<td(?:\s[^>]*)?>(.*?)</td>"
@@ -65,6 +65,18 @@ def extract_table_rows(documents: DataFrame, kind: DocumentKind, path: Sequence[
     )
 
 
+def table_items(text: Column, section: Section) -> Column:
+    """The items of a section, in payload shape, from the table rows in `text` that have a cell for each field."""
+
+    def item(cells: Column) -> Column:
+        values = (printed_value(_cell_text(F.get(cells, i)), field.type) for i, field in enumerate(section.fields))
+        return F.struct(*(F.struct(v.alias("value")).alias(field.name) for v, field in zip(values, section.fields)))
+
+    rows = F.regexp_extract_all(text, F.lit(TABLE_ROW))
+    celled = F.transform(rows, lambda row: F.regexp_extract_all(row, F.lit(DATA_CELL)))
+    return F.transform(F.filter(celled, lambda cells: F.array_size(cells) == len(section.fields)), item)
+
+
 def _cell_text(cell: Column) -> Column:
     for entity, character in ENTITIES.items():
         cell = F.replace(cell, F.lit(entity), F.lit(character))

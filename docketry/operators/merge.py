@@ -1,18 +1,25 @@
-"""Upserts into a Parquet table that keeps the newest version of each key."""
+"""Upserts into a Parquet table that keeps the newest version of each key.
 
-import uuid
-from collections.abc import Sequence
+The table is partitioned into segments by ranges of its keys, and `<table>_segments` has the first key of each
+but the lowest. So a load reads only the segments that its own keys fall into, whatever the size of the rest.
+New keys are appended to their segment. A segment is rewritten when a load replaces some of its rows or its
+files have piled up, and is split when it has outgrown its size.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.operators.sizing import estimated_bytes
-from docketry.sources import filesystem
+from docketry.operators import ordered
 from docketry.sources.catalog import Database
-from docketry.sources.scratch import checkpointed
+from docketry.sources.overwrite import Overwrite, finish_overwrites, overwrite_together
+from docketry.sources.scratch import temporary_copies
 
 SEGMENT = "segment"
-BYTES_PER_SEGMENT = 4 << 30
+LOWEST_SEGMENT = 0
+ROWS_PER_SEGMENT = 1_000_000
+FILES_PER_SEGMENT = 16
 
 
 def merge_newest(
@@ -22,75 +29,78 @@ def merge_newest(
     keys: Sequence[str],
     version: Sequence[str],
     comment: str,
-    bytes_per_segment: int = BYTES_PER_SEGMENT,
+    rows_per_segment: int = ROWS_PER_SEGMENT,
+    before_writing: Callable[[DataFrame, DataFrame], None] | None = None,
 ) -> list[int]:
     """Insert the new keys of `load`, and replace all rows of each key for which it has a greater `version`.
 
     `load` holds one version per key, in one or more rows. Equal and older versions change nothing, so loads
-    may come in any order and may be applied again. Returns the segments that were written.
-
-    The table is partitioned by `segment`. New keys go to new segments and stay there, so a load rewrites only
-    the segments in which it changes something: mostly recent ones, where hashing keys into fixed buckets
-    would rewrite them all. Of the other segments, only the key and version columns are read.
+    may come in any order and may be applied again. If the load changes anything, `before_writing` is first given
+    the rows about to be added and removed. Returns the segments that were read.
     """
-    keys = list(keys)
-    load = checkpointed(load)
-    database.declare(table, load.withColumn(SEGMENT, F.lit(0)).schema, comment, partitioned_by=SEGMENT)
-    _finish_interrupted_merge(database, table)
-    stored = database.table(table)
-
-    first_free = _first_free_segment(database, table)
-    num_new = estimated_bytes(load) // bytes_per_segment + 1
-    new_segment = F.pmod(F.hash(*keys), F.lit(num_new)) + first_free
-    versions = stored.select(*keys, F.struct(*version).alias("_held"), SEGMENT)
-    held = checkpointed(versions.join(load, keys, "left_semi").distinct()) if first_free else versions.limit(0)
-    changes = (
-        load.join(held, keys, "left")
-        .where(F.isnull("_held") | (F.struct(*version) > F.col("_held")))
-        .select(*load.columns, F.coalesce(SEGMENT, new_segment).alias(SEGMENT))
+    keys, directory = list(keys), f"{table}_segments"
+    lowest = F.lit(LOWEST_SEGMENT).cast("bigint").alias(SEGMENT)
+    database.declare(table, load.select("*", lowest).schema, comment, partitioned_by=SEGMENT)
+    database.declare(directory, load.select(*keys, lowest).schema, f"The first key of each segment of {table}")
+    finish_overwrites(database, table)
+    starts = database.table(directory)
+
+    with temporary_copies(database.spark) as copy:
+        load = copy(_placed(copy(load), starts, keys) if starts.inputFiles() else load.select("*", lowest))
+        reached = sorted(segment for (segment,) in load.select(SEGMENT).distinct().collect())
+        stored = database.table(table).where(F.col(SEGMENT).isin(reached))
+        held = stored.join(load, keys, "left_semi").select(*keys, F.struct(*version).alias("_held")).distinct()
+        changes = copy(load.join(held, keys, "left").where(F.isnull("_held") | (F.struct(*version) > F.col("_held"))))
+        outlook = _outlook(stored, changes, rows_per_segment).collect()
+        changes = changes.drop("_held")
+        if outlook and before_writing:
+            before_writing(changes, stored.join(changes, keys, "left_semi"))
+
+        in_rewritten = F.col(SEGMENT).isin([row[SEGMENT] for row in outlook if row.rewrite])
+        if any(row.rewrite for row in outlook):
+            rows = stored.join(changes, keys, "left_anti").unionByName(changes).where(in_rewritten)
+            overwrites = []
+            if any(row.outgrown for row in outlook):
+                rows = copy(rows)
+                outgrown = rows.where(F.col(SEGMENT).isin([row[SEGMENT] for row in outlook if row.outgrown]))
+                starts = copy(starts.unionByName(_cuts(outgrown, keys, -(-rows_per_segment // 2))))
+                rows, overwrites = _placed(rows.drop(SEGMENT), starts, keys), [Overwrite(directory, starts)]
+            overwrite_together(database, table, [Overwrite(table, rows.hint("rebalance", SEGMENT)), *overwrites])
+        if not all(row.rewrite for row in outlook):
+            # One file for each segment, so that a key's rows appear all at once.
+            database.insert(table, changes.where(~in_rewritten).repartition(SEGMENT))
+    return reached
+
+
+def _placed(rows: DataFrame, starts: DataFrame, keys: list[str]) -> DataFrame:
+    """Add the segment of each row: that of the last first key at or before its own."""
+    asked = rows.select(*keys).distinct().withColumn("_asked", F.lit(True))
+    both = asked.unionByName(starts.withColumn("_asked", F.lit(False)), allowMissingColumns=True)
+    one_group = both.withColumn("_all", F.lit(0))
+    found = ordered.scan(one_group, ["_all"], [*keys, "_asked"], _found=ordered.latest(F.col(SEGMENT)))
+    segments = found.where("_asked").select(*keys, F.coalesce("_found", F.lit(LOWEST_SEGMENT)).alias(SEGMENT))
+    return rows.join(segments, keys)
+
+
+def _outlook(stored: DataFrame, changes: DataFrame, rows_per_segment: int) -> DataFrame:
+    """For each segment with changes, whether it will have `outgrown` its size, and whether to `rewrite` it."""
+    files = stored.select(SEGMENT, F.input_file_name().alias("file")).groupBy(SEGMENT, "file").count()
+    inserted, replacing = F.count_if(F.isnull("_held")), F.count("_held")
+    changed = changes.groupBy(SEGMENT).agg(inserted.alias("count"), replacing.alias("newer"))
+    outgrown = F.sum("count") > rows_per_segment
+    rewrite = outgrown | (F.sum("newer") > 0) | (F.count("file") >= FILES_PER_SEGMENT)
+    return (
+        files.unionByName(changed, allowMissingColumns=True)
+        .groupBy(SEGMENT)
+        .agg(outgrown.alias("outgrown"), rewrite.alias("rewrite"), F.count("newer").alias("changed"))
+        .where("changed > 0")
     )
 
-    touched = sorted(row[SEGMENT] for row in changes.select(SEGMENT).distinct().collect())
-    if any(segment < first_free for segment in touched):
-        unchanged = stored.where(F.col(SEGMENT).isin(touched)).join(changes, keys, "left_anti")
-        _replace_segments(database, table, unchanged.unionByName(changes).hint("rebalance", SEGMENT))
-    elif touched:
-        _write_segments(database, table, changes.hint("rebalance", SEGMENT))
-    return touched
-
-
-def _replace_segments(database: Database, table: str, rows: DataFrame) -> None:
-    """Spark deletes a partition before it moves the new one in, so the new rows are first stored aside."""
-    spark = database.spark
-    with (
-        filesystem.folder_until_done(spark, f"{_pending_folder(database, table)}/{uuid.uuid4().hex}") as pending,
-        filesystem.folder_until_done(spark, f"{pending}/rows") as aside,
-    ):
-        rows.write.parquet(aside, mode="append")
-        _apply_pending(database, table, pending)
-
-
-def _finish_interrupted_merge(database: Database, table: str) -> None:
-    spark = database.spark
-    for pending in filesystem.list_entries(spark, _pending_folder(database, table)):
-        if filesystem.exists(spark, f"{pending}/rows/_SUCCESS") and not filesystem.exists(spark, f"{pending}/applied"):
-            _apply_pending(database, table, pending)
-
-
-def _apply_pending(database: Database, table: str, pending: str) -> None:
-    _write_segments(database, table, database.spark.read.parquet(f"{pending}/rows"))
-    filesystem.ensure_folder(database.spark, f"{pending}/applied")
-
-
-def _write_segments(database: Database, table: str, rows: DataFrame) -> None:
-    name = database.qualified(table)
-    rows.select(*database.spark.table(name).columns).write.insertInto(name, overwrite=True)
-
-
-def _pending_folder(database: Database, table: str) -> str:
-    return f"{database.location}/_pending/{table}"
-
 
-def _first_free_segment(database: Database, table: str) -> int:
-    names = database.spark.sql(f"SHOW PARTITIONS {database.qualified(table)}").collect()
-    return max((int(name.removeprefix(f"{SEGMENT}=")) for (name,) in names), default=-1) + 1
+def _cuts(rows: DataFrame, keys: list[str], rows_per_piece: int) -> DataFrame:
+    """The first keys and numbers of the new segments that leave about so many rows in each."""
+    sized = rows.groupBy(SEGMENT, *keys).agg(F.count("*").alias("_rows"))
+    summed = ordered.scan(sized, [SEGMENT], keys, _reached=ordered.running_sum(F.col("_rows")))
+    piece = F.floor((F.col("_reached") - F.col("_rows")) / rows_per_piece)
+    firsts = summed.where(piece > 0).groupBy(SEGMENT, piece).agg(F.min(F.struct(*keys)).alias("_first"))
+    return firsts.select("_first.*", F.shiftrightunsigned(F.xxhash64("_first"), 1).alias(SEGMENT))

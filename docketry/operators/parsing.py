@@ -19,6 +19,7 @@ PARSED = (
     f"struct<document: struct<elements: {ELEMENTS}>, error_message: string, metadata: map<string, string>>"
 )
 
+UNREAD = "file could not be read"
 PDF_SIGNATURE = b"%PDF-"
 PAGE_FOOTER = r"^Page [0-9]+\z"
 
@@ -44,7 +45,8 @@ def parse_text(files: DataFrame) -> DataFrame:
 
 
 def non_empty(files: DataFrame) -> DataFrame:
-    return files.where(F.length("content") > 0)
+    """The files with any bytes, and those whose `content` is null because they could not be read."""
+    return files.where(~F.length("content").eqNullSafe(0))
 
 
 def _text_pages(content: Column) -> Column:
@@ -52,7 +54,7 @@ def _text_pages(content: Column) -> Column:
         sheets = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\f")
         return F.struct(
             F.transform(sheets, lambda page: F.split(page, "\n")).alias("pages"),
-            F.when(text.isNull(), "file is not valid UTF-8").alias("error"),
+            F.when(content.isNull(), UNREAD).when(text.isNull(), "file is not valid UTF-8").alias("error"),
         )
 
     return let(F.try_validate_utf8(content.cast("string")), pages)

@@ -6,8 +6,9 @@ Each stage reads the stored table of the stage before. So a file is parsed once
 however many tables depend on it, and a lost executor costs only tasks of the stage that it was in.
 """
 
+import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -19,20 +20,25 @@ from docketry.operators.extraction import extract_records
 from docketry.operators.normalize import output_rows
 from docketry.operators.parsing import parse_documents
 from docketry.operators.sizing import widen
-from docketry.schema import DocumentKind
+from docketry.quality import expectations
+from docketry.schema import DocumentKind, Output
 from docketry.sources import filesystem
 from docketry.sources.catalog import Database
-from docketry.sources.files import scan_files
+from docketry.sources.files import list_files, read_missed, scan_readable_files
+from docketry.sources.live import LiveTable
 from docketry.sources.scratch import checkpointed
 
+WITHDRAWN = "The files that were withdrawn and are never taken in again"
+
 
 @dataclass(frozen=True)
 class Step:
-    """A table, and how its rows follow from those of the stage before."""
+    """A table, how its rows follow from those of the stage before, and a `definition` that changes with that."""
 
     table: str
     comment: str
     build: Callable[[DataFrame], DataFrame]
+    definition: str = ""
 
     def store(self, source: DataFrame, database: Database) -> DataFrame:
         """Create or replace the table from `source`, and return the stored rows."""
@@ -46,12 +52,16 @@ class DocumentJob:
     The built-in steps store their payloads as typed structs, which have no size limit of their own and are
     much cheaper to write and read. `variant_payloads` stores them as VARIANT instead, for SQL that reads
     paths such as `extracted:response.vin.value::string`; Spark then limits a payload to 128 MiB.
+
+    A refresh notices any change of `kind`, but cannot look into `extract`. Change `extractor_version` to have
+    all records extracted again.
     """
 
     kind: DocumentKind
     parse: Callable[[DataFrame], DataFrame] = parse_documents
     extract: Callable[[DataFrame, DocumentKind], DataFrame] = extract_records
     variant_payloads: bool = False
+    extractor_version: str = ""
 
     @property
     def parsing(self) -> Step:
@@ -64,7 +74,8 @@ class DocumentJob:
     @property
     def splitting(self) -> Step:
         split = partial(chunk_records, boundary=self.kind.boundary)
-        return Step(self.kind.record_table, "The whole text of each record, by file and number", split)
+        comment = "The whole text of each record, by file and number"
+        return Step(self.kind.record_table, comment, split, _spelled_out(self.kind.boundary))
 
     @property
     def extraction(self) -> Step:
@@ -72,21 +83,27 @@ class DocumentJob:
             self.kind.payload_table,
             "The fields read from each record as one nested payload, failures included",
             lambda records: self._as_stored(self.extract(records, self.kind), "extracted"),
+            _spelled_out(self.kind.schema, self.kind.instructions, self.variant_payloads, self.extractor_version),
         )
 
     def publishing(self, table: str) -> Step:
-        output = self.kind.output(table)
-        return Step(table, output.comment, partial(output_rows, kind=self.kind, output=output))
+        """The step that publishes the rows of an output that meet its expectations."""
+        return self._output_steps(self.kind.output(table))[0]
 
     @property
     def stages(self) -> list[list[Step]]:
         """All steps in order. Those of one stage are independent of each other."""
-        published = [self.publishing(output.name) for output in self.kind.outputs]
+        published = [step for output in self.kind.outputs for step in self._output_steps(output)]
         return [[self.parsing], [self.splitting], [self.extraction], published]
 
     def run(self, source_dir: str, database: Database, pattern: str | None = None) -> None:
-        """Create or replace every table from the files of a folder."""
-        self.load(scan_files(database.spark, source_dir, pattern), database)
+        """Create or replace every table from the files of a folder. One that cannot be read gets an error row."""
+        parsing, listing = self.parsing, list_files(database.spark, source_dir, pattern)
+        parsed = parsing.store(scan_readable_files(database.spark, source_dir, pattern), database)
+        missed = read_missed(listing, parsed, source_dir)
+        if missed is not None:
+            database.insert(parsing.table, parsing.build(missed))
+        self.rebuild(database.table(parsing.table), database)
 
     def load(self, files: DataFrame, database: Database) -> None:
         """Create or replace every table from rows of `path` and `content`."""
@@ -94,18 +111,40 @@ class DocumentJob:
 
     def rebuild(self, documents: DataFrame, database: Database) -> None:
         """Create or replace the later tables from stored parser output, as after a change of schema."""
-        records = self.splitting.store(documents.select("path", "parsed"), database)
+        self.extract_and_publish(self.splitting.store(documents.select("path", "parsed"), database), database)
+
+    def extract_and_publish(self, records: DataFrame, database: Database) -> None:
+        """Create or replace the payload table and the published tables from record texts."""
         store_steps(self.stages[-1], self.extraction.store(records, database), database)
 
     def read(self, files: DataFrame) -> dict[str, DataFrame]:
-        """The rows of each output by name, for a one-off question. Only the payloads are checkpointed."""
-        records = self.splitting.build(self.parsing.build(widen(files)))
-        extracted = checkpointed(self.extraction.build(records))
+        """The rows of each output by name, for a one-off question, without publishing any table.
+
+        The records are checkpointed, so that those of one huge file are extracted by many tasks.
+        """
+        records = checkpointed(self.splitting.build(self.parsing.build(widen(files))))
+        extracted = checkpointed(self.extraction.build(widen(records)))
         return {step.table: step.build(extracted) for step in self.stages[-1]}
 
     def attach(self, database: Database) -> None:
         """Register the tables of earlier runs with a session that has no metastore."""
-        database.attach((step.table, step.comment) for stage in self.stages for step in stage)
+        tables = {step.table: step.comment for stage in self.stages for step in stage if not database.has(step.table)}
+        for table in tables:
+            LiveTable(database, table).attach()
+        database.attach([*tables.items(), (self.kind.withdrawn_table, WITHDRAWN)])
+
+    def _output_steps(self, output: Output) -> list[Step]:
+        def judged(select: Callable) -> Callable[[DataFrame], DataFrame]:
+            return lambda extractions: select(output_rows(extractions, self.kind, output), output.expectations)
+
+        tables = [(output.name, output.comment, judged(expectations.passing))]
+        if output.expectations:
+            held_back = judged(expectations.failing)
+            tables.append((expectations.quarantine_table(output.name), expectations.QUARANTINED, held_back))
+        if output.review:
+            flagged = partial(expectations.unreconciled, kind=self.kind, check=output.review)
+            tables.append((expectations.review_table(output.name), "Records whose totals need review", flagged))
+        return [Step(*table, _spelled_out(output)) for table in tables]
 
     def _as_stored(self, rows: DataFrame, payload: str) -> DataFrame:
         if self.variant_payloads and isinstance(rows.schema[payload].dataType, StructType):
@@ -113,10 +152,14 @@ class DocumentJob:
         return rows
 
 
+def _spelled_out(*declarations: object) -> str:
+    return json.dumps(declarations, default=asdict)
+
+
 def store_steps(steps: Sequence[Step], source: DataFrame, database: Database) -> list[DataFrame]:
     """Create or replace the tables of steps that read the same source."""
     for step in steps:
         if filesystem.exists(database.spark, database.progress_folder(step.table)):
-            raise ValueError(f"{step.table} is kept current by a stream; rebuild it in another database")
+            raise ValueError(f"{step.table} is kept current by a stream, whose next refresh follows any change")
     rows = widen(source)
     return database.materialize_together([(step.table, step.build(rows), step.comment) for step in steps])

@@ -2,12 +2,15 @@
 
 from docketry.operators.expected_sql import (
     ASSIGNED_ELEMENTS,
+    CELL_VALUES,
+    CELLS,
     LINE_FIELDS,
     ORDER_FIELDS,
     PART_FIELDS,
     first_values,
     line_fields,
     order_fields,
+    part_fields,
     text_elements,
     text_lines,
 )
@@ -77,6 +80,20 @@ PARSED_DOCUMENTS_TO_TABLES = f"""
            coalesce(lines, 0) AS num_lines, total AS sum_line_subtotal
     FROM ({order_fields("records")}) header LEFT JOIN totals USING (path, ro_number) WHERE NOT failed"""
 
+PARSED_DOCUMENTS_TO_PARTS = f"""
+    WITH records AS MATERIALIZED ({CHUNK_RECORDS}),
+    table_rows AS (
+        SELECT path, ro_number, line_position,
+               unnest(regexp_extract_all(string_agg(line, chr(10) ORDER BY n), '(?s)<tr>(.*?)</tr>', 1)) AS table_row
+        FROM ({text_lines("records")}) GROUP BY 1, 2, 3),
+    parts AS (
+        SELECT path, ro_number, line_position, {CELL_VALUES}
+        FROM (SELECT *, {CELLS} AS cells FROM table_rows) WHERE len(cells) = 5
+        UNION ALL SELECT * EXCLUDE (part_position, line_number) FROM ({part_fields("records")}))
+    SELECT path AS source_file, ro_number, line_number, op_code, technician,
+           part_number, part_description, quantity, part_cost, part_sale
+    FROM parts JOIN ({line_fields("records")}) USING (path, ro_number, line_position)"""
+
 VISIT_FIELDS = [("opened", "Opened", "VARCHAR"), ("tag", "Tag", "VARCHAR")]
 BOOKING_FIELDS = [("op_code", "Op Code", "VARCHAR"), ("technician", "Technician", "VARCHAR"), ("bay", "Bay", "INTEGER")]
 
@@ -99,16 +116,17 @@ ITEM_FIELDS = [
     ("amount", "Amount", "DOUBLE"),
 ]
 
+INVOICE_LINES = f"""
+    SELECT path, element_id AS n, element_content AS line,
+           last_value(nullif(regexp_extract(line, '^INVOICE ([A-Z][A-Z]-[0-9]+)', 1), '') IGNORE NULLS)
+           OVER (PARTITION BY path ORDER BY element_id) AS invoice_number
+    FROM ({text_elements("invoice_files")}) QUALIFY invoice_number IS NOT NULL"""
+
 INVOICES_TO_TABLES = f"""
-    WITH assigned AS (
-        SELECT path, element_id AS n, element_content AS line,
-               last_value(nullif(regexp_extract(line, '^INVOICE ([A-Z][A-Z]-[0-9]+)', 1), '') IGNORE NULLS)
-               OVER (PARTITION BY path ORDER BY element_id) AS invoice_number
-        FROM ({text_elements("invoice_files")})),
-    lines AS (
+    WITH lines AS (
         SELECT *, (count(*) FILTER (starts_with(line, 'Item:'))
                    OVER (PARTITION BY path, invoice_number ORDER BY n))::INTEGER AS item_position
-        FROM assigned WHERE invoice_number IS NOT NULL)
+        FROM ({INVOICE_LINES}))
     SELECT path, invoice_number, item_position, supplier, invoice_date, invoice_total,
            description, sku, quantity, amount
     FROM (SELECT path, invoice_number, {first_values(INVOICE_FIELDS)} FROM lines GROUP BY 1, 2)

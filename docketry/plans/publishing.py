@@ -9,6 +9,7 @@ from docketry.operators.joins import greatest_per_key
 from docketry.operators.merge import SEGMENT, merge_newest
 from docketry.schema import DocumentKind
 from docketry.sources.catalog import Database
+from docketry.sources.scratch import checkpointed
 
 # Of two readings of one record, the later one wins, and within one instant the higher call.
 VERSION = ("extracted_at", "call_id")
@@ -16,7 +17,7 @@ VERSION = ("extracted_at", "call_id")
 
 def gate_extractions(extractions: DataFrame, database: Database, table: str) -> list[DataFrame]:
     """Store publishable rows in `table`, and all others with their reason in `<table>_quarantine`."""
-    judged = normalize.with_status(extractions).drop("payload")
+    judged = checkpointed(normalize.with_status(extractions).drop("payload"))
     is_kept = F.col("status") == normalize.KEPT
     return database.materialize_together(
         [

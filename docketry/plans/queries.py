@@ -20,7 +20,7 @@ from docketry.operators.parsing import parse_text
 from docketry.operators.sizing import widen
 from docketry.plans.documents import DocumentJob, Step
 from docketry.plans.publishing import gate_extractions
-from docketry.presets import INVOICES, REPAIR_ORDERS, SCHEDULING
+from docketry.presets import INVOICES, REPAIR_ORDERS, SCANNED_ORDERS, SCHEDULING
 from docketry.reports.revenue import revenue_by_advisor
 from docketry.schema import Field
 from docketry.sources.catalog import Database
@@ -28,6 +28,7 @@ from docketry.sources.datasets import read_dataset
 
 JOB = DocumentJob(REPAIR_ORDERS)
 TRACEABLE_JOB = DocumentJob(REPAIR_ORDERS.with_source_files())
+SCANNED_JOB = DocumentJob(SCANNED_ORDERS.with_source_files())
 
 # The options that the example parser is called with.
 PARSER_OPTIONS = {"version": "2.0", "descriptionElementTypes": "*"}
@@ -36,27 +37,25 @@ PARSER_OPTIONS = {"version": "2.0", "descriptionElementTypes": "*"}
 def parsed_documents_to_tables(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Rebuild the tables from stored parser output. Returns the orders with the count and sum of their lines."""
     database = database or Database.scratch(spark)
-    TRACEABLE_JOB.rebuild(read_dataset(spark, data_dir, "parsed_documents"), database)
+    SCANNED_JOB.rebuild(read_dataset(spark, data_dir, "parsed_documents"), database)
     record = ["source_file", "ro_number"]
     orders = database.table("repair_orders")
     lines = (
         database.table("service_lines")
         .groupBy(*record)
-        .agg(F.count("*").alias("lines"), exact_sum("line_subtotal").cast("double").alias("sum_line_subtotal"))
+        .agg(F.count("*").alias("lines"), exact_sum("line_subtotal").double().alias("sum_line_subtotal"))
     )
     return orders.join(lines, record, "left").select(
         *orders.columns, or_zero("lines").alias("num_lines"), "sum_line_subtotal"
     )
 
 
-def published_orders(database: Database) -> DataFrame:
-    """The orders that `TRACEABLE_JOB` stored, each with the numbers of lines and parts that it gave."""
-    record = ["source_file", "ro_number"]
-    orders = counted = database.table("repair_orders")
-    counts = {"num_lines": "service_lines", "num_parts": "parts_detail"}
-    for name, table in counts.items():
-        counted = counted.join(database.table(table).groupBy(*record).agg(F.count("*").alias(name)), record, "left")
-    return counted.select(*orders.columns, *(or_zero(name).alias(name) for name in counts))
+def parsed_documents_to_parts(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Rebuild the tables from stored parser output. Returns the parts, whether printed as tables or as lines."""
+    database = database or Database.scratch(spark)
+    SCANNED_JOB.rebuild(read_dataset(spark, data_dir, "parsed_documents"), database)
+    parts = database.table("parts_detail")
+    return parts.select("source_file", *parts.drop("source_file").columns)
 
 
 def advisor_revenue_from_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,11 @@
 """Supplier invoices: a header with a total, and the items billed."""
 
+from dataclasses import replace
+
 from docketry.schema import Boundary, DocumentKind, Field, Output, Section
 
+HEADING = r"^INVOICE ([A-Z]{2}-[0-9]+)"
+
 ITEMS = Section(
     "items",
     description="The goods billed, in printed order",
@@ -28,7 +32,7 @@ INVOICE = Section(
 
 INVOICES = DocumentKind(
     prefix="invoice",
-    boundary=Boundary(r"^INVOICE ([A-Z]{2}-[0-9]+)", key="invoice_number", content="invoice_content"),
+    boundary=Boundary(HEADING, key="invoice_number", content="invoice_content"),
     schema=INVOICE,
     outputs=(
         # An unreadable invoice is still owed, so it keeps its row.
@@ -37,3 +41,22 @@ INVOICES = DocumentKind(
     ),
     instructions="The text is one supplier invoice, possibly printed on several pages. Report every item.",
 )
+
+COPIES = replace(
+    INVOICE,
+    name="copies",
+    description="Each time that the invoice is printed in the file",
+    item_start=rf"{HEADING}(?!.*(?i:continued))",
+    position="copy_position",
+)
+
+# The same documents with a row for every copy, so that an invoice printed twice in one file is not merged.
+INVOICE_COPIES = replace(
+    INVOICES,
+    prefix="invoice_copy",
+    schema=Section("invoice", fields=(), sections=(COPIES,)),
+    outputs=(
+        Output("invoice_copies", "Each copy of an invoice", ("copies",), positions=True, source_file=True),
+        Output("invoice_copy_items", "The goods on each copy", ("copies", "items"), positions=True, source_file=True),
+    ),
+)

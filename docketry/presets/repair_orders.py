@@ -1,5 +1,7 @@
 """Vehicle repair orders: a header with totals, numbered service lines, and the parts used on each line."""
 
+from dataclasses import replace
+
 from docketry.schema import Boundary, DocumentKind, Field, Output, Section
 
 # Who pays for a service line.
@@ -92,3 +94,6 @@ REPAIR_ORDERS = DocumentKind(
         "spare, also where a page break interrupts them. Copy values as printed and leave out absent ones."
     ),
 )
+
+# For the output of a layout parser, which delivers the spares as tables.
+SCANNED_ORDERS = replace(REPAIR_ORDERS, schema=ORDER.changed(["service_lines", "parts"], in_tables=True))

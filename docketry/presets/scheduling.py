@@ -2,15 +2,17 @@
 
 from dataclasses import replace
 
-from docketry.presets.repair_orders import REPAIR_ORDERS, SERVICE_LINES
+from docketry.presets.repair_orders import ORDER, REPAIR_ORDERS, SERVICE_LINES
 from docketry.schema import Field, Output, Section
 
+BAY = Field("bay", "integer", "Bay", "Where the job was done")
+
 BOOKINGS = replace(
     SERVICE_LINES,
     fields=(
         Field("op_code", "string", "Op Code", "The job's code in the labor catalogue"),
         Field("technician", "string", "Technician", "Who did the job"),
-        Field("bay", "integer", "Bay", "Where the job was done"),
+        BAY,
     ),
     sections=(),
 )
@@ -39,3 +41,10 @@ SCHEDULING = replace(
         ),
     ),
 )
+
+# The billing tables with the scheduling fields added, and with each row's file and position.
+SCHEDULED_ORDERS = replace(
+    REPAIR_ORDERS,
+    schema=ORDER.changed([], VISIT.fields).changed(["service_lines"], [BAY]),
+    outputs=tuple(replace(output, positions=True, source_file=True) for output in REPAIR_ORDERS.outputs),
+)

@@ -1,49 +1,25 @@
 """Named row-level expectations, with counts, violation lists and quarantine tables."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions.money import EXACT
-from docketry.presets.repair_orders import PAY_TYPES
+from docketry.functions.money import exact, exact_sum
+from docketry.operators.normalize import output_rows
+from docketry.schema import DocumentKind, Expectation, Output, Reconciliation
 from docketry.sources.catalog import Database
 
+FAILED = "failed_expectations"
+QUARANTINED = "Rows held back, with the expectations that they fail"
 
-@dataclass(frozen=True)
-class Expectation:
-    """A SQL condition that each row should meet. A row for which it is null is skipped, not failed."""
 
-    name: str
-    condition: str
+def quarantine_table(table: str) -> str:
+    return f"{table}_quarantine"
 
 
-def adds_up(total: str, plus: Sequence[str], minus: Sequence[str] = (), tolerance: float = 1) -> str:
-    """The condition that some columns add up to `total` within `tolerance`, in exact arithmetic."""
-    added = " + ".join(f"try_cast({name} AS {EXACT})" for name in plus)
-    taken = " - ".join(f"try_cast({name} AS {EXACT})" for name in (*minus, total))
-    return f"abs({added} - {taken}) <= {tolerance}"
-
-
-ORDER_EXPECTATIONS = (
-    Expectation("charges_present", "total_charges IS NOT NULL"),
-    Expectation("vin_length", "length(nullif(vin, '')) = 17"),
-    Expectation("year_range", "vehicle_year BETWEEN 1900 AND 2100"),
-    Expectation("miles_order", "miles_out >= miles_in"),
-    Expectation("charges_add_up", adds_up("total_charges", ["total_labor", "total_parts", "total_misc"])),
-    Expectation("due_adds_up", adds_up("total_due", ["total_charges", "sales_tax"], ["total_discounts"])),
-)
-
-LINE_EXPECTATIONS = (
-    Expectation("line_numbered", "line_number IS NOT NULL AND line_number >= 1"),
-    Expectation("pay_type_known", f"pay_type IS NOT NULL AND pay_type IN {PAY_TYPES}"),
-    Expectation("hours_range", "labor_hours BETWEEN 0 AND 24"),
-    Expectation(
-        "subtotal_adds_up",
-        adds_up("line_subtotal", ["labor_subtotal", "parts_total", "misc_charges"], ["labor_discount"]),
-    ),
-)
+def review_table(table: str) -> str:
+    return f"{table}_review"
 
 
 def failed_names(expectations: Sequence[Expectation]) -> Column:
@@ -71,16 +47,38 @@ def count_outcomes(rows: DataFrame, expectations: Sequence[Expectation]) -> Data
     return rows.agg(F.array(*map(outcomes, expectations)).alias("outcomes")).select(F.inline("outcomes"))
 
 
+def passing(rows: DataFrame, expectations: Sequence[Expectation]) -> DataFrame:
+    """The rows that fail no expectation."""
+    return rows.where(F.array_size(failed_names(expectations)) == 0) if expectations else rows
+
+
+def failing(rows: DataFrame, expectations: Sequence[Expectation]) -> DataFrame:
+    """The other rows, each once, with the names of its `failed_expectations`."""
+    return rows.withColumn(FAILED, failed_names(expectations)).where(F.array_size(FAILED) > 0)
+
+
 def quarantine(
     rows: DataFrame, expectations: Sequence[Expectation], database: Database, table: str
 ) -> list[DataFrame]:
     """Store the rows that fail nothing in `<table>_clean`, and each other once in `<table>_quarantine`."""
-    failed = failed_names(expectations)
-    is_clean = F.array_size(failed) == 0
-    rejected = rows.where(~is_clean).withColumn("failed_expectations", failed)
     return database.materialize_together(
         [
-            (f"{table}_clean", rows.where(is_clean), "Rows that fail no expectation"),
-            (f"{table}_quarantine", rejected, "Rows held back, with the expectations that they fail"),
+            (f"{table}_clean", passing(rows, expectations), "Rows that fail no expectation"),
+            (quarantine_table(table), failing(rows, expectations), QUARANTINED),
         ]
     )
+
+
+def unreconciled(extractions: DataFrame, kind: DocumentKind, check: Reconciliation) -> DataFrame:
+    """The records whose `stated` total is too far from their `summed` items. Those without any amount pass."""
+    (section,) = kind.schema.descend([check.section])
+    total = next(field.column_name for field in kind.schema.fields if field.name == check.total)
+    amount = next(field.column_name for field in section.fields if field.name == check.amount)
+    items = output_rows(extractions, kind, Output("items", "", [check.section], [check.total], source_file=True))
+    gap = exact(total).or_zero() - exact_sum(amount)
+    return (
+        items.groupBy("source_file", kind.boundary.key, total)
+        .agg(exact_sum(amount).double().alias("summed"), gap.exceeds(check.tolerance).alias("_apart"))
+        .where("_apart")
+        .select("source_file", kind.boundary.key, F.col(total).alias("stated"), "summed")
+    )

@@ -6,9 +6,10 @@ from docketry.operators.expected_sql import (
     LINE_FIELDS,
     ORDER_FIELDS,
     PART_FIELDS,
+    first_values,
     text_lines,
 )
-from docketry.plans.expected_sql import CALLS, INVOICES_TO_TABLES, PLAIN_DECIMAL, wrapped
+from docketry.plans.expected_sql import CALLS, INVOICE_FIELDS, INVOICE_LINES, ITEM_FIELDS, PLAIN_DECIMAL, wrapped
 from docketry.reports.expected_sql import DISTINCT_LINES, LINE_VALUE, exact, total
 
 ORDER_EXPECTATIONS = f"""
@@ -231,25 +232,39 @@ CONSENSUS_READINGS = f"""
 
 DECLARED_LABELS = [label for _, label, _ in (*ORDER_FIELDS, *LINE_FIELDS, *PART_FIELDS)]
 
-UNDECLARED_LABELS = rf"""
+UNDECLARED_LABELS = f"""
     SELECT label, count(DISTINCT (path, ro_number)) AS num_records,
            [name FOR name IN {DECLARED_LABELS} IF lower(name) = lower(trim(label, ' '))][1] AS resembles
-    FROM (SELECT *, split_part(line, ':', 1) AS label, string_split(ltrim(label, ' '), ' ') AS words
-          FROM ({text_lines("record_texts")}) WHERE contains(line, ':'))
-    WHERE len(words) <= 4 AND NOT list_contains(words, '') AND regexp_matches(words[1], '^\pL')
-      AND label NOT IN {DECLARED_LABELS}
+    FROM (SELECT *, split_part(line, ':', 1) AS label FROM ({text_lines("record_texts")}) WHERE contains(line, ':'))
+    WHERE label <> '' AND label NOT IN {DECLARED_LABELS}
     GROUP BY label"""
 
+COPY_LINES = f"""
+    SELECT *, count(*) FILTER (starts_with(line, 'Item:'))
+              OVER (PARTITION BY path, invoice_number, copy_position ORDER BY n) AS item
+    FROM (SELECT path, invoice_number, n, line,
+                 (count(*) FILTER (regexp_matches(line, '^INVOICE [A-Z]{{2}}-[0-9]+') AND line NOT ILIKE '%continued%')
+                  OVER (PARTITION BY path, invoice_number ORDER BY n))::INTEGER AS copy_position
+          FROM ({INVOICE_LINES}))
+    WHERE copy_position > 0"""
+
+COPIES = f"""
+    SELECT path, invoice_number, copy_position, {first_values(INVOICE_FIELDS)} FROM ({COPY_LINES}) GROUP BY 1, 2, 3"""
+
 RECONCILE_INVOICES = f"""
-    SELECT path AS source_file, invoice_number, supplier, count(item_position) AS num_items,
-           count(item_position) - count(amount) AS num_unpriced, invoice_total,
+    SELECT path AS source_file, invoice_number, copy_position, supplier, count(item) AS num_items,
+           count(item) - count(amount) AS num_unpriced, invoice_total,
            coalesce({total("amount")}, 0)::DOUBLE AS items_total,
            ({exact("invoice_total")} - coalesce({total("amount")}, 0))::DOUBLE AS delta
-    FROM ({INVOICES_TO_TABLES}) GROUP BY 1, 2, 3, 6 HAVING delta IS DISTINCT FROM 0"""
+    FROM ({COPIES})
+    LEFT JOIN (SELECT path, invoice_number, copy_position, item, {first_values(ITEM_FIELDS)}
+               FROM ({COPY_LINES}) WHERE item > 0 GROUP BY 1, 2, 3, 4) USING (path, invoice_number, copy_position)
+    GROUP BY 1, 2, 3, 4, 7 HAVING delta IS DISTINCT FROM 0"""
 
 DUPLICATE_INVOICES = f"""
-    SELECT invoice_number, count(*) AS num_copies, min(path) AS first_file, max(path) AS last_file,
-           nullif(count(DISTINCT invoice_total), 0) = 1 AS totals_agree,
+    SELECT invoice_number, max(supplier) AS supplier, count(*) AS num_copies, min(path) AS first_file,
+           max(path) AS last_file, nullif(count(DISTINCT invoice_total), 0) = 1 AS totals_agree,
            ({total("invoice_total")} - {exact("max(invoice_total)")})::DOUBLE AS amount_at_risk
-    FROM (SELECT DISTINCT path, invoice_number, invoice_total FROM ({INVOICES_TO_TABLES}))
-    GROUP BY invoice_number HAVING num_copies > 1"""
+    FROM (SELECT *, list_distinct(list(sender) OVER (PARTITION BY invoice_number)) AS senders
+          FROM (SELECT *, nullif(upper(supplier), '') AS sender FROM ({COPIES})))
+    GROUP BY invoice_number, CASE WHEN len(senders) = 1 THEN senders[1] ELSE sender END HAVING num_copies > 1"""

@@ -1,50 +1,65 @@
-"""Checks on supplier invoices before they are paid."""
+"""Checks on supplier invoices before they are paid.
+
+They read the tables of `presets.invoices.INVOICE_COPIES`, in which each copy of an invoice has its own rows.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions.money import exact, exact_sum, or_zero
+from docketry.functions.money import Amount, exact, exact_sum, or_zero
+from docketry.functions.text import identifier
+from docketry.operators.joins import lookup_join
 
-INVOICE = ["source_file", "invoice_number"]
+COPY = ["source_file", "invoice_number", "copy_position"]
 
 
-def reconcile_invoices(invoices: DataFrame, items: DataFrame, tolerance: float = 0) -> DataFrame:
-    """Invoices whose total is missing, or is more than `tolerance` from the sum of their items.
+def reconcile_invoices(copies: DataFrame, items: DataFrame, tolerance: float = 0) -> DataFrame:
+    """Copies of invoices whose total is missing, or is more than `tolerance` from the sum of their items.
 
     `num_unpriced` counts the items without a readable amount, which is the usual cause.
     """
-    listed = items.groupBy(*INVOICE).agg(
+    per_copy = items.groupBy(*COPY).agg(
         F.count("*").alias("items"),
         F.count_if(F.isnull("amount")).alias("unpriced"),
         exact_sum("amount").alias("listed"),
     )
-    delta = exact("invoice_total") - or_zero("listed")
+    listed = Amount.stored("listed").or_zero()
+    delta = exact("invoice_total") - listed
     return (
-        invoices.join(listed, INVOICE, "left")
-        .where(delta.isNull() | (F.abs(delta) > exact(F.lit(tolerance))))
+        copies.join(per_copy, COPY, "left")
+        .where(F.isnull("invoice_total") | delta.exceeds(tolerance))
         .select(
-            *INVOICE,
+            *COPY,
             "supplier",
             or_zero("items").alias("num_items"),
             or_zero("unpriced").alias("num_unpriced"),
             "invoice_total",
-            or_zero("listed").cast("double").alias("items_total"),
-            delta.cast("double").alias("delta"),
+            listed.double().alias("items_total"),
+            delta.double().alias("delta"),
         )
     )
 
 
-def duplicate_invoices(invoices: DataFrame) -> DataFrame:
-    """Invoice numbers that came in more than one file, and the amount overpaid if every copy were paid."""
-    total = exact("invoice_total")
+def duplicate_invoices(copies: DataFrame) -> DataFrame:
+    """Invoices that a supplier sent more than once, in one file or several, and what paying all would overpay.
+
+    Suppliers are compared without regard to case. A copy whose supplier is unreadable counts for the only
+    supplier known to use its number; if there is none, or several, such copies are compared among themselves.
+    """
+    named = copies.withColumn("sender", identifier("supplier"))
+    only_sender = F.when(F.min("sender") == F.max("sender"), F.min("sender")).alias("only_sender")
+    total = F.col("invoice_total")
     return (
-        invoices.groupBy("invoice_number")
+        lookup_join(named, named.groupBy("invoice_number").agg(only_sender), ["invoice_number"])
+        .groupBy("invoice_number", F.coalesce("sender", "only_sender").alias("sender"))
         .agg(
+            F.max("supplier").alias("supplier"),
             F.count("*").alias("num_copies"),
             F.min("source_file").alias("first_file"),
             F.max("source_file").alias("last_file"),
             (F.min(total) == F.max(total)).alias("totals_agree"),
-            (F.sum(total) - F.max(total)).cast("double").alias("amount_at_risk"),
+            (exact_sum(total) - exact(F.max(total))).double().alias("amount_at_risk"),
         )
         .where(F.col("num_copies") > 1)
+        .drop("sender")
     )

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from docketry.operators.parsing import parse_documents, parse_text
 from docketry.operators.sizing import widen
 from docketry.plans.documents import DocumentJob
-from docketry.presets.invoices import INVOICES
+from docketry.presets.checked_orders import LINE_EXPECTATIONS, ORDER_EXPECTATIONS
+from docketry.presets.invoices import INVOICE_COPIES
 from docketry.presets.repair_orders import LENIENT_HEADING, REPAIR_ORDERS
 from docketry.quality import calls, completeness, expectations, invoices, reconciliation, scans
 from docketry.sources.catalog import Database
@@ -16,7 +17,7 @@ BOUNDARY = REPAIR_ORDERS.boundary
 
 def order_expectations(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Store clean and quarantined orders apart, and count the outcomes of each expectation."""
-    orders, rules = read_dataset(spark, data_dir, "ro_headers"), expectations.ORDER_EXPECTATIONS
+    orders, rules = read_dataset(spark, data_dir, "ro_headers"), ORDER_EXPECTATIONS
     expectations.quarantine(orders, rules, database or Database.scratch(spark), "repair_orders")
     return expectations.count_outcomes(orders, rules)
 
@@ -24,7 +25,7 @@ def order_expectations(spark: SparkSession, data_dir: str, database: Database |
 def line_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The service lines that break an expectation, once for each that they break."""
     lines = read_dataset(spark, data_dir, "ro_lines")
-    return expectations.violations(lines, expectations.LINE_EXPECTATIONS, "ro_number", "line_number", "op_code")
+    return expectations.violations(lines, LINE_EXPECTATIONS, "ro_number", "line_number", "op_code")
 
 
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,11 +142,11 @@ def reconcile_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Supplier invoices that were sent more than once."""
-    return invoices.duplicate_invoices(_invoice_tables(spark, data_dir)["invoices"])
+    return invoices.duplicate_invoices(_invoice_tables(spark, data_dir)["invoice_copies"])
 
 
 def _invoice_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return DocumentJob(INVOICES, parse=parse_text).read(read_dataset(spark, data_dir, "invoice_files"))
+    return DocumentJob(INVOICE_COPIES, parse=parse_text).read(read_dataset(spark, data_dir, "invoice_files"))
 
 
 def _calls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions.money import exact, exact_sum, or_zero, rounded
+from docketry.functions.money import Amount, exact, exact_sum
 from docketry.operators import ordered
 from docketry.operators.joins import lookup_join
 
@@ -21,15 +21,15 @@ def reconcile_totals(orders: DataFrame, lines: DataFrame, tolerance: float = 1)
     """
     headers = orders.groupBy("ro_number", F.col("total_charges").alias("header_charges")).count()
     billed = lines.groupBy("ro_number").agg(exact_sum("line_subtotal").alias("value"))
-    charges, summed = exact("header_charges"), F.col("value") * F.col("count")
+    charges, summed = exact("header_charges"), Amount.stored("value") * F.col("count")
     return (
         lookup_join(headers, billed, ["ro_number"], origin=orders)
-        .where(F.abs(or_zero(charges) - summed) > exact(F.lit(tolerance)))
+        .where((charges.or_zero() - summed).exceeds(tolerance))
         .select(
             "ro_number",
             "header_charges",
-            rounded(summed).alias("sum_line_subtotal"),
-            rounded(charges - summed).alias("delta"),
+            summed.rounded().alias("sum_line_subtotal"),
+            (charges - summed).rounded().alias("delta"),
         )
         .orderBy(F.abs("delta").desc(), "ro_number", "header_charges")
     )
@@ -39,19 +39,19 @@ def reconcile_line_parts(lines: DataFrame, parts: DataFrame, tolerance: float =
     """Numbered lines whose stated parts total is more than `tolerance` from the parts listed under them."""
     line = ["ro_number", "line_number"]
     both = _stacked(lines=lines.select(*line, "parts_total"), parts=parts.select(*line, "part_sale"))
-    stated, listed = or_zero(exact_sum("parts_total")), or_zero(exact_sum("part_sale"))
+    stated, listed = exact_sum("parts_total").or_zero(), exact_sum("part_sale").or_zero()
     return (
         both.where(F.isnotnull("line_number"))
         .groupBy(*line)
         .agg(
             F.count("lines").alias("num_lines"),
             F.count("parts").alias("num_parts"),
-            stated.cast("double").alias("stated_total"),
-            listed.cast("double").alias("listed_total"),
+            stated.double().alias("stated_total"),
+            listed.double().alias("listed_total"),
             (stated - listed).alias("delta"),
         )
-        .where(F.abs("delta") > exact(F.lit(tolerance)))
-        .withColumn("delta", F.col("delta").cast("double"))
+        .where(Amount.stored("delta").exceeds(tolerance))
+        .withColumn("delta", Amount.stored("delta").double())
     )
 
 
@@ -82,10 +82,11 @@ def carried_over_totals(orders: DataFrame, lines: DataFrame, tolerance: float =
     ).select("source_file", "ro_number", F.col("before.ro_number").alias("previous_ro_number"), "total_charges")
 
     billed = lines.distinct().groupBy("ro_number").agg(exact_sum("line_subtotal").alias("value"))
+    own_total = Amount.stored("value").or_zero()
     return (
         lookup_join(suspects, billed, ["ro_number"], "left", origin=orders)
-        .where(F.abs(exact(charges) - or_zero("value")) > exact(F.lit(tolerance)))
-        .select(*suspects.columns, or_zero("value").cast("double").alias("own_line_total"))
+        .where((exact(charges) - own_total).exceeds(tolerance))
+        .select(*suspects.columns, own_total.double().alias("own_line_total"))
     )
 
 

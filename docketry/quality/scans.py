@@ -11,8 +11,8 @@ from docketry.schema import Boundary, DocumentKind
 from docketry.sources.scratch import checkpointed
 
 PRINTED_PAGE = r"^Page ([0-9]{1,18})\z"
-# A line that opens with up to four words and a colon.
-PRINTED_LABEL = r"(?md)^( *\p{L}[^ :\n]*(?: [^ :\n]+){0,3}):"
+# All of a line before its first colon, as the extractor takes it.
+PRINTED_LABEL = r"(?md)^([^:\n]++):"
 
 
 def low_confidence_pages(elements: DataFrame, threshold: float = 0.8) -> DataFrame:

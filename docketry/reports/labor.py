@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions.money import exact_sum, or_zero, ratio, rounded
+from docketry.functions.money import exact_sum, ratio
 from docketry.operators.joins import lookup_join
 from docketry.operators.medians import exact_medians
 
@@ -13,7 +13,7 @@ def technician_productivity(lines: DataFrame) -> DataFrame:
     return (
         lines.where(F.isnotnull("technician"))
         .groupBy("technician")
-        .agg(F.count("*").alias("num_operations"), rounded(exact_sum("labor_hours"), 1).alias("total_hours"))
+        .agg(F.count("*").alias("num_operations"), exact_sum("labor_hours").rounded(1).alias("total_hours"))
         .orderBy(F.desc("total_hours"), "technician")
     )
 
@@ -21,15 +21,15 @@ def technician_productivity(lines: DataFrame) -> DataFrame:
 def labor_margin_by_operation(lines: DataFrame) -> DataFrame:
     """Labor revenue after discounts, its margin and the effective hourly rate, per operation and pay type."""
     hours = exact_sum("labor_hours")
-    net_labor = exact_sum("labor_subtotal") - or_zero(exact_sum("labor_discount"))
+    net_labor = exact_sum("labor_subtotal") - exact_sum("labor_discount").or_zero()
     return (
         lines.where(F.isnotnull("labor_hours") & F.isnotnull("labor_subtotal") & F.isnotnull("labor_cost"))
         .groupBy("op_code", "pay_type")
         .agg(
             F.count("*").alias("num_lines"),
-            hours.cast("double").alias("total_hours"),
-            net_labor.cast("double").alias("net_labor"),
-            (net_labor - exact_sum("labor_cost")).cast("double").alias("margin"),
+            hours.double().alias("total_hours"),
+            net_labor.double().alias("net_labor"),
+            (net_labor - exact_sum("labor_cost")).double().alias("margin"),
             ratio(net_labor, hours).alias("effective_rate"),
         )
     )

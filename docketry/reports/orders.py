@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions.money import exact_sum, or_zero
-from docketry.operators.joins import greatest_per_key, lookup_join
+from docketry.functions.money import Amount, exact_sum, or_zero
+from docketry.operators.joins import balanced_join, greatest_per_key, lookup_join
 from docketry.presets.repair_orders import CUSTOMER
 
 
@@ -36,7 +36,7 @@ def join_orders_lines(orders: DataFrame, lines: DataFrame, on: tuple[str, ...] =
     if "source_file" not in on:
         lines = lines.drop("source_file")
     line_columns = [name for name in lines.columns if name not in on]
-    return lookup_join(lines, orders, on).select(*orders.columns, *line_columns)
+    return balanced_join(lines, orders, on).select(*orders.columns, *line_columns)
 
 
 def service_line_facts(orders: DataFrame, lines: DataFrame, parts: DataFrame) -> DataFrame:
@@ -56,6 +56,6 @@ def service_line_facts(orders: DataFrame, lines: DataFrame, parts: DataFrame) ->
         *own,
         *from_header,
         or_zero("parts").alias("num_parts"),
-        or_zero("cost").cast("double").alias("parts_cost"),
-        or_zero("sale").cast("double").alias("parts_sale"),
+        Amount.stored("cost").or_zero().double().alias("parts_cost"),
+        Amount.stored("sale").or_zero().double().alias("parts_sale"),
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions.money import exact_sum, ratio, rounded
+from docketry.functions.money import exact_sum, ratio
 from docketry.operators.joins import lookup_join, top_per_key
 from docketry.reports.orders import one_header_per_order
 
@@ -18,7 +18,7 @@ def top_parts(parts: DataFrame, count: int = 20) -> DataFrame:
     return (
         identified_parts(parts)
         .groupBy("part_number", "part_description")
-        .agg(F.sum("quantity").alias("total_qty"), rounded(exact_sum("part_sale")).alias("total_sale"))
+        .agg(F.sum("quantity").alias("total_qty"), exact_sum("part_sale").rounded().alias("total_sale"))
         .orderBy(F.desc("total_qty"), "part_number", "part_description")
         .limit(count)
     )
@@ -33,9 +33,9 @@ def parts_margin(parts: DataFrame) -> DataFrame:
         .groupBy("part_number")
         .agg(
             F.count("*").alias("num_uses"),
-            exact_sum(cost).cast("double").alias("total_cost"),
-            exact_sum(sale).cast("double").alias("total_sale"),
-            margin.cast("double").alias("margin"),
+            exact_sum(cost).double().alias("total_cost"),
+            exact_sum(sale).double().alias("total_sale"),
+            margin.double().alias("margin"),
             ratio(margin, exact_sum(sale)).alias("margin_rate"),
             F.count_if((cost > 0) & (sale < cost)).alias("num_below_cost"),
         )

@@ -6,7 +6,7 @@ They double as starting points for a user's own queries.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.functions.money import exact, exact_sum, or_zero, rounded
+from docketry.functions.money import exact, exact_sum, or_zero
 from docketry.operators.parsing import PAGE_FOOTER
 from docketry.presets.repair_orders import CUSTOMER, INTERNAL, WARRANTY
 from docketry.sources.datasets import read_dataset
@@ -20,7 +20,7 @@ WORKSHOP_CODE = r"(?:^|/)(s[0-9]+)_"
 def value_by_operation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was billed for each operation, by who paid?"""
     lines = read_dataset(spark, data_dir, "ro_lines")
-    return lines.groupBy("op_code", "pay_type").agg(rounded(exact_sum("line_subtotal")).alias("total_value"))
+    return lines.groupBy("op_code", "pay_type").agg(exact_sum("line_subtotal").rounded().alias("total_value"))
 
 
 def orders_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def orders_over_a_working_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         read_dataset(spark, data_dir, "ro_lines")
         .groupBy("ro_number")
-        .agg(exact_sum("labor_hours").cast("double").alias("total_hours"))
+        .agg(exact_sum("labor_hours").double().alias("total_hours"))
         .where(F.col("total_hours") > 8)
     )
 
@@ -97,7 +97,7 @@ def totals_for_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amounts_in_whole_dollars(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is due on each order, to the nearest dollar?"""
-    dollars = rounded(exact("total_due"), 0).alias("dollars_due")
+    dollars = exact("total_due").rounded(0).alias("dollars_due")
     return read_dataset(spark, data_dir, "ro_headers").select("ro_number", "source_file", "total_due", dollars)
 
 

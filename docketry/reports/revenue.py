@@ -7,7 +7,7 @@ the time of the join.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions.money import exact_sum, or_zero, ratio, rounded
+from docketry.functions.money import Amount, exact_sum, or_zero, ratio
 from docketry.presets.repair_orders import CUSTOMER, INTERNAL, PAY_TYPES, WARRANTY
 from docketry.reports.levels import with_subtotals
 from docketry.reports.orders import lines_by_pay_type, one_header_per_order
@@ -24,7 +24,7 @@ def revenue_by_advisor(orders: DataFrame, lines: DataFrame, pay_type: str = CUST
         .groupBy("service_advisor")
         .agg(
             F.count("*").alias("num_ros"),
-            rounded(F.sum(F.col("value") * F.col("num_headers"))).alias("customer_revenue"),
+            (Amount.stored("value") * F.col("num_headers")).sum().rounded().alias("customer_revenue"),
         )
         .orderBy(F.desc("customer_revenue"), "service_advisor")
     )
@@ -37,7 +37,7 @@ def work_mix_by_pay_type(lines: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("num_lines"),
             F.count_distinct("ro_number").alias("num_ros"),
-            rounded(exact_sum("line_subtotal")).alias("total_value"),
+            exact_sum("line_subtotal").rounded().alias("total_value"),
         )
         .orderBy(F.desc("total_value"), "pay_type")
     )
@@ -55,7 +55,7 @@ def revenue_rollup(orders: DataFrame) -> DataFrame:
         finest,
         VEHICLE,
         or_zero(F.sum("num_ros")).alias("num_ros"),
-        *(F.sum(name).cast("double").alias(name) for name in amounts),
+        *(Amount.stored(name).sum().double().alias(name) for name in amounts),
     )
 
 
@@ -69,13 +69,13 @@ def warranty_share_by_model(orders: DataFrame, lines: DataFrame) -> DataFrame:
         .groupBy("ro_number")
         .agg(*(_value_where(pay_type == code).alias(name) for name, code in values.items()))
     )
-    customer, internal, warranty = (F.sum(name) for name in values)
+    customer, internal, warranty = (Amount.stored(name).sum() for name in values)
     return (
         per_order.join(one_header_per_order(orders, *VEHICLE), "ro_number")
         .groupBy(*VEHICLE)
         .agg(
             F.count("*").alias("num_ros"),
-            *(F.sum(name).cast("double").alias(name) for name in values),
+            *(Amount.stored(name).sum().double().alias(name) for name in values),
             ratio(warranty, customer + internal + warranty).alias("warranty_share"),
         )
     )
@@ -93,11 +93,11 @@ def zero_due_work_value(orders: DataFrame, lines: DataFrame) -> DataFrame:
     work = (
         lines.distinct()
         .groupBy("ro_number")
-        .agg(F.count("*").alias("num_lines"), *(value.cast("double").alias(name) for name, value in values.items()))
+        .agg(F.count("*").alias("num_lines"), *(value.double().alias(name) for name, value in values.items()))
     )
     headers = one_header_per_order(orders, "service_advisor", "total_due")
     return headers.where(F.col("total_due") == 0).drop("total_due").join(work, "ro_number")
 
 
-def _value_where(condition: Column) -> Column:
-    return or_zero(exact_sum(F.when(condition, F.col("line_subtotal"))))
+def _value_where(condition: Column) -> Amount:
+    return exact_sum(F.when(condition, F.col("line_subtotal"))).or_zero()

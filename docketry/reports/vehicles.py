@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions.money import exact, or_zero
+from docketry.functions.money import Amount, exact
 from docketry.functions.text import identifier
 from docketry.operators import ordered
 from docketry.operators.joins import lookup_join
@@ -15,13 +15,15 @@ ODOMETER_ORDER = ["miles_in", "ro_number"]
 
 def vehicle_service_history(orders: DataFrame) -> DataFrame:
     """Each visit's number, the distance since the one before, and the amount due up to and including it."""
+    due = exact("total_due").or_zero()
     history = ordered.scan(
         _visits(orders, "total_due"),
         ["vin"],
         ODOMETER_ORDER,
         visit_number=ordered.running_count(),
         before=ordered.previous("miles_in"),
-        due=ordered.running_sum(or_zero(exact("total_due"))),
+        due=ordered.running_sum(due.decimal),
+        excess_due=ordered.running_sum(due.excess),
     )
     return history.select(
         "vin",
@@ -29,7 +31,7 @@ def vehicle_service_history(orders: DataFrame) -> DataFrame:
         "visit_number",
         "miles_in",
         (F.col("miles_in").cast("bigint") - F.col("before.miles_in")).alias("miles_since_last"),
-        F.col("due").cast("double").alias("running_due"),
+        Amount(F.col("due"), F.col("excess_due")).double().alias("running_due"),
     )
 
 

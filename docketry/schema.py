@@ -13,8 +13,10 @@ from dataclasses import dataclass, replace
 from typing import Any
 
 SPARK_TYPES = {"string": "string", "integer": "int", "number": "double"}
-# The columns that name a record's file.
-RESERVED_COLUMNS = ("path", "source_file")
+# The partition column of the tables that a refresh keeps current.
+BATCH = "ingest_batch"
+# The columns that say where a record came from.
+RESERVED_COLUMNS = ("path", "source_file", BATCH)
 
 
 def _check_name(name: str) -> None:
@@ -58,7 +60,8 @@ class Section:
     """A group of fields: the record itself, or a block that repeats within its parent.
 
     Each item of a repeating section runs from a text line that matches `item_start` to the next such line
-    or the end of its parent. `position` names the column that numbers the items from 1.
+    or the end of its parent. `position` names the column that numbers the items from 1. With `in_tables`,
+    each HTML table row in the parent that has one cell for each field is an item too, after the others.
     """
 
     name: str
@@ -67,12 +70,15 @@ class Section:
     item_start: str | None = None
     position: str | None = None
     description: str | None = None
+    in_tables: bool = False
 
     def __post_init__(self) -> None:
         _check_name(self.name)
         names = [member.name for member in (*self.fields, *self.sections)]
         if not names or len(set(names)) != len(names):
             raise ValueError(f"{self.name}: needs at least one member, and a different name for each")
+        if self.in_tables and self.sections:
+            raise ValueError(f"{self.name}: a table row cannot hold further sections")
 
     @property
     def position_column(self) -> str:
@@ -87,6 +93,13 @@ class Section:
                 return [section, *section.descend(path[1:])]
         raise KeyError(f"{self.name} has no section {path[0]!r}")
 
+    def changed(self, path: Sequence[str], more_fields: Sequence[Field] = (), **attributes: Any) -> Section:
+        """This section, with further fields or other attributes in the one at `path` below it."""
+        if not path:
+            return replace(self, fields=(*self.fields, *more_fields), **attributes)
+        new = self.descend(path)[0].changed(path[1:], more_fields, **attributes)
+        return replace(self, sections=tuple(new if old.name == path[0] else old for old in self.sections))
+
     def descendants(self) -> list[Section]:
         """The sections nested in this one, at any depth."""
         return [found for child in self.sections for found in (child, *child.descendants())]
@@ -132,6 +145,24 @@ class Boundary:
     dropped_types: Sequence[str] = ("page_footer",)
 
 
+@dataclass(frozen=True)
+class Expectation:
+    """A SQL condition that each row should meet. A row for which it is null is skipped, not failed."""
+
+    name: str
+    condition: str
+
+
+@dataclass(frozen=True)
+class Reconciliation:
+    """A record's field `total`, or 0 without one, should be within `tolerance` of its `section`'s summed `amount`."""
+
+    total: str
+    section: str
+    amount: str
+    tolerance: float = 0
+
+
 @dataclass(frozen=True)
 class Output:
     """A flat table with one row per item of `section`, or per record if that is empty.
@@ -139,6 +170,9 @@ class Output:
     `carry` names fields of the enclosing sections to repeat on each row. `positions` adds the item numbers
     of each level, and `source_file` the file that the record came from. With `keep_failed`, a record whose
     extraction failed is published with empty fields instead of being left out.
+
+    A row that fails any of the `expectations` goes to `<name>_quarantine` instead. A record that fails the
+    `review` is published all the same, and is listed in `<name>_review`.
     """
 
     name: str
@@ -148,6 +182,14 @@ class Output:
     positions: bool = False
     source_file: bool = False
     keep_failed: bool = False
+    expectations: Sequence[Expectation] = ()
+    review: Reconciliation | None = None
+
+    @classmethod
+    def from_dict(cls, spec: Mapping[str, Any]) -> Output:
+        expectations = tuple(Expectation(**rule) for rule in spec.get("expectations", ()))
+        review = Reconciliation(**spec["review"]) if spec.get("review") else None
+        return cls(**{**spec, "expectations": expectations, "review": review})
 
 
 @dataclass(frozen=True)
@@ -180,6 +222,10 @@ class DocumentKind:
     def payload_table(self) -> str:
         return f"{self.prefix}_extracted"
 
+    @property
+    def withdrawn_table(self) -> str:
+        return f"{self.prefix}_withdrawn"
+
     def output(self, name: str) -> Output:
         return {output.name: output for output in self.outputs}[name]
 
@@ -194,6 +240,6 @@ class DocumentKind:
             prefix=spec["prefix"],
             boundary=Boundary(**spec["boundary"]),
             schema=Section.from_dict(spec["schema"]),
-            outputs=tuple(Output(**output) for output in spec["outputs"]),
+            outputs=tuple(map(Output.from_dict, spec["outputs"])),
             instructions=spec.get("instructions", ""),
         )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -13,8 +13,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from docketry.schema import BATCH
 from docketry.sources import filesystem
-from docketry.sources.files import file_stream_reader
 from docketry.sources.scratch import scratch_folder
 
 Definition = DataFrame | str | Callable[[], DataFrame]
@@ -32,6 +32,13 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def side_by_side(spark: SparkSession, calls: Sequence[Callable]) -> list:
+    """The results of calls whose Spark jobs run at the same time, to keep the cluster busy."""
+    inheriting = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(max(len(calls), 1)) as pool:
+        return [started.result() for started in [pool.submit(inheriting(call)) for call in calls]]
+
+
 @dataclass(frozen=True)
 class Database:
     """A database whose tables, and the progress of the streams that feed them, lie under `location`."""
@@ -74,13 +81,9 @@ class Database:
         self.spark.catalog.refreshTable(self.qualified(table))
 
     def table(self, table: str) -> DataFrame:
-        """The table's current rows."""
+        """The table's current rows, without the batch numbers of a table that is kept current."""
         self.refresh(table)
-        return self.spark.table(self.qualified(table))
-
-    def stream(self, table: str) -> DataFrame:
-        """The rows of an append-only table, as they are added."""
-        return file_stream_reader(self.spark).table(self.qualified(table))
+        return self.spark.table(self.qualified(table)).drop(BATCH)
 
     def comment(self, table: str) -> str | None:
         return self.spark.catalog.getTable(self.qualified(table)).description
@@ -122,11 +125,18 @@ class Database:
         return self.spark.table(self.qualified(table))
 
     def materialize_together(self, tables: Sequence[tuple[str, DataFrame, str]]) -> list[DataFrame]:
-        """Store independent `(name, rows, comment)` tables at the same time, to keep the cluster busy."""
-        write = inheritable_thread_target(self.spark)
-        with ThreadPoolExecutor(max(len(tables), 1)) as pool:
-            writes = [pool.submit(write(self.materialize), *table) for table in tables]
-            return [finished.result() for finished in writes]
+        """Store independent `(name, rows, comment)` tables at the same time."""
+        return side_by_side(self.spark, [partial(self.materialize, *table) for table in tables])
+
+    def insert(
+        self, table: str, rows: DataFrame, overwrite: bool = False, partition: Mapping[str, int] | None = None
+    ) -> None:
+        """Add rows to a table by column name, or overwrite it. A named `partition` is replaced even by no rows."""
+        values = ", ".join(f"{_quoted(column)} = {value:d}" for column, value in (partition or {}).items())
+        clause = f"PARTITION ({values})" if values else ""
+        statement = f"INSERT {'OVERWRITE' if overwrite else 'INTO'} IDENTIFIER(:table) {clause} BY NAME TABLE {{rows}}"
+        rows.sparkSession.sql(statement, {"table": self.qualified(table)}, rows=rows)
+        self.refresh(table)
 
     def declare(self, table: str, schema: StructType, comment: str, partitioned_by: str | None = None) -> None:
         """Register a table that is filled step by step, keeping what earlier runs stored in its folder.
@@ -147,6 +157,16 @@ class Database:
         if partitioned_by:
             self.spark.catalog.recoverPartitions(self.qualified(table))
 
+    def redeclare(self, table: str, schema: StructType, comment: str, partitioned_by: str) -> None:
+        """Replace a partitioned table by an empty one with a new schema."""
+        self.declare(table, schema, comment, partitioned_by)
+        self._check_folder(table, f"{partitioned_by}=*")
+        name = self.qualified(table)
+        emptied = self.spark.range(0).selectExpr("id", f"0 AS {partitioned_by}").write.partitionBy(partitioned_by)
+        emptied.saveAsTable(name, "parquet", "overwrite", path=self.folder(table), partitionOverwriteMode="static")
+        self.spark.sql(f"DROP TABLE {name}")
+        self.declare(table, schema, comment, partitioned_by)
+
     def attach(self, tables: Iterable[tuple[str, str]]) -> None:
         """Register the `(name, comment)` tables that an earlier application finished writing here.
 

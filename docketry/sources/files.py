@@ -1,28 +1,48 @@
 """Folders of uploaded files as rows of `path`, `modified_at` and `content`, in batch or as a stream.
 
-Paths are relative to the folder, so the tables stay valid when it is moved. Subfolders are included.
-Like every Spark source, these skip empty files and names that start with `_` or `.`.
+Paths are relative to the folder, so the tables stay valid when it is moved. Subfolders are included, and empty
+files are not. Spark's own source passes over every name that starts with `_` or `.`, so the folder is also
+listed in full, and whatever that source leaves out is read by path.
 """
 
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache, partial
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from docketry.sources import filesystem
+from docketry.sources.scratch import checkpointed
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+LISTING = "path string, modified_at timestamp, is_folder boolean"
+LISTED = pa.schema({"path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "is_folder": pa.bool_()})
+# Spark's checksums of local files cannot cope with a colon in a name.
+WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+SKIP_FAILURES = {"ignoreCorruptFiles": "true", "ignoreMissingFiles": "true"}
 
 
 def scan_files(spark: SparkSession, folder: str, pattern: str | None = None) -> DataFrame:
     """Every file of the folder, or those whose name matches a glob `pattern` such as `*.pdf`."""
-    return _load(spark, spark.read, folder, pattern)
+    visible = _load(spark, spark.read, folder, pattern)
+    hidden = read_missed(list_files(spark, folder, pattern), visible, folder)
+    return visible if hidden is None else visible.union(hidden)
+
 
+def scan_readable_files(spark: SparkSession, folder: str, pattern: str | None = None) -> DataFrame:
+    """The files that Spark's source sees and can read. `read_missed` gives the others."""
+    return _load(spark, spark.read.options(**SKIP_FAILURES), folder, pattern)
 
-def stream_files(
+
+def stream_readable_files(
     spark: SparkSession, folder: str, pattern: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The files that the stream's checkpoint has not seen. A path is read once, even if it is overwritten."""
-    return _load(spark, file_stream_reader(spark, files_per_batch), folder, pattern)
+    """Like `scan_readable_files`, for the files that the stream's checkpoint has not seen. A path is read once."""
+    return _load(spark, file_stream_reader(spark, files_per_batch).options(**SKIP_FAILURES), folder, pattern)
 
 
 def file_stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
@@ -34,9 +54,39 @@ def file_stream_reader(spark: SparkSession, files_per_batch: int | None = None)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
+def list_files(spark: SparkSession, folder: str, pattern: str | None = None) -> DataFrame:
+    """The `path` and `modified_at` of every file that is there now, whatever its name.
+
+    Tasks walk the subfolders. A store that only Hadoop can reach is walked from the session instead.
+    """
+    root = filesystem.qualified(spark, folder)
+    try:
+        top = _level(_arrow_lister(root), "")
+    except (OSError, pa.ArrowException):
+        top = pa.concat_tables(_walk(lambda below: filesystem.describe_entries(spark, f"{root}/{below}"), ""))
+    listing = spark.createDataFrame(top, LISTING)
+    if any(top["is_folder"].to_pylist()):
+        subfolders = listing.where("is_folder").repartition(spark.sparkContext.defaultParallelism)
+        listing = checkpointed(listing.union(subfolders.mapInArrow(partial(_walk_subfolders, root), LISTING)))
+    wanted = F.substring_index("path", "/", -1).rlike(filesystem.glob_as_regex(spark, pattern or "*"))
+    return listing.where(~F.col("is_folder") & wanted).drop("is_folder")
+
+
+def read_missed(listing: DataFrame, delivered: DataFrame, folder: str) -> DataFrame | None:
+    """The listed files whose `path` is not in `delivered`, if any. One that cannot be read has null `content`."""
+    spark = listing.sparkSession
+    missed = listing.join(delivered.select("path"), "path", "left_anti")
+    if missed.isEmpty():
+        return None
+    spread = checkpointed(missed).repartition(spark.sparkContext.defaultParallelism)
+    read = partial(_with_content, filesystem.qualified(spark, folder))
+    return spread.mapInArrow(read, "path string, modified_at timestamp, content binary")
+
+
 def _load(spark: SparkSession, reader, folder: str, pattern: str | None) -> DataFrame:
     root = filesystem.qualified(spark, folder)
-    reader = reader.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
+    reader = reader.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+    reader = reader.options(recursiveFileLookup=True, **WITHOUT_CHECKSUMS)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     return reader.load(filesystem.without_globbing(root)).select(
@@ -44,3 +94,60 @@ def _load(spark: SparkSession, reader, folder: str, pattern: str | None) -> Data
         F.col("modificationTime").alias("modified_at"),
         "content",
     )
+
+
+def _arrow_store(root: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(quote(root, safe=":/@").replace("s3a://", "s3://"))
+
+
+def _arrow_lister(root: str) -> Callable[[str], list[filesystem.Entry]]:
+    store, base = _arrow_store(root)
+
+    def entries(below: str) -> list[filesystem.Entry]:
+        found = store.get_file_info(fs.FileSelector(f"{base}/{below}"))
+        return [(info.base_name, info.size, info.mtime_ns or 0, info.type == fs.FileType.Directory) for info in found]
+
+    return entries
+
+
+def _level(lister: Callable[[str], list[filesystem.Entry]], below: str) -> pa.Table:
+    """A folder's subfolders and non-empty files, but for the checksum that Hadoop keeps beside a local file."""
+    entries = lister(below)
+    checksums = {f".{name}.crc" for name, *_ in entries}
+    rows = (
+        {"path": below + name, "modified_at": nanoseconds // 1000, "is_folder": is_folder}
+        for name, size, nanoseconds, is_folder in entries
+        if (size or is_folder) and name not in checksums
+    )
+    return pa.Table.from_pylist(list(rows), LISTED)
+
+
+def _walk(lister: Callable[[str], list[filesystem.Entry]], below: str) -> Iterator[pa.Table]:
+    level = _level(lister, below)
+    yield level.filter(~level["is_folder"].to_numpy())
+    for subfolder in level.filter(level["is_folder"])["path"].to_pylist():
+        yield from _walk(lister, f"{subfolder}/")
+
+
+def _walk_subfolders(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    lister = _arrow_lister(root)
+    for batch in batches:
+        for subfolder in batch["path"].to_pylist():
+            for files in _walk(lister, f"{subfolder}/"):
+                yield from files.to_batches()
+
+
+def _with_content(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    connect = cache(partial(_arrow_store, root))
+
+    def content(path: str) -> bytes | None:
+        try:
+            store, base = connect()
+            with store.open_input_stream(f"{base}/{path}", compression=None) as stream:
+                return stream.read()
+        except (OSError, pa.ArrowException):
+            return None
+
+    for batch in batches:
+        for row, path in enumerate(batch["path"].to_pylist()):
+            yield batch.slice(row, 1).append_column("content", pa.array([content(path)], pa.binary()))

@@ -1,11 +1,15 @@
 """Folder operations through Hadoop's file system API, so they work on every store that Spark can read."""
 
 import re
+import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+# A folder entry's name, size, time of change in nanoseconds, and whether it is a folder.
+Entry = tuple[str, int | None, int, bool]
+
 
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -35,6 +39,37 @@ def list_entries(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(path)]
 
 
+def describe_entries(spark: SparkSession, folder: str) -> list[Entry]:
+    filesystem, path = _resolve(spark, folder)
+    return [
+        (status.getPath().getName(), status.getLen(), status.getModificationTime() * 10**6, status.isDirectory())
+        for status in filesystem.listStatus(path)
+    ]
+
+
+def glob_as_regex(spark: SparkSession, pattern: str) -> str:
+    """The regular expression for whole names that Spark's sources make of a glob pattern."""
+    return rf"(?s)\A(?:{spark._jvm.org.apache.hadoop.fs.GlobPattern.compile(pattern).pattern()})\z"
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    filesystem, path = _resolve(spark, location)
+    with closing(filesystem.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small file that appears whole or not at all."""
+    filesystem, path = _resolve(spark, location)
+    if filesystem.exists(path):
+        raise FileExistsError(location)
+    draft = path.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(filesystem.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if not filesystem.rename(draft, path):
+        raise OSError(f"Could not create {location}")
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     filesystem, path = _resolve(spark, location)
     return filesystem.exists(path)

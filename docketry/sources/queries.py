@@ -18,7 +18,7 @@ def materialize_table(spark: SparkSession, data_dir: str, database: Database | N
     lines = read_dataset(spark, data_dir, "ro_lines")
 
     def all_work() -> DataFrame:
-        value = exact_sum("line_subtotal").cast("double")
+        value = exact_sum("line_subtotal").double()
         return lines.groupBy("op_code").agg(F.count("*").alias("num_lines"), value.alias("total_value"))
 
     database.materialize(table, database.sql(CUSTOMER_WORK, lines=lines), "One row per operation code")

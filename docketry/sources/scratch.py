@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,9 +24,19 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _new_location(spark: SparkSession) -> str:
+    return filesystem.qualified(spark, f"{_shared_folder(spark)}/docketry-{uuid.uuid4().hex}")
+
+
+def _copy_into(folder: str, rows: DataFrame) -> DataFrame:
+    location = f"{folder}/{uuid.uuid4().hex}"
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder that all executors can reach. It lasts as long as the application."""
-    folder = filesystem.qualified(spark, f"{_shared_folder(spark)}/docketry-{uuid.uuid4().hex}")
+    folder = _new_location(spark)
     filesystem.create_temporary_folder(spark, folder)
     return folder
 
@@ -34,7 +47,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     This cuts the lineage and survives the loss of any executor. Unlike `DataFrame.checkpoint`, the copy is
     compressed, can be read column by column, and gives the optimizer its true size.
     """
-    spark = rows.sparkSession
-    folder = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _copy_into(scratch_folder(rows.sparkSession), rows)
+
+
+@contextmanager
+def temporary_copies(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like `checkpointed`, whose copies are removed when the block has succeeded."""
+    with filesystem.folder_until_done(spark, _new_location(spark)) as folder:
+        yield partial(_copy_into, folder)

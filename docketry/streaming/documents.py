@@ -1,20 +1,63 @@
-"""Keeping the document tables current as files arrive.
+"""Keeping the document tables current as files arrive, definitions change and uploads are withdrawn.
 
-No record spans two files and no stage shuffles, so every table is an append-only stream over the one before.
-A run costs only as much as the new files, and one that stops midway picks up at the table it had reached.
+One stream takes in the new files, batch by batch. No record spans two files, so each batch of a later table
+follows from the same batch of the table before it. A run costs only as much as the new files, and one that
+stops midway picks up at the table and batch that it had reached.
 """
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Iterable
+from functools import cache, partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
-from docketry.plans.documents import DocumentJob, Step
-from docketry.sources.catalog import Database
-from docketry.sources.files import stream_files
-from docketry.streaming.sinks import append_to_tables
+from docketry.operators.sizing import widen
+from docketry.plans.documents import WITHDRAWN, DocumentJob, Step
+from docketry.schema import BATCH
+from docketry.sources.catalog import Database, side_by_side
+from docketry.sources.files import list_files, read_missed, stream_readable_files
+from docketry.sources.live import LiveTable
+from docketry.sources.overwrite import Overwrite, finish_overwrites, overwrite_together
+from docketry.streaming.sinks import append_to_tables, apply_batches
 
 FILES_PER_BATCH = 100_000
+BATCHES_PER_JOB = 16
+
+
+def ingest_files(
+    step: Step,
+    source_dir: str,
+    database: Database,
+    pattern: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    unwanted: DataFrame | None = None,
+) -> None:
+    """Append what `step` makes of each file that is new since the last run and has no `path` in `unwanted`.
+
+    The step must give each file a row with its `path`. Files that the stream cannot see or read follow in a
+    batch of their own, the unreadable ones with null content.
+    """
+
+    def wanted(files: DataFrame) -> DataFrame:
+        return files if unwanted is None else files.join(unwanted, "path", "left_anti")
+
+    # Listed before the stream starts, so that no file in the listing is still ahead of the stream afterwards.
+    listing = wanted(list_files(database.spark, source_dir, pattern))
+    stream = step.build(wanted(stream_readable_files(database.spark, source_dir, pattern, files_per_batch)))
+    table = LiveTable(database, step.table)
+    table.attach()
+    if "schema" not in table.state:
+        table.define(stream.schema, step.comment, step.definition)
+
+    def take(rows: DataFrame, number: int) -> None:
+        if number > table.state.get("last_streamed", -1):
+            table.append([rows], last_streamed=number)
+
+    apply_batches(database, step.table, stream, take)
+    missed = read_missed(listing, table.rows(), source_dir)
+    if missed is not None:
+        table.append([step.build(missed)])
 
 
 def ingest_documents(
@@ -24,8 +67,10 @@ def ingest_documents(
     pattern: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
-    """Parse each file that is new since the last run, and append it to the table of parsed documents."""
-    _append([job.parsing], stream_files(database.spark, source_dir, pattern, files_per_batch), database)
+    """Parse each file that is new since the last run and not withdrawn, and append it to the parsed table."""
+    _resume(job, database)
+    withdrawn = database.table(job.kind.withdrawn_table) if database.has(job.kind.withdrawn_table) else None
+    ingest_files(job.parsing, source_dir, database, pattern, files_per_batch, withdrawn)
 
 
 def triggered_refresh(
@@ -35,16 +80,70 @@ def triggered_refresh(
     pattern: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
-    """Take in the waiting files and carry them through to every published table."""
+    """Take in the waiting files and carry them through to every published table.
+
+    If the job's boundary, schema or outputs differ from the last run's, the tables that depend on the change are
+    built anew from the table before them. No file is parsed again.
+    """
     ingest_documents(job, source_dir, database, pattern, files_per_batch)
-    for (source,), steps in pairwise(job.stages):
-        _append(steps, database.stream(source.table), database)
+    _catch_up(job, database)
+
+
+def withdraw_documents(job: DocumentJob, paths: DataFrame | Iterable[str], database: Database) -> None:
+    """Remove all rows of these files from the tables that `triggered_refresh` keeps, and never take them in again.
+
+    `paths` may be a DataFrame with `path`. Only the batches that hold one are rewritten, all tables of a batch
+    together, and nothing is parsed or extracted again. If it stops midway, call it again.
+    """
+    kind = job.kind
+    if not isinstance(paths, DataFrame):
+        paths = database.spark.createDataFrame([(path,) for path in paths], "path string")
+    parsed = LiveTable(database, kind.parsed_table)
+    if "schema" not in parsed.state:
+        raise ValueError(f"{kind.parsed_table} is not kept current by a refresh")
+    _resume(job, database)
+    _catch_up(job, database)
+
+    database.declare(kind.withdrawn_table, paths.select("path").schema, WITHDRAWN)
+    database.insert(kind.withdrawn_table, paths.select("path").subtract(database.table(kind.withdrawn_table)))
+    withdrawn = database.table(kind.withdrawn_table)
+    *working, published = job.stages
+    tables = [LiveTable(database, step.table) for (step,) in working]
+    for (number,) in parsed.rows().join(withdrawn, "path", "left_semi").select(BATCH).distinct().collect():
+        rows = {table.name: table.batch(number).join(withdrawn, "path", "left_anti") for table in tables}
+        rows |= {step.table: step.build(rows[kind.payload_table]) for step in published}
+        overwrite_together(database, kind.prefix, [Overwrite(*table, {BATCH: number}) for table in rows.items()])
 
 
 def chunk_new_documents(job: DocumentJob, documents: DataFrame, database: Database) -> None:
     """Append the records of a stream of documents that were parsed elsewhere to the record table."""
-    _append([job.splitting], documents, database)
+    step = job.splitting
+    append_to_tables(database, [(step.table, step.build(documents), step.comment)])
+
+
+def _resume(job: DocumentJob, database: Database) -> None:
+    job.attach(database)
+    finish_overwrites(database, job.kind.prefix)
+
+
+def _catch_up(job: DocumentJob, database: Database) -> None:
+    upstream = ""
+    for (source,), steps in pairwise(job.stages):
+        upstream += source.definition
+        follow = partial(_follow, LiveTable(database, source.table), upstream)
+        side_by_side(database.spark, [partial(follow, step) for step in steps])
+
+
+def _follow(source: LiveTable, upstream: str, step: Step) -> None:
+    table = LiveTable(source.database, step.table)
+    definition = hashlib.sha256((upstream + step.definition).encode()).hexdigest()
 
+    @cache
+    def built(number: int) -> DataFrame:
+        return step.build(widen(source.batch(number)))
 
-def _append(steps: Sequence[Step], stream: DataFrame, database: Database) -> None:
-    append_to_tables(database, [(step.table, step.build(stream), step.comment) for step in steps])
+    if table.state.get("definition") != definition:
+        table.define(built(0).schema, step.comment, definition)
+    while table.batches < source.batches:
+        table.append([built(number) for number in range(table.batches, source.batches)[:BATCHES_PER_JOB]])
+        built.cache_clear()

@@ -5,18 +5,23 @@ arbitrarily late, and all of them must count. So these jobs set no watermark, an
 values before it reaches any state.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions import payloads
 from docketry.functions.arrays import count_items, group_by_field, once
-from docketry.functions.money import EXACT_TOTAL, exact, or_zero, ratio, rounded
+from docketry.functions.money import EXACT_TOTAL, Amount, array_sum, exact
 from docketry.operators import normalize
-from docketry.plans.publishing import merge_items
+from docketry.operators.joins import greatest_per_key
+from docketry.operators.merge import merge_newest
+from docketry.plans.publishing import VERSION, merge_items
 from docketry.presets import REPAIR_ORDERS
 from docketry.sources.catalog import Database
+from docketry.sources.overwrite import Overwrite, finish_overwrites, overwrite_together
 from docketry.streaming.sinks import append_to_tables, apply_batches, replace_table
-from docketry.streaming.state import corrections, first_deliveries
+from docketry.streaming.state import first_deliveries
 
 SECONDS_PER_DAY = 86_400
 
@@ -24,7 +29,7 @@ SECONDS_PER_DAY = 86_400
 def upsert_service_lines(calls: DataFrame, database: Database, table: str) -> None:
     """Replace all lines of a record whenever a newer reading of it arrives. Read them with `merged_items`."""
     apply_batches(
-        database, table, calls, lambda batch: merge_items(batch, REPAIR_ORDERS, "service_lines", database, table)
+        database, table, calls, lambda batch, _: merge_items(batch, REPAIR_ORDERS, "service_lines", database, table)
     )
 
 
@@ -46,7 +51,7 @@ def track_failure_rates(calls: DataFrame, database: Database, table: str) -> Non
             F.count_if("is_error").alias("num_errors"),
         )
     )
-    rates = counts.withColumn("failure_rate", ratio(counts.num_unreadable + counts.num_errors, counts.num_calls))
+    rates = counts.withColumn("failure_rate", (counts.num_unreadable + counts.num_errors) / counts.num_calls)
     replace_table(database, table, rates, "Extractor calls and failures per UTC day")
 
 
@@ -58,20 +63,20 @@ def raise_reconcile_alerts(calls: DataFrame, database: Database, table: str, tol
     order = payloads.response("payload")
     amounts = F.struct(
         exact(order.number_text("total_charges")).alias("header"),
-        _total(F.transform(order.items("service_lines"), _subtotal)).alias("lines"),
+        array_sum(F.transform(order.items("service_lines"), _subtotal)).alias("lines"),
     )
-    header, lines = F.col("amounts.header"), F.col("amounts.lines")
+    header, lines = Amount.stored("amounts.header"), Amount.stored("amounts.lines")
     alerts = (
         normalize.successful(calls)
         .select("call_id", "path", "ro_number", once(amounts).alias("amounts"))
-        .where(F.abs(or_zero(header) - lines) > exact(F.lit(tolerance)))
+        .where((header.or_zero() - lines).exceeds(tolerance))
         .select(
             "call_id",
             "path",
             "ro_number",
-            header.cast("double").alias("header_charges"),
-            lines.cast("double").alias("sum_line_subtotal"),
-            (header - lines).cast("double").alias("delta"),
+            header.double().alias("header_charges"),
+            lines.double().alias("sum_line_subtotal"),
+            (header - lines).double().alias("delta"),
         )
     )
     comment = "Extractions whose header disagrees with their lines"
@@ -81,46 +86,59 @@ def raise_reconcile_alerts(calls: DataFrame, database: Database, table: str, tol
 def track_work_mix(calls: DataFrame, database: Database, table: str) -> None:
     """Keep lines, records and value per pay type, over the newest successful reading of each record.
 
-    A newer reading withdraws what the older one had added, so no batch reads the history again.
+    `<table>_shares` holds what each record adds, and `<table>_running` the unrounded totals. A newer reading
+    withdraws the share of the one that it replaces, so no batch reads the history again.
     """
-    readings = normalize.successful(calls).select(
-        "path",
-        "ro_number",
-        F.unix_micros("extracted_at").alias("micros"),
-        "call_id",
-        _shares_by_pay_type(payloads.response("payload").items("service_lines")).alias("shares"),
-    )
-    # The orders of a file are numbered closely and arrive together, so up to a hundred share one state entry.
-    hundred = F.to_json(F.array("path", F.left("ro_number", F.length("ro_number") - 2)))
-    sign = F.col("sign")
-    totals = (
-        corrections(readings, hundred, F.right("ro_number", F.lit(2)), ["micros", "call_id"], "shares")
-        .select("sign", F.inline("shares"))
-        .groupBy("pay_type")
-        .agg(
-            F.sum(sign * F.col("num_lines")).alias("num_lines"),
-            F.sum(sign).alias("num_records"),
-            F.when(
-                F.sum(F.when(F.isnotnull("value"), sign)) > 0,
-                rounded(F.sum(F.when(sign > 0, F.col("value")).otherwise(-F.col("value")))),
-            ).alias("total_value"),
-        )
-        .where(F.col("num_lines") > 0)
+    keys = ["path", "ro_number"]
+    shares = _shares_by_pay_type(payloads.response("payload").items("service_lines")).alias("shares")
+    readings = normalize.successful(calls).select(*keys, *VERSION, shares)
+    running = _summed(_signed_shares(readings, 1), batch=0)
+    database.declare(f"{table}_running", running.schema, f"The exact totals behind {table}")
+    database.declare(table, _work_mix(running).schema, "Lines, records and value per pay type of the newest readings")
+    finish_overwrites(database, table)
+
+    def apply(batch: DataFrame, number: int) -> None:
+        newest, comment = greatest_per_key(batch, keys, VERSION), "What each record adds to each pay type"
+        correct = partial(_correct_totals, database, table, number)
+        merge_newest(database, f"{table}_shares", newest, keys, VERSION, comment, before_writing=correct)
+
+    apply_batches(database, table, readings, apply)
+
+
+def _correct_totals(database: Database, table: str, batch: int, added: DataFrame, removed: DataFrame) -> None:
+    """The totals are stored before the shares and bear their batch's number, so a replay never counts twice."""
+    before = database.table(f"{table}_running")
+    if before.where(F.col("batch") >= batch).isEmpty():
+        after = _summed(before.drop("batch").union(_signed_shares(added, 1)).union(_signed_shares(removed, -1)), batch)
+        overwrite_together(database, table, [Overwrite(f"{table}_running", after), Overwrite(table, _work_mix(after))])
+
+
+def _signed_shares(readings: DataFrame, sign: int) -> DataFrame:
+    value = Amount.stored("value")
+    return readings.select(F.inline("shares")).select(
+        "pay_type",
+        value.excess.alias("excess"),
+        (sign * F.col("num_lines")).alias("num_lines"),
+        F.lit(sign).alias("num_records"),
+        (value.decimal if sign > 0 else -value.decimal).alias("value"),
     )
-    replace_table(database, table, totals, "Lines, records and value per pay type, from the newest readings")
 
 
-def _subtotal(line: Column) -> Column:
-    return exact(payloads.Node(line).number_text("line_subtotal"))
+def _summed(shares: DataFrame, batch: int) -> DataFrame:
+    """Amounts that no decimal holds are counted by value, as doubles could not be withdrawn without a trace."""
+    counts = (F.sum(name).alias(name) for name in ("num_lines", "num_records"))
+    totals = shares.groupBy("pay_type", "excess").agg(*counts, F.sum("value").cast(EXACT_TOTAL).alias("value"))
+    return totals.withColumn("batch", F.lit(batch).cast("bigint"))
 
 
-def _total(amounts: Column) -> Column:
-    """The exact sum of an array's non-null amounts; null if there are none."""
-    return F.aggregate(
-        F.array_compact(amounts),
-        F.lit(None).cast(EXACT_TOTAL),
-        lambda total, amount: (or_zero(total) + amount).cast(EXACT_TOTAL),
-    )
+def _work_mix(running: DataFrame) -> DataFrame:
+    value = Amount(F.col("value"), F.when(F.col("num_records") > 0, F.col("excess") * F.col("num_records")))
+    counts = (F.sum(name).alias(name) for name in ("num_lines", "num_records"))
+    return running.groupBy("pay_type").agg(*counts, value.sum().rounded().alias("total_value")).where("num_lines > 0")
+
+
+def _subtotal(line: Column) -> Column:
+    return payloads.Node(line).number_text("line_subtotal")
 
 
 def _shares_by_pay_type(lines: Column) -> Column:
@@ -134,7 +152,7 @@ def _shares_by_pay_type(lines: Column) -> Column:
         return F.struct(
             F.get(group, 0)["key"]["pay_type"].alias("pay_type"),
             count_items(group).alias("num_lines"),
-            _total(group["subtotal"]).alias("value"),
+            array_sum(group["subtotal"]).alias("value"),
         )
 
     return F.transform(group_by_field(F.transform(lines, keyed), "key"), share)

@@ -33,10 +33,10 @@ def replace_table(database: Database, table: str, totals: DataFrame, comment: st
 
 
 def apply_batches(
-    database: Database, table: str, stream: DataFrame, apply: Callable[[DataFrame], None]
+    database: Database, table: str, stream: DataFrame, apply: Callable[[DataFrame, int], None]
 ) -> None:
-    """Hand every batch to `apply`, which must change nothing when it is given a batch again."""
-    _drain(database, {table: stream.writeStream.foreachBatch(lambda batch, _: apply(batch))})
+    """Hand every batch and its number to `apply`, which must change nothing when it is given a batch again."""
+    _drain(database, {table: stream.writeStream.foreachBatch(apply)})
 
 
 def _drain(database: Database, writers: dict[str, DataStreamWriter]) -> None:

@@ -1,65 +1,22 @@
-"""Stateful steps for streams whose rows may be repeated or superseded at any later time.
+"""Dropping repeated deliveries from a stream, however late they come."""
 
-Spark shuffles every input row of these operators to its key's task. So each first thins out its input batch by
-batch, which keeps a much-repeated key from flooding one task.
-"""
+from collections.abc import Iterator
 
-import json
-from collections.abc import Iterator, Sequence
-
-import pandas as pd
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import DataFrame
 
 
 def first_deliveries(rows: DataFrame, key: str) -> DataFrame:
-    """One row for each value of `key`, however often and however late it is delivered again."""
-    return _last_per_batch(rows, [key]).dropDuplicates([key])
-
+    """One row for each value of `key`.
 
-def corrections(versions: DataFrame, group: Column, member: Column, order: list[str], value: str) -> DataFrame:
-    """Rows of `sign` and `value`: +1 for each key's newest value, and -1 for the value that it replaces.
-
-    A key is given as two strings, a `group` and a `member` of it. Spark calls Python once per group, so keys
-    that arrive together should share one, but a group must have a bounded number of members. `order` names
-    integer columns that rank a key's versions; a repeated or older version gives no rows. `value` names an
-    array or struct column. The state holds one version and one value per key.
+    Spark shuffles every row to its key's task, so each batch first drops its own repeats, which keeps a
+    much-repeated key from flooding one task.
     """
-    encoded = versions.select(group.alias("group"), member.alias("member"), F.to_json(value).alias(value), *order)
-
-    def keep_newest(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        held = json.loads(state.get[0]) if state.exists else {}
-        changes = []
-        for batch in batches:
-            for _, name, new_value, *rank in batch.to_numpy().tolist():
-                old_rank, old_value = held.get(name, ([], None))
-                if rank > old_rank:
-                    held[name] = rank, new_value
-                    changes += [(1, new_value), (-1, old_value)]
-        if changes:
-            state.update((json.dumps(held),))
-            yield pd.DataFrame(changes, columns=["sign", value])
-
-    signed = (
-        _last_per_batch(encoded, ["group", "member"], order)
-        .groupBy("group")
-        .applyInPandasWithState(
-            keep_newest,
-            outputStructType=f"sign int, {value} string",
-            stateStructType="held string",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-    )
-    return signed.where(F.isnotnull(value)).withColumn(value, F.from_json(value, versions.schema[value].dataType))
-
 
-def _last_per_batch(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ranked = batch.select([*keys, *order]).to_pandas().sort_values(list(order))
-            yield batch.take(ranked.drop_duplicates(list(keys), keep="last").index.to_numpy())
+            numbered = batch[key].dictionary_encode(null_encoding="encode").indices.to_numpy()
+            yield batch.take(np.unique(numbered, return_index=True)[1])
 
-    return rows.mapInArrow(thin, rows.schema)
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates([key])

@@ -50,25 +50,27 @@ def element_rows(files: dict[str, bytes]) -> list[tuple]:
     ]
 
 
-def orders_of(files: dict[str, bytes]) -> list[dict]:
+def orders_of(
+    files: dict[str, bytes], marker: str = "RO ([0-9]+)", order_fields=ORDER_FIELDS, line_fields=LINE_FIELDS
+) -> list[dict]:
     """Each readable order with its `path`, `number`, `header` values, `lines` values and `num_parts`."""
     orders = []
     for path, content in files.items():
         records, current = {}, []
         for _, kind, line, _ in elements_of(content):
-            if heading := re.match("RO ([0-9]+)", line):
+            if heading := re.match(marker, line):
                 current = records.setdefault(heading[1], [])
             if kind == "text":
                 current.extend(line.split("\n"))
         for number, lines in records.items():
             blocks = [block.split("\n") for block in re.split(r"\n(?=#[0-9]+(?:\n|\Z))", "\n".join(lines))[1:]]
-            if blocks or any(line.startswith(f"{label}:") for line in lines for _, label, _ in ORDER_FIELDS):
+            if blocks or any(line.startswith(f"{label}:") for line in lines for _, label, _ in order_fields):
                 orders.append(
                     {
                         "path": path,
                         "number": number,
-                        "header": _values(lines, ORDER_FIELDS),
-                        "lines": [(_typed(block[0][1:], "INTEGER"), *_values(block, LINE_FIELDS)) for block in blocks],
+                        "header": _values(lines, order_fields),
+                        "lines": [(typed(block[0][1:], "INTEGER"), *_values(block, line_fields)) for block in blocks],
                         "num_parts": sum(line.startswith("Part:") for block in blocks for line in block),
                     }
                 )
@@ -84,10 +86,10 @@ def _values(lines: list[str], fields: list[tuple[str, str, str]]) -> tuple:
     def printed(label: str) -> str | None:
         return next((line.partition(":")[2].strip(" ") for line in lines if line.startswith(f"{label}:")), None)
 
-    return tuple(_typed(printed(label), kind) for _, label, kind in fields)
+    return tuple(typed(printed(label), kind) for _, label, kind in fields)
 
 
-def _typed(text: str | None, kind: str) -> str | int | float | None:
+def typed(text: str | None, kind: str) -> str | int | float | None:
     if text is None or kind == "VARCHAR":
         return text
     digits = re.sub("[$,]", "", text)

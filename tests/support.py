@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from docketry.plans.documents import DocumentJob
+from docketry.sources.catalog import Database
 from docketry.sources.datasets import SCHEMAS
 
 START = datetime(2024, 3, 1, tzinfo=UTC)
@@ -27,6 +29,13 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, (frame.select(*columns) if columns else frame).collect()), key=_sort_key)
 
 
+def table_contents(job: DocumentJob, database: Database) -> dict[str, list[str]]:
+    """The rows of each of the job's tables, which must all bear their comments."""
+    steps = [step for stage in job.stages for step in stage]
+    assert all(database.comment(step.table) == step.comment for step in steps)
+    return {step.table: sorted(map(str, database.table(step.table).collect())) for step in steps}
+
+
 def arrow_dataset(name: str, rows: Sequence[Mapping]) -> pa.Table:
     """Rows of a workshop dataset, with null in the columns that they leave out."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
@@ -110,9 +119,9 @@ def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None
         assert got == wanted or all(map(_same, got, wanted)), f"{got} instead of {wanted}"
 
 
-def plan_of(frame: DataFrame) -> str:
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as printed:
-        frame.explain()
+        frame.explain(mode)
     return printed.getvalue()
 
 

@@ -1,10 +1,11 @@
+import threading
 import uuid
 from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from docketry.operators.backends import extract_with_backend, extract_with_fallback, parse_with_backend
+from docketry.operators.backends import Calling, extract_with_backend, extract_with_fallback, parse_with_backend
 from docketry.operators.example_backends import PromptedExtractor
 from docketry.operators.normalize import output_rows, with_status
 from docketry.plans.documents import DocumentJob
@@ -79,3 +80,26 @@ def test_a_model_is_prompted_with_the_schema_and_its_json_is_found_in_the_answer
     assert all(piece in prompts[0] for piece in ("RO {1}", "Be exact.", "Odometer at drop-off"))
     with pytest.raises(ValueError, match="no JSON"):
         PromptedExtractor(lambda prompt: "I cannot read this.")("RO 1", schema, "")
+
+
+def test_calls_can_overlap_and_outlast_a_brief_outage(spark):
+    attempts, barriers = [], {}
+
+    def extractor(text, schema, instructions):
+        attempts.append(text)
+        if attempts.count(text) == 1:
+            barriers.setdefault("first attempts", threading.Barrier(3)).wait(30)
+        if text == "refused":
+            raise ValueError(f"refused on attempt {attempts.count(text)}")
+        if text == "down" or attempts.count(text) < 3:
+            raise TimeoutError(f"no answer to attempt {attempts.count(text)}")
+        return {"vin": text}
+
+    rows = [{"path": text, "ro_number": "1", "ro_content": text} for text in ("down", "flaky", "refused")]
+    records = dataset(spark, "record_texts", rows).coalesce(1)
+    extracted = extract_with_backend(records, REPAIR_ORDERS, extractor, Calling(concurrency=3, retries=2, pause=0.01))
+    assert rows_of(with_status(extracted), "path", "error_message") == [
+        ("down", "no answer to attempt 3"),
+        ("flaky", None),
+        ("refused", "refused on attempt 1"),
+    ]

@@ -6,20 +6,21 @@ from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from docketry.cli import REPORTS, main
 from docketry.operators.extraction import extract_records
 from docketry.plans import queries
 from docketry.plans.documents import DocumentJob
+from docketry.plans.summaries import published_orders
 from docketry.presets import INVOICES, REPAIR_ORDERS
 from docketry.reports.orders import join_orders_lines
 from docketry.sources.catalog import Database
 from docketry.sources.datasets import SCHEMAS
 from docketry.streaming.documents import ingest_documents, triggered_refresh
 from tests import by_hand
-from tests.support import pdf, rows_of
+from tests.support import pdf, rows_of, table_contents
 
 JOB = DocumentJob(REPAIR_ORDERS)
 ORDER = ["RO 1", "Service Advisor: Ada", "#1", "Pay Type: CUST", "Part: bolt", "Line Subtotal: $10.00", "Page 1"]
@@ -38,15 +39,9 @@ def upload(folder: Path, *names: str) -> str:
     return str(folder)
 
 
-def contents(job: DocumentJob, database: Database) -> dict[str, list[str]]:
-    steps = [step for stage in job.stages for step in stage]
-    assert all(database.comment(step.table) == step.comment for step in steps)
-    return {step.table: sorted(map(str, database.table(step.table).collect())) for step in steps}
-
-
 def test_a_run_publishes_six_commented_tables_and_a_rerun_leaves_them_the_same(database, tmp_path):
     JOB.run(upload(tmp_path, *FILES), database)
-    first = contents(JOB, database)
+    first = table_contents(JOB, database)
     assert {table: len(rows) for table, rows in first.items()} == {
         "ro_documents_parsed": 4,
         "ro_elements_chunked": 3,
@@ -59,7 +54,7 @@ def test_a_run_publishes_six_commented_tables_and_a_rerun_leaves_them_the_same(d
     for table, history in histories.items():
         assert ", ".join(" ".join(column) for column in database.table(table).dtypes) == SCHEMAS[history]
     JOB.run(str(tmp_path), database)
-    assert contents(JOB, database) == first
+    assert table_contents(JOB, database) == first
 
 
 def test_source_files_on_the_lines_keep_copies_of_an_order_apart(database, tmp_path):
@@ -67,7 +62,7 @@ def test_source_files_on_the_lines_keep_copies_of_an_order_apart(database, tmp_p
     orders, lines = database.table("repair_orders"), database.table("service_lines")
     assert join_orders_lines(orders, lines).count() == 4
     assert join_orders_lines(orders, lines, on=("ro_number", "source_file")).count() == 2
-    assert rows_of(queries.published_orders(database), "source_file", "num_lines", "num_parts") == [
+    assert rows_of(published_orders(database), "source_file", "num_lines", "num_parts") == [
         ("a.pdf", 1, 1),
         ("b (1).txt", 1, 1),
     ]
@@ -109,7 +104,7 @@ def test_refreshes_in_instalments_equal_one_run_and_an_idle_one_adds_nothing(spa
     triggered_refresh(JOB, str(tmp_path), database)
     at_once = Database.scratch(spark)
     JOB.run(str(tmp_path), at_once)
-    assert contents(JOB, database) == contents(JOB, at_once)
+    assert table_contents(JOB, database) == table_contents(JOB, at_once)
     with pytest.raises(ValueError, match="kept current by a stream"):
         JOB.run(str(tmp_path), database)
 
@@ -136,7 +131,7 @@ def test_a_refresh_that_fails_midway_loses_and_repeats_nothing(database, tmp_pat
     triggered_refresh(job, str(tmp_path), database)
     (tmp_path / "b").write_text("INVOICE AP-2\nItem: bolt")
     (tmp_path / "c").write_text("INVOICE AP-3\nItem: clip")
-    with pytest.raises(StreamingQueryException):
+    with pytest.raises(SparkRuntimeException):
         triggered_refresh(replace(job, extract=failing), str(tmp_path), database)
     assert rows_of(database.table("invoice_extracted"), "invoice_number") == [("AP-1",)]
     triggered_refresh(job, str(tmp_path), database)

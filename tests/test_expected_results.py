@@ -4,6 +4,7 @@ Each runs on the supplied datasets, and on awkward rows in a session where nothi
 broadcast, so that the joins take the route they would take on large data.
 """
 
+import inspect
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
@@ -13,13 +14,27 @@ from tests.support import assert_matches_sql
 
 PACKAGES = ["operators", "plans", "sources", "reports", "quality", "mining"]
 MODULES = [*(f"docketry.{package}.queries" for package in PACKAGES), "docketry.reports.questions"]
+# These read PDFs, estimate, or leave their output's form open. Other tests check them.
+WITHOUT_SQL = {
+    "advisor_revenue_from_files",
+    "approx_frequent_parts",
+    "approx_line_value_percentiles",
+    "approx_orders_by_operation",
+    "approx_vehicle_counts",
+    "complaint_themes",
+    "extract_records",
+    "parse_documents",
+    "parse_pdf_documents",
+    "unreadable_uploads",
+}
 
 
 def stated_queries():
+    """Every other query must have SQL under its own name."""
     for module in map(import_module, MODULES):
         statements = import_module(f"{module.__package__}.expected_sql")
-        for name, query in vars(module).items():
-            if getattr(query, "__module__", None) == module.__name__ and hasattr(statements, name.upper()):
+        for name, query in inspect.getmembers(module, inspect.isfunction):
+            if query.__module__ == module.__name__ and not name.startswith("_") and name not in WITHOUT_SQL:
                 yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 

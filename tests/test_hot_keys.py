@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from docketry.operators import ordered
 from docketry.operators.joins import lookup_join, salted_join
 from docketry.operators.medians import exact_medians
+from docketry.reports.orders import join_orders_lines
 from tests.support import plan_of, rows_of, settings
 
 UNCOALESCED = {
@@ -93,6 +94,20 @@ def test_a_salted_join_divides_a_hot_key(spark, skewed, columns):
         assert largest_task_share(joined, F.col("key") == "hot") <= 0.5
 
 
+@pytest.mark.parametrize(("headers", "lines"), [(60_000, 50), (50, 60_000), (1700, 1700)])
+def test_orders_and_lines_are_joined_by_many_tasks_whichever_side_is_hot(spark, headers, lines):
+    def rows(hot: int, name: str):
+        number = F.when(F.col("id") < hot, "hot").otherwise((F.col("id") - hot).cast("string"))
+        return spark.range(hot + 1000).select(number.alias("ro_number"), F.col("id").alias(name))
+
+    with settings(spark, UNCOALESCED):
+        joined = join_orders_lines(rows(headers, "header"), rows(lines, "line"))
+        assert largest_task_share(joined, F.lit(True)) <= 0.25
+        plain = rows(headers, "header").join(rows(lines, "line"), "ro_number")
+        summary = [F.count("*"), F.bit_xor(F.xxhash64("ro_number", "header", "line"))]
+        assert rows_of(joined.agg(*summary)) == rows_of(plain.agg(*summary))
+
+
 def test_misleading_key_counts_do_not_change_a_salted_join(spark, skewed):
     right = spark.createDataFrame([("hot", 1), ("7", 2)], "key string, n int")
     origin = spark.range(500).select(F.lit("7").alias("key"))

@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from docketry.learning import queries
 from docketry.learning.headers import learn_header_extraction
-from docketry.learning.lines import learn_labor_hours, learn_operation_codes
+from docketry.learning.lines import learn_labor_hours, learn_operation_codes, learn_pay_types
+from docketry.operators.expected_sql import ORDER_FIELDS
+from docketry.operators.queries import extract_fields
 from docketry.presets.repair_orders import PAY_TYPES, REPAIR_ORDERS
 from docketry.sources.datasets import read_dataset
+from tests import by_hand
 from tests.support import dataset, rows_of
 
 
@@ -88,6 +91,66 @@ def test_without_examples_there_are_no_predictions_and_one_example_is_enough(spa
         assert rows_of(learn_labor_hours(orders, lines, F.lit(held_out)), "predicted_hours") == [(hours,)] * 2
 
 
+def test_thousands_of_codes_are_all_learned(spark):
+    spelled = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    lines = spark.range(2000).select(
+        F.explode(F.lit(["1", "5"])).alias("ro_number"),
+        F.lit(1).alias("line_number"),
+        F.col("id").cast("string").alias("op_code"),
+        spelled.alias("complaint"),
+        F.lit("worn").alias("cause"),
+        F.lit(None).cast("string").alias("correction"),
+    )
+    assert accuracy(learn_operation_codes(lines, F.col("ro_number") == "5"), "op_code", "predicted_op_code") == 1
+
+
+def test_the_whole_complaint_helps_to_predict_the_pay_type(spark):
+    said = [("1", "WARR", "noise under recall"), ("2", "CUST", "noise after pothole"), ("3", "CUST", "noise")]
+    rows = [{"ro_number": n, "pay_type": p, "complaint": c} for n, p, c in [*said, ("5", None, "noise again recall")]]
+    predicted = learn_pay_types(dataset(spark, "ro_headers", []), dataset(spark, "ro_lines", rows), F.lit(False))
+    assert rows_of(predicted.where("ro_number = '5'"), "predicted_pay_type") == [("WARR",)]
+
+
+def test_a_year_with_few_lines_still_counts_a_little(spark):
+    years = [2020] * 40 + [2001] * 10
+    orders = [{"ro_number": str(n), "vehicle_year": year, "source_file": "a"} for n, year in enumerate(years)]
+    lines = [{"ro_number": str(n), "labor_hours": 2.0 if year == 2001 else 1.0} for n, year in enumerate(years)]
+    predicted = learn_labor_hours(dataset(spark, "ro_headers", orders), dataset(spark, "ro_lines", lines), F.lit(False))
+    assert rows_of(predicted.select("labor_hours", "predicted_hours").distinct()) == [(1.0, 1.0), (2.0, 1.5)]
+
+
+def test_a_misspelling_is_forgiven_in_a_label_of_any_length(spark):
+    # The label and its misspelling are made up for this test.
+    label = "Odometer reading as found when the car was handed in " * 40
+    texts = {"1": f"{label}: 100\nOut: 101", "2": f"{label}: 200\nOut: 201", "new": f"Out: 12\nA{label[1:]}: 12345"}
+    records = dataset(spark, "record_texts", [{"path": "a", "ro_number": n, "ro_content": t} for n, t in texts.items()])
+    keyed = [{"path": "a", "ro_number": n, "field_name": "miles_in", "keyed_value": f"{n}00"} for n in "12"]
+    examples = dataset(spark, "keyed_values", keyed)
+    found = learn_header_extraction(records, examples, REPAIR_ORDERS, ["miles_in"], F.lit(False))
+    assert rows_of(found.where("ro_number = 'new'"), "predicted_value") == [("12345",)]
+
+
+def test_orders_in_other_layouts_are_published_from_stored_cues(spark, data_dir, database):
+    result = queries.mixed_layouts_to_tables(spark, data_dir, database)
+    rows = {(row.source_file, row.ro_number): row for row in result.collect()}
+    for by_rules in extract_fields(spark, data_dir).collect():
+        row = rows[by_rules[:2]]
+        assert row.by_rules != by_rules.failed and (by_rules.failed or row[:18] == by_rules[:18])
+        assert row.published == (row.by_rules or any(value is not None for value in row[2:18]))
+    assert database.table("repair_orders").count() == sum(row.published for row in rows.values())
+    unreadable = read_dataset(spark, data_dir, "record_texts").where("ro_content LIKE '%[unreadable]'").collect()
+    assert unreadable and not any(rows[record[:2]].published for record in unreadable)
+
+    kinds = {name: kind for name, _, kind in ORDER_FIELDS}
+    keyed = read_dataset(spark, data_dir, "keyed_values").where("ro_number RLIKE '[05]$'").collect()
+    right = [rows[key[:2]][key.field_name] == by_hand.typed(key.keyed_value, kinds[key.field_name]) for key in keyed]
+    assert sum(right) >= 0.9 * len(right)
+
+    cue_files = database.table("ro_learned_cues").inputFiles()
+    assert sorted(queries.mixed_layouts_to_tables(spark, data_dir, database).collect()) == sorted(rows.values())
+    assert database.table("ro_learned_cues").inputFiles() == cue_files
+
+
 def test_letter_case_does_not_change_a_suggested_code(spark):
     texts = [("A", "squeal when braking"), ("B", "runs hot"), ("B", "very hot"), (None, "SQUEAL"), ("", "Hot")]
     lines = dataset(spark, "ro_lines", [{"ro_number": text, "op_code": code, "cause": text} for code, text in texts])

@@ -1,4 +1,7 @@
+import random
 import shutil
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -30,20 +33,44 @@ def test_the_newest_good_reading_wins_in_any_order_of_loads(spark, database, ord
     ]
 
 
-def test_a_load_rewrites_only_the_segments_that_it_changes(database):
-    assert merge(database, [(1, 1), (2, 1)]) == [0]
-    untouched = set(database.table("things").inputFiles())
-    assert merge(database, [(3, 1), (4, 1), (1, 0)]) == [1]
-    assert merge(database, [(3, 2), (5, 1)]) == [1, 2]
-    assert merge(database, [(3, 2), (5, 1)]) == merge(database, []) == []
-    assert untouched < set(database.table("things").inputFiles())
-    assert rows_of(database.table("things")) == [(1, 1, 0), (2, 1, 0), (3, 2, 1), (4, 1, 1), (5, 1, 2)]
+def segment_sizes(database) -> list[int]:
+    return [size for _, size in database.table("things").groupBy("segment").count().collect()]
 
 
-def test_a_large_load_is_stored_as_several_segments(database):
-    assert len(merge(database, [(key, 1) for key in range(2000)], bytes_per_segment=4000)) > 2
-    assert len(merge(database, [(7, 2)])) == 1
-    assert database.table("things").count() == 2000
+def test_a_small_load_neither_reads_nor_writes_other_segments(database):
+    merge(database, [(key, 1) for key in range(0, 2000, 2)], rows_per_segment=200)
+    assert segment_sizes(database) == [100] * 10
+    (home,) = rows_of(database.table("things").where("key = 1000"), "segment")
+    others = [Path(urlparse(file).path) for file in database.table("things").inputFiles() if f"={home[0]}/" not in file]
+    contents = [file.read_bytes() for file in others]
+    for file in others:
+        file.write_bytes(b"made unreadable for this test")
+
+    assert merge(database, [(1000, 2), (1001, 1), (1002, 0)], rows_per_segment=200) == list(home)
+    for file, content in zip(others, contents):
+        file.write_bytes(content)
+    expected = dict.fromkeys(range(0, 2000, 2), 1) | {1000: 2, 1001: 1}
+    assert rows_of(database.table("things"), "key", "version") == sorted(expected.items())
+
+
+def test_many_small_loads_leave_few_files_and_no_scratch_copies(database, monkeypatch, tmp_path):
+    monkeypatch.setattr("docketry.operators.merge.FILES_PER_SEGMENT", 3)
+    monkeypatch.setattr("docketry.sources.scratch._shared_folder", lambda _: str(tmp_path))
+    for key in range(5):
+        merge(database, [(key, 1)])
+    assert segment_sizes(database) == [5] and len(database.table("things").inputFiles()) <= 3
+    assert not list(tmp_path.iterdir())
+
+
+def test_segments_split_as_they_grow_and_keep_each_key_whole(database):
+    chance, expected = random.Random(0), {}
+    for version in (1, 3, 2):
+        load = {key: chance.randrange(1, 4) for key in chance.sample(range(60), 30)}
+        merge(database, [(key, version) for key, rows in load.items() for _ in range(rows)], rows_per_segment=20)
+        expected |= {key: (version, rows) for key, rows in load.items() if version > expected.get(key, (0,))[0]}
+    assert max(segment_sizes(database)) <= 24
+    wanted = [(key, version) for key, (version, rows) in expected.items() for _ in range(rows)]
+    assert rows_of(database.table("things"), "key", "version") == sorted(wanted)
 
 
 def test_merging_resumes_with_an_empty_catalog(spark, database):
@@ -54,14 +81,14 @@ def test_merging_resumes_with_an_empty_catalog(spark, database):
 
 
 def test_a_crash_between_deleting_and_replacing_a_segment_loses_nothing(spark, tmp_path, monkeypatch):
-    def crash(*_):
+    def crash(*_, **__):
         shutil.rmtree(tmp_path / "things" / "segment=0")
         raise ConnectionError
 
     database = Database.open(spark, "crashing", str(tmp_path))
     merge(database, [(1, 1), (2, 1)])
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr("docketry.operators.merge._write_segments", crash)
+        patch.setattr(Database, "insert", crash)
         merge(database, [(2, 2)])
 
     merge(database, [(3, 1)])

@@ -3,15 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from docketry.operators import archive, sizing
 from docketry.operators import queries as operator_queries
-from docketry.operators import sizing
 from docketry.operators.parsing import parse_documents, parse_text
 from docketry.plans.documents import DocumentJob
 from docketry.presets import REPAIR_ORDERS
 from docketry.quality import queries as quality_queries
 from docketry.reports import queries as report_queries
 from docketry.sources.datasets import read_dataset
+from docketry.sources.scratch import checkpointed
 from tests.support import plan_of, settings
 
 JOB = DocumentJob(REPAIR_ORDERS)
@@ -75,6 +77,27 @@ def test_ordered_work_never_gathers_in_one_partition(spark, data_dir, query):
     assert not re.search("SinglePartition|Cartesian|NestedLoop", plan_of(query(spark, data_dir)))
 
 
+def test_assembling_records_shuffles_the_text_twice_even_from_a_hot_file(spark):
+    number = F.col("id")
+    content = F.when(number % 30_000 == 0, F.concat(F.lit("RO "), number % 60_000)).otherwise(number.cast("string"))
+    elements = spark.range(120_000).select(
+        F.lit("hot").alias("path"),
+        number.alias("element_id"),
+        F.when(number >= 0, "text").alias("element_type"),
+        content.alias("element_content"),
+        number.alias("page_id"),
+    )
+    stored = checkpointed(elements.union(elements.limit(10)))
+    filled = archive.forward_fill(archive.mark_elements(stored, JOB.kind.boundary), JOB.kind.boundary, keep_blocks=True)
+    assert filled.select("_block").distinct().count() > 2
+
+    records = archive.assemble_records(stored, JOB.kind.boundary)
+    shuffled = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan_of(records, "formatted"))
+    assert sum(bool(re.search(r"element_content#|buf#.*sum#", columns)) for columns in shuffled) == 2
+    text = records.where("ro_number = '0'").first().ro_content
+    assert text.split("\n") == ["RO 0", *map(str, range(1, 30_000)), "RO 0", *map(str, range(60_001, 90_000))]
+
+
 def test_only_a_small_input_is_shuffled_to_spread_it(spark, data_dir, monkeypatch):
     documents = read_dataset(spark, data_dir, "parsed_documents")
     monkeypatch.setattr(sizing, "MIN_BYTES_PER_TASK", 1)

@@ -1,8 +1,10 @@
+import math
 from bisect import bisect_left, bisect_right
 
 import pytest
 from pyspark.sql import functions as F
 
+from docketry.presets.checked_orders import ORDER_EXPECTATIONS
 from docketry.quality import expectations
 from docketry.quality import queries as quality_queries
 from docketry.quality.reconciliation import reconcile_totals
@@ -36,12 +38,17 @@ def test_sorted_reports_arrive_in_order(spark, awkward_dir, query, sort_key):
 
 
 def test_money_is_summed_and_rounded_in_decimal(spark):
-    amounts = [("CUST", 1.0), ("CUST", 0.005), ("WARR", -1.005), ("WARR", float("nan")), (None, None)]
+    amounts = [("CUST", 1.0), ("CUST", 0.005), ("WARR", -1.005), ("WARR", None), (None, None)]
     lines = dataset(spark, "ro_lines", [{"ro_number": "1", "pay_type": p, "line_subtotal": s} for p, s in amounts])
     assert rows_of(work_mix_by_pay_type(lines)) == [(None, 1, 1, None), ("CUST", 2, 1, 1.01), ("WARR", 2, 1, -1.01)]
     assert lines_by_pay_type(lines, "WARR").count() == 2
 
 
+def test_a_value_that_is_no_number_shows_in_its_sum(spark):
+    lines = dataset(spark, "ro_lines", [{"ro_number": "1", "line_subtotal": value} for value in (1.0, math.nan)])
+    assert math.isnan(work_mix_by_pay_type(lines).first().total_value)
+
+
 def test_reconciliation_needs_a_gap_strictly_above_the_tolerance(spark):
     cases = {"exact": (2.2, 1.2), "above": (2.21, 1.2), "no header": (None, 50.0), "no lines": (50.0, None)}
     orders = dataset(spark, "ro_headers", [{"ro_number": n, "total_charges": c} for n, (c, _) in cases.items()])
@@ -59,7 +66,7 @@ def test_each_order_lands_in_the_clean_or_the_quarantine_table(spark, database):
         {"ro_number": "2", "vehicle_year": 24, "miles_in": 5, "miles_out": 5},
     ]
     rows = dataset(spark, "ro_headers", orders)
-    expectations.quarantine(rows, expectations.ORDER_EXPECTATIONS, database, "orders")
+    expectations.quarantine(rows, ORDER_EXPECTATIONS, database, "orders")
     assert rows_of(database.table("orders_clean"), "ro_number") == [("1",)]
     assert rows_of(database.table("orders_quarantine"), "ro_number", "failed_expectations") == [
         ("2", ["charges_present", "year_range"])

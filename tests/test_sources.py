@@ -5,7 +5,7 @@ from pyspark.errors import AnalysisException
 
 from docketry.sources import filesystem
 from docketry.sources.catalog import Database
-from docketry.sources.files import scan_files
+from docketry.sources.files import list_files, scan_files
 from docketry.sources.scratch import checkpointed, scratch_folder
 from tests.support import rows_of
 
@@ -21,6 +21,26 @@ def test_files_are_read_with_relative_unescaped_paths(spark, tmp_path):
     assert rows_of(scan_files(spark, str(folder), "*.pdf"), "path") == [("2024=march/c.pdf",), ("a (1).pdf",)]
 
 
+def test_files_that_spark_hides_are_read_too(spark, tmp_path):
+    (tmp_path / "_2024").mkdir()
+    names = ["a.txt", "_b.txt", ".c.pdf", "_2024/d.txt", "scan 10:30.txt"]
+    for name in [*names, ".a.txt.crc"]:
+        (tmp_path / name).write_bytes(name.encode())
+    assert rows_of(scan_files(spark, str(tmp_path)), "path", "content") == sorted((n, n.encode()) for n in names)
+    assert rows_of(scan_files(spark, str(tmp_path), "*.{pdf,png}"), "path") == [(".c.pdf",)]
+
+
+def test_a_store_that_only_hadoop_reaches_is_listed_alike(spark, tmp_path, monkeypatch):
+    def unreachable(root):
+        raise OSError(root)
+
+    (tmp_path / "_2024" / "march").mkdir(parents=True)
+    for name in ["a.txt", "_2024/march/.b.txt"]:
+        (tmp_path / name).write_text(name)
+    monkeypatch.setattr("docketry.sources.files._arrow_store", unreachable)
+    assert rows_of(list_files(spark, str(tmp_path)), "path") == [("_2024/march/.b.txt",), ("a.txt",)]
+
+
 def test_a_table_is_defined_by_a_frame_sql_or_a_function(spark, database):
     database.materialize("numbers", spark.range(3), "It's \\ small")
     assert rows_of(database.materialize("doubled", "SELECT id * 2 AS n FROM numbers")) == [(0,), (2,), (4,)]

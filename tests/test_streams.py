@@ -1,6 +1,7 @@
 from datetime import date
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from docketry.plans.documents import DocumentJob
 from docketry.plans.publishing import merged_items
@@ -89,6 +90,23 @@ def test_work_mix_withdraws_what_an_older_reading_added(feed):
     assert rows_of(feed.replay(job)) == expected
 
 
+def test_work_mix_survives_a_stop_between_its_totals_and_its_shares(feed, monkeypatch):
+    job, insert = extractions.track_work_mix, Database.insert
+
+    def crashing(self, table, *arguments, **options):
+        if table == "result_shares":
+            raise ConnectionError
+        insert(self, table, *arguments, **options)
+
+    assert rows_of(feed.deliver(job, call(1, "1", reading(("CUST", 1e25))), call(2, "2", reading(("CUST", 5))))) == [
+        ("CUST", 2, 2, 1e25)
+    ]
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Database, "insert", crashing)
+        feed.deliver(job, call(3, "1", reading(("CUST", 1), ("CUST", 2))))
+    assert rows_of(feed.deliver(job, call(4, "3", reading(("CUST", 0.5))))) == [("CUST", 4, 3, 8.5)]
+
+
 def test_failures_count_once_in_their_own_utc_day_however_late(spark, feed):
     job = extractions.track_failure_rates
     # The cut-off payload is made up for this test.
