@@ -49,6 +49,8 @@ BOUNDARY = 0
 FIRST_SHAPE = 1 + LONGEST_RUN
 FIRST_WORD = FIRST_SHAPE + 2 ** len(TRAITS)
 
+# How many memorized documents weigh as much in a quantile as one whose n-grams are all unseen.
+WEIGHT_OF_NOVEL = 1000
 DOCS_PER_SHARD = 500
 # Every shard is copied into one lane for so much text, which bounds a task however hot its shard is.
 LANE_BYTES = 256 << 20
@@ -115,14 +117,14 @@ class KneserNey:
         discounts = {n: modified_discounts(seen.get(n, (0, 0, 0, 0))) for n in tables}
         lowest = tables[1].toArrow().sort_by("key")
         first_order = _Order(lowest["key"].to_numpy(), lowest["count"].to_numpy(), discounts[1], vocabulary.size)
-        unigram = first_order.interpolate(np.arange(vocabulary.size), 1 / vocabulary.size)
+        unigram, _ = first_order.interpolate(np.arange(vocabulary.size), 1 / vocabulary.size)
 
         shard = F.expr(f"key div {vocabulary.size}") % vocabulary.size % shards
         sharded = counts.where("order > 1").withColumn("shard", shard).groupBy("shard", "order")
         return cls(vocabulary, unigram, discounts, checkpointed(sharded.applyInArrow(_pack_counts, MESSAGE)), shards)
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """The `n_tokens` and `perplexity` of every `doc_id`."""
+        """The `n_tokens` and `perplexity` of every `doc_id`, and its `novelty`: its share of unseen n-grams."""
         vocabulary, unigram, discounts, shards = self.vocabulary, self.unigram, self.discounts, self.shards
         base = vocabulary.size
 
@@ -141,10 +143,10 @@ class KneserNey:
 
             def surprise(description: list[Packed]) -> list[np.ndarray]:
                 keys = _unpack_keys(description, base)
-                probability = unigram[keys % base]
+                probability, unseen = unigram[keys % base], np.ones(len(keys), bool)
                 for n, table in orders.items():
-                    probability = table.interpolate(keys % base**n, probability)
-                return [-np.log(probability)]
+                    probability, unseen = table.interpolate(keys % base**n, probability)
+                return [-np.log(probability), unseen]
 
             return ngram_join.answer(letters, map(surprise, ngram_join.descriptions(letters)))
 
@@ -152,32 +154,38 @@ class KneserNey:
         letters = ngram_join.send_letters(ids_and_texts(docs), cut).withColumn("lane", F.col("sender") % lanes)
         copies = self.counts.withColumn("lane", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(lanes - 1))))
         joined = letters.groupBy("address", "lane").cogroup(copies.groupBy("address", "lane"))
-        sums = ngram_join.sum_answers(joined.applyInArrow(look_up, MESSAGE), ["surprise"])
-        return sums.select("doc_id", "n_tokens", F.exp(F.col("surprise") / F.col("n_tokens")).alias("perplexity"))
+        sums = ngram_join.sum_answers(joined.applyInArrow(look_up, MESSAGE), ["surprise", "unseen"])
+        surprise, novelty = (F.col(name) / F.col("n_tokens") for name in ("surprise", "unseen"))
+        return sums.select("doc_id", "n_tokens", F.exp(surprise).alias("perplexity"), novelty.alias("novelty"))
 
 
 def fit_on_trusted(docs: DataFrame, trusted_ids: DataFrame, max_trusted_docs: int = 8000) -> KneserNey:
     """Fit a model on the documents whose `doc_id` is in `trusted_ids`.
 
     `max_trusted_docs` bounds this labelled sample, which is drawn by hash. It limits nothing that is scored.
+    Half of the trusted documents are always left out, so that the corpus has good text that the model has not seen.
     """
-    present = trusted_ids.select("doc_id").distinct().join(docs.select("doc_id"), "doc_id", "left_semi")
-    sample = F.broadcast(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted_docs))
+    present = checkpointed(trusted_ids.select("doc_id").intersect(docs.select("doc_id")))
+    size = min(max_trusted_docs, -(-present.count() // 2))
+    sample = F.broadcast(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size))
     trusted = checkpointed(ids_and_texts(docs).join(sample, "doc_id", "left_semi"))
     return KneserNey.fit(trusted, shards=-(-max_trusted_docs // DOCS_PER_SHARD))
 
 
-def classify(docs: DataFrame, model: KneserNey, quantile: float = 0.7, margin: float = 3.0) -> DataFrame:
+def classify(docs: DataFrame, model: KneserNey, quantile: float = 0.25, margin: float = 4.0) -> DataFrame:
     """Each row's `doc_id`, `lang`, `n_tokens`, `perplexity`, the `limit` that applies, and whether it is `kept`.
 
     The limit is `margin` times the `quantile` of the perplexities of all documents of the language, so a clean
     corpus loses nothing. It is wider for short texts, in step with the standard error of their mean surprise.
-    Rows that share an id are held to the first of their languages.
+    Documents count towards the quantile by their novelty, since the model has all but memorized the trusted ones
+    and their near copies, and equal ones count once. Rows that share an id take the first of their languages.
     """
     languages = docs.groupBy(F.col("doc_id").cast("bigint")).agg(F.min(F.col("lang").cast("string")).alias("lang"))
     scored = checkpointed(lookup_join(checkpointed(model.score(docs)), languages, ["doc_id"], "left"))
     scored = scored.withColumn("group", F.struct("lang"))
-    usual = sketches.quantiles(sketches.sketch(scored, ["group"], "perplexity"), ["group"], {"usual": quantile})
+    weight = (1 + F.round(WEIGHT_OF_NOVEL * F.col("novelty"))).cast("bigint").alias("weight")
+    votes = scored.select("group", "n_tokens", F.round("perplexity", 5).alias("value"), weight).distinct()
+    usual = sketches.quantiles(sketches.sketch(votes, ["group"], "value", "weight"), ["group"], {"usual": quantile})
     surprises = -np.log(model.unigram)
     deviation = float(np.sqrt(np.cov(surprises, aweights=model.unigram)))
     limit = margin * F.col("usual") * F.exp(deviation / F.sqrt("n_tokens"))
@@ -216,9 +224,10 @@ class _Order:
         self.kept = (counts - taken) / totals[context]
         self.passed_down = np.bincount(context, taken) / totals
 
-    def interpolate(self, keys: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
-        passed_down = _look_up(self.contexts, self.passed_down, keys // self.base, 1.0)
-        return _look_up(self.keys, self.kept, keys, 0.0) + passed_down * lower
+    def interpolate(self, keys: np.ndarray, lower: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
+        """The probabilities of these n-grams given those of the order below, and which of them are unseen."""
+        own = _look_up(self.keys, self.kept, keys, 0.0)
+        return own + _look_up(self.contexts, self.passed_down, keys // self.base, 1.0) * lower, own == 0
 
 
 def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:

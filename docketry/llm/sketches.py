@@ -17,10 +17,14 @@ GROWTH = (1 + ACCURACY) / (1 - ACCURACY)
 ZERO_BUCKET = -1_000_000
 
 
-def sketch(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One sketch of `value` per key, as rows of the keys, `bucket` and `count`. Null values are left out."""
+def sketch(rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
+    """One sketch of the non-null values per key, as rows of the keys, `bucket` and `count`.
+
+    Each row counts once, or as often as its integer column `weight` says.
+    """
     bucket = F.coalesce(F.ceil(F.log(value) / math.log(GROWTH)), F.lit(ZERO_BUCKET))
-    return rows.where(F.col(value).isNotNull()).groupBy(*keys, bucket.alias("bucket")).count()
+    count = (F.sum(weight) if weight else F.count("*")).alias("count")
+    return rows.where(F.col(value).isNotNull()).groupBy(*keys, bucket.alias("bucket")).agg(count)
 
 
 def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:

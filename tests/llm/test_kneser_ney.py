@@ -71,10 +71,11 @@ def test_rare_words_become_shapes_and_repeats_become_runs():
 
 def test_each_language_has_its_own_limit(spark):
     chance = random.Random(0)
-    easy, hard = ["a b c " * 40 for _ in range(40)], [prose(chance, 120, 2000) for _ in range(81)]
-    rows = [(text, "easy") for text in [*easy, hard[-1]]] + [(text, "hard") for text in hard[40:]]
+    easy = [" ".join(chance.choices(["a b c d e f", "g h i j k l"], k=20)) + f" {i} end" * (i > 39) for i in range(80)]
+    hard = [prose(chance, 120, 2000) for _ in range(81)]
+    rows = [(text, "easy") for text in [*easy[40:], hard[-1]]] + [(text, "hard") for text in hard[40:]]
     docs = documents(spark, ((i, text, lang, "a") for i, (text, lang) in enumerate(rows)))
-    verdicts = kneser_ney.classify(docs, KneserNey.fit(numbered(spark, easy + hard[:40])))
+    verdicts = kneser_ney.classify(docs, KneserNey.fit(numbered(spark, easy[:40] + hard[:40])))
     assert [row.doc_id for row in verdicts.where("not kept").collect()] == [40]
 
 
@@ -91,6 +92,17 @@ def test_clean_documents_outside_the_trusted_sample_stay_too(spark, corpus):
     assert share(doc.doc_id in kept for doc in corpus[1::2] if doc.quality == 1) > 0.97
 
 
+@pytest.mark.parametrize("quality", [0, 1])
+def test_a_crowd_of_copies_does_not_move_the_limit(spark, corpus, quality):
+    labelled = [doc for doc in corpus if doc.quality is not None and doc.lang == "en"]
+    original = next(doc for doc in labelled if doc.quality == quality and len(doc.text) > 1000)
+    copies = [(-i, original.text + quality * f" {i}", "en", "a", 0, quality) for i in range(1, 2 * len(labelled))]
+    docs = documents(spark, (doc[:4] for doc in labelled + copies))
+    trusted = spark.createDataFrame([doc[:1] for doc in labelled + copies if doc[5]], "doc_id bigint")
+    kept = {row.doc_id for row in kneser_ney.keep_fluent(docs, kneser_ney.fit_on_trusted(docs, trusted)).collect()}
+    assert share((doc.doc_id in kept) == doc.quality for doc in labelled) > 0.96
+
+
 def test_odd_rows(odd_docs):
     verdicts = kneser_ney.classify(odd_docs, kneser_ney.fit_on_trusted(odd_docs, odd_docs.where("doc_id < 9")))
     judged = verdicts.where("perplexity >= 1 and kept is not null")
