@@ -4,8 +4,8 @@ Every text is measured once. Each signal is summarized in a quantile sketch per
 breaks outside the fences that the sketch's quartiles set. A fence, unlike a percentile cutoff, removes nothing
 from a group that has no outliers. The fences are then joined back to the documents.
 
-A null text has no words. A null language or source is a group like any other. Repeated rows each count and each
-get a verdict, a value on a fence passes, and an empty table gives an empty result.
+A null text has no words. A null language or source is a group like any other. Repeated rows each get a
+verdict, a value on a fence passes, and an empty table gives an empty result.
 """
 
 from collections.abc import Sequence
@@ -69,11 +69,13 @@ def measure(docs: DataFrame, *carried: Column | str) -> DataFrame:
 def sketch_signals(measured: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """A sketch per `lang`, `source` and `rule` of the documents that pass the base rules.
 
+    Equal texts count once, so that one cannot set the standard by being copied often.
     The union of the sketches of several crawls can be handed to `fences` as it is.
     """
     signals = F.array(*(F.struct(F.lit(rule.name).alias("rule"), rule.signal().alias("value")) for rule in rules))
-    values = measured.where(~F.col("base_failed")).select("lang", "source", F.inline(signals))
-    return sketches.sketch(values, ["lang", "source", "rule"], "value")
+    measures = sorted({name for rule in rules for name in (rule.part, rule.whole)})
+    different = measured.where(~F.col("base_failed")).select("lang", "source", "text_hash", *measures).distinct()
+    return sketches.sketch(different.select("lang", "source", F.inline(signals)), ["lang", "source", "rule"], "value")
 
 
 def fences(signals: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 3.0, prior_docs: int = 30) -> DataFrame:
@@ -149,7 +151,8 @@ def _measures(text: Column) -> Column:
             "n_lines": F.array_size(lines),
             "n_capitals": count_matches(text, r"\p{Lu}"),
         }
-        return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
+        counted = (count.cast("bigint").alias(name) for name, count in counts.items())
+        return F.struct(*counted, F.xxhash64(text).alias("text_hash"))
 
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     return let(words(text), lambda tokens: let(worded_lines, lambda lines: of(tokens, lines)))

@@ -44,7 +44,7 @@ def test_empty_table(no_docs):
     assert quality_rules.judge(no_docs).isEmpty()
 
 
-def test_a_text_is_judged_by_the_habits_of_its_source(spark):
+def test_a_text_is_judged_by_the_habits_of_its_source_however_often_it_is_copied(spark):
     chance = random.Random(1)
 
     def text(symbol_rate: float) -> str:
@@ -52,9 +52,10 @@ def test_a_text_is_judged_by_the_habits_of_its_source(spark):
 
     texts = [(text(0), "prose") for _ in range(300)] + [(text(0.4), "code") for _ in range(300)]
     marked_up = text(0.4)
-    texts += [(marked_up, "prose"), (marked_up, "code")]
+    texts += [(marked_up, "prose"), (marked_up, "code")] * 1000
     judged = quality_rules.judge(documents(spark, ((i, text, "en", source) for i, (text, source) in enumerate(texts))))
-    assert [(row.doc_id, row.broken_rules) for row in judged.where("not kept").collect()] == [(600, ["symbols"])]
+    rejected = bag(judged.where("not kept").select("doc_id", F.concat_ws(",", "broken_rules")))
+    assert rejected == bag((i, "symbols") for i in range(600, 2600, 2))
 
 
 def test_merged_sketches_give_the_quantiles_of_all_values(spark):
