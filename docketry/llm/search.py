@@ -26,6 +26,8 @@ from docketry.operators.joins import top_per_key
 from docketry.sources.scratch import checkpointed
 
 BLOCK_COMPONENTS = 1 << 19
+# Every data tree is copied into one lane for so many query trees, which bounds what a task receives.
+TREES_PER_LANE = 16
 
 
 def top_k(queries: DataFrame, vectors: DataFrame, k: int, block_components: int = BLOCK_COMPONENTS) -> DataFrame:
@@ -47,10 +49,16 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int, block_components: int
     def search(asking: DataFrame, first_turn: int, last_turn: int) -> DataFrame:
         """In turn t, query block b meets data block b + t."""
         turns = asking.withColumn("turn", F.explode(F.sequence(F.lit(first_turn), F.lit(last_turn))))
-        visits = turns.select(((F.col("block") + F.col("turn")) % data_blocks).alias("block"), "index", "floors")
-        arrivals = data_trees.withColumn("floors", F.lit(None)).unionByName(visits)
-        ordered = arrivals.repartition(data_blocks, "block").sortWithinPartitions("block", F.isnotnull("floors"))
-        return ordered.mapInArrow(partial(_search_blocks, k), f"query_id bigint, vec_id bigint, score {number}")
+        lanes = -(-query_blocks * (last_turn - first_turn + 1) // (data_blocks * TREES_PER_LANE))
+        lane, host = F.pmod(F.xxhash64("block"), F.lit(lanes)), (F.col("block") + F.col("turn")) % data_blocks
+        hosts = data_trees.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+        arrivals = hosts.unionByName(turns.withColumns({"lane": lane, "block": host}), allowMissingColumns=True)
+        return (
+            arrivals.repartition("block", "lane")
+            .sortWithinPartitions("block", F.isnotnull("floors"))
+            .select("block", "index", "floors")
+            .mapInArrow(partial(_search_blocks, k), f"query_id bigint, vec_id bigint, score {number}")
+        )
 
     found = checkpointed(search(query_trees.withColumn("floors", _no_floors()), 0, 0))
     if data_blocks > 1:
