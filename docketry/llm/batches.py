@@ -1,13 +1,32 @@
 """Helpers for tasks that work on Arrow batches of texts."""
 
-from collections.abc import Iterable, Iterator
-from itertools import pairwise, repeat
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+STRINGS_AT_ONCE = 1 << 14
+MEMO_BYTES = 64 << 20
+BYTES_PER_ENTRY = 160
+
+
+class Memo(dict):
+    """The results of a function by word. It starts afresh whenever they fill `MEMO_BYTES`."""
+
+    def __init__(self, compute: Callable[[str], bytes]) -> None:
+        self.compute, self.room = compute, MEMO_BYTES
+
+    def __missing__(self, word: str) -> bytes:
+        if self.room < 0:
+            self.clear()
+            self.room = MEMO_BYTES
+        result = self[word] = self.compute(word)
+        self.room -= BYTES_PER_ENTRY + len(word) + len(result)
+        return result
+
 
 def runs(values: np.ndarray) -> Iterator[slice]:
     """The stretches of equal neighbouring values."""
@@ -48,5 +67,7 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def hash_strings(strings: pa.Array, seed: int = 0) -> np.ndarray:
     """The unsigned XXH64 of each string's bytes."""
-    values = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh64_intdigest, values, repeat(seed)), np.uint64, len(values))
+    binary = strings.cast(pa.large_binary())
+    slices = (binary.slice(start, STRINGS_AT_ONCE) for start in range(0, len(binary), STRINGS_AT_ONCE))
+    values = chain.from_iterable(piece.to_numpy(zero_copy_only=False) for piece in slices)
+    return np.fromiter(map(xxhash.xxh64_intdigest, values, repeat(seed)), np.uint64, len(binary))

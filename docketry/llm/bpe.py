@@ -12,7 +12,7 @@ import re
 import unicodedata
 from array import array
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache, partial
+from functools import partial
 from itertools import groupby
 from pathlib import Path
 
@@ -24,12 +24,11 @@ import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.llm.batches import text_slices
+from docketry.llm.batches import Memo, text_slices
 from docketry.llm.corpus import ids_and_texts
 from docketry.llm.token_automaton import WORD_END, TokenAutomaton
 
 SLICE_BYTES = 1 << 20
-REMEMBERED_WORDS = 1 << 18
 
 # How byte-level tokenizers split a text unless their file says otherwise.
 BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -89,8 +88,8 @@ class Tokenizer:
                 piece = normalize(piece)
             return self.word_pattern.findall(piece)
 
-        @lru_cache(REMEMBERED_WORDS)
-        def encode_word(word: str) -> bytes:
+        @Memo
+        def encoded_words(word: str) -> bytes:
             symbols = list(word.encode())
             symbols[-1] += self.word_end
             return array("i", self.automaton.encode(symbols)).tobytes()
@@ -98,7 +97,7 @@ class Tokenizer:
         def encode_piece(piece: str) -> bytes:
             if piece in self.special:
                 return array("i", [self.special[piece]]).tobytes()
-            return b"".join(map(encode_word, split(piece)))
+            return b"".join(map(encoded_words.__getitem__, split(piece)))
 
         def encode_texts(texts: Iterable[str]) -> pa.ListArray:
             encoded = [b"".join(map(encode_piece, self.special_pattern.split(text))) for text in texts]

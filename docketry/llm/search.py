@@ -33,8 +33,8 @@ TREES_PER_LANE = 16
 def top_k(queries: DataFrame, vectors: DataFrame, k: int, block_components: int = BLOCK_COMPONENTS) -> DataFrame:
     """Each query's `k` best vectors as `query_id`, `rank`, `vec_id` and `score`.
 
-    Both inputs have `vec_id` and `embedding`. Scores are exact bigints if both hold integers, and doubles
-    otherwise. A block holds about `block_components` numbers.
+    Both inputs have `vec_id` and `embedding`. If both hold integers, scores are exact and must fit a bigint;
+    otherwise they are doubles. A block holds about `block_components` numbers.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from docketry.llm.batches import text_slices
+from docketry.llm.batches import Memo, text_slices
 from docketry.llm.corpus import ids_and_texts
 from docketry.llm.toxic_grammar import (
     INSULT,
@@ -39,7 +39,6 @@ WORD = r"[\p{L}\p{M}]+(?:'\p{L}+)?"
 TOKEN = regex.compile(rf'{WORD}|[.!?;,:"“”„«»\n]')
 STEM_LENGTHS = range(4, 9)
 SLICE_BYTES = 1 << 20
-REMEMBERED_WORDS = 1 << 18
 
 # Texts of up to about so many tokens count as equally short.
 SHORT_TEXT = 100
@@ -101,7 +100,7 @@ def _with_clauses(
 ) -> Iterator[pa.RecordBatch]:
     stems = tuple(entry[:-1] for entry in lexicon if entry.endswith("*"))
 
-    @lru_cache(REMEMBERED_WORDS)
+    @Memo
     def classes(chunk: str) -> bytes:
         tokens = TOKEN.findall(chunk)
         return bytes([lexicon.get(token, INSULT if token.startswith(stems) else OTHER) for token in tokens])
@@ -111,7 +110,7 @@ def _with_clauses(
 
     for batch in text_slices(batches, SLICE_BYTES):
         plain = (text.lower().replace("’", "'") for text in batch["text"].to_pylist())
-        texts = [b"".join(map(classes, text.split(" "))) for text in plain]
+        texts = [b"".join(map(classes.__getitem__, text.split(" "))) for text in plain]
         counted = batch.drop_columns("text").append_column("n_tokens", pa.array(map(len, texts), pa.int64()))
         yield counted.append_column("clauses", pa.array(map(clauses, texts), pa.list_(pa.string())))
 
