@@ -53,7 +53,8 @@ class Mixture:
     """Sources share `volume` times the words of the corpus by weight, and none is read over `max_epochs` times.
 
     What a source cannot supply is shared among the others, again by weight. Documents are never cut, so a source
-    meets its target to within half a document.
+    meets its target to within half a document, and mostly to within a few words. The table of sources, with one
+    row for each, is ordered by a single task.
     """
 
     weights: Weights
@@ -142,9 +143,10 @@ class Mixture:
         bucket_start = F.col("group_start") + words_before(keys[:2], "bucket")
         starts = buckets.join(group_starts, keys[:2]).select(*keys, bucket_start.alias("start"))
 
-        middle = F.col("start") + words_before(keys, self._random("doc"), "doc") + F.col("words") / 2
+        middle = F.col("start") + words_before(keys, "overhang", self._random("doc"), "doc") + F.col("words") / 2
         epochs = F.explode(F.sequence(F.lit(0), F.lit(self.max_epochs - 1)))
-        repeated = docs.join(starts, keys).withColumn("middle", middle).withColumn("epoch", epochs)
+        packed = docs.join(starts, keys).withColumn("overhang", _overhang(keys))
+        repeated = packed.withColumn("middle", middle).withColumn("epoch", epochs)
         offset = F.col("epoch") * F.col("source_size") + F.col("middle")
         return repeated.where(offset < F.col("target")).select(
             "doc", "epoch", "source_id", F.floor(offset / block_words).alias("block")
@@ -193,6 +195,20 @@ def _descend(node: pa.Table, seed: int) -> pa.Table:
     )
 
 
+def _overhang(bucket: Sequence[str]) -> Column:
+    """In the bucket where a source's last epoch ends, the size of each document that does not fit; otherwise 0.
+
+    Documents are packed largest first, so that little of the room up to the target stays empty.
+    """
+    words, everything = F.col("words"), Window.partitionBy(*bucket)
+    room = F.try_mod("target", "source_size") - F.col("start")
+    is_last = room.between(0, F.sum(words).over(everything))
+    before = everything.orderBy(words.desc(), "doc").rowsBetween(Window.unboundedPreceding, -1)
+    larger = F.collect_list(F.when(is_last, words)).over(before)
+    left = F.aggregate(larger, room, lambda so_far, size: F.when(size <= so_far, so_far - size).otherwise(so_far))
+    return F.when(is_last & (words > left), words).otherwise(0)
+
+
 def _identity() -> Column:
     """A key that is never null, and that tells apart different texts under one id."""
     fields = [F.col("doc_id"), F.col("source").cast("string").alias("source"), F.xxhash64(whole_text()).alias("digest")]

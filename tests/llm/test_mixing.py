@@ -40,7 +40,10 @@ def assert_meets_targets(rows: list, docs: list) -> None:
 
 
 def test_the_corpus(spark, data_dir, corpus):
-    assert_meets_targets(queries.source_mix(spark, data_dir).collect(), corpus)
+    mix = queries.source_mix(spark, data_dir)
+    assert_meets_targets(mix.collect(), corpus)
+    for _, target, taken in mix.groupBy("source", "target").sum("taken").collect():
+        assert taken == pytest.approx(target, rel=0.005)
 
 
 def test_a_hot_source_and_reruns(spark):
