@@ -13,7 +13,7 @@ from docketry.schema import DocumentKind
 from docketry.session import build_session
 from docketry.sources import filesystem
 from docketry.sources.catalog import Database
-from docketry.streaming.documents import triggered_refresh, withdraw_documents
+from docketry.streaming.documents import compact_batches, triggered_refresh, withdraw_documents
 
 PRESETS = {
     "repair_orders": REPAIR_ORDERS,
@@ -62,6 +62,8 @@ def _build(options: argparse.Namespace, database: Database) -> None:
     job = DocumentJob(kind, variant_payloads=options.variant_payloads)
     if options.command == "withdraw":
         withdraw_documents(job, options.paths, database)
+    elif options.command == "compact":
+        compact_batches(job, database)
     else:
         build = triggered_refresh if options.command == "refresh" else DocumentJob.run
         build(job, options.source, database, options.pattern)
@@ -120,6 +122,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("refresh", parents=[build], help="take in the files that are new since the last refresh")
     withdraw = commands.add_parser("withdraw", parents=[change], help="take files out of refreshed tables for good")
     withdraw.add_argument("paths", nargs="+", help="the files, as the tables name them")
+    commands.add_parser("compact", parents=[change], help="fold the small batches of refreshed tables together")
     commands.add_parser("sql", parents=[show], help="run SQL over the tables").add_argument("query")
     report = commands.add_parser("report", parents=[show], help="run a report over the repair order tables")
     report.add_argument("name", choices=REPORTS)

@@ -18,11 +18,15 @@ from docketry.sources.catalog import Database, side_by_side
 
 @dataclass(frozen=True)
 class Overwrite:
-    """New rows for one `partition` of a table, for the partitions that they lie in, or for an unpartitioned table."""
+    """New rows for one `partition` of a table, for the partitions that they lie in, or for an unpartitioned table.
+
+    The partitions in `emptied` lose their rows along with it.
+    """
 
     table: str
     rows: DataFrame
     partition: Mapping[str, int] = field(default_factory=dict)
+    emptied: Sequence[Mapping[str, int]] = ()
 
 
 def overwrite_together(database: Database, owner: str, overwrites: Sequence[Overwrite]) -> None:
@@ -33,7 +37,7 @@ def overwrite_together(database: Database, owner: str, overwrites: Sequence[Over
         filesystem.folder_until_done(spark, f"{pending}/rows") as aside,
     ):
         side_by_side(spark, [partial(new.rows.write.parquet, f"{aside}/{new.table}") for new in overwrites])
-        plan = {new.table: dict(new.partition) for new in overwrites}
+        plan = [(new.table, new.partition, new.emptied) for new in overwrites]
         filesystem.write_text(spark, f"{aside}/_plan", json.dumps(plan))
         _apply(database, pending)
 
@@ -49,12 +53,14 @@ def finish_overwrites(database: Database, owner: str) -> None:
 def _apply(database: Database, pending: str) -> None:
     spark = database.spark
 
-    def overwrite(table: str, partition: Mapping[str, int]) -> None:
+    def overwrite(table: str, partition: Mapping[str, int], emptied: Sequence[Mapping[str, int]]) -> None:
         rows = spark.read.parquet(filesystem.without_globbing(f"{pending}/rows/{table}"))
         database.insert(table, rows, overwrite=True, partition=partition)
+        for other in emptied:
+            database.insert(table, rows.limit(0), overwrite=True, partition=other)
 
     plan = json.loads(filesystem.read_text(spark, f"{pending}/rows/_plan"))
-    side_by_side(spark, [partial(overwrite, *step) for step in plan.items()])
+    side_by_side(spark, [partial(overwrite, *step) for step in plan])
     filesystem.ensure_folder(spark, f"{pending}/applied")
 
 

@@ -11,6 +11,7 @@ from functools import cache, partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from docketry.operators.sizing import widen
 from docketry.plans.documents import WITHDRAWN, DocumentJob, Step
@@ -92,18 +93,14 @@ def triggered_refresh(
 def withdraw_documents(job: DocumentJob, paths: DataFrame | Iterable[str], database: Database) -> None:
     """Remove all rows of these files from the tables that `triggered_refresh` keeps, and never take them in again.
 
-    `paths` may be a DataFrame with `path`. Only the batches that hold one are rewritten, all tables of a batch
-    together, and nothing is parsed or extracted again. If it stops midway, call it again.
+    `job` is that of the last refresh, and `paths` may be a DataFrame with `path`. Only the batches that hold one
+    are rewritten, all tables of a batch together, and nothing is parsed or extracted again. If it stops midway,
+    call it again.
     """
     kind = job.kind
     if not isinstance(paths, DataFrame):
         paths = database.spark.createDataFrame([(path,) for path in paths], "path string")
-    parsed = LiveTable(database, kind.parsed_table)
-    if "schema" not in parsed.state:
-        raise ValueError(f"{kind.parsed_table} is not kept current by a refresh")
-    _resume(job, database)
-    _catch_up(job, database)
-
+    parsed = _up_to_date(job, database)
     database.declare(kind.withdrawn_table, paths.select("path").schema, WITHDRAWN)
     database.insert(kind.withdrawn_table, paths.select("path").subtract(database.table(kind.withdrawn_table)))
     withdrawn = database.table(kind.withdrawn_table)
@@ -115,6 +112,27 @@ def withdraw_documents(job: DocumentJob, paths: DataFrame | Iterable[str], datab
         overwrite_together(database, kind.prefix, [Overwrite(*table, {BATCH: number}) for table in rows.items()])
 
 
+def compact_batches(job: DocumentJob, database: Database, files_per_batch: int = FILES_PER_BATCH) -> None:
+    """Fold the small batches of many refreshes into batches of up to `files_per_batch` files. No row changes."""
+    parsed = _up_to_date(job, database)
+    sizes = parsed.rows().groupBy(BATCH).count().where(F.col("count") <= files_per_batch // 2)
+    groups: list[list[int]] = []
+    room = 0
+    for number, files in sorted(sizes.collect()):
+        if files > room:
+            groups.append([])
+            room = files_per_batch
+        groups[-1].append(number)
+        room -= files
+
+    tables = [LiveTable(database, step.table) for stage in job.stages for step in stage]
+    for group in filter(lambda numbers: len(numbers) > 1, groups):
+        first, *others = ({BATCH: number} for number in group)
+        rows = {table.name: table.rows().where(F.col(BATCH).isin(group)).drop(BATCH) for table in tables}
+        folded = [Overwrite(name, together.hint("rebalance"), first, others) for name, together in rows.items()]
+        overwrite_together(database, job.kind.prefix, folded)
+
+
 def chunk_new_documents(job: DocumentJob, documents: DataFrame, database: Database) -> None:
     """Append the records of a stream of documents that were parsed elsewhere to the record table."""
     step = job.splitting
@@ -126,6 +144,16 @@ def _resume(job: DocumentJob, database: Database) -> None:
     finish_overwrites(database, job.kind.prefix)
 
 
+def _up_to_date(job: DocumentJob, database: Database) -> LiveTable:
+    """The parsed table, once all later tables are in line with it and with the job."""
+    parsed = LiveTable(database, job.kind.parsed_table)
+    if "schema" not in parsed.state:
+        raise ValueError(f"{parsed.name} is not kept current by a refresh")
+    _resume(job, database)
+    _catch_up(job, database)
+    return parsed
+
+
 def _catch_up(job: DocumentJob, database: Database) -> None:
     upstream = ""
     for (source,), steps in pairwise(job.stages):

@@ -149,3 +149,16 @@ def test_a_withdrawal_that_stops_midway_loses_nothing(spark, database, tmp_path,
     withdraw_documents(job, ["b"], database)
     held = rows_of(summaries.rows_per_file(database))
     assert held == [("a", 1, 1, 1, 1, 1, 1, 2.5), ("note", 1, 0, 0, 0, 0, 0, None)]
+
+
+def test_compaction_leaves_fewer_files_and_the_same_rows(spark, database, tmp_path):
+    folder = upload(tmp_path, dict.fromkeys("abc", ORDER))
+    triggered_refresh(JOB, folder, database, files_per_batch=1)
+    main(["compact", "--database", database.name])
+    assert len(database.table("service_lines").inputFiles()) == 1
+    for table in spark.catalog.listTables(database.name):
+        spark.sql(f"DROP TABLE {database.qualified(table.name)}")
+
+    changed = DocumentJob(SCHEDULED_ORDERS)
+    triggered_refresh(changed, upload(tmp_path, {"d": ORDER}), database)
+    assert table_contents(changed, database) == fresh_run(spark, changed, folder)
