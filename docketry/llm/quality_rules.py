@@ -130,7 +130,8 @@ def apply_fences(measured: DataFrame, limits: DataFrame, rules: Sequence[Rule] =
 
 def judge(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The measures and verdict of every `doc_id`, under fences drawn from `docs` themselves."""
-    measured = checkpointed(measure(docs, "doc_id"))
+    # The measures are tiny beside the texts, so they are gathered rather than stored as a file for each input split.
+    measured = checkpointed(measure(docs, "doc_id").hint("rebalance"))
     return apply_fences(measured, fences(sketch_signals(measured, rules), rules), rules)
 
 
