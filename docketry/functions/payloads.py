@@ -8,16 +8,16 @@ Extractors are not trusted to keep to that shape. A value that does not fit its
 and affects nothing else.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from docketry.functions.text import first_match
-from docketry.schema import Field
+from docketry.schema import Field, Section
 
-PLAIN_NUMBER = r"^(-?[0-9]+(?:\.[0-9]+)?)\z"
-WHOLE_NUMBER = r"^(-?[0-9]+)(?:\.0+)?\z"
+PLAIN_NUMBER = r"^-?[0-9]+(?:\.[0-9]+)?\z"
+WHOLE_NUMBER = r"^-?[0-9]+(?:\.0+)?\z"
 
 
 @dataclass(frozen=True)
@@ -28,7 +28,7 @@ class Node:
     path: str = "$"
 
     def cast(self, data_type: str) -> Column:
-        """The object itself as a map or struct; null if it is no object."""
+        """The object itself as a map or struct, such as a `struct_type`; null if it is no object."""
         return F.try_variant_get(self.variant, self.path, data_type)
 
     def items(self, name: str) -> Column:
@@ -41,28 +41,39 @@ class Node:
 
     def number_text(self, name: str) -> Column:
         """The text of a number, or of a string that holds a plain decimal number; otherwise null."""
-        return F.coalesce(first_match(self.text(name), PLAIN_NUMBER), self._floating_text(name))
+        return F.when(_is_number(self._wrapped(name, "variant")), self.text(name))
 
     def whole_number(self, name: str) -> Column:
         """Like `number_text`, but as a double, and null if the number has a fraction."""
-        floating = self._floating_text(name).try_cast("double")
-        plain = first_match(self.text(name), WHOLE_NUMBER).try_cast("double")
-        return F.coalesce(plain, F.when(floating == F.rint(floating), floating))
+        return _whole_number(self._wrapped(name, "variant"))
 
     def value(self, field: Field) -> Column:
         """The field's value in its declared type."""
-        if field.type == "integer":
-            return self.whole_number(field.name).try_cast("int")
-        if field.type == "number":
-            return self.number_text(field.name).try_cast("double")
-        return self.text(field.name)
+        return typed(self._wrapped(field.name, _read_as(field)), field)
 
     def _wrapped(self, name: str, data_type: str) -> Column:
         return F.try_variant_get(self.variant, f"{self.path}.{name}.value", data_type)
 
-    def _floating_text(self, name: str) -> Column:
-        """The text of a floating-point number, which unlike one given as a string may have an exponent."""
-        return F.when(F.schema_of_variant(self._wrapped(name, "variant")) == "DOUBLE", self.text(name))
+
+def struct_type(section: Section, path: Sequence[str] = (), carry: Sequence[str] = ()) -> str:
+    """The type that reads, in one pass, the fields of the section at `path` and the `carry` fields above it.
+
+    Its numbers are still VARIANTs, to be checked by `typed`.
+    """
+    fields = [field for field in section.fields if not path or field.name in carry]
+    members = [f"`{field.name}`: struct<value: {_read_as(field)}>" for field in fields]
+    if path:
+        members.append(f"`{path[0]}`: array<{struct_type(section.descend(path)[0], path[1:], carry)}>")
+    return f"struct<{', '.join(members)}>"
+
+
+def typed(value: Column, field: Field) -> Column:
+    """An unwrapped value of a `struct_type` in the field's declared type."""
+    if field.type == "integer":
+        return _whole_number(value).try_cast("int")
+    if field.type == "number":
+        return F.when(_is_number(value), value.try_cast("double"))
+    return value
 
 
 def response(payload: Column | str) -> Node:
@@ -73,3 +84,22 @@ def response(payload: Column | str) -> Node:
 def error_message(payload: Column | str) -> Column:
     """Null for a success. Any other message, even '', marks a failure."""
     return F.try_variant_get(payload, "$.error_message", "string")
+
+
+def _read_as(field: Field) -> str:
+    return "string" if field.type == "string" else "variant"
+
+
+def _is_floating(value: Column) -> Column:
+    """Only a floating-point number may have an exponent; one that is given as a string may not."""
+    return F.schema_of_variant(value) == "DOUBLE"
+
+
+def _is_number(value: Column) -> Column:
+    return value.try_cast("string").rlike(PLAIN_NUMBER) | _is_floating(value)
+
+
+def _whole_number(value: Column) -> Column:
+    number = value.try_cast("double")
+    is_whole = value.try_cast("string").rlike(WHOLE_NUMBER) | (_is_floating(value) & (number == F.rint(number)))
+    return F.when(is_whole, number)

@@ -97,17 +97,14 @@ def flatten(
     carry: Sequence[str] = (),
 ) -> DataFrame:
     """Flatten the column `payload` as `unnest` describes. A `keep` column wins over a field of its name."""
-
-    def object_of(node: Column, section: Section) -> payloads.Node:
-        return payloads.response(node) if section is schema else payloads.Node(node)
-
+    record = payloads.response("payload").cast(payloads.struct_type(schema, path, carry))
     return unnest(
-        readings.select(*keep, F.col("payload").alias("_node")),
+        readings.select(*keep, once(record).alias("_node")),
         schema,
         path,
         carry,
-        items_of=lambda node, section, child: object_of(node, section).items(child.name),
-        value_of=lambda node, section, field: object_of(node, section).value(field),
+        items_of=lambda node, _, child: node[child.name],
+        value_of=lambda node, _, field: payloads.typed(node[field.name]["value"], field),
     )
 
 

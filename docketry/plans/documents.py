@@ -120,10 +120,10 @@ class DocumentJob:
     def read(self, files: DataFrame) -> dict[str, DataFrame]:
         """The rows of each output by name, for a one-off question, without publishing any table.
 
-        The records are checkpointed, so that those of one huge file are extracted by many tasks.
+        The records are dealt out anew, so that those of one huge file are extracted by many tasks.
         """
-        records = checkpointed(self.splitting.build(self.parsing.build(widen(files))))
-        extracted = checkpointed(self.extraction.build(widen(records)))
+        records = self.splitting.build(self.parsing.build(widen(files))).hint("rebalance")
+        extracted = checkpointed(self.extraction.build(records))
         return {step.table: step.build(extracted) for step in self.stages[-1]}
 
     def attach(self, database: Database) -> None:

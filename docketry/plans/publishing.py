@@ -9,7 +9,6 @@ from docketry.operators.joins import greatest_per_key
 from docketry.operators.merge import SEGMENT, merge_newest
 from docketry.schema import DocumentKind
 from docketry.sources.catalog import Database
-from docketry.sources.scratch import checkpointed
 
 # Of two readings of one record, the later one wins, and within one instant the higher call.
 VERSION = ("extracted_at", "call_id")
@@ -17,14 +16,13 @@ VERSION = ("extracted_at", "call_id")
 
 def gate_extractions(extractions: DataFrame, database: Database, table: str) -> list[DataFrame]:
     """Store publishable rows in `table`, and all others with their reason in `<table>_quarantine`."""
-    judged = checkpointed(normalize.with_status(extractions).drop("payload"))
-    is_kept = F.col("status") == normalize.KEPT
-    return database.materialize_together(
-        [
-            (table, judged.where(is_kept), "Extractor output that may be published"),
-            (f"{table}_quarantine", judged.where(~is_kept), "Failed extractions, with payload and reason"),
-        ]
-    )
+    judged, quarantine = normalize.with_status(extractions).drop("payload"), f"{table}_quarantine"
+    tables = {
+        table: (judged.columns, "Extractor output that may be published"),
+        quarantine: (judged.columns, "Failed extractions, with payload and reason"),
+    }
+    destination = F.when(F.col("status") == normalize.KEPT, table).otherwise(quarantine)
+    return database.materialize_apart(f"{table}_judged", judged, destination, tables)
 
 
 def merge_records(calls: DataFrame, kind: DocumentKind, database: Database, table: str) -> None:
@@ -43,10 +41,12 @@ def merge_items(calls: DataFrame, kind: DocumentKind, section: str, database: Da
     """
     keys = ["source_file", kind.boundary.key]
     (items,) = kind.schema.descend([section])
-    typed = F.transform(
-        payloads.response("payload").items(section),
-        lambda item: F.struct(*(payloads.Node(item).value(f).alias(f.column_name) for f in items.fields)),
-    )
+
+    def typed_item(item: Column) -> Column:
+        return F.struct(*(payloads.typed(item[f.name]["value"], f).alias(f.column_name) for f in items.fields))
+
+    record = payloads.response("payload").cast(payloads.struct_type(kind.schema, [section]))
+    typed = F.transform(record[section], typed_item)
     readings = normalize.successful(calls).select(*_call_columns(kind), typed.alias("items"))
     rows = (
         greatest_per_key(readings, keys, VERSION)

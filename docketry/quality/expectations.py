@@ -1,6 +1,7 @@
 """Named row-level expectations, with counts, violation lists and quarantine tables."""
 
 from collections.abc import Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,21 +33,6 @@ def violations(rows: DataFrame, expectations: Sequence[Expectation], *columns: s
     return rows.select(*columns, F.explode(failed_names(expectations)).alias("expectation"))
 
 
-def count_outcomes(rows: DataFrame, expectations: Sequence[Expectation]) -> DataFrame:
-    """How many rows passed, failed and were skipped by each expectation, from one pass over them."""
-
-    def outcomes(rule: Expectation) -> Column:
-        met = F.expr(rule.condition)
-        return F.struct(
-            F.lit(rule.name).alias("expectation"),
-            F.count_if(met).alias("passed"),
-            F.count_if(~met).alias("failed"),
-            F.count_if(met.isNull()).alias("skipped"),
-        )
-
-    return rows.agg(F.array(*map(outcomes, expectations)).alias("outcomes")).select(F.inline("outcomes"))
-
-
 def passing(rows: DataFrame, expectations: Sequence[Expectation]) -> DataFrame:
     """The rows that fail no expectation."""
     return rows.where(F.array_size(failed_names(expectations)) == 0) if expectations else rows
@@ -57,16 +43,28 @@ def failing(rows: DataFrame, expectations: Sequence[Expectation]) -> DataFrame:
     return rows.withColumn(FAILED, failed_names(expectations)).where(F.array_size(FAILED) > 0)
 
 
-def quarantine(
-    rows: DataFrame, expectations: Sequence[Expectation], database: Database, table: str
-) -> list[DataFrame]:
-    """Store the rows that fail nothing in `<table>_clean`, and each other once in `<table>_quarantine`."""
-    return database.materialize_together(
-        [
-            (f"{table}_clean", passing(rows, expectations), "Rows that fail no expectation"),
-            (quarantine_table(table), failing(rows, expectations), QUARANTINED),
-        ]
-    )
+def quarantine(rows: DataFrame, expectations: Sequence[Expectation], database: Database, table: str) -> DataFrame:
+    """Store the rows that fail nothing in `<table>_clean`, and each other once in `<table>_quarantine`.
+
+    The rows are read and judged once. Returns how many `passed`, `failed` and were `skipped` by each expectation.
+    """
+    clean, held_back, whole = f"{table}_clean", quarantine_table(table), f"{table}_judged"
+    met = F.array(*(F.expr(rule.condition) for rule in expectations))
+    tables = {clean: (rows.columns, "Rows that fail no expectation"), held_back: ([*rows.columns, FAILED], QUARANTINED)}
+    judged = rows.withColumns({"_met": met, FAILED: failed_names(expectations)})
+    database.materialize_apart(whole, judged, F.when(F.array_size(FAILED) == 0, clean).otherwise(held_back), tables)
+
+    def outcomes(number: int, rule: Expectation) -> Column:
+        verdict = F.col("_met")[number]
+        return F.struct(
+            F.lit(rule.name).alias("expectation"),
+            F.count_if(verdict).alias("passed"),
+            F.count_if(~verdict).alias("failed"),
+            F.count_if(verdict.isNull()).alias("skipped"),
+        )
+
+    counted = F.array(*starmap(outcomes, enumerate(expectations)))
+    return database.table(whole).agg(counted.alias("outcomes")).select(F.inline("outcomes"))
 
 
 def unreconciled(extractions: DataFrame, kind: DocumentKind, check: Reconciliation) -> DataFrame:

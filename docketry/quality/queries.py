@@ -17,9 +17,8 @@ BOUNDARY = REPAIR_ORDERS.boundary
 
 def order_expectations(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Store clean and quarantined orders apart, and count the outcomes of each expectation."""
-    orders, rules = read_dataset(spark, data_dir, "ro_headers"), ORDER_EXPECTATIONS
-    expectations.quarantine(orders, rules, database or Database.scratch(spark), "repair_orders")
-    return expectations.count_outcomes(orders, rules)
+    orders = read_dataset(spark, data_dir, "ro_headers")
+    return expectations.quarantine(orders, ORDER_EXPECTATIONS, database or Database.scratch(spark), "repair_orders")
 
 
 def line_expectations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from docketry.schema import BATCH
@@ -22,6 +22,7 @@ Definition = DataFrame | str | Callable[[], DataFrame]
 # Glob patterns for the files that Spark writes, and for all entries but its own bookkeeping.
 DATA_FILES = "part-*.parquet"
 VISIBLE_ENTRIES = "[^_.]*"
+WHOLE_OVERWRITE = {"partitionOverwriteMode": "static"}
 
 
 def _quoted(name: str) -> str:
@@ -128,6 +129,22 @@ class Database:
         """Store independent `(name, rows, comment)` tables at the same time."""
         return side_by_side(self.spark, [partial(self.materialize, *table) for table in tables])
 
+    def materialize_apart(
+        self, whole: str, rows: DataFrame, destination: Column, tables: Mapping[str, tuple[Sequence[str], str]]
+    ) -> list[DataFrame]:
+        """Create or replace several `tables`, each with its columns and comment, in one pass over `rows`.
+
+        `destination` names each row's table. They are stored as the partitions of the table `whole`.
+        """
+        self._check_folder(whole, "destination=*")
+        mode = "overwrite" if self.has(whole) else "errorifexists"
+        dealt = rows.withColumn("destination", destination).write.partitionBy("destination")
+        dealt.saveAsTable(self.qualified(whole), "parquet", mode, path=self.folder(whole), **WHOLE_OVERWRITE)
+        for table, (columns, comment) in tables.items():
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
+            self._create(table, rows.select(*columns).schema, comment, f"{self.folder(whole)}/destination={table}")
+        return [self.spark.table(self.qualified(table)) for table in tables]
+
     def insert(
         self, table: str, rows: DataFrame, overwrite: bool = False, partition: Mapping[str, int] | None = None
     ) -> None:
@@ -146,14 +163,10 @@ class Database:
         if self.has(table):
             return
         self._check_folder(table, f"{partitioned_by}=*" if partitioned_by else DATA_FILES)
-        filesystem.ensure_folder(self.spark, self.folder(table))
         layout = ""
         if partitioned_by:
             layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({_quoted(partitioned_by)})"
-        self.spark.sql(
-            f"CREATE TABLE {self.qualified(table)} ({schema.toNullable().toDDL()}) USING parquet {layout} "
-            f"LOCATION {_literal(self.folder(table))} COMMENT {_literal(comment)}"
-        )
+        self._create(table, schema, comment, self.folder(table), layout)
         if partitioned_by:
             self.spark.catalog.recoverPartitions(self.qualified(table))
 
@@ -163,7 +176,7 @@ class Database:
         self._check_folder(table, f"{partitioned_by}=*")
         name = self.qualified(table)
         emptied = self.spark.range(0).selectExpr("id", f"0 AS {partitioned_by}").write.partitionBy(partitioned_by)
-        emptied.saveAsTable(name, "parquet", "overwrite", path=self.folder(table), partitionOverwriteMode="static")
+        emptied.saveAsTable(name, "parquet", "overwrite", path=self.folder(table), **WHOLE_OVERWRITE)
         self.spark.sql(f"DROP TABLE {name}")
         self.declare(table, schema, comment, partitioned_by)
 
@@ -178,6 +191,13 @@ class Database:
             if not self.has(table) and any(filesystem.exists(self.spark, marker) for marker in markers):
                 self.declare(table, self.spark.read.parquet(folder).schema, comment)
 
+    def _create(self, table: str, schema: StructType, comment: str, folder: str, layout: str = "") -> None:
+        filesystem.ensure_folder(self.spark, folder)
+        self.spark.sql(
+            f"CREATE TABLE {self.qualified(table)} ({schema.toNullable().toDDL()}) USING parquet {layout} "
+            f"LOCATION {_literal(folder)} COMMENT {_literal(comment)}"
+        )
+
     def _check_folder(self, table: str, expected: str) -> None:
         """Refuse a folder that holds anything but table data, which replacing the table would destroy."""
         folder = self.folder(table)

@@ -23,13 +23,14 @@ LISTING = "path string, modified_at timestamp, is_folder boolean"
 LISTED = pa.schema({"path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "is_folder": pa.bool_()})
 # Spark's checksums of local files cannot cope with a colon in a name.
 WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+MAYBE_HIDDEN = r"(?:^|/)[_.]|\._COPYING_"
 SKIP_FAILURES = {"ignoreCorruptFiles": "true", "ignoreMissingFiles": "true"}
 
 
 def scan_files(spark: SparkSession, folder: str, pattern: str | None = None) -> DataFrame:
     """Every file of the folder, or those whose name matches a glob `pattern` such as `*.pdf`."""
     visible = _load(spark, spark.read, folder, pattern)
-    hidden = read_missed(list_files(spark, folder, pattern), visible, folder)
+    hidden = read_missed(list_files(spark, folder, pattern).where(F.col("path").rlike(MAYBE_HIDDEN)), visible, folder)
     return visible if hidden is None else visible.union(hidden)
 
 

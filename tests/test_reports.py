@@ -66,6 +66,8 @@ def test_each_order_lands_in_the_clean_or_the_quarantine_table(spark, database):
         {"ro_number": "2", "vehicle_year": 24, "miles_in": 5, "miles_out": 5},
     ]
     rows = dataset(spark, "ro_headers", orders)
+    expectations.quarantine(rows.limit(1), ORDER_EXPECTATIONS, database, "orders")
+    assert database.table("orders_quarantine").isEmpty()
     expectations.quarantine(rows, ORDER_EXPECTATIONS, database, "orders")
     assert rows_of(database.table("orders_clean"), "ro_number") == [("1",)]
     assert rows_of(database.table("orders_quarantine"), "ro_number", "failed_expectations") == [
