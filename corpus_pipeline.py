@@ -5,6 +5,8 @@ the columns of their input, whatever these are. Nulls, long texts, repeated rows
 each stage's operator says.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +28,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Put surrogates in the place of personal data, and count the characters of each text again."""
-    replaced = pii.pseudonymize(widen(docs), queries.surrogate_key(spark))
-    return replaced.withColumn("n_chars", F.length("text").cast("bigint"))
+    """Put surrogates in the place of personal data, and count the characters of the changed texts again."""
+    report = f"replaced_{uuid.uuid4().hex}"
+    replaced = pii.pseudonymize(widen(docs), queries.surrogate_key(spark), report)
+    n_chars = F.when(F.array_size(report) > 0, F.length("text")).otherwise(F.col("n_chars"))
+    return replaced.withColumn("n_chars", n_chars).drop(report)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,9 +41,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The `token_ids` and `n_tokens` of every row of the mix."""
-    encoded = bpe.encode(widen(docs), queries.word_tokenizer())
-    return encoded.withColumn("n_tokens", F.array_size("token_ids").cast("bigint"))
+    """The `token_ids` of every row of the mix, their number, and the digest of the text that they decode to."""
+    return bpe.round_trip(widen(docs), queries.word_tokenizer()).select(
+        "doc_id",
+        "token_ids",
+        F.array_size("token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [
