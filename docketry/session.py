@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every column operation makes schema-generated plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Every stream runs in a session of its own. These let it reuse the code that earlier ones compiled.
