@@ -34,9 +34,9 @@ def merge_newest(
 ) -> list[int]:
     """Insert the new keys of `load`, and replace all rows of each key for which it has a greater `version`.
 
-    `load` holds one version per key, in one or more rows. Equal and older versions change nothing, so loads
-    may come in any order and may be applied again. If the load changes anything, `before_writing` is first given
-    the rows about to be added and removed. Returns the segments that were read.
+    `load` holds one version per key, in one or more rows, and no null key. Equal and older versions change
+    nothing, so loads may come in any order and may be applied again. If the load changes anything,
+    `before_writing` is first given the rows about to be added and removed. Returns the segments that were read.
     """
     keys, directory = list(keys), f"{table}_segments"
     lowest = F.lit(LOWEST_SEGMENT).cast("bigint").alias(SEGMENT)
