@@ -6,7 +6,7 @@ item. An absent field is null and a blank one ''. It all runs in the JVM, withou
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import lru_cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -55,18 +55,23 @@ def extract_records(records: DataFrame, kind: DocumentKind) -> DataFrame:
 
 def rule_payload(kind: DocumentKind) -> Column:
     """The payload that the declared rules make of a record's row."""
-    key = kind.boundary.key
+    return _rule_payload(kind.schema, kind.boundary.key, kind.boundary.content)
+
+
+@lru_cache
+def _rule_payload(schema: Section, key: str, content: str) -> Column:
+    """The expression takes thousands of calls to build, and a refresh needs it for every batch."""
 
     def payload(lines: Column) -> Column:
         return let(
-            _is_readable(lines, kind.schema),
+            _is_readable(lines, schema),
             lambda readable: F.struct(
                 F.when(~readable, NOTHING_FOUND).alias("error_message"),
-                F.when(readable, _wrapped(lines, kind.schema, F.col(key))).alias("response"),
+                F.when(readable, _wrapped(lines, schema, F.col(key))).alias("response"),
             ),
         )
 
-    return let(_labelled_lines(kind.boundary.content), payload)
+    return let(_labelled_lines(content), payload)
 
 
 def _labelled_lines(content: str) -> Column:

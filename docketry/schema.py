@@ -74,6 +74,8 @@ class Section:
 
     def __post_init__(self) -> None:
         _check_name(self.name)
+        for members in ("fields", "sections"):
+            object.__setattr__(self, members, tuple(getattr(self, members)))
         names = [member.name for member in (*self.fields, *self.sections)]
         if not names or len(set(names)) != len(names):
             raise ValueError(f"{self.name}: needs at least one member, and a different name for each")

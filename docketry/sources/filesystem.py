@@ -7,12 +7,14 @@ from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+HADOOP_PATH = "org.apache.hadoop.fs.Path"
+
 # A folder entry's name, size, time of change in nanoseconds, and whether it is a folder.
 Entry = tuple[str, int | None, int, bool]
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, HADOOP_PATH)(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
