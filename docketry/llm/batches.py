@@ -52,7 +52,10 @@ def text_slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Rec
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + 1, dtype=np.int64)
         if len(ends):
             pieces = -(-ends[-1] // size)
-            yield from (batch[rows] for rows in runs((ends - 1) * pieces // ends[-1]))
+            for rows in runs((ends - 1) * pieces // ends[-1]):
+                yield batch[rows]
+                # Arrow would otherwise hold on to the slice's working memory, even once the worker is idle.
+                pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -50,17 +50,16 @@ def pack(values: np.ndarray) -> Packed:
     """Compress integers byte by byte; those near zero take the least room."""
     values = values.astype(np.int64, copy=False)
     folded = (values << 1 ^ values >> 63).view(np.uint64)
-    width = max(1, (int(folded.max(initial=0)).bit_length() + 7) // 8)
-    planes = folded.view(np.uint8).reshape(-1, 8)
-    return [zstandard.compress(planes[:, byte].tobytes(), 1) for byte in range(width)]
+    bits = max(1, int(folded.max(initial=0)).bit_length())
+    return [zstandard.compress((folded >> shift).astype(np.uint8), 1) for shift in range(0, bits, 8)]
 
 
 def unpack(packed: Packed) -> np.ndarray:
-    planes = [np.frombuffer(zstandard.decompress(plane), np.uint8) for plane in packed]
-    matrix = np.zeros((len(planes[0]), 8), np.uint8)
-    for byte, plane in enumerate(planes):
-        matrix[:, byte] = plane
-    folded = matrix.view(np.uint64).ravel()
+    highest, *lower = (np.frombuffer(zstandard.decompress(plane), np.uint8) for plane in reversed(packed))
+    folded = highest.astype(np.uint64)
+    for plane in lower:
+        folded <<= 8
+        folded |= plane
     return (folded >> 1).view(np.int64) ^ -(folded & 1).view(np.int64)
 
 

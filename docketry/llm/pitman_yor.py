@@ -18,6 +18,7 @@ matched between tiles by 64-bit hashes.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -135,11 +136,15 @@ class PitmanYor:
             return ngram_join.answer(letters, tile.predictions(uses, tallies, seatings))
 
         tile.restore(seatings)
-        elsewhere = np.stack(tallies) - tile.tallies()
-        drawn = [(tile.sweep(elsewhere), tile.seating()) for _ in range(self.sweeps)]
+        own, drawn = tile.tallies(), deque(maxlen=self.samples)
+        elsewhere = np.stack(tallies) - own
+        for _ in range(self.sweeps):
+            tile.sweep(elsewhere + own)
+            own = tile.tallies()
+            drawn.append((own, tile.seating()))
         if step < self.passes:
-            return exchange.report([tile.uses, *drawn[-1][0]], drawn[-1][1])
-        tallies, seatings = zip(*drawn[-self.samples :])
+            return exchange.report([tile.uses, *own], tile.seating())
+        tallies, seatings = zip(*drawn)
         changes = np.diff(tallies, axis=0, prepend=0)
         return exchange.report([tile.uses, tile.claims(uses), *chain(*changes)], list(chain(*seatings)))
 
@@ -181,7 +186,7 @@ class _Tile:
         customers = _summed(dishes, counts, len(floor.parent))
         for floor in reversed(self.floors):
             floor.customers, floor.tables = customers, np.rint(customers**self.discount).astype(np.int64)
-            customers = _summed(floor.parent, floor.tables, 0)
+            customers = self._sent_below(floor)
 
     def seating(self) -> list[np.ndarray]:
         return [floor.tables for floor in self.floors]
@@ -190,7 +195,7 @@ class _Tile:
         for floor, tables in zip(self.floors, seating):
             floor.tables = tables
         for floor, above in zip(self.floors, self.floors[1:]):
-            floor.customers = _summed(above.parent, above.tables, len(floor.parent))
+            floor.customers = self._sent_below(above)
 
     def tallies(self) -> np.ndarray:
         at_root = self._by_key(self.floors[0].parent, self.floors[0].tables)
@@ -203,14 +208,14 @@ class _Tile:
         claims[0] = round((self.uses[1:] / np.maximum(uses[1:], 1)).sum() * WHOLE_WORD)
         return claims
 
-    def sweep(self, elsewhere: np.ndarray) -> np.ndarray:
-        """Reseat every dish, and return the new tallies.
+    def sweep(self, totals: np.ndarray) -> None:
+        """Reseat every dish, given the tallies of all tiles.
 
         From the root up, draw each restaurant's appetite for tables and each dish's probability in its parent,
         given the seating. Given these, all dishes of a floor are independent, and are reseated at once.
         """
         discount, strength, gamma = self.discount, self.strength, self.random.standard_gamma
-        at_root, customers, tables = elsewhere + self.tallies()
+        at_root, customers, tables = totals
         appetite = discount * gamma(strength / discount + tables)
         probability = gamma(np.maximum(at_root - discount, 0)) / gamma(strength + at_root[0])
         pulls = []
@@ -227,8 +232,7 @@ class _Tile:
             shared = np.flatnonzero(arriving > 1)
             floor.customers, floor.tables = arriving, arriving.copy()
             floor.tables[shared] = self.seater.tables(arriving[shared], pull[shared])
-            arriving = _summed(floor.parent, floor.tables, 0)
-        return self.tallies()
+            arriving = self._sent_below(floor)
 
     def predictions(self, uses: np.ndarray, totals: list, seatings: list) -> Iterator[list[np.ndarray]]:
         """Per letter and n-gram: known or not, both surprises, and at a text's end the corpus size in two digits."""
@@ -253,6 +257,12 @@ class _Tile:
             ends = words == self.end
             yield [uses[words] > 0, base[words], surprise[dishes], ends * low, ends * high]
 
+    def _sent_below(self, floor: _Floor) -> np.ndarray | None:
+        """The customers that a floor's tables send to each dish of the floor below, if there is one."""
+        if floor is self.floors[0]:
+            return None
+        return _summed(floor.parent, floor.tables, floor.parent.max(initial=-1) + 1)
+
     def _by_key(self, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
         sums = _summed(keys, values, len(self.keys))
         sums[0] = values.sum()
@@ -301,10 +311,10 @@ def _add_up(reports: pa.Table) -> pa.Table:
     if received:
         names = [unpack_sorted(parts[0]) for _, parts in received]
         cuts = np.cumsum([len(keys) for keys in names])[:-1]
-        numbers = np.unique(np.concatenate(names), return_inverse=True)[1]
+        distinct, numbers = np.unique(np.concatenate(names), return_inverse=True)
         columns = [[*map(pack_sorted, np.split(numbers, cuts))]]
         for packed in zip(*(parts[1:] for _, parts in received)):
-            totals = _summed(numbers, np.concatenate([*map(unpack, packed)]), 0)
+            totals = _summed(numbers, np.concatenate([*map(unpack, packed)]), len(distinct))
             columns.append([*map(pack, np.split(totals[numbers], cuts))])
         replies += [(tile, shard, parts) for (tile, _), parts in zip(received, zip(*columns))]
     return ngram_join.messages(replies)
@@ -331,4 +341,6 @@ def _extended(context: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 
 def _summed(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    return np.bincount(groups, values, size).astype(np.int64)
+    sums = np.zeros(size, np.int64)
+    np.add.at(sums, groups, values)
+    return sums
