@@ -86,7 +86,7 @@ class Tokenizer:
                 return [bytes(map(printed.get, word)).decode() for word, _ in spelled]
             for normalize in self.normalizers:
                 piece = normalize(piece)
-            return self.word_pattern.findall(piece)
+            return self.word_pattern.findall(piece, concurrent=False)
 
         @Memo
         def encoded_words(word: str) -> bytes:
@@ -172,6 +172,9 @@ def _normalizer(step: dict) -> Callable[[str], str]:
         case {"type": "Lowercase"}:
             # Characters are lowered one by one, so a sigma never takes its final form.
             return lambda text: text.replace("Σ", "σ").lower()
+        case {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}:
+            # The same result without a match at every single space.
+            return partial(regex.compile(r"\s(?:\s+|(?<! ))").sub, " ")
         case {"type": "Replace", "pattern": {"Regex": pattern}, "content": content}:
             return partial(regex.compile(pattern).sub, content.replace("\\", r"\\"))
     raise ValueError(f"Unsupported normalizer: {step}")
