@@ -8,7 +8,7 @@ on row order nor on partitioning, so a retried task cannot move a threshold.
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ACCURACY = 0.005
@@ -34,10 +34,15 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def quantiles(sketches: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
     """Per key, the `count` of values and, under each name of `shares`, the value at that share of them."""
-    buckets = Window.partitionBy(*keys)
-    reached = F.sum("count").over(buckets.orderBy("bucket")) / F.sum("count").over(buckets)
-    middle = 2 * F.pow(F.lit(GROWTH), "bucket") / (GROWTH + 1)
-    wanted = [F.min(F.when(F.col("reached") >= share, middle)).alias(name) for name, share in shares.items()]
-    return (
-        merge(sketches, keys).withColumn("reached", reached).groupBy(*keys).agg(F.sum("count").alias("count"), *wanted)
-    )
+
+    def value_at(share: float) -> Column:
+        def step(so_far: Column, item: Column) -> Column:
+            further = F.struct(item["bucket"].alias("bucket"), (so_far["count"] + item["count"]).alias("count"))
+            return F.when(so_far["count"] < share * F.col("count"), further).otherwise(so_far)
+
+        later = F.slice("buckets", 2, F.array_size("buckets"))
+        return 2 * F.pow(F.lit(GROWTH), F.aggregate(later, F.get("buckets", 0), step)["bucket"]) / (GROWTH + 1)
+
+    buckets = F.sort_array(F.collect_list(F.struct("bucket", "count"))).alias("buckets")
+    whole = merge(sketches, keys).groupBy(*keys).agg(buckets, F.sum("count").alias("count"))
+    return whole.select(*keys, "count", *(value_at(share).alias(name) for name, share in shares.items()))
