@@ -91,14 +91,16 @@ def render(kind: Column, value: Column, surrogate: Column) -> Column:
         filled = F.length(canonical(kind, F.left(value, place + 1)))
         return F.when(char.rlike("[0-9A-Z]"), F.substr(surrogate, filled, F.lit(1))).otherwise(char)
 
-    def recased(old: Column, new: Column) -> Column:
-        return F.when((old != F.lower(old)) | shouted, F.upper(new)).otherwise(new)
+    def recased(shouted: Column) -> Column:
+        def cased(old: Column, new: Column) -> Column:
+            return F.when(shouted | (old != F.lower(old)), F.upper(new)).otherwise(new)
+
+        return F.concat_ws("", F.zip_with(_chars(value), _chars(surrogate), cased))
 
-    shouted = (value == F.upper(value)) & (value != F.lower(value))
     surplus = F.substr(surrogate, F.length(canonical(kind, value)) + 1)
     return (
         F.when(kind.isin(*GROUPED), F.concat_ws("", F.transform(_chars(value), regrouped), surplus))
-        .when(kind.isin(*CASELESS), F.concat_ws("", F.zip_with(_chars(value), _chars(surrogate), recased)))
+        .when(kind.isin(*CASELESS), let((value == F.upper(value)) & (value != F.lower(value)), recased))
         .otherwise(surrogate)
     )
 
