@@ -56,7 +56,7 @@ class PitmanYor:
 
     order: int = 2
     discount: float = 0.85
-    strength: float = 10.0
+    strength: float = 1.0
     passes: int = 2
     sweeps: int = 4
     samples: int = 3
