@@ -71,9 +71,13 @@ NAME = Kind("name", "", NAME_WORD)
 
 _GIVEN = f"(?:{'|'.join(ALL_GIVEN_NAMES)})"
 _SURNAME = rf"(?:{PARTICLE} )?{NAME_WORD}(?:-{NAME_WORD})?"
-_FULL_NAME = rf"(?=\p{{Lu}}\p{{Ll}}++[ -][\p{{Lu}}dv]){_GIVEN}(?:[ -]{_GIVEN}){{0,2}}(?: \p{{Lu}}\.)? {_SURNAME}"
-_PERSON = rf"(?:{TITLE} ){{1,3}}+(?:{_FULL_NAME}|{_SURNAME})|{_FULL_NAME}"
-_PATTERNED = "|".join(f"(?:{kind.cue})(?:{kind.value})" for kind in KINDS)
+_FULL_NAME = rf"{_GIVEN}(?:[ -]{_GIVEN}){{0,2}}(?: \p{{Lu}}\.)? {_SURNAME}"
+# These two rule out most words before any alternative is tried, and no word that one would match.
+_MAY_OPEN_NAME = r"(?=[\p{Lu}г]\p{Ll}++\.?[ -][\p{Lu}dv])"
+_NO_PLAIN_WORD = r"(?!\p{L}\p{Ll}*+(?<!Bearer)[,.]?\s(?![=:]))"
+_PERSON = rf"{_MAY_OPEN_NAME}(?:(?:{TITLE} ){{1,3}}+(?:{_FULL_NAME}|{_SURNAME})|{_FULL_NAME})"
+_ANY_KIND = "|".join(f"(?:{kind.cue})(?:{kind.value})" for kind in KINDS)
+_PATTERNED = rf"(?!\s){_NO_PLAIN_WORD}(?:{_ANY_KIND})"
 
 
 def holds_entities(text: Column) -> Column:
