@@ -196,6 +196,8 @@ def _fit_weights(model: ToxicityModel, outcomes: list[Row]) -> ToxicityModel:
         curvature = slopes.T * (1 / chance - 1) @ slopes + np.eye(len(values)) / PRIOR_VARIANCE
         step = np.linalg.solve(curvature, gradient)
         values += step / max(2, 2 * np.abs(step).max())
+        # Length may excuse a match, but never count against a text.
+        values[-1] = max(values[-1], 0)
     *weights, background, sharpness, dilution = values.tolist()
     return ToxicityModel(model.lexicon, dict(zip(model.weights, weights)), background, sharpness, dilution)
 
