@@ -34,6 +34,8 @@ BITS = 64
 SEED = 42
 SHINGLE_WORDS = 3
 DISTANCE = 2
+# Beyond this, the points within half the distance of a fingerprint are too many to meet at.
+MAX_DISTANCE = 6
 CROWD = 64
 SLICE_BYTES = 1 << 20
 
@@ -52,7 +54,7 @@ def links(prints: DataFrame, distance: int = DISTANCE, crowd: int = CROWD) -> Da
     `crowd` is the largest bucket that is paired up. It changes the work, never the connected groups.
     """
     chains = _chains(distance)
-    masks = F.array(*(_bits(key) for key, _ in chains))
+    masks = _masks(key for key, _ in chains)
     entries = prints.select("fingerprint", F.posexplode(masks).alias("chain", "mask")).select(
         "fingerprint", "chain", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key")
     )
@@ -65,7 +67,7 @@ def links(prints: DataFrame, distance: int = DISTANCE, crowd: int = CROWD) -> Da
     difference = F.col("a").bitwiseXOR(F.col("b"))
 
     def keeps_budget(budget: int) -> Column:
-        prefix = F.array(*(_bits(prefixes[budget]) for _, prefixes in chains))[F.col("chain")]
+        prefix = _masks(prefixes[budget] for _, prefixes in chains)[F.col("chain")]
         return F.bit_count(difference.bitwiseAND(prefix)) <= budget
 
     viable = reduce(and_, map(keeps_budget, range(1, distance)), F.col("a") < F.col("b"))
@@ -118,8 +120,8 @@ def _fingerprinted(shingle_words: int, batches: Iterable[pa.RecordBatch]) -> Ite
 
 def _chains(distance: int) -> list[tuple[int, list[int]]]:
     """Per chain, the mask of its join key and, for each budget, the mask of the longest prefix held to it."""
-    if not 0 <= distance <= BITS // 4:
-        raise ValueError(f"The distance must lie between 0 and {BITS // 4}, not {distance}")
+    if not 0 <= distance <= MAX_DISTANCE:
+        raise ValueError(f"The distance must lie between 0 and {MAX_DISTANCE}, not {distance}")
     count = 4 * max(distance, 1)
     segments = [(1 << BITS * (i + 1) // count) - (1 << BITS * i // count) for i in range(count)]
     chains = []
@@ -137,12 +139,14 @@ def _meeting_halfway(prints: DataFrame, distance: int) -> DataFrame:
     """
     radius = (distance + 1) // 2
     flips = [sum(1 << bit for bit in bits) for size in range(radius + 1) for bits in combinations(range(BITS), size)]
-    reached = prints.select("fingerprint", F.explode(F.array(*map(_bits, flips))).alias("flip"))
+    reached = prints.select("fingerprint", F.explode(_masks(flips)).alias("flip"))
     host = F.min(F.when(F.bit_count("flip") <= distance // 2, F.col("fingerprint")))
     met = reached.groupBy(F.col("fingerprint").bitwiseXOR(F.col("flip")))
     stars = met.agg(host.alias("a"), F.collect_list("fingerprint").alias("around"))
     return stars.where(F.col("a").isNotNull()).select("a", F.explode(F.array_remove("around", F.col("a"))).alias("b"))
 
 
-def _bits(mask: int) -> Column:
-    return F.lit(mask - (mask >> (BITS - 1) << BITS)).cast("bigint")
+def _masks(masks: Iterable[int]) -> Column:
+    """Unsigned masks as a constant array of bigints."""
+    signed = np.fromiter(masks, np.uint64).view(np.int64)
+    return F.split(F.lit(" ".join(map(str, signed))), " ").cast("array<bigint>")
