@@ -7,7 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import DataFrame
 
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
 STRINGS_AT_ONCE = 1 << 14
 MEMO_BYTES = 64 << 20
 BYTES_PER_ENTRY = 160
@@ -28,6 +31,17 @@ class Memo(dict):
         return result
 
 
+def map_batches(rows: DataFrame, function: Callable[..., Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """`mapInArrow` with small batches, unless the session has a limit of its own.
+
+    Spark's default of 64 MiB is held several times over by each task, outside the heap.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_LIMIT, None) is None:
+        settings.set(BATCH_LIMIT, BATCH_BYTES)
+    return rows.mapInArrow(function, schema)
+
+
 def runs(values: np.ndarray) -> Iterator[slice]:
     """The stretches of equal neighbouring values."""
     edges = [*np.flatnonzero(run_starts(values)).tolist(), len(values)]

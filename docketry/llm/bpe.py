@@ -24,7 +24,7 @@ import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.llm.batches import Memo, text_slices
+from docketry.llm.batches import Memo, map_batches, text_slices
 from docketry.llm.corpus import ids_and_texts
 from docketry.llm.token_automaton import WORD_END, TokenAutomaton
 
@@ -113,7 +113,7 @@ class Tokenizer:
 
 def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """The `token_ids` of every `doc_id`. Special tokens are recognized in the text, and none is added."""
-    return ids_and_texts(docs).mapInArrow(partial(_encoded, tokenizer), "doc_id bigint, token_ids array<int>")
+    return map_batches(ids_and_texts(docs), partial(_encoded, tokenizer), "doc_id bigint, token_ids array<int>")
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -142,7 +142,7 @@ def _with_decoded(rows: DataFrame, tokenizer: Tokenizer, to_ids: Callable[..., I
         for batch in to_ids(batches):
             yield batch.append_column("decoded", tokenizer.emit_labels(batch["token_ids"]))
 
-    emitted = rows.mapInArrow(decoded, "doc_id bigint, token_ids array<int>, decoded binary")
+    emitted = map_batches(rows, decoded, "doc_id bigint, token_ids array<int>, decoded binary")
     return emitted.withColumn("decoded", F.make_valid_utf8(F.col("decoded").cast("string")))
 
 

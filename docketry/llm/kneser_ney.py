@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.llm import ngram_join, sketches
-from docketry.llm.batches import positions_within, run_starts, split_words, text_slices
+from docketry.llm.batches import map_batches, positions_within, run_starts, split_words, text_slices
 from docketry.llm.corpus import ids_and_texts, text_bytes, without_ids, words
 from docketry.llm.ngram_join import MESSAGE, Block, Packed, pack, pack_sorted, unpack, unpack_sorted
 from docketry.operators.joins import lookup_join
@@ -104,7 +104,7 @@ class KneserNey:
         commonest = uses.where("count > 1").orderBy(F.desc("count"), "word").limit(vocabulary_size)
         vocabulary = Vocabulary(pa.array([row.word for row in commonest.collect()], pa.string()), order)
 
-        counted = texts.mapInArrow(partial(_count_ngrams, vocabulary), "key bigint, count bigint")
+        counted = map_batches(texts, partial(_count_ngrams, vocabulary), "key bigint, count bigint")
         tables = {order: checkpointed(counted.groupBy("key").agg(F.sum("count").alias("count")))}
         for lower in range(order - 1, 0, -1):
             # Below the highest order, an n-gram counts once for each different word before it.

@@ -18,14 +18,14 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from docketry.llm.batches import positions_within, run_starts, runs, text_slices
+from docketry.llm.batches import map_batches, positions_within, run_starts, runs, text_slices
 
 Packed = list[bytes]
 
 MESSAGE = "address bigint, sender bigint, parts array<array<binary>>"
 # The sender of a message that only passes through its addressee.
 IN_TRANSIT = -1
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 9 << 20
 FREQUENT = 32
 # Sums travel as integers, so that they add up alike in any order.
 FIXED_POINT = 1 << 30
@@ -113,7 +113,7 @@ def send_letters(docs: DataFrame, cut: Callable[[pa.RecordBatch], Block]) -> Dat
             name = xxhash.xxh64_intdigest(f"{TaskContext.get().partitionId()} {number}".encode()) >> 1
             yield from messages(_letters(name, batch["doc_id"], cut(batch))).to_batches()
 
-    return docs.sortWithinPartitions("doc_id", "text").mapInArrow(send, MESSAGE)
+    return map_batches(docs.sortWithinPartitions("doc_id", "text"), send, MESSAGE)
 
 
 def descriptions(letters: pa.Table) -> Iterator[list[Packed]]:

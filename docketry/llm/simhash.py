@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketry.llm.batches import hash_strings, positions_within, split_words, text_slices
+from docketry.llm.batches import hash_strings, map_batches, positions_within, split_words, text_slices
 from docketry.llm.corpus import ids_and_texts, without_ids
 from docketry.operators.components import connected_components
 from docketry.operators.joins import lookup_join
@@ -45,7 +45,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
 
     A to Z are lowered first. Repeated shingles count each time, and a shorter text is one shingle.
     """
-    return ids_and_texts(docs).mapInArrow(partial(_fingerprinted, shingle_words), "doc_id bigint, fingerprint bigint")
+    fingerprinted = partial(_fingerprinted, shingle_words)
+    return map_batches(ids_and_texts(docs), fingerprinted, "doc_id bigint, fingerprint bigint")
 
 
 def links(prints: DataFrame, distance: int = DISTANCE, crowd: int = CROWD) -> DataFrame:

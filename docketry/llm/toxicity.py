@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from docketry.llm.batches import Memo, text_slices
+from docketry.llm.batches import Memo, map_batches, text_slices
 from docketry.llm.corpus import ids_and_texts
 from docketry.llm.toxic_grammar import (
     INSULT,
@@ -80,7 +80,7 @@ class ToxicityModel:
         """Per `doc_id`, the `carried` columns, `n_tokens`, and the pattern of each of its matched `clauses`."""
         texts = ids_and_texts(docs, *carried)
         schema = f"{texts.drop('text').schema.toDDL()}, n_tokens bigint, clauses array<string>"
-        return texts.mapInArrow(partial(_with_clauses, dict(self.lexicon), compile_grammar()), schema)
+        return map_batches(texts, partial(_with_clauses, dict(self.lexicon), compile_grammar()), schema)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """The `score` of every `doc_id`, the probability that it is toxic, with the `clauses` that led to it."""
