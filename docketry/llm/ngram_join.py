@@ -106,11 +106,13 @@ def send_letters(docs: DataFrame, cut: Callable[[pa.RecordBatch], Block]) -> Dat
     """The letters of `docs`, which has `doc_id` and `text`, from each block to each shard.
 
     Rows are sorted within their partition, so that a retried task makes the same blocks under the same names.
+    If `docs` itself does not repeat, the names differ and `sum_answers` fails rather than mix two attempts.
     """
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(text_slices(batches, BLOCK_BYTES)):
-            name = xxhash.xxh64_intdigest(f"{TaskContext.get().partitionId()} {number}".encode()) >> 1
+            outline = f"{TaskContext.get().partitionId()} {number} {batch['doc_id'].to_pylist()}"
+            name = xxhash.xxh64_intdigest(outline.encode()) >> 1
             yield from messages(_letters(name, batch["doc_id"], cut(batch))).to_batches()
 
     return map_batches(docs.sortWithinPartitions("doc_id", "text"), send, MESSAGE)
@@ -138,7 +140,10 @@ def sum_answers(answers: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per document, its `doc_id`, `n_tokens` and the sum of each column of values over its tokens."""
 
     def add_up(table: pa.Table) -> pa.Table:
-        ((_, index),) = opened(table, in_transit=True)
+        indexes = [parts for _, parts in opened(table, in_transit=True)]
+        if len(indexes) != 1 or unpack(indexes[0][-1])[0] != len(table) - 1:
+            raise RuntimeError("A retried task got other documents than before; store the input first")
+        (index,) = indexes
         ids, missing, lengths, repeats = map(unpack, index[:4])
         holders, docs = unpack_sorted(index[4]), len(lengths)
         totals = np.zeros((len(names), docs + len(repeats)), np.int64)
@@ -177,4 +182,5 @@ def _letters(name: int, doc_ids: pa.Array, block: Block) -> Iterator[tuple[int,
     slots, holders = np.divmod(np.sort(np.concatenate(kept_back)), docs)
     missing = doc_ids.is_null().to_numpy(zero_copy_only=False)
     index = [doc_ids.fill_null(0).to_numpy(), missing, block.lengths, np.bincount(slots - docs)]
-    yield via(int(shards[name % len(shards)]), name, [*map(pack, index), pack_sorted(holders)])
+    letters_sent = np.array([len(kept_back)])
+    yield via(int(shards[name % len(shards)]), name, [*map(pack, index), pack_sorted(holders), pack(letters_sent)])
