@@ -72,6 +72,20 @@ def text_slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Rec
                 pa.default_memory_pool().release_unused()
 
 
+def text_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `size` bytes, however large or small those that arrive."""
+    held, filled = [], 0
+    for piece in text_slices(batches, size // 8 + 1):
+        held.append(piece)
+        filled += piece.nbytes
+        if filled >= size:
+            yield pa.concat_batches(held)
+            held, filled = [], 0
+    if held:
+        yield pa.concat_batches(held)
+        pa.default_memory_pool().release_unused()
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts laid end to end, and how many each text has."""
     pieces = pc.ascii_split_whitespace(texts)

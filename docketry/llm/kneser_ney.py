@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.llm import ngram_join, sketches
-from docketry.llm.batches import map_batches, positions_within, run_starts, split_words, text_slices
+from docketry.llm.batches import map_batches, positions_within, run_starts, split_words, text_blocks
 from docketry.llm.corpus import ids_and_texts, text_bytes, without_ids, words
 from docketry.llm.ngram_join import MESSAGE, Block, Packed, pack, pack_sorted, unpack, unpack_sorted
 from docketry.operators.joins import lookup_join
@@ -238,7 +238,7 @@ def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default:
 
 
 def _count_ngrams(vocabulary: Vocabulary, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, ngram_join.BLOCK_BYTES):
+    for batch in text_blocks(batches, ngram_join.BLOCK_BYTES):
         keys, counts = np.unique(vocabulary.ngrams(batch["text"])[0], return_counts=True)
         yield pa.record_batch({"key": keys, "count": counts})
 

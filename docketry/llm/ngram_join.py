@@ -18,14 +18,14 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from docketry.llm.batches import map_batches, positions_within, run_starts, runs, text_slices
+from docketry.llm.batches import map_batches, positions_within, run_starts, runs, text_blocks
 
 Packed = list[bytes]
 
 MESSAGE = "address bigint, sender bigint, parts array<array<binary>>"
 # The sender of a message that only passes through its addressee.
 IN_TRANSIT = -1
-BLOCK_BYTES = 9 << 20
+BLOCK_BYTES = 8 << 20
 FREQUENT = 32
 # Sums travel as integers, so that they add up alike in any order.
 FIXED_POINT = 1 << 30
@@ -102,7 +102,7 @@ def histories(word_ids: np.ndarray, lengths: np.ndarray, order: int, boundary: i
     return [np.where(places < back, boundary, np.roll(tokens, back)) for back in range(order)]
 
 
-def send_letters(docs: DataFrame, cut: Callable[[pa.RecordBatch], Block]) -> DataFrame:
+def send_letters(docs: DataFrame, cut: Callable[[pa.RecordBatch], Block], block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The letters of `docs`, which has `doc_id` and `text`, from each block to each shard.
 
     Rows are sorted within their partition, so that a retried task makes the same blocks under the same names.
@@ -110,7 +110,7 @@ def send_letters(docs: DataFrame, cut: Callable[[pa.RecordBatch], Block]) -> Dat
     """
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(text_slices(batches, BLOCK_BYTES)):
+        for number, batch in enumerate(text_blocks(batches, block_bytes)):
             outline = f"{TaskContext.get().partitionId()} {number} {batch['doc_id'].to_pylist()}"
             name = xxhash.xxh64_intdigest(outline.encode()) >> 1
             yield from messages(_letters(name, batch["doc_id"], cut(batch))).to_batches()

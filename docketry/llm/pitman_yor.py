@@ -51,7 +51,9 @@ SMALLEST_TILE_BYTES = 1 << 19
 class PitmanYor:
     """An n-gram model of `order`, sampled in `passes` of `sweeps` each, whose last `samples` are averaged.
 
-    A tile takes the n-grams of about `tile_bytes` of text, or less if that makes fewer than `min_tiles`.
+    A tile takes the n-grams of about `tile_bytes` of text, or less if that makes fewer than `min_tiles`. Each
+    block of half that size writes to every tile, and short letters pack badly. So for a large corpus, raise
+    `tile_bytes` to about 100 times the square root of its bytes; a Python worker needs about 25 times that.
     """
 
     order: int = 2
@@ -80,7 +82,7 @@ class PitmanYor:
         size = text_bytes(docs)
         tiles = 1 + max(size // self.tile_bytes, min(size // SMALLEST_TILE_BYTES, self.min_tiles - 1))
         texts = ids_and_texts(docs, F.coalesce(learn_from, F.lit(False)).alias("learn"))
-        letters = ngram_join.send_letters(texts, partial(self._cut, tiles))
+        letters = ngram_join.send_letters(texts, partial(self._cut, tiles), self.tile_bytes // 2)
 
         def on_tiles(news: DataFrame, step: int) -> DataFrame:
             def take_step(tile: tuple[pa.Scalar], own_letters: pa.Table, own_news: pa.Table) -> pa.Table:

@@ -16,10 +16,10 @@ def test_packed_integers_come_back_unchanged(values):
     assert ngram_join.unpack_sorted(ngram_join.pack_sorted(numbers)).tolist() == values
 
 
-@given(TEXTS, st.integers(1, 30))
-def test_slices_keep_every_text_whole_and_split_into_the_same_words(texts, size):
+@given(TEXTS, st.integers(1, 30), st.sampled_from([batches.text_slices, batches.text_blocks]))
+def test_slices_keep_every_text_whole_and_split_into_the_same_words(texts, size, rebatch):
     found = []
-    for piece in batches.text_slices([pa.record_batch({"text": pa.array(texts, pa.string())})], size):
+    for piece in rebatch([pa.record_batch({"text": pa.array(texts, pa.string())})], size):
         flat, lengths = batches.split_words(piece["text"])
         found += [part.tolist() for part in np.split(flat.to_numpy(zero_copy_only=False), np.cumsum(lengths)[:-1])]
     assert found == [words(text) for text in texts]
