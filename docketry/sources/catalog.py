@@ -35,9 +35,10 @@ def _literal(text: str) -> str:
 
 def side_by_side(spark: SparkSession, calls: Sequence[Callable]) -> list:
     """The results of calls whose Spark jobs run at the same time, to keep the cluster busy."""
-    inheriting = inheritable_thread_target(spark)
+    # A wrapper holds one copy of the job properties, in which Spark notes the running query, so each call gets its own.
+    targets = [inheritable_thread_target(spark)(call) for call in calls]
     with ThreadPoolExecutor(max(len(calls), 1)) as pool:
-        return [started.result() for started in [pool.submit(inheriting(call)) for call in calls]]
+        return [started.result() for started in [pool.submit(target) for target in targets]]
 
 
 @dataclass(frozen=True)

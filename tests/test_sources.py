@@ -1,10 +1,12 @@
+import threading
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from docketry.sources import filesystem
-from docketry.sources.catalog import Database
+from docketry.sources.catalog import Database, side_by_side
 from docketry.sources.files import list_files, scan_files
 from docketry.sources.scratch import checkpointed, scratch_folder
 from tests.support import rows_of
@@ -94,6 +96,17 @@ def test_a_database_is_not_silently_opened_elsewhere(spark, database, tmp_path):
         Database.open(spark, database.name, str(tmp_path))
 
 
+def test_calls_side_by_side_do_not_share_their_job_properties(spark):
+    both_have_set = threading.Barrier(2)
+
+    def remembered(value: str) -> str:
+        spark.sparkContext.setLocalProperty("owner", value)
+        both_have_set.wait(30)
+        return spark.sparkContext.getLocalProperty("owner")
+
+    assert side_by_side(spark, [partial(remembered, name) for name in "ab"]) == ["a", "b"]
+
+
 def test_checkpoints_lie_in_the_shared_folder(spark):
     copy = checkpointed(spark.range(5))
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
