@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from docketry.llm import bpe, kneser_ney, pii, queries, simhash
 from docketry.llm.corpus import read_corpus
 from docketry.operators.sizing import widen
-from docketry.sources.scratch import checkpointed
+from docketry.sources.scratch import checkpointed, temporary_copies
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -60,9 +60,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each reads its predecessor's result back from Parquet."""
+    """Apply the stages to the folder's documents. Each reads its predecessor's result back from Parquet.
+
+    Only the input of the last stage is kept; the copies before it are freed.
+    """
     docs = read_corpus(spark, data_dir, "documents")
-    *earlier, (_, last) = STAGES
-    for _, stage in earlier:
-        docs = checkpointed(stage(spark, docs, data_dir))
+    *earlier, next_to_last, last = (stage for _, stage in STAGES)
+    with temporary_copies(spark) as copy:
+        for stage in earlier:
+            docs = copy(stage(spark, docs, data_dir))
+        docs = checkpointed(next_to_last(spark, docs, data_dir))
     return last(spark, docs, data_dir)
