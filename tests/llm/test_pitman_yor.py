@@ -12,6 +12,7 @@ from docketry.llm import queries
 from docketry.llm.pitman_yor import PitmanYor
 from docketry.llm.seating import Seater
 from tests.llm.support import lowered_words, numbered
+from tests.support import settings
 
 END = "\n"
 
@@ -100,7 +101,10 @@ def test_the_corpus(spark, data_dir, corpus):
     held_out = [row for row in rows if row.held_out]
     assert sum(row.score for row in held_out) > 0.97 * sum(row.base_score for row in held_out)
     assert "ReusedExchange" in scores._jdf.queryExecution().executedPlan().toString()
-    assert sorted(queries.language_model_scores(spark, data_dir).collect()) == rows
+
+    # Every step now computes the letters anew, as it would after the loss of the executors that held them.
+    with settings(spark, {"spark.sql.exchange.reuse": "false"}):
+        assert sorted(queries.language_model_scores(spark, data_dir).collect()) == rows
 
 
 def test_longer_contexts_are_learned(spark):
