@@ -1,11 +1,13 @@
 import math
 
+import duckdb
 import numpy as np
 import pytest
 
 from docketry.llm import queries, search
 from docketry.llm.corpus import read_corpus
 from docketry.llm.cover_tree import EXPANSION, CoverTree, DualTreeSearch
+from docketry.llm.expected_sql import HIGHEST_INNER_PRODUCTS
 from tests.llm.support import bag, with_clashing_columns
 
 
@@ -28,10 +30,10 @@ def clustered(count: int, width: int) -> np.ndarray:
 
 
 def test_the_supplied_embeddings(spark, data_dir):
-    rows = read_corpus(spark, data_dir, "embeddings").collect()
-    vectors = [(row.vec_id, [math.floor(64 * x) for x in row.embedding]) for row in rows]
-    expected = brute_force([row for row in vectors if row[0] % 20 == 0], vectors, 20)
-    assert bag(queries.highest_inner_products(spark, data_dir)) == bag(expected)
+    with duckdb.connect() as connection:
+        connection.register("embeddings", read_corpus(spark, data_dir, "embeddings").toArrow())
+        expected = connection.sql(HIGHEST_INNER_PRODUCTS).fetchall()
+    assert expected and bag(queries.highest_inner_products(spark, data_dir)) == bag(expected)
 
 
 def test_many_blocks_with_ties_and_a_crowd_of_copies(spark):
