@@ -53,7 +53,7 @@ KINDS = (
     ),
     Kind(
         "secret",
-        r"""(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)["']? ?(?:= ?|: ?(?=\S*\d))["']?""",
+        r"""(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)["']? ?(?:= ?|: ?(?=[^\s:\d]*+\d))["']?""",
         r"""[\p{L}\p{N}][^\s"',;]{5,}+""",
     ),
     Kind("secret", r"A[KS]IA", r"[A-Z0-9]{16}"),

@@ -3,6 +3,7 @@
 import hashlib
 import hmac
 import string
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,17 +55,18 @@ def given_name_swaps(key: bytes) -> Column:
 def propose(key: bytes, kind: Column, entity: Column, attempt: int) -> Column:
     """A stand-in for a canonical `entity`. Each `attempt` gives a new one."""
 
-    def seeded(message: Column, build) -> Column:
+    def seeded(message: Column, build: Callable[[Column], Column]) -> Column:
         return let(keyed_digest(key, F.concat_ws(" ", kind, message)), build)
 
     def stand_in(seed: Column) -> Column:
         domain = F.substring_index(entity, "@", -1)
-        hosts = F.regexp_replace(domain, r"[^.]*$", "")
+        top_level = F.substring_index(domain, ".", -1)
+        hosts = F.left(domain, F.length(domain) - F.length(top_level))
         email = F.concat(
             _scrambled(F.substring_index(entity, "@", 1), seed),
             F.lit("@"),
             seeded(domain, lambda domain_seed: _scrambled(hosts, domain_seed)),
-            F.substring_index(domain, ".", -1),
+            top_level,
         )
         octets = [_draw(seed, place, 223 if place == 0 else 254) + 1 for place in range(4)]
         typed = (
@@ -126,7 +128,7 @@ def _pick(alphabet: str, seed: Column, place: Column | int) -> Column:
     return F.substr(F.lit(alphabet), _draw(seed, place, len(alphabet)) + 1, F.lit(1))
 
 
-def _scrambled(text: Column, seed: Column, alphabets=ALPHABETS) -> Column:
+def _scrambled(text: Column, seed: Column, alphabets: Sequence[tuple[str, str]] = ALPHABETS) -> Column:
     """Each letter and digit replaced by one of its script and case. Other characters stay."""
 
     def replaced(char: Column, place: Column) -> Column:
