@@ -145,26 +145,37 @@ def _resume(job: DocumentJob, database: Database) -> None:
 
 
 def _up_to_date(job: DocumentJob, database: Database) -> LiveTable:
-    """The parsed table, once all later tables are in line with it and with the job."""
+    """The parsed table, once all later tables have caught up with it. Only a refresh may change a definition."""
     parsed = LiveTable(database, job.kind.parsed_table)
     if "schema" not in parsed.state:
         raise ValueError(f"{parsed.name} is not kept current by a refresh")
+    for table, definition in _definitions(job).items():
+        if LiveTable(database, table).state.get("definition", definition) != definition:
+            raise ValueError(f"{table} has another definition; use the job of the last refresh, or refresh first")
     _resume(job, database)
     _catch_up(job, database)
     return parsed
 
 
-def _catch_up(job: DocumentJob, database: Database) -> None:
-    upstream = ""
+def _definitions(job: DocumentJob) -> dict[str, str]:
+    """For each table after the parsed one, a fingerprint of its own step and all those that lead up to it."""
+    upstream, fingerprints = "", {}
     for (source,), steps in pairwise(job.stages):
         upstream += source.definition
-        follow = partial(_follow, LiveTable(database, source.table), upstream)
-        side_by_side(database.spark, [partial(follow, step) for step in steps])
+        for step in steps:
+            fingerprints[step.table] = hashlib.sha256((upstream + step.definition).encode()).hexdigest()
+    return fingerprints
+
+
+def _catch_up(job: DocumentJob, database: Database) -> None:
+    definitions = _definitions(job)
+    for (source,), steps in pairwise(job.stages):
+        follow = partial(_follow, LiveTable(database, source.table))
+        side_by_side(database.spark, [partial(follow, step, definitions[step.table]) for step in steps])
 
 
-def _follow(source: LiveTable, upstream: str, step: Step) -> None:
+def _follow(source: LiveTable, step: Step, definition: str) -> None:
     table = LiveTable(source.database, step.table)
-    definition = hashlib.sha256((upstream + step.definition).encode()).hexdigest()
 
     @cache
     def built(number: int) -> DataFrame:

@@ -143,6 +143,8 @@ def test_a_withdrawal_that_stops_midway_loses_nothing(spark, database, tmp_path,
             raise ConnectionError
 
     triggered_refresh(job, upload(tmp_path, {"a": ORDER, "b": ORDER, "note": "no order"}), database)
+    with pytest.raises(ValueError, match="another definition"):
+        withdraw_documents(JOB, ["a"], database)
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Database, "insert", crashing)
         withdraw_documents(job, ["b"], database)
