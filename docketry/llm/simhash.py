@@ -96,9 +96,18 @@ def group_fingerprints(prints: DataFrame, distance: int = DISTANCE, crowd: int =
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
-    """The rows of `docs` that have the smallest id of their group, or no id, with all their columns."""
-    groups = near_duplicate_groups(docs, shingle_words, distance)
-    return without_ids(docs, checkpointed(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")))
+    """The rows of `docs` that have the smallest id of their group, or no id, with all their columns.
+
+    Of rows with the same id and text, one stays.
+    """
+    by_id = near_duplicate_groups(docs, shingle_words, distance).groupBy("doc_id")
+    judged = by_id.agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays"), F.count("*").alias("rows"))
+    affected = checkpointed(judged.where(~F.col("stays") | (F.col("rows") > 1)))
+    kept, repeated = without_ids(docs, affected), affected.where("stays").select(F.col("doc_id").alias("repeated_id"))
+    if repeated.isEmpty():
+        return kept
+    copies = docs.join(repeated, docs["doc_id"] == repeated["repeated_id"], "left_semi")
+    return kept.union(copies.dropDuplicates(["doc_id", "text"]))
 
 
 def _fingerprinted(shingle_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -52,7 +52,7 @@ def test_odd_rows(odd_docs):
     found = simhash.near_duplicate_groups(odd_docs).collect()
     expected = ((doc.doc_id, fingerprint_by_hand(doc.text), groups.get(doc.doc_id)) for doc in docs)
     assert bag((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found) == bag(expected)
-    assert bag(simhash.drop_near_duplicates(odd_docs)) == bag(doc for doc in docs if doc.doc_id not in (1, 2))
+    assert bag(simhash.drop_near_duplicates(odd_docs)) == bag({doc for doc in docs if doc.doc_id not in (1, 2)})
 
 
 def test_empty_table(no_docs):
