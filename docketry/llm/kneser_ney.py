@@ -5,9 +5,10 @@ by the last word of their context, which puts all orders above the first that a
 every token of every text is joined with them there. A document is rejected if its perplexity lies far above a
 quantile of those of its language.
 
-No word is dropped. One outside the vocabulary is read as its shape: case, digits, length and the marks around
-it. One that repeats the word before it is read as the length of that run, because a word model would find
-"the the the" easier than prose.
+Every word of the trusted text is in the vocabulary, which each task holds whole. A word outside it is read as its
+shape: case, digits, length and the marks around it. One that repeats the word before it is read as the length of
+that run, because a word model would find "the the the" easier than prose. Either gets only one word's share of
+the probability of its shape or run length, so an unseen word is less likely than any known one.
 
 A null or blank text is one end token. A null language is a language. Every row is scored, repeated or not, a
 perplexity on the limit passes, and without trusted text all documents score alike and are kept.
@@ -15,9 +16,10 @@ perplexity on the limit passes, and without trusted text all documents score ali
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +28,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.llm import ngram_join, sketches
-from docketry.llm.batches import map_batches, positions_within, run_starts, split_words, text_blocks
+from docketry.llm.batches import map_batches, positions_within, run_starts, runs, split_words, text_blocks
 from docketry.llm.corpus import ids_and_texts, text_bytes, without_ids, words
-from docketry.llm.ngram_join import MESSAGE, Block, Packed, pack, pack_sorted, unpack, unpack_sorted
+from docketry.llm.ngram_join import MESSAGE, Block, Packed, pack, unpack
 from docketry.operators.joins import lookup_join
 from docketry.sources.scratch import checkpointed
 
@@ -58,7 +60,7 @@ LANE_BYTES = 256 << 20
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Turns texts into n-gram keys, whose digits to the base `size` are token ids, the newest last."""
+    """Turns texts into n-grams. These are columns of token ids: the context, nearest first, and then the token."""
 
     words: pa.Array
     order: int
@@ -67,21 +69,30 @@ class Vocabulary:
     def size(self) -> int:
         return FIRST_WORD + len(self.words)
 
-    def ngrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The key at every token, and the number of tokens of each text."""
+    def ngrams(self, texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
+        """The n-gram at every token, and the number of tokens of each text."""
         flat, lengths = split_words(texts)
         encoded = flat.dictionary_encode()
         distinct, uses = encoded.dictionary, encoded.indices.to_numpy()
-        ids = FIRST_WORD + pc.index_in(distinct, self.words).fill_null(-1).to_numpy().astype(np.int64)
-        rare = distinct.filter(ids < FIRST_WORD)
-        traits = (pc.match_substring_regex(rare, trait).to_numpy(zero_copy_only=False) for trait in TRAITS)
-        ids[ids < FIRST_WORD] = FIRST_SHAPE + sum(present * (1 << bit) for bit, present in enumerate(traits))
+        ids = FIRST_WORD + pc.index_in(distinct, self.words).fill_null(-1).to_numpy()
+        ids[ids < FIRST_WORD] = _shapes(distinct.filter(ids < FIRST_WORD))
 
         fresh = np.flatnonzero(run_starts(uses) | (positions_within(lengths) == 0))
         run = positions_within(np.diff(fresh, append=len(uses)))
-        tokens = np.where(run > 0, np.minimum(run, LONGEST_RUN), ids[uses])
-        columns = ngram_join.histories(tokens, lengths, self.order, BOUNDARY)
-        return sum(column * self.size**back for back, column in enumerate(columns)), lengths + 1
+        tokens = np.where(run > 0, np.minimum(run, LONGEST_RUN).astype(ids.dtype), ids[uses])
+        tokens, *context = ngram_join.histories(tokens, lengths, self.order, BOUNDARY)
+        return [*context, tokens], lengths + 1
+
+    def prior(self) -> np.ndarray:
+        """The probabilities below the first order. Each id counts once, and a shape again for each word that has it."""
+        weights = 1 + np.bincount(_shapes(self.words), minlength=self.size)
+        return weights / weights.sum()
+
+    def shares(self) -> np.ndarray:
+        """One word's part of each id's probability. A shape or run length stands for as many words as are known."""
+        shares = np.ones(self.size)
+        shares[BOUNDARY + 1 : FIRST_WORD] = 1 / (1 + len(self.words))
+        return shares
 
 
 @dataclass(frozen=True)
@@ -95,58 +106,59 @@ class KneserNey:
     shards: int
 
     @classmethod
-    def fit(cls, trusted: DataFrame, order: int = 3, vocabulary_size: int = 20_000, shards: int = 16) -> KneserNey:
-        """Count every n-gram of the `text` of `trusted`. Its commonest words, if seen twice, are the vocabulary."""
-        if order < 2 or (FIRST_WORD + vocabulary_size) ** order >= 2**63:
-            raise ValueError("The order must be at least 2, and an n-gram of this vocabulary must fit 63 bits")
+    def fit(cls, trusted: DataFrame, order: int = 3, shards: int = 16) -> KneserNey:
+        """Count every word and every n-gram of the `text` of `trusted`."""
+        if order < 2:
+            raise ValueError("The order must be at least 2")
         texts = ids_and_texts(trusted)
         uses = texts.select(F.explode(words(F.col("text"))).alias("word")).groupBy("word").count()
-        commonest = uses.where("count > 1").orderBy(F.desc("count"), "word").limit(vocabulary_size)
-        vocabulary = Vocabulary(pa.array([row.word for row in commonest.collect()], pa.string()), order)
-
-        counted = map_batches(texts, partial(_count_ngrams, vocabulary), "key bigint, count bigint")
-        tables = {order: checkpointed(counted.groupBy("key").agg(F.sum("count").alias("count")))}
-        for lower in range(order - 1, 0, -1):
-            # Below the highest order, an n-gram counts once for each different word before it.
-            tables[lower] = tables[lower + 1].groupBy((F.col("key") % vocabulary.size**lower).alias("key")).count()
-            tables[lower] = checkpointed(tables[lower])
-        counts = reduce(DataFrame.union, (table.withColumn("order", F.lit(n)) for n, table in tables.items()))
-
-        spectra = counts.groupBy("order").agg(*(F.count_if(F.col("count") == times) for times in range(1, 5)))
-        seen = {row[0]: row[1:] for row in spectra.collect()}
-        discounts = {n: modified_discounts(seen.get(n, (0, 0, 0, 0))) for n in tables}
-        lowest = tables[1].toArrow().sort_by("key")
-        first_order = _Order(lowest["key"].to_numpy(), lowest["count"].to_numpy(), discounts[1], vocabulary.size)
-        unigram, _ = first_order.interpolate(np.arange(vocabulary.size), 1 / vocabulary.size)
+        # Common words get the small ids, which pack best.
+        ranked = uses.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+        vocabulary = Vocabulary(ranked["word"].combine_chunks(), order)
+        base = vocabulary.size
+
+        counted = map_batches(texts, partial(_count_ngrams, vocabulary, shards), MESSAGE).groupBy("address")
+        counts = checkpointed(counted.applyInArrow(lambda blocks: _merge_counts(blocks, base), MESSAGE))
+        higher = counts.where("sender > 1")
+        lowest = _count_rows(counts.where("sender = 1")).groupBy("order", "token").agg(F.sum("count").alias("count"))
+        lowest = checkpointed(lowest)
 
-        shard = F.expr(f"key div {vocabulary.size}") % vocabulary.size % shards
-        sharded = counts.where("order > 1").withColumn("shard", shard).groupBy("shard", "order")
-        return cls(vocabulary, unigram, discounts, checkpointed(sharded.applyInArrow(_pack_counts, MESSAGE)), shards)
+        spectra = _count_rows(higher).union(lowest).groupBy("order")
+        spectra = spectra.agg(*(F.count_if(F.col("count") == times) for times in range(1, 5)))
+        seen = {row[0]: row[1:] for row in spectra.collect()}
+        discounts = {n: modified_discounts(seen.get(n, (0, 0, 0, 0))) for n in range(1, order + 1)}
+        tokens, times = (column.to_numpy() for column in lowest.drop("order").toArrow().sort_by("token").columns)
+        first_order = _Order(np.zeros_like(tokens), tokens, times, discounts[1], base)
+        everywhere = first_order.find(np.zeros(base, np.int64))
+        unigram, _ = first_order.interpolate(everywhere, np.arange(base), vocabulary.prior())
+        return cls(vocabulary, unigram, discounts, higher, shards)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """The `n_tokens` and `perplexity` of every `doc_id`, and its `novelty`: its share of unseen n-grams."""
         vocabulary, unigram, discounts, shards = self.vocabulary, self.unigram, self.discounts, self.shards
-        base = vocabulary.size
+        base, shares = vocabulary.size, vocabulary.shares()
 
         def cut(batch: pa.RecordBatch) -> Block:
-            keys, lengths = vocabulary.ngrams(batch["text"])
-            uncounted = np.zeros(len(keys), bool)
-            return Block(
-                lengths, keys, keys // base % base % shards, uncounted, lambda at, _: _pack_keys(keys[at], base)
-            )
+            grams, lengths = vocabulary.ngrams(batch["text"])
+            keys, uncounted = _keys(grams, base), np.zeros(lengths.sum(), bool)
+            return Block(lengths, keys, grams[0] % shards, uncounted, lambda at, _: _pack_grams(grams, at))
 
         def look_up(letters: pa.Table, counts: pa.Table) -> pa.Table:
-            orders = {
-                n: _Order(unpack_sorted(keys), unpack(times), discounts[n], base)
-                for n, (keys, times) in ngram_join.opened(counts)
-            }
+            orders: list[_Order] = []
+            for n, (times, *description) in ngram_join.opened(counts):
+                *context, tokens = _unpack_grams(description)
+                contexts = context[0]
+                for lower, further in zip(orders, context[1:]):
+                    contexts = lower.find(contexts) * base + further
+                orders.append(_Order(contexts, tokens, unpack(times), discounts[n], base))
 
             def surprise(description: list[Packed]) -> list[np.ndarray]:
-                keys = _unpack_keys(description, base)
-                probability, unseen = unigram[keys % base], np.ones(len(keys), bool)
-                for n, table in orders.items():
-                    probability, unseen = table.interpolate(keys % base**n, probability)
-                return [-np.log(probability), unseen]
+                *context, tokens = _unpack_grams(description)
+                probability, unseen, places = unigram[tokens], np.ones(len(tokens), bool), 0
+                for table, further in zip(orders, context):
+                    places = table.find(places * base + further)
+                    probability, unseen = table.interpolate(places, tokens, probability)
+                return [-np.log(probability * shares[tokens]), unseen]
 
             return ngram_join.answer(letters, map(surprise, ngram_join.descriptions(letters)))
 
@@ -178,15 +190,22 @@ def classify(docs: DataFrame, model: KneserNey, quantile: float = 0.25, margin:
     The limit is `margin` times the `quantile` of the perplexities of all documents of the language, so a clean
     corpus loses nothing. It is wider for short texts, in step with the standard error of their mean surprise.
     Documents count towards the quantile by their novelty, since the model has all but memorized the trusted ones
-    and their near copies, and equal ones count once. Rows that share an id take the first of their languages.
+    and their near copies, and equal ones count once. A memorized passage dilutes a document's surprise, so one that is
+    less novel than the upper quartile of its language counts with its surprise scaled up to that novelty. Rows
+    that share an id take the first of their languages.
     """
     languages = docs.groupBy(F.col("doc_id").cast("bigint")).agg(F.min(F.col("lang").cast("string")).alias("lang"))
     scored = checkpointed(lookup_join(checkpointed(model.score(docs)), languages, ["doc_id"], "left"))
     scored = scored.withColumn("group", F.struct("lang"))
     weight = (1 + F.round(WEIGHT_OF_NOVEL * F.col("novelty"))).cast("bigint").alias("weight")
     votes = scored.select("group", "n_tokens", F.round("perplexity", 5).alias("value"), weight).distinct()
+    weights = sketches.sketch(votes.where("weight > 1"), ["group"], "weight")
+    novel = sketches.quantiles(weights, ["group"], {"novel": 0.75})
+    undiluted = F.pow("value", F.greatest(F.col("novel") / F.col("weight"), F.lit(1.0)))
+    votes = lookup_join(votes, checkpointed(novel), ["group"], "left")
+    votes = votes.withColumn("value", F.least(undiluted, F.lit(sys.float_info.max)))
     usual = sketches.quantiles(sketches.sketch(votes, ["group"], "value", "weight"), ["group"], {"usual": quantile})
-    surprises = -np.log(model.unigram)
+    surprises = -np.log(model.unigram * model.vocabulary.shares())
     deviation = float(np.sqrt(np.cov(surprises, aweights=model.unigram)))
     limit = margin * F.col("usual") * F.exp(deviation / F.sqrt("n_tokens"))
     return lookup_join(scored, checkpointed(usual), ["group"]).select(
@@ -214,45 +233,113 @@ def modified_discounts(spectrum: Sequence[int]) -> np.ndarray:
 
 
 class _Order:
-    """The counts of one order, for contexts that are there in full, under their sorted `keys`."""
+    """The counts of one order, for contexts that are there in full, sorted by context and token.
+
+    The key of a context has two digits to the `base`: its place in the order below, and its furthest token.
+    """
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, discounts: np.ndarray, base: int) -> None:
-        self.keys, self.base = keys, base
-        self.contexts, context = np.unique(keys // base, return_inverse=True)
+    def __init__(
+        self, contexts: np.ndarray, tokens: np.ndarray, counts: np.ndarray, discounts: np.ndarray, base: int
+    ) -> None:
+        self.contexts, context = np.unique(contexts, return_inverse=True)
+        self.keys, self.base = context * base + tokens, base
         taken = discounts[np.minimum(counts, 3)]
         totals = np.bincount(context, counts)
-        self.kept = (counts - taken) / totals[context]
-        self.passed_down = np.bincount(context, taken) / totals
+        # The last entries, at place -1, serve whatever is unseen.
+        self.kept = np.append((counts - taken) / totals[context], 0.0)
+        self.passed_down = np.append(np.bincount(context, taken) / totals, 1.0)
 
-    def interpolate(self, keys: np.ndarray, lower: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
+    def find(self, contexts: np.ndarray) -> np.ndarray:
+        """The places of these contexts, with -1 for unseen ones."""
+        return _find(self.contexts, contexts)
+
+    def interpolate(self, places: np.ndarray, tokens: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The probabilities of these n-grams given those of the order below, and which of them are unseen."""
-        own = _look_up(self.keys, self.kept, keys, 0.0)
-        return own + _look_up(self.contexts, self.passed_down, keys // self.base, 1.0) * lower, own == 0
+        own = _find(self.keys, places * self.base + tokens)
+        return self.kept[own] + self.passed_down[places] * lower, own < 0
 
 
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
+def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     if not len(keys):
-        return np.full(len(wanted), default)
+        return np.full(len(wanted), -1)
     places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[places] == wanted, values[places], default)
+    return np.where(keys[places] == wanted, places, -1)
 
 
-def _count_ngrams(vocabulary: Vocabulary, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_blocks(batches, ngram_join.BLOCK_BYTES):
-        keys, counts = np.unique(vocabulary.ngrams(batch["text"])[0], return_counts=True)
-        yield pa.record_batch({"key": keys, "count": counts})
+def _shapes(spellings: pa.Array) -> np.ndarray:
+    traits = (pc.match_substring_regex(spellings, trait).to_numpy(zero_copy_only=False) for trait in TRAITS)
+    return FIRST_SHAPE + sum(present * (1 << bit) for bit, present in enumerate(traits))
 
 
-def _pack_counts(counts: pa.Table) -> pa.Table:
-    """The counts of one shard and order, as a message from the order to the shard."""
-    counts = counts.sort_by("key")
-    parts = [pack_sorted(counts["key"].to_numpy()), pack(counts["count"].to_numpy())]
-    return ngram_join.messages([(counts["shard"][0].as_py(), counts["order"][0].as_py(), parts)])
+def _keys(grams: Sequence[np.ndarray], base: int) -> np.ndarray:
+    """Numbers that sort as these n-grams do. Leading columns give way to their rank where 63 bits would not do."""
+    keys = grams[0].astype(np.int64)
+    for column in grams[1:]:
+        if (int(keys.max(initial=0)) + 1) * base > 2**63:
+            keys = np.unique(keys, return_inverse=True)[1]
+        keys = keys * base + column
+    return keys
 
 
-def _pack_keys(keys: np.ndarray, base: int) -> list[Packed]:
-    return [pack_sorted(keys // base), pack(keys % base)]
+def _add_up(grams: Sequence[np.ndarray], base: int, counts: np.ndarray | int = 1) -> tuple[list, np.ndarray]:
+    """The different n-grams in sorted order, and the sum of the counts of each."""
+    keys = _keys(grams, base)
+    order = np.argsort(keys)
+    firsts = np.flatnonzero(run_starts(keys[order]))
+    totals = np.add.reduceat(np.broadcast_to(counts, len(keys))[order], firsts)
+    return [column[order[firsts]] for column in grams], totals
 
 
-def _unpack_keys(parts: Sequence[Packed], base: int) -> np.ndarray:
-    return unpack_sorted(parts[0]) * base + unpack(parts[1])
+def _count_ngrams(vocabulary: Vocabulary, shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's counts of the highest order, as a message to each shard."""
+    for batch in text_blocks(batches, ngram_join.BLOCK_BYTES):
+        grams, counts = _add_up(vocabulary.ngrams(batch["text"])[0], vocabulary.size)
+        addresses = grams[0] % shards
+        order = np.argsort(addresses, kind="stable")
+        by_shard = (order[span] for span in runs(addresses[order]))
+        rows = ((int(addresses[at[0]]), len(grams), [pack(counts[at]), *_pack_grams(grams, at)]) for at in by_shard)
+        yield from ngram_join.messages(rows).to_batches()
+
+
+def _merge_counts(blocks: pa.Table, base: int) -> pa.Table:
+    """The counts of one shard, as a message from each order. Those of the first order add up over all shards."""
+    parts = ([unpack(times), *_unpack_grams(description)] for _, (times, *description) in ngram_join.opened(blocks))
+    counts, *grams = map(np.concatenate, zip(*parts))
+    rows = []
+    for n in range(len(grams), 0, -1):
+        grams, counts = _add_up(grams, base, counts)
+        rows.append((blocks["address"][0].as_py(), n, [pack(counts), *_pack_grams(grams, slice(None))]))
+        # Below the highest order, an n-gram counts once for each different word before it.
+        grams, counts = [*grams[:-2], grams[-1]], 1
+    return ngram_join.messages(rows)
+
+
+def _count_rows(counts: DataFrame) -> DataFrame:
+    """The `order`, last `token` and `count` of every n-gram in these messages."""
+
+    def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for n, (times, *description) in ngram_join.opened(pa.table(batch)):
+                tokens = _unpack_grams(description)[-1]
+                yield pa.record_batch({"order": np.full(len(tokens), n), "token": tokens, "count": unpack(times)})
+
+    return map_batches(counts, unpacked, "order bigint, token bigint, count bigint")
+
+
+def _pack_grams(grams: Sequence[np.ndarray], at: np.ndarray | slice) -> list[Packed]:
+    """Pack the n-grams `at` these places. While the columns before it stay the same, a column holds differences."""
+    parts, fresh = [], False
+    for column in (column[at] for column in grams):
+        parts.append(pack(np.where(fresh, column, np.diff(column, prepend=0))))
+        fresh = fresh | run_starts(column)
+    return parts
+
+
+def _unpack_grams(parts: Sequence[Packed]) -> list[np.ndarray]:
+    grams, fresh = [], False
+    for steps in map(unpack, parts):
+        sums = np.cumsum(steps)
+        starts = np.maximum.accumulate(np.where(fresh, np.arange(len(steps)), 0))
+        grams.append(sums - (sums - steps)[starts])
+        fresh = fresh | run_starts(grams[-1])
+    return grams

@@ -1,5 +1,6 @@
 import math
 import random
+import string
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -7,7 +8,7 @@ import pytest
 
 from docketry.llm import kneser_ney, queries
 from docketry.llm.kneser_ney import FIRST_SHAPE, FIRST_WORD, KneserNey, Vocabulary
-from tests.llm.support import bag, documents, numbered, share
+from tests.llm.support import bag, documents, numbered, share, words
 
 
 def prose(chance: random.Random, length: int, vocabulary: int = 60) -> str:
@@ -15,11 +16,16 @@ def prose(chance: random.Random, length: int, vocabulary: int = 60) -> str:
     return " ".join(f"w{rank}" for rank in chance.choices(range(vocabulary), weights, k=length))
 
 
+def token_ids(vocabulary: Vocabulary, text: str) -> list[int]:
+    return vocabulary.ngrams(pa.array([text]))[0][-1].tolist()
+
+
 def perplexities_by_hand(vocabulary: Vocabulary, trusted: list[str], texts: list[str]) -> list[float]:
-    order = vocabulary.order
+    order, known = vocabulary.order, {word for text in trusted for word in words(text)}
+    shapes = Counter(token_ids(Vocabulary(pa.array([], pa.string()), order), word)[0] for word in known)
 
     def ngrams(text: str) -> list[tuple]:
-        tokens = [0] * (order - 1) + (vocabulary.ngrams(pa.array([text]))[0] % vocabulary.size).tolist()
+        tokens = [0] * (order - 1) + token_ids(vocabulary, text)
         return [tuple(tokens[i : i + order]) for i in range(len(tokens) - order + 1)]
 
     counts = {order: Counter(gram for text in trusted for gram in ngrams(text))}
@@ -33,24 +39,27 @@ def perplexities_by_hand(vocabulary: Vocabulary, trusted: list[str], texts: list
             followers[gram[:-1]].append(count)
 
     def probability(gram: tuple) -> float:
-        if not gram:
-            return 1 / vocabulary.size
+        lower = probability(gram[1:]) if gram[1:] else (1 + shapes[gram[0]]) / (vocabulary.size + len(known))
         seen, discount, count = followers[gram[:-1]], discounts[len(gram)], counts[len(gram)][gram]
         if not seen:
-            return probability(gram[1:])
+            return lower
         spared = sum(discount[min(other, 3)] for other in seen)
-        return (count - discount[min(count, 3)] + spared * probability(gram[1:])) / sum(seen)
+        return (count - discount[min(count, 3)] + spared * lower) / sum(seen)
+
+    def surprise(gram: tuple) -> float:
+        return -math.log(probability(gram) / (1 + len(known) if 0 < gram[-1] < FIRST_WORD else 1))
 
-    return [math.exp(-sum(math.log(probability(gram)) for gram in grams) / len(grams)) for grams in map(ngrams, texts)]
+    return [math.exp(sum(map(surprise, grams)) / len(grams)) for grams in map(ngrams, texts)]
 
 
-@pytest.mark.parametrize("order", [2, 4])
+# Nine token ids do not fit 63 bits.
+@pytest.mark.parametrize("order", [2, 4, 9])
 def test_sharded_joins_give_the_textbook_perplexity(spark, monkeypatch, order):
     monkeypatch.setattr(kneser_ney, "LANE_BYTES", 20_000)
     chance = random.Random(order)
     trusted = [prose(chance, 80) for _ in range(60)]
     texts = [*trusted[:5], *(prose(chance, 150, 90) for _ in range(90)), "", "w0 w1 " * 300, "NEW!! words, 42"]
-    model = KneserNey.fit(numbered(spark, trusted), order, vocabulary_size=50, shards=5)
+    model = KneserNey.fit(numbered(spark, trusted), order, shards=5)
     found = [row.perplexity for row in model.score(numbered(spark, texts)).orderBy("doc_id").collect()]
     assert found == pytest.approx(perplexities_by_hand(model.vocabulary, trusted, texts))
     assert model.unigram.sum() == pytest.approx(1)
@@ -61,14 +70,36 @@ def test_discounts_follow_the_counts_of_counts():
     assert kneser_ney.modified_discounts([0, 0, 0, 0]).tolist() == [0, 0.5, 1, 1.5]
 
 
-def test_rare_words_become_shapes_and_repeats_become_runs():
+def test_unseen_words_become_shapes_and_repeats_become_runs():
     vocabulary = Vocabulary(pa.array(["the"]), 2)
-    keys, lengths = vocabulary.ngrams(pa.array(["cat dog DOG!! the the the", "the"]))
-    cat, dog, shouted, *rest = (keys % vocabulary.size).tolist()
+    grams, lengths = vocabulary.ngrams(pa.array(["cat dog DOG!! the the the", "the"]))
+    cat, dog, shouted, *rest = grams[-1].tolist()
     assert FIRST_SHAPE <= cat == dog != shouted < FIRST_WORD
     assert rest == [FIRST_WORD, 1, 2, 0, FIRST_WORD, 0] and lengths.tolist() == [7, 2]
 
 
+def test_every_trusted_word_is_known_and_likelier_than_an_unseen_one(spark):
+    twice = " ".join(f"w{i}" for i in range(25_000))
+    model = KneserNey.fit(numbered(spark, [twice, twice, "seen once only"]))
+    assert set(model.vocabulary.words.to_pylist()) == {*words(twice), "seen", "once", "only"}
+    per_word = model.unigram * model.vocabulary.shares()
+    assert per_word[FIRST_SHAPE:FIRST_WORD].max() < per_word[FIRST_WORD:].min()
+
+
+def test_salads_of_rare_words_and_random_letters_are_rejected(spark, corpus):
+    chance = random.Random(0)
+    good = [doc for doc in corpus if doc.quality == 1]
+    uses = Counter(word for doc in good if doc.lang == "en" for word in words(doc.text))
+    rare = [word for word, count in uses.items() if count == 1 and word.isalpha() and word.islower()]
+    # This junk is made up for the test.
+    letters = ["".join(chance.choices(string.ascii_lowercase, k=chance.randint(3, 9))) for _ in range(2000)]
+    junk = [" ".join(chance.sample(pool, length)) for pool in (rare, letters) for length in (30, 100, 500)]
+    docs = documents(spark, [doc[:4] for doc in corpus] + [(-i, text, "en", "a") for i, text in enumerate(junk, 1)])
+    trusted = spark.createDataFrame([doc[:1] for doc in good], "doc_id bigint")
+    verdicts = kneser_ney.classify(docs, kneser_ney.fit_on_trusted(docs, trusted))
+    assert [row.kept for row in verdicts.where("doc_id < 0").collect()] == [False] * len(junk)
+
+
 def test_each_language_has_its_own_limit(spark):
     chance = random.Random(0)
     easy = [" ".join(chance.choices(["a b c d e f", "g h i j k l"], k=20)) + f" {i} end" * (i > 39) for i in range(80)]
@@ -103,6 +134,13 @@ def test_a_crowd_of_copies_does_not_move_the_limit(spark, corpus, quality):
     assert share((doc.doc_id in kept) == doc.quality for doc in labelled) > 0.96
 
 
+def test_a_passage_that_many_documents_share_does_not_lower_the_limit(spark, corpus):
+    good = [doc.text for doc in corpus if doc.quality == 1 and doc.lang == "en"]
+    passage = max(good, key=len)
+    docs = numbered(spark, (text + i % 2 * f" {passage[: len(text)]}" for i, text in enumerate(good)))
+    assert share(row.kept for row in kneser_ney.classify(docs, kneser_ney.fit_on_trusted(docs, docs)).collect()) > 0.97
+
+
 def test_odd_rows(odd_docs):
     verdicts = kneser_ney.classify(odd_docs, kneser_ney.fit_on_trusted(odd_docs, odd_docs.where("doc_id < 9")))
     judged = verdicts.where("perplexity >= 1 and kept is not null")
