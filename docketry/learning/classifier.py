@@ -1,20 +1,27 @@
 """A classifier for rows that are described by tokens.
 
-Multinomial naive Bayes needs only counts. Training is one aggregation, the model is a table with every token and
-label that was seen, and scoring is a join with it. The result is the same however the rows are ordered or
-partitioned.
+Multinomial naive Bayes needs only counts. Training is one aggregation, and the model is a table with every token and
+label that was seen. Rows are scored in blocks: a join hands each block one copy of the evidence for the tokens that it
+uses, however often it uses them. The result is the same however the rows are ordered or partitioned.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from docketry.operators.joins import lookup_join
-from docketry.operators.sizing import shuffle_partitions, widen
 from docketry.sources.scratch import checkpointed
 
 SMOOTHING = 0.1
 # Evidence is added up in integers of this many to the nat, so that the order of addition cannot break a tie.
 UNITS = 1 << 30
+TOKENS_PER_BLOCK = 1 << 20
+# A block is scored a few rows at a time, with about this many weights and sums in memory.
+WEIGHTS_AT_ONCE = 1 << 16
 
 
 def tagged(name: str, value: Column) -> Column:
@@ -34,44 +41,72 @@ def classify(rows: DataFrame, label: str, is_example: Column, prediction: str) -
     prediction is null only if there is no labelled example.
     """
     tokens = F.sort_array(F.transform("tokens", lambda token: F.xxhash64(token)))
-    described = checkpointed(rows.withColumn("tokens", tokens)).withColumn("_description", F.xxhash64("tokens"))
+    described = checkpointed(rows.withColumns({"tokens": tokens, "_row": F.monotonically_increasing_id()}))
     examples = described.where(is_example & F.isnotnull(label)).select(F.col(label).alias("label"), "tokens")
     labels = checkpointed(
         examples.groupBy("label").agg(F.count("*").alias("examples"), F.sum(F.array_size("tokens")).alias("uses"))
     )
     commonest = labels.orderBy(F.desc("examples"), "label").first()
 
-    descriptions = checkpointed(described.select("_description", "tokens").distinct())
-    likeliest = checkpointed(_likeliest(descriptions, checkpointed(_evidence(examples)), labels))
-    predicted = F.coalesce("_likeliest", F.lit(commonest and commonest.label)).cast("string")
     kept = [name for name in rows.columns if name != "tokens"]
-    return lookup_join(described, likeliest, ["_description"], "left").select(*kept, predicted.alias(prediction))
-
-
-def _evidence(examples: DataFrame) -> DataFrame:
-    """For each token, how much likelier than a token it never had each `label_id` finds it."""
-    pairs = examples.select(F.explode("tokens").alias("token"), F.xxhash64("label").alias("label_id"))
-    weight = (F.log1p(F.col("count") / SMOOTHING) * UNITS).cast("bigint").alias("weight")
-    counts = pairs.groupBy("token", "label_id").count()
-    return counts.groupBy("token").agg(F.collect_list(F.struct("label_id", weight)).alias("evidence"))
-
-
-def _likeliest(descriptions: DataFrame, evidence: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each description's label. Its evidence is gathered first, so that it is added up without a shuffle."""
-    uses = widen(descriptions).select("_description", F.explode("tokens").alias("token"))
-    tasks = max(descriptions.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(uses.sparkSession))
-    known = lookup_join(uses, evidence, ["token"]).repartition(tasks, "_description")
-    num_known = F.count("*").over(Window.partitionBy("_description")).alias("num_known")
-    sums = (
-        known.select("_description", num_known, "evidence")
-        .select("_description", "num_known", F.inline("evidence"))
-        .groupBy("_description", "num_known", "label_id")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    unseen = F.log(SMOOTHING / (F.col("uses") + SMOOTHING * evidence.count()))
-    score = F.log("examples") + F.col("num_known") * unseen + F.col("weight") / UNITS
-    return (
-        sums.join(labels.withColumn("label_id", F.xxhash64("label")), "label_id")
-        .groupBy("_description")
-        .agg(F.max(F.struct(score, "label"))["label"].alias("_likeliest"))
+    scored = _with_likeliest(described, kept, _evidence(examples, labels), labels.schema["label"])
+    predicted = F.coalesce("_likeliest", F.lit(commonest and commonest.label)).cast("string")
+    return scored.select(*kept, predicted.alias(prediction))
+
+
+def _evidence(examples: DataFrame, labels: DataFrame) -> DataFrame:
+    """For each token, the labels seen with it, and by what `weight` each finds it likelier than an `unseen` one."""
+    pairs = examples.select(F.explode("tokens").alias("token"), "label")
+    counts = checkpointed(pairs.groupBy("token", "label").count())
+    vocabulary = counts.select("token").distinct().count()
+    entry = F.struct(
+        (F.log1p(F.col("count") / SMOOTHING) * UNITS).cast("bigint").alias("weight"),
+        F.log("examples").alias("prior"),
+        F.log(SMOOTHING / (F.col("uses") + SMOOTHING * vocabulary)).alias("unseen"),
+        "label",
     )
+    return counts.join(labels, "label").groupBy("token").agg(F.collect_list(entry).alias("evidence"))
+
+
+def _with_likeliest(described: DataFrame, kept: list[str], evidence: DataFrame, label: StructField) -> DataFrame:
+    """The `kept` columns of each row and its `_likeliest` label. More rows make more blocks, not larger ones."""
+    size = described.agg(F.count("*") + F.coalesce(F.sum(F.array_size("tokens")), F.lit(0))).first()[0]
+    blocks = max(described.sparkSession.sparkContext.defaultParallelism, -(-size // TOKENS_PER_BLOCK))
+    dealt = described.select(*kept, "tokens", F.pmod(F.xxhash64("_row"), F.lit(blocks)).alias("_block"))
+    wanted = dealt.select(F.col("_block").alias("_wanted_by"), F.explode("tokens").alias("token")).distinct()
+    models = wanted.join(evidence, "token").repartition(blocks, "_wanted_by").groupBy("_wanted_by")
+
+    def score_block(block: pa.Table, model: pa.Table) -> pa.Table:
+        return block.select(kept).append_column("_likeliest", _likeliest(block["tokens"].combine_chunks(), model))
+
+    schema = StructType([*(described.schema[name] for name in kept), StructField("_likeliest", label.dataType)])
+    return dealt.repartition(blocks, "_block").groupBy("_block").cogroup(models).applyInArrow(score_block, schema)
+
+
+def _likeliest(tokens: pa.ListArray, model: pa.Table) -> pa.Array:
+    """The best label for each list of tokens, or null if the model knows none of them. The greater label wins a tie."""
+    evidence = model["evidence"].combine_chunks()
+    weight, prior, unseen, label = evidence.flatten().flatten()
+    if not len(label):
+        return pa.nulls(len(tokens), label.type)
+    labels = label.unique().sort()
+    prior, unseen = (values.take(pc.index_in(labels, label)).to_numpy() for values in (prior, unseen))
+    weight, label_number = weight.to_numpy(), pc.index_in(label, labels).to_numpy()
+
+    found = pc.index_in(tokens.flatten(), model["token"])
+    row, token = tokens.value_parent_indices().filter(found.is_valid()).to_numpy(), found.drop_null().to_numpy()
+    lengths = evidence.value_lengths().to_numpy()
+    ends, num_known = np.cumsum(lengths), np.bincount(row, minlength=len(tokens))
+    step = np.cumsum(np.bincount(row, lengths[token], len(tokens)) + len(labels)) // WEIGHTS_AT_ONCE
+
+    best = np.zeros(len(tokens), np.int64)
+    for first, last in pairwise([*np.unique(step, return_index=True)[1], len(tokens)]):
+        uses = slice(*np.searchsorted(row, [first, last]))
+        shared = lengths[token[uses]]
+        entries = np.repeat(ends[token[uses]] - np.cumsum(shared), shared) + np.arange(shared.sum())
+        cells = np.repeat((row[uses] - first) * len(labels), shared) + label_number[entries]
+        sums = np.zeros((last - first, len(labels)), np.int64)
+        np.add.at(sums.reshape(-1), cells, weight[entries])
+        scores = prior + num_known[first:last, None] * unseen + sums / UNITS
+        best[first:last] = len(labels) - 1 - np.where(sums > 0, scores, -np.inf)[:, ::-1].argmax(axis=1)
+    return labels.take(pa.array(best, mask=num_known == 0))

@@ -1,9 +1,13 @@
 import math
+import random
+from collections import Counter
+from contextlib import suppress
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from docketry.learning import queries
+from docketry.learning import classifier, queries
 from docketry.learning.headers import learn_header_extraction
 from docketry.learning.lines import learn_labor_hours, learn_operation_codes, learn_pay_types
 from docketry.operators.expected_sql import ORDER_FIELDS
@@ -104,6 +108,52 @@ def test_thousands_of_codes_are_all_learned(spark):
     assert accuracy(learn_operation_codes(lines, F.col("ro_number") == "5"), "op_code", "predicted_op_code") == 1
 
 
+def test_words_that_many_codes_share_do_not_multiply_the_shuffle(spark):
+    draw = random.Random(1)
+    vocabulary = [first + second for first in "abcdefgh" for second in "abcde"]
+    rows = [
+        {"ro_number": str(n), "op_code": str(n % 200), "complaint": " ".join(draw.sample(vocabulary, 20))}
+        for n in range(4000)
+    ]
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    earlier, written = shuffle_files(), 0
+    assert len(learn_operation_codes(dataset(spark, "ro_lines", rows), F.lit(False)).collect()) == len(rows)
+    for file in shuffle_files() - earlier:
+        with suppress(FileNotFoundError):
+            written += file.stat().st_size
+    assert 0 < written < 1000 * len(rows)
+
+
+@pytest.mark.parametrize(("tokens_per_block", "weights_at_once"), [(40, 1), (1 << 20, 50), (1 << 20, 1 << 16)])
+def test_blocks_of_any_size_give_the_labels_of_plain_naive_bayes(spark, monkeypatch, tokens_per_block, weights_at_once):
+    draw = random.Random(2)
+    examples = [(draw.choice("ABCDE"), draw.choices("abcdefghijkl", k=draw.randrange(6))) for _ in range(80)]
+    examples += [("Z", ["tied"]), ("É", ["tied"])]
+    asked = [draw.choices("abcdefghijklmnop", k=draw.randrange(6)) for _ in range(200)] + [["tied"], ["new"], None]
+    rows = [(n, *row) for n, row in enumerate(examples + [(None, tokens) for tokens in asked])]
+    sizes = Counter(label for label, _ in examples)
+    seen = {label: Counter(t for own, tokens in examples if own == label for t in tokens) for label in sizes}
+    vocabulary = set().union(*seen.values())
+
+    def likeliest(tokens):
+        def score(label):
+            total = seen[label].total() + 0.1 * len(vocabulary)
+            return sizes[label] * math.prod(sorted((seen[label][t] + 0.1) / total for t in tokens if t in vocabulary))
+
+        scores = [(score(label), label) for label in sizes if any(seen[label][t] for t in tokens)]
+        return max(scores)[1] if scores else max(sorted(sizes), key=sizes.get)
+
+    monkeypatch.setattr(classifier, "TOKENS_PER_BLOCK", tokens_per_block)
+    monkeypatch.setattr(classifier, "WEIGHTS_AT_ONCE", weights_at_once)
+    described = spark.createDataFrame(rows, "number int, code string, tokens array<string>")
+    predicted = classifier.classify(described, "code", F.lit(True), "predicted")
+    assert rows_of(predicted) == [(n, label, likeliest(tokens or [])) for n, label, tokens in rows]
+
+
 def test_the_whole_complaint_helps_to_predict_the_pay_type(spark):
     said = [("1", "WARR", "noise under recall"), ("2", "CUST", "noise after pothole"), ("3", "CUST", "noise")]
     rows = [{"ro_number": n, "pay_type": p, "complaint": c} for n, p, c in [*said, ("5", None, "noise again recall")]]
