@@ -9,8 +9,8 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 8 << 20
+from docketry.operators.sizing import limit_arrow_batches
+
 STRINGS_AT_ONCE = 1 << 14
 MEMO_BYTES = 64 << 20
 BYTES_PER_ENTRY = 160
@@ -32,13 +32,8 @@ class Memo(dict):
 
 
 def map_batches(rows: DataFrame, function: Callable[..., Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-    """`mapInArrow` with small batches, unless the session has a limit of its own.
-
-    Spark's default of 64 MiB is held several times over by each task, outside the heap.
-    """
-    settings = rows.sparkSession.conf
-    if settings.get(BATCH_LIMIT, None) is None:
-        settings.set(BATCH_LIMIT, BATCH_BYTES)
+    """`mapInArrow` with small batches, unless the session has a limit of its own."""
+    limit_arrow_batches(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 

@@ -4,12 +4,15 @@ Every parser turns rows of `path` and `content` into rows of `path` and `parsed`
 A file that cannot be read keeps its row, with an error message and no elements.
 """
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions.arrays import count_items, let
 from docketry.operators.pdf import read_text_layer
+from docketry.operators.sizing import limit_arrow_batches
 
 ELEMENTS = (
     "array<struct<id: bigint, type: string, content: string, confidence: double, "
@@ -26,6 +29,8 @@ PAGE_FOOTER = r"^Page [0-9]+\z"
 # What each format is reduced to first: the printed lines of every page, or why there are none.
 PAGES = "struct<pages: array<array<string>>, error: string>"
 ARROW_PAGES = pa.struct([("pages", pa.list_(pa.list_(pa.string()))), ("error", pa.string())])
+# The text of PDFs goes back to Spark whenever this much has gathered.
+RETURNED_BYTES = 1 << 20
 
 
 def is_pdf(content: Column | str = "content") -> Column:
@@ -35,7 +40,8 @@ def is_pdf(content: Column | str = "content") -> Column:
 
 def parse_documents(files: DataFrame) -> DataFrame:
     """Parse PDFs and UTF-8 text in one pass over the files. Only the bytes of PDFs are sent to Python."""
-    pdf_pages = _pdf_pages(F.when(is_pdf(), F.col("content")))
+    limit_arrow_batches(files.sparkSession)
+    pdf_pages = F.arrow_udf(read_pdfs, PAGES)(F.when(is_pdf(), F.col("content")))
     return _parsed(files, F.when(is_pdf(), pdf_pages).otherwise(_text_pages(F.col("content"))))
 
 
@@ -49,6 +55,21 @@ def non_empty(files: DataFrame) -> DataFrame:
     return files.where(~F.length("content").eqNullSafe(0))
 
 
+def read_pdfs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The `PAGES` of each PDF, in order.
+
+    Compressed files can hold many times their size in text, so that of a whole batch is never kept at once.
+    """
+    for batch in batches:
+        held, size = [], 0
+        for number, data in enumerate(batch, 1):
+            held.append(pa.array([_pdf_pages(data.as_py())], ARROW_PAGES))
+            size += held[-1].nbytes
+            if size >= RETURNED_BYTES or number == len(batch):
+                yield pa.concat_arrays(held)
+                held, size = [], 0
+
+
 def _text_pages(content: Column) -> Column:
     def pages(text: Column) -> Column:
         sheets = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\f")
@@ -60,17 +81,11 @@ def _text_pages(content: Column) -> Column:
     return let(F.try_validate_utf8(content.cast("string")), pages)
 
 
-def _pdf_pages(content: Column) -> Column:
-    def read(data: bytes | None) -> dict:
-        try:
-            return {"pages": read_text_layer(data) if data else None}
-        except ValueError as error:
-            return {"error": str(error)}
-
-    def read_pdfs(batch: pa.Array) -> pa.Array:
-        return pa.array([read(data.as_py()) for data in batch], ARROW_PAGES)
-
-    return F.arrow_udf(read_pdfs, PAGES)(content)
+def _pdf_pages(data: bytes | None) -> dict:
+    try:
+        return {"pages": read_text_layer(data) if data else None}
+    except ValueError as error:
+        return {"error": str(error)}
 
 
 def _elements(pages: Column) -> Column:

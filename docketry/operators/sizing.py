@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 NARROW_BYTES_PER_CORE = 64 << 20
 MIN_BYTES_PER_TASK = 64 << 10
 
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the size of `rows`. No job is run."""
@@ -30,3 +33,12 @@ def widen(rows: DataFrame) -> DataFrame:
     if size >= cores * NARROW_BYTES_PER_CORE or tasks <= 2 * max(len(rows._jdf.inputFiles()), 1):
         return rows
     return rows.repartition(tasks)
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have rows sent to Python in small batches, unless the session has a limit of its own.
+
+    Spark's default of 64 MiB is held several times over by each task, outside the heap.
+    """
+    if spark.conf.get(BATCH_LIMIT, None) is None:
+        spark.conf.set(BATCH_LIMIT, BATCH_BYTES)

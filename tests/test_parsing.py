@@ -1,10 +1,12 @@
+import sys
 import tracemalloc
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from docketry.operators import queries
+from docketry.operators import parsing, queries
 from docketry.operators.elements import explode_elements, summarize_documents
 from docketry.operators.parsing import parse_documents, parse_text
 from docketry.operators.pdf import read_text_layer
@@ -104,6 +106,20 @@ def test_a_huge_page_is_read_in_little_memory():
         tracemalloc.stop()
 
 
+def test_the_text_of_earlier_pdfs_does_not_pile_up_in_a_task(spark, monkeypatch):
+    def read_and_report(data: bytes) -> list[list[str]]:
+        return [[f"{sys.getallocatedblocks()} {pa.total_allocated_bytes()}"], *read_text_layer(data)]
+
+    monkeypatch.setattr(parsing, "read_text_layer", read_and_report)
+    contents = {f"file {n}": pdf([[f"file {n}"], ["word " * 20] * 2000], compress=True) for n in range(100)}
+    parsed = parse_documents(files(spark, **contents).repartition(1))
+    rows = rows_of(explode_elements(parsed).where("element_id < 2"), "element_id", "path", "element_content")
+    assert rows[100:] == [(1, path, path) for path in sorted(contents)]
+    objects, arrow_bytes = zip(*(map(int, report.split()) for _, _, report in rows[:100]))
+    assert max(objects) - sorted(objects)[1] < 20_000
+    assert max(arrow_bytes) - min(arrow_bytes) < 8 << 20
+
+
 @pytest.mark.parametrize("piece_bytes", [1, 2, 3, 5, 7, 11])
 def test_where_the_pieces_of_a_page_end_makes_no_difference(monkeypatch, piece_bytes):
     monkeypatch.setattr("docketry.operators.pdf.PIECE_BYTES", piece_bytes)
