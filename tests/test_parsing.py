@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from docketry.operators import parsing, queries
 from docketry.operators.elements import explode_elements, summarize_documents
@@ -12,7 +13,7 @@ from docketry.operators.parsing import parse_documents, parse_text
 from docketry.operators.pdf import read_text_layer
 from docketry.quality.queries import unreadable_uploads
 from tests import by_hand
-from tests.support import assert_same_rows, dataset, pdf, pdf_from_content, rows_of
+from tests.support import assert_same_rows, dataset, pdf, pdf_from_content, rows_of, settings, write_dataset
 
 
 def files(spark, **contents):
@@ -120,6 +121,22 @@ def test_the_text_of_earlier_pdfs_does_not_pile_up_in_a_task(spark, monkeypatch)
     assert max(arrow_bytes) - min(arrow_bytes) < 8 << 20
 
 
+@pytest.mark.parametrize(("own_limit", "largest"), [(None, 9 << 20), ("2m", 3 << 20)])
+def test_unreadable_uploads_reach_python_in_small_batches(spark, tmp_path, monkeypatch, own_limit, largest):
+    def report_size(batch: pa.Array) -> pa.Array:
+        return pa.array([{"error": str(batch.nbytes)}] * len(batch), parsing.ARROW_PAGES)
+
+    # The cut-off files are made up for this test.
+    write_dataset(tmp_path, "source_files", [{"path": str(n), "content": b"%PDF-" + bytes(300_000)} for n in range(80)])
+    arrow_udf, limit = F.arrow_udf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    monkeypatch.setattr(F, "arrow_udf", lambda _, kind: arrow_udf(report_size, kind))
+    with settings(spark, {limit: own_limit or "64m"}):
+        if not own_limit:
+            spark.conf.unset(limit)
+        sizes = [int(reason) for _, reason in rows_of(unreadable_uploads(spark, str(tmp_path)))]
+    assert len(sizes) == 80 and max(sizes) < largest
+
+
 @pytest.mark.parametrize("piece_bytes", [1, 2, 3, 5, 7, 11])
 def test_where_the_pieces_of_a_page_end_makes_no_difference(monkeypatch, piece_bytes):
     monkeypatch.setattr("docketry.operators.pdf.PIECE_BYTES", piece_bytes)
