@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketry.functions.arrays import once
-from docketry.operators.sizing import shuffle_partitions
+from docketry.operators.sizing import partitions_to_hold, shuffle_partitions
 
 MIN_BLOCK_ROWS = 16_384
 BLOCKS_PER_PARTITION = 4
@@ -79,9 +79,13 @@ def scan(
     With `distinct`, identical rows count once. `rows` is also read for the cuts and for the summaries, so a
     small result of a costly step is worth checkpointing first. With `keep_blocks`, the result has each row's
     `_block` and is partitioned by it and the keys, so that a grouping by both needs no shuffle.
+
+    Dropping repeats holds whole rows in memory, so with `distinct` the numbers of tasks and of blocks follow the
+    size of the rows. A large input is measured for that at once.
     """
     group, position = F.struct(*keys), F.struct(*order)
-    max_cuts = BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession) - 1
+    tasks = partitions_to_hold(rows) if distinct else 0
+    max_cuts = BLOCKS_PER_PARTITION * max(tasks, shuffle_partitions(rows.sparkSession)) - 1
     probes = _probes(rows.select(group.alias("_group"), position.alias("position")), min_block_rows)
     if distinct:
         probes = probes.distinct()
@@ -115,8 +119,8 @@ def scan(
 
     if distinct:
         # Copies of a row share their block, so the window's own shuffle brings them together.
-        blocked = blocked.drop("_group").repartition(*keys, "_block").distinct().withColumn("_group", group)
-    # At most two summaries per cut, and the number of cuts follows the partition count, not the data.
+        blocked = blocked.drop("_group").repartition(tasks, *keys, "_block").distinct().withColumn("_group", group)
+    # At most two summaries per cut, and there are only a few cuts for each partition.
     joined = blocked.join(F.broadcast(carried), ["_group", "_block"], "left")
     kept = [*rows.columns, "_block"] if keep_blocks else rows.columns
     return joined.select(*kept, *(result(name, running) for name, running in columns.items()))

@@ -1,11 +1,18 @@
 """Decisions that depend on how large an input is."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # A scan is too narrow when it would leave cores idle: Parquet is split no finer than its row groups.
 NARROW_BYTES_PER_CORE = 64 << 20
 MIN_BYTES_PER_TASK = 64 << 10
 
+# A task that drops repeats and sorts holds its rows several times over.
+SHUFFLED_BYTES_PER_TASK = 64 << 20
+BYTES_PER_FIELD = 16
+# Rows are rarely this many times larger in memory than in their files.
+HIGH_COMPRESSION = 64
+
 BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 8 << 20
 
@@ -25,6 +32,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_to_hold(rows: DataFrame) -> int:
+    """How many partitions keep each task's share of `rows` small; at least one for each core.
+
+    The size of a compressed file says little about its rows, so all but small inputs are measured in a pass of
+    their own. Texts and bytes count by their length, other fields by a fixed size.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if estimated_bytes(rows) * HIGH_COMPRESSION <= cores * SHUFFLED_BYTES_PER_TASK:
+        return cores
+    lengths = [F.sum(F.octet_length(name)) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    sizes = rows.agg(F.count("*") * len(rows.columns) * BYTES_PER_FIELD, *lengths).first()
+    return max(cores, -(-sum(size or 0 for size in sizes) // SHUFFLED_BYTES_PER_TASK))
+
+
 def widen(rows: DataFrame) -> DataFrame:
     """Spread a small scan over the cores before costly per-row work. A large one is left unshuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

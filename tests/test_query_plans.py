@@ -14,7 +14,7 @@ from docketry.quality import queries as quality_queries
 from docketry.reports import queries as report_queries
 from docketry.sources.datasets import read_dataset
 from docketry.sources.scratch import checkpointed
-from tests.support import plan_of, settings
+from tests.support import plan_of, rows_of, settings
 
 JOB = DocumentJob(REPAIR_ORDERS)
 
@@ -98,6 +98,22 @@ def test_assembling_records_shuffles_the_text_twice_even_from_a_hot_file(spark):
     assert text.split("\n") == ["RO 0", *map(str, range(1, 30_000)), "RO 0", *map(str, range(60_001, 90_000))]
 
 
+@pytest.mark.parametrize("num_files", [1, 500])
+def test_a_larger_archive_gets_more_tasks_rather_than_larger_ones(spark, monkeypatch, num_files):
+    monkeypatch.setattr(sizing, "SHUFFLED_BYTES_PER_TASK", 1 << 20, raising=False)
+    number = F.col("id")
+    elements = spark.range(800_000).select(
+        (number % num_files).cast("string").alias("path"),
+        number.alias("element_id"),
+        number.cast("string").alias("element_content"),
+        F.when(number < num_files, number.cast("string")).alias("marker"),
+    )
+    filled = archive.forward_fill(elements.union(elements.where("element_id % 100 = 0")), JOB.kind.boundary)
+    tasks = rows_of(filled.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("ro_number") == F.col("path"))))
+    assert sum(count for _, count in tasks) == 800_000
+    assert len(tasks) > 20 and max(count for _, count in tasks) < 100_000
+
+
 def test_only_a_small_input_is_shuffled_to_spread_it(spark, data_dir, monkeypatch):
     documents = read_dataset(spark, data_dir, "parsed_documents")
     monkeypatch.setattr(sizing, "MIN_BYTES_PER_TASK", 1)
