@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from docketry.functions.arrays import let, once
 from docketry.llm.warc_records import RECORD, read_records
 from docketry.operators.joins import lookup_join
+from docketry.operators.sizing import narrow
 from docketry.sources import filesystem
 from docketry.sources.scratch import checkpointed
 
@@ -43,18 +44,18 @@ def write_archives(
         once(F.sha2(payload, 256)).alias("digest"),
     ).withColumn("capture", F.md5(F.concat_ws(" ", F.col("page_id").cast("string"), "uri", "digest")))
 
-    catalog = checkpointed(described.groupBy("capture", "page_id", "uri", "digest", "length").count())
+    catalog = _saved(described.groupBy("capture", "page_id", "uri", "digest", "length").count(), pages)
     eligible = catalog.where(F.col("length") >= min_revisit_bytes)
     first = F.min(F.struct(F.isnull("page_id").alias("unnamed"), "page_id", "capture", "uri")).alias("original")
     shared = eligible.groupBy("digest").agg(first, F.count("*").alias("pages")).where("pages > 1")
-    revisits = lookup_join(eligible, checkpointed(shared), ["digest"]).where("capture != original.capture")
-    revisits = checkpointed(revisits)
+    revisits = lookup_join(eligible, _saved(shared, catalog), ["digest"]).where("capture != original.capture")
+    revisits = _saved(revisits, catalog)
 
     # Only the revisits and the repeated rows are looked up, so the payloads stay in place if those are few.
-    repeated = checkpointed(catalog.where("count > 1").select("capture").join(revisits, "capture", "left_anti"))
-    responses = described.join(repeated.union(revisits.select("capture")), "capture", "left_anti")
+    repeated = _saved(catalog.where("count > 1").select("capture").join(revisits, "capture", "left_anti"), catalog)
+    responses = narrow(described.join(repeated.union(revisits.select("capture")), "capture", "left_anti"), pages)
     if not repeated.isEmpty():
-        responses = responses.union(described.join(repeated, "capture", "left_semi").distinct())
+        responses = responses.union(narrow(described.join(repeated, "capture", "left_semi").distinct(), pages))
 
     transaction = partial(_transaction, fetched_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
     referring = {
@@ -95,13 +96,13 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     is_anchor = F.col("record_type").isin(*ANCHORS)
     anchors = stored.where(is_anchor).select("record_id", F.col("record_id").alias("capture_id")).distinct()
     companions = stored.where(~is_anchor)
-    open_links = checkpointed(links.distinct().join(companions, "record_id", "left_semi"))
+    open_links = _saved(links.distinct().join(companions, "record_id", "left_semi"), stored)
     reached, placed = anchors, anchors.limit(0)
     while not (open_links.isEmpty() or reached.isEmpty()):
         offers = lookup_join(open_links, reached.withColumnRenamed("record_id", "other"), ["other"])
-        reached = checkpointed(offers.groupBy("record_id").agg(F.min("capture_id").alias("capture_id")))
+        reached = _saved(offers.groupBy("record_id").agg(F.min("capture_id").alias("capture_id")), stored)
         placed = placed.union(reached)
-        open_links = checkpointed(open_links.join(reached, "record_id", "left_anti"))
+        open_links = _saved(open_links.join(reached, "record_id", "left_anti"), stored)
 
     def first_copies(rows: DataFrame) -> DataFrame:
         record = F.min_by(F.struct(*rows.drop("error").columns), F.struct("path", "offset"))
@@ -117,6 +118,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
         .agg(all_of("request").alias("requests"), all_of("metadata").alias("metadata"))
     )
     captures = first_copies(stored.where(is_anchor)).toDF("capture_id", "response").join(gathered, "capture_id", "full")
+    captures = narrow(captures, stored)
     return captures.withColumns({name: F.coalesce(name, F.array()) for name in ("requests", "metadata")})
 
 
@@ -125,8 +127,8 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     captures = checkpointed(captures)
     revisits = captures.where(F.col("response.refers_to").isNotNull()).select("*", "response.refers_to")
     originals = captures.select(F.col("capture_id").alias("refers_to"), F.struct("*").alias("original"))
-    wanted = checkpointed(originals.join(revisits.select("refers_to").distinct(), "refers_to", "left_semi"))
-    resolved = lookup_join(revisits, wanted, ["refers_to"], "left").drop("refers_to")
+    wanted = _saved(originals.join(revisits.select("refers_to").distinct(), "refers_to", "left_semi"), captures)
+    resolved = narrow(lookup_join(revisits, wanted, ["refers_to"], "left").drop("refers_to"), captures)
     return resolved.unionByName(captures.where(F.col("response.refers_to").isNull()), allowMissingColumns=True)
 
 
@@ -137,6 +139,11 @@ def metadata_field(metadata: Column, name: str) -> Column:
     return F.trim(F.substr(line, F.lit(len(name) + 2)))
 
 
+def _saved(rows: DataFrame, origin: DataFrame) -> DataFrame:
+    """A working copy in no more files than the size of its `origin` calls for."""
+    return checkpointed(narrow(rows, origin))
+
+
 def _without_controls(uri: Column) -> Column:
     """Percent-encode what could end a header line or be trimmed off it."""
 

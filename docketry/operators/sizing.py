@@ -13,6 +13,9 @@ BYTES_PER_FIELD = 16
 # Rows are rarely this many times larger in memory than in their files.
 HIGH_COMPRESSION = 64
 
+# Even a tiny file costs requests to an object store, or on a local disk several forks of the executor.
+INPUT_BYTES_PER_FILE = 8 << 20
+
 BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 8 << 20
 
@@ -56,6 +59,16 @@ def widen(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks)
 
 
+def narrow(rows: DataFrame, origin: DataFrame) -> DataFrame:
+    """Merge partitions before a write, so that a small `origin` does not give a file for each shuffle partition.
+
+    `origin` is the stored input that `rows` come from. Every core keeps a task, and a large input is left as it is.
+    """
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, -(-estimated_bytes(origin) // INPUT_BYTES_PER_FILE))
+    return rows.coalesce(tasks) if tasks < shuffle_partitions(spark) else rows
+
+
 def limit_arrow_batches(spark: SparkSession) -> None:
     """Have rows sent to Python in small batches, unless the session has a limit of its own.
 

@@ -1,11 +1,13 @@
 import gzip
 import hashlib
+from collections import Counter
 
 import pytest
 
 from docketry.llm import queries, warc
 from docketry.llm.corpus import SCHEMAS, read_corpus
 from tests.llm.support import bag, with_clashing_columns
+from tests.support import settings
 
 REPORTED = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
 
@@ -44,6 +46,20 @@ def test_odd_pages_and_revisits(spark, tmp_path):
     assert captures.where("page_id = 47").first().capture.requests == ["GET /?q=%s HTTP/1.1\r\nHost: b.example"]
 
 
+def test_few_pages_make_few_files_however_many_shuffle_partitions_there_are(spark, tmp_path, monkeypatch):
+    pages = [(i, f"http://a.example/{i}", f"<p>{i % 700}</p>" * 20) for i in range(1000)]
+    pages += pages[::3]
+    spark.createDataFrame(pages, SCHEMAS["pages"]).write.parquet(f"{tmp_path}/pages.parquet")
+    monkeypatch.setattr("docketry.sources.scratch._shared_folder", lambda _: f"{tmp_path}/shared")
+    cores = spark.sparkContext.defaultParallelism
+    wide = {"spark.sql.shuffle.partitions": str(6 * cores), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, wide):
+        queries.archived_pages(spark, str(tmp_path)).write.parquet(f"{tmp_path}/out")
+    assert bag(spark.read.parquet(f"{tmp_path}/out").select(REPORTED)) == bag(reported_by_hand(pages))
+    files_by_folder = Counter(path.parent for path in tmp_path.rglob("part-*"))
+    assert max(files_by_folder.values()) <= 3 * cores
+
+
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], SCHEMAS["pages"]).write.parquet(f"{tmp_path}/pages.parquet")
     assert queries.archived_pages(spark, str(tmp_path)).isEmpty()
